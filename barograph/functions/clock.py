@@ -34,7 +34,9 @@ def parse_local_time(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00`` as an instant. Anything else is null."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp_ltz"))
+    # Looking up the zone of every row would take longer than the rest of the parse.
+    on_utc_clock = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_INSTANT), F.timestamp_micros(wall_micros(on_utc_clock)))
 
 
 def wall_micros(time: Column) -> Column:

@@ -6,24 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barograph.jobs.ingest import PublishReport, publish_calls
-from barograph.jobs.refresh import RefreshReport, refresh_facts
+from barograph.jobs.ingest import IngestReport, ingest_calls
+from barograph.jobs.refresh import RefreshReport, refresh_warehouse
 from barograph.jobs.reporting import write_reports
 from barograph.jobs.seed import import_cities
 from barograph.plans.responses import history_calls, live_calls
+from barograph.session import concurrently
 from barograph.sources.dataset import Dataset
 from barograph.sources.topic import Topic
 from barograph.sources.warehouse import Warehouse
-from barograph.streaming.staging import LoadReport, load_staging
 
 
 @dataclass(frozen=True)
 class RunReport:
     """What each stage of a full run did, and the stored reports by name."""
 
-    history: PublishReport
-    live: PublishReport
-    load: LoadReport
+    ingest: IngestReport
     refresh: RefreshReport
     reports: dict[str, DataFrame]
 
@@ -32,12 +30,15 @@ def run_all(data: Dataset, topic: Topic, warehouse: Warehouse) -> RunReport:
     """Set up the warehouse, publish both feeds, stage them, refresh the facts and report.
 
     After a stop at any stage, run it again: readings that are published twice are staged twice and
-    reduced to one by the refresh. History goes first, so live wins a tie in fetch time.
+    reduced to one by the refresh.
     """
-    import_cities(warehouse, data.cities)
-    history = publish_calls(history_calls(data.history_responses, data.registry), topic)
-    live = publish_calls(live_calls(data.current_responses, data.registry), topic)
-    load = load_staging(topic.stream(), warehouse)
-    cities = warehouse.cities.read()
-    refresh = refresh_facts(warehouse.staged(), cities, warehouse)
-    return RunReport(history, live, load, refresh, write_reports(warehouse, cities))
+    warehouse.create()
+    history = history_calls(data.history_responses, data.registry)
+    live = live_calls(data.current_responses, data.registry)
+    ingest, _ = concurrently(
+        warehouse.spark,
+        lambda: ingest_calls(history.unionByName(live), topic, warehouse),
+        lambda: import_cities(warehouse, data.cities),
+    )
+    refresh = refresh_warehouse(warehouse)
+    return RunReport(ingest, refresh, write_reports(warehouse, warehouse.cities.read()))

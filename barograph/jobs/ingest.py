@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from barograph.operators.ordered import number_rows
 from barograph.plans.messages import encode_readings
-from barograph.plans.requests import DEFAULT_DAYS_BACK
+from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE
 from barograph.plans.responses import failures, history_calls, live_calls, publish_metrics, readings
-from barograph.session import materialize
+from barograph.session import concurrently, materialize
 from barograph.sources.service import WeatherService
 from barograph.sources.table import Table
 from barograph.sources.topic import Topic
@@ -53,28 +53,20 @@ def land_responses(requests: DataFrame, service: WeatherService, landing: Table)
     return landing.read()
 
 
-def publish_calls(calls: DataFrame, topic: Topic) -> PublishReport:
-    """Publish the readings of the good calls in request order, and carry on past the others."""
-    calls = materialize(calls)
-    topic.publish(encode_readings(readings(calls.orderBy("request_id"))))
-    totals = calls.agg(F.count("*"), F.count("reason"), F.zeroifnull(F.sum("published"))).first()
-    report = PublishReport(*totals, failures(calls), publish_metrics(calls))
-    log.log(
-        logging.WARNING if report.failed else logging.INFO,
-        "Published %d readings; %d of %d calls failed",
-        report.published,
-        report.failed,
-        report.responses,
-    )
-    return report
+def ingest_landed(
+    landed: DataFrame, registry: DataFrame, topic: Topic, warehouse: Warehouse
+) -> IngestReport:
+    """Ingest what :func:`land_responses` stored, whichever feeds it belongs to."""
+    history = history_calls(landed.where(F.col("feed") == HISTORY), registry)
+    live = live_calls(landed.where(F.col("feed") == LIVE), registry)
+    return ingest_calls(history.unionByName(live), topic, warehouse)
 
 
 def ingest_current(
     responses: DataFrame, registry: DataFrame, topic: Topic, warehouse: Warehouse
 ) -> IngestReport:
     """The hourly job: publish one reading per good response, then drain the topic into staging."""
-    publication = publish_calls(live_calls(responses, registry), topic)
-    return IngestReport(publication, load_staging(topic.stream(), warehouse))
+    return ingest_calls(live_calls(responses, registry), topic, warehouse)
 
 
 def backfill_history(
@@ -85,8 +77,24 @@ def backfill_history(
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> IngestReport:
     """The backfill job: publish each past hour of the good responses, then drain the topic."""
-    publication = publish_calls(history_calls(responses, registry, days_back), topic)
-    return IngestReport(publication, load_staging(topic.stream(), warehouse))
+    return ingest_calls(history_calls(responses, registry, days_back), topic, warehouse)
+
+
+def ingest_calls(calls: DataFrame, topic: Topic, warehouse: Warehouse) -> IngestReport:
+    """Publish the readings of the good calls and stage them. Failed calls hold nothing up.
+
+    History goes before live and earlier requests before later ones. The refresh settles a tie in
+    fetch time by topic position, so it then keeps the same copy as ``merge_feeds``.
+    """
+    calls = materialize(calls)
+    in_order = calls.orderBy(F.col("feed") == LIVE, "request_id")
+    topic.publish(encode_readings(readings(in_order)))
+    publication, load = concurrently(
+        warehouse.spark,
+        lambda: _report_calls(calls, warehouse.call_log),
+        lambda: load_staging(topic.stream(), warehouse),
+    )
+    return IngestReport(publication, load)
 
 
 def publish_unless_violated(batch: DataFrame, topic: Topic, *violations: DataFrame) -> bool:
@@ -96,3 +104,21 @@ def publish_unless_violated(batch: DataFrame, topic: Topic, *violations: DataFra
         return False
     topic.publish(encode_readings(batch))
     return True
+
+
+def _report_calls(calls: DataFrame, call_log: Table) -> PublishReport:
+    """Store what became of every call, and log the totals."""
+    call_log.append(calls.withColumn("logged_at", F.current_timestamp()))
+    outcomes = calls.groupBy("reason").agg(F.count("*"), F.sum("published")).collect()
+    failed = {reason: count for reason, count, _ in outcomes if reason}
+    report = PublishReport(
+        responses=sum(count for _, count, _ in outcomes),
+        failed=sum(failed.values()),
+        published=sum(published for _, _, published in outcomes),
+        failures=failures(calls),
+        per_city=publish_metrics(calls),
+    )
+    log.info("Published %d readings from %d calls", report.published, report.responses)
+    if failed:
+        log.warning("%d calls failed, all listed in %s: %s", report.failed, call_log.path, failed)
+    return report

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from barograph.plans.reports import standard_reports
 from barograph.plans.sketches import reading_sketches
+from barograph.session import concurrently
 from barograph.sources.warehouse import Warehouse
 
 
@@ -14,13 +17,15 @@ def write_reports(warehouse: Warehouse, cities: DataFrame) -> dict[str, DataFram
 
     A report's files, taken by name, hold its rows in order.
     """
-    stored = {}
     reports = standard_reports(warehouse.hourly.read(), warehouse.daily.read(), cities)
-    for name, report in reports.items():
+
+    def store(name: str) -> DataFrame:
         path = warehouse.report_path(name)
-        report.write.mode("overwrite").parquet(path)
-        stored[name] = warehouse.spark.read.schema(report.schema).parquet(path)
-    return stored
+        reports[name].write.mode("overwrite").parquet(path)
+        return warehouse.spark.read.schema(reports[name].schema).parquet(path)
+
+    stored = concurrently(warehouse.spark, *[partial(store, name) for name in reports])
+    return dict(zip(reports, stored, strict=True))
 
 
 def write_sketches(staging: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -42,8 +42,7 @@ def init_warehouse(warehouse: Warehouse, additions: DataFrame) -> SeedReport:
 
 
 def import_cities(warehouse: Warehouse, cities: DataFrame) -> None:
-    """Create absent tables, and add cities that already have ids. Known names are left alone."""
-    warehouse.create()
+    """Add cities that already have ids to the dimension. Known names are left alone."""
     stored = warehouse.cities.read()
     added = cities.join(stored, "city_name", "left_anti")
     combined = stored.unionByName(added)

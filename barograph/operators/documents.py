@@ -1,12 +1,34 @@
-"""Strict parsing of JSON objects."""
+"""Strict parsing of JSON objects, spread over all cores."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON shrinks about twentyfold in Parquet. Below the first size one task parses it in a moment,
+# and from the second on Spark's own file splits keep every core busy.
+_WORTH_A_TASK_BYTES = 40_000
+_FULL_SPLIT_BYTES = 4 * 2**20
+
+
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores, because Spark sizes scan tasks by compressed bytes.
+
+    An hour's responses or a day's payloads would otherwise be parsed by one or two tasks. Large
+    inputs and streams are returned as they are, so this never shuffles more than 4 MB per core.
+    """
+    if documents.isStreaming:
+        return documents
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    is_small = size < cores * _FULL_SPLIT_BYTES
+    return documents.repartition(tasks) if is_small and tasks > 1 else documents
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add ``text`` parsed as a struct or map, or null unless it is exactly one JSON object.
@@ -15,14 +37,23 @@ def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell a broken object
     from an empty one. The text is therefore parsed inside an envelope whose last field is reached
-    only if everything before it is well formed. The result passes through a generator, which
-    stops the optimizer from copying the parse into every later filter.
+    only if everything before it is well formed.
     """
     envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}'))
     parsed = F.from_json(envelope, f"_values array<{data_type}>, _complete boolean", _STANDARD_JSON)
-    is_single = F.col("_complete") & (F.array_size("_values") == 1)
-    return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(name, F.when(is_single, F.get("_values", 0)))
-        .drop("_values", "_complete")
-    )
+    only_value = F.expr("IF(_complete AND array_size(_values) = 1, _values[0], NULL)")
+    return _unpack(rows, parsed).withColumn(name, only_value).drop("_values", "_complete")
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns such that later filters and joins reuse them.
+
+    After ``withColumns`` the optimizer copies an expression into every filter on its column.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return _unpack(rows, values)
+
+
+def _unpack(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct through a generator, below which no filter on them is pushed."""
+    return rows.select("*", F.inline(F.array(struct)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barograph.functions.clock import DAY, HOUR, SECOND, floor_instant, parse_instant, wall_micros
 from barograph.functions.numeric import floor_div
-from barograph.operators.documents import with_json_object
+from barograph.operators.documents import spread, with_json_object
 from barograph.operators.ordered import OrderedGroups
 from barograph.plans.cleaning import READING_KEY, valid_readings
 from barograph.schemas import RECENCY
@@ -22,7 +22,7 @@ def ingest_latency(staging: DataFrame) -> DataFrame:
     """Exact percentiles of the time from fetch to staging, per UTC hour of loading."""
     loaded, fetched = F.col("ingested_at"), parse_instant(F.col("payload.fetched_at"))
     histogram = (
-        with_json_object(staging, "payload", F.col("raw_payload"), "struct<fetched_at: string>")
+        with_json_object(spread(staging), "payload", F.col("raw_payload"), "struct<fetched_at: string>")
         .groupBy(
             floor_instant(loaded, HOUR).alias("load_hour"),
             (F.unix_micros(loaded) - F.unix_micros(fetched)).alias("latency"),

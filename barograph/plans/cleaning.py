@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barograph.functions.clock import parse_instant, parse_local_time
 from barograph.functions.codes import CATEGORIES, CodeTable, weather_category
 from barograph.functions.json_values import json_string
-from barograph.operators.documents import with_json_object
+from barograph.operators.documents import spread, with_columns_once, with_json_object
 from barograph.operators.ranking import keep_latest
 from barograph.schemas import HOURLY_FACT, MEASURES, RECENCY
 from barograph.session import materialize
@@ -38,18 +38,17 @@ _PAYLOAD_TYPE = "struct<city_name: variant, fetched_at: string, `time`: string,
 def parse_readings(rows: DataFrame) -> DataFrame:
     """Replace ``raw_payload`` with typed columns. A missing or unreadable field is null."""
     payload = F.col("payload")
-    return (
-        with_json_object(rows, "payload", F.col("raw_payload"), _PAYLOAD_TYPE)
-        .withColumns(
-            {
-                "city_name": json_string(payload["city_name"]),
-                "reading_time": parse_local_time(payload["time"]),
-                "fetched_at": parse_instant(payload["fetched_at"]),
-                **{column: payload[measure] for measure, column in FACT_COLUMNS.items()},
-            }
-        )
-        .drop("payload", "raw_payload")
-    )
+    key = {
+        "city_name": json_string(payload["city_name"]),
+        "reading_time": parse_local_time(payload["time"]),
+    }
+    values = {
+        "fetched_at": parse_instant(payload["fetched_at"]),
+        **{column: payload[measure] for measure, column in FACT_COLUMNS.items()},
+    }
+    documents = spread(rows).drop("city_name")
+    parsed = with_json_object(documents, "payload", F.col("raw_payload"), _PAYLOAD_TYPE)
+    return with_columns_once(parsed, key).withColumns(values).drop("payload", "raw_payload")
 
 
 def valid_readings(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.clock import utc_date
-from barograph.operators.documents import with_json_object
+from barograph.operators.documents import spread, with_json_object
 from barograph.schemas import PAYLOAD_FIELDS
 
 # The JSON type behind each kind of variant, by the first word of the variant's schema.
@@ -35,7 +35,7 @@ def payload_schema_drift(staging: DataFrame) -> DataFrame:
         lambda field: _typed(field["key"], _json_type(field["key"], field["value"])),
     )
     shapes = (
-        with_json_object(staging, "payload", F.col("raw_payload"), "map<string, variant>")
+        with_json_object(spread(staging), "payload", F.col("raw_payload"), "map<string, variant>")
         .select(
             utc_date(F.col("ingested_at")).alias("load_date"),
             F.coalesce(present, F.array()).alias("shape"),

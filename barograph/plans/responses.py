@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.json_values import json_array, json_integer, json_number, json_string
-from barograph.operators.documents import with_json_object
+from barograph.operators.documents import spread, with_json_object
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, requests_for
 from barograph.schemas import MEASURES
 
@@ -89,7 +89,8 @@ def _parse(responses: DataFrame, registry: DataFrame, section: str) -> DataFrame
     """Read the fields as variants, in which a JSON null differs from a missing key."""
     fields = ", ".join(f"`{name}`: variant" for name in _FIELDS)
     body_type = f"struct<utc_offset_seconds: int, `{section}`: struct<{fields}>>"
-    located = responses.join(registry.withColumn("is_registered", F.lit(True)), "city_name", "left")
+    registered = registry.withColumn("is_registered", F.lit(True))
+    located = spread(responses).join(registered, "city_name", "left")
     parsed = with_json_object(located, "document", F.col("body"), body_type)
     return parsed.withColumn("section", F.col("document")[section])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barograph.functions.clock import utc_date
 from barograph.functions.json_values import json_string
-from barograph.operators.documents import with_json_object
+from barograph.operators.documents import spread, with_json_object
 
 # 2**15 registers give a standard error of 0.6% in at most 32 KB per sketch.
 _HLL_REGISTER_BITS = 15
@@ -42,7 +42,7 @@ def reading_sketches(staging: DataFrame) -> DataFrame:
     identity = F.when(city.isNotNull() & time.isNotNull(), F.xxhash64(city, time))
     payload_type = "struct<city_name: variant, `time`: variant>"
     return (
-        with_json_object(staging, "payload", F.col("raw_payload"), payload_type)
+        with_json_object(spread(staging), "payload", F.col("raw_payload"), payload_type)
         .select(utc_date(F.col("ingested_at")).alias("load_date"), identity.alias("identity"))
         .groupBy("load_date")
         .agg(

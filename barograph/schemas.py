@@ -126,6 +126,21 @@ LANDED_RESPONSES = TableDefinition(
     key=("request_id",),
 )
 
+CALL_LOG = TableDefinition(
+    "call_log",
+    {
+        "feed": "string",
+        "request_id": "bigint",
+        "city_name": "string",
+        "days_back": "int",
+        "fetched_at": "timestamp_ltz",
+        "reason": "string",
+        "published": "int",
+        "logged_at": "timestamp_ltz",
+    },
+    partitioning=by_utc_date("log_date", "logged_at"),
+)
+
 READINGS = TableDefinition(
     "weather_readings", {**_PLACE, "fetched_at": "string", "local_time": "string", **MEASURES}
 )

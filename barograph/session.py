@@ -5,12 +5,16 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these; they keep plans fast and the shared folder tidy.
@@ -37,6 +41,8 @@ def build_session(
 def single_machine_settings(cores: int) -> dict[str, str]:
     """Settings for small tables on one machine, where Spark's defaults make too many tasks."""
     return {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -87,6 +93,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, and return their results once all have ended."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send the code that tasks use from a module's package along, so executors needn't have it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name.partition(".")[0]])

@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from barograph import schemas
 from barograph.session import is_single_machine
 
-# SQL types for Spark's. Names need a type that can be indexed, payloads one of any length.
-_SQL_TYPES = {
+SETTINGS_PREFIX = "spark.barograph.database."
+
+# SQL types for Spark's. Names need a type that can be compared, payloads one of any length.
+_STANDARD_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
     "date": "DATE",
-    "timestamp_ltz": "TIMESTAMP",
     "timestamp_ntz": "TIMESTAMP",
 }
-_TEXT_TYPES = {"derby": ("VARCHAR(32672)", "CLOB"), "postgresql": ("TEXT", "TEXT")}
+_PRODUCT_TYPES = {
+    "derby": {"string": "VARCHAR(32672)", "payload": "CLOB", "timestamp_ltz": "TIMESTAMP"},
+    "postgresql": {"string": "TEXT", "payload": "TEXT", "timestamp_ltz": "TIMESTAMPTZ"},
+}
 
 _BELONGS_TO_CITY = 'FOREIGN KEY ("city_id") REFERENCES warehouse.dim_city ("city_id")'
 
@@ -40,6 +44,22 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database named by the session's ``spark.barograph.database.url``, if any.
+
+        Other settings with that prefix give ``connections`` and the JDBC options.
+        """
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name)
+            for name in spark.conf.getAll
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in options:
+            return None
+        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
+        return cls(spark, url, options, connections)
+
     @property
     def staging(self) -> DatabaseTable:
         """The staging table."""
@@ -66,6 +86,10 @@ class Database:
         """The kind of database, as its URL names it."""
         return self.url.split(":")[1]
 
+    def staged(self) -> DataFrame:
+        """Every row ever staged."""
+        return self.staging.read()
+
     def create(self) -> None:
         """Create the schemas and tables that are absent, with their constraints."""
         with self.connect() as connection, closing(connection.createStatement()) as statement:
@@ -111,10 +135,10 @@ class DatabaseTable:
     def create_statement(self) -> str:
         """The SQL that creates the table."""
         definition = self.definition
-        short_text, long_text = _TEXT_TYPES[self.database.product]
+        sql_types = _STANDARD_TYPES | _PRODUCT_TYPES[self.database.product]
         parts = []
         for column, kind in definition.columns.items():
-            sql_type = _SQL_TYPES.get(kind, long_text if column == "raw_payload" else short_text)
+            sql_type = sql_types["payload" if column == "raw_payload" else kind]
             is_required = column in (*definition.key, *definition.required)
             parts.append(f'"{column}" {sql_type}' + (" NOT NULL" if is_required else ""))
         parts.append("PRIMARY KEY ({})".format(", ".join(f'"{name}"' for name in definition.key)))

@@ -22,6 +22,9 @@ from barograph.session import ship_with_tasks
 # Takes query parameters and a timeout in seconds. Returns the status and body, or raises OSError.
 Transport = Callable[[Mapping[str, str], float], tuple[int, str]]
 
+# The public weather service whose request and response format the feeds follow.
+FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
+
 _TOO_MANY_REQUESTS = 429
 
 # History bodies reach 100 KB, so they are handed back to Spark in small batches.
@@ -43,7 +46,7 @@ _RESPONSE_COLUMNS = {
 class HttpTransport:
     """GET requests to the service's forecast endpoint."""
 
-    url: str
+    url: str = FORECAST_URL
 
     def __call__(self, parameters: Mapping[str, str], timeout: float) -> tuple[int, str]:
         address = self.url + ("&" if "?" in self.url else "?") + urlencode(parameters)

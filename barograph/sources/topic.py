@@ -89,8 +89,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages. Equal keys share a partition, and offsets follow the row order."""
-        routing = F.xxhash64(F.coalesce("msg_key", "msg_value"))
-        partition = F.pmod(routing, F.lit(self.partitions)).cast("int")
+        partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         routed = messages.select("msg_key", "msg_value", partition.alias("kafka_partition"))
         queued = OrderedGroups.as_given(routed, ["kafka_partition"]).total_before("ahead", F.lit(1))
         next_offset = F.lit(self._next_offsets())[F.col("kafka_partition")]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
 from barograph.session import scratch_folder
+from barograph.sources.database import Database
 from barograph.sources.files import Marker
 from barograph.sources.table import Table
 
@@ -28,6 +29,7 @@ class Warehouse:
         self.staging = self.table("staging", schemas.STAGING)
         self.archive = self.table("staging", schemas.STAGING_ARCHIVE)
         self.quarantine = self.table("staging", schemas.QUARANTINE)
+        self.call_log = self.table("staging", schemas.CALL_LOG)
         self.sketches = self.table("staging", schemas.SKETCHES)
         self.cities = self.table("warehouse", schemas.CITIES)
         self.hourly = self.table("warehouse", schemas.HOURLY_FACT)
@@ -69,3 +71,25 @@ class Warehouse:
     def marker(self, name: str) -> Marker:
         """Where a batch job records how far it got."""
         return Marker(self.spark, f"{self.root}/progress/{name}.json")
+
+
+class DatabaseWarehouse(Warehouse):
+    """A warehouse whose staging, dimension and facts are in a relational database.
+
+    Everything else stays under ``root``. It serves the jobs that read, append to or replace whole
+    tables: seeding, ingestion, the full refresh and the reports.
+    """
+
+    def __init__(self, database: Database, root: str):
+        super().__init__(database.spark, root)
+        self.database = database
+        self.staging, self.cities = database.staging, database.cities
+        self.hourly, self.daily = database.hourly, database.daily
+
+    def create(self) -> None:
+        """Create the database's schemas and tables where absent. Existing rows stay."""
+        self.database.create()
+
+    def staged(self) -> DataFrame:
+        """Every row ever staged."""
+        return self.database.staged()

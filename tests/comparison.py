@@ -10,26 +10,26 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per table of the folder."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(path.stem)
-    return connection
 
-
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(table: Rows) -> list[tuple]:
     """Rows as tuples, in order. Instants come with their zone, whatever the machine's is."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*[column.to_pylist() for column in arrow.columns], strict=True))
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
+    if isinstance(table, pa.Table):
+        table = zip(*[column.to_pylist() for column in table.columns], strict=True)
+    return [tuple(row) for row in table]
+
+
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """What a statement gives in DuckDB, with one view per table of the folder."""
+    return rows_of(_run(data_dir, sql))
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
-    found, wanted = sorted(rows_of(actual), key=_order), sorted(map(tuple, expected), key=_order)
+    found, wanted = sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)
     for row, other in zip(found, wanted, strict=False):
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} is not {other}"
     assert len(found) == len(wanted), (found[len(wanted) :] or wanted[len(found) :])[:5]
@@ -37,10 +37,18 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns and rows as a statement gives in DuckDB."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
+    expected = _run(data_dir, sql)
     assert actual.columns == expected.column_names
-    assert_rows(actual, rows_of(expected))
+    assert_rows(actual, expected)
+
+
+def _run(data_dir: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
+        return connection.sql(sql).to_arrow_table()
 
 
 def _same(value: object, other: object) -> bool:
@@ -51,5 +59,5 @@ def _same(value: object, other: object) -> bool:
 
 def _order(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    inexact = [(index, round(value, 5)) for index, value in enumerate(row) if isinstance(value, float)]
+    inexact = [round(value, 5) for value in row if isinstance(value, float)]
     return [value is None for value in row], exact, inexact
