@@ -33,6 +33,11 @@ def chord_km(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def arc_km(chord: Column) -> Column:
+    """The distance over the surface between two places that are ``chord`` apart in a line."""
+    return F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+
+
 def earth_centred(lat: Column, lon: Column) -> dict[str, Column]:
     """The x, y and z of a place, in kilometres from the Earth's centre."""
     from_axis = F.cos(F.radians(lat)) * EARTH_RADIUS_KM

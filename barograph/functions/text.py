@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,6 @@ def folded_name(name: Column) -> Column:
 
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.strip(" ").str.lower()
+        return names.map(lambda text: normalize("NFC", text).strip(" ").lower(), na_action="ignore")
 
     return fold(name)

@@ -43,9 +43,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
-def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+def with_component(
+    rows: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without edges is its own."""
-    labelled = rows.join(connected_components(edges), "node", "left")
+    labelled = rows.join(connected_components(edges, edges_per_task), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 

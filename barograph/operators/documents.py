@@ -36,12 +36,12 @@ def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -
     A field of the wrong type is null and leaves the others intact.
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell a broken object
-    from an empty one. The text is therefore parsed inside an envelope whose last field is reached
-    only if everything before it is well formed.
+    from an empty one. The text is therefore parsed inside an envelope, as one of two elements of
+    an array, before a field that is reached only if everything up to it is well formed.
     """
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}'))
+    envelope = F.concat(F.lit('{"_values":['), text, F.lit(',null],"_complete":true}'))
     parsed = F.from_json(envelope, f"_values array<{data_type}>, _complete boolean", _STANDARD_JSON)
-    only_value = F.expr("IF(_complete AND array_size(_values) = 1, _values[0], NULL)")
+    only_value = F.expr("IF(_complete AND array_size(_values) = 2, _values[0], NULL)")
     return _unpack(rows, parsed).withColumn(name, only_value).drop("_values", "_complete")
 
 

@@ -27,8 +27,11 @@ from barograph.functions.geometry import (
 SPOT = ("latitude", "longitude")
 BLOCK = [f"block_{axis}" for axis in AXES]
 
-# Below this, the number of cells no longer fits in 64 bits.
-_SMALLEST_RADIUS_KM = 0.02
+# Below this, the number of cells and their parts no longer fits in 64 bits.
+_SMALLEST_RADIUS_KM = 1.0
+
+_CROWDED_FROM = 32
+_MOST_PARTS_PER_AXIS = 16
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,18 @@ class Grid:
             cell = cell * self._cells_per_axis + index
         return with_coordinates(points).withColumn("cell", cell)
 
+    def split_crowded(self, placed: DataFrame) -> DataFrame:
+        """Renumber ``cell`` so that a crowded one of ``n`` points becomes about ``sqrt(n)``."""
+        size = F.count("*")
+        parts = F.least(F.ceil(F.pow(size, 0.25)), F.lit(_MOST_PARTS_PER_AXIS))
+        cuts = placed.groupBy("cell").agg(F.when(size >= _CROWDED_FROM, parts).alias("parts"))
+        cell = F.col("cell")
+        for axis in AXES:
+            in_cells = F.col(axis) / self.side_km
+            part = F.floor((in_cells - F.floor(in_cells)) * F.zeroifnull("parts"))
+            cell = cell * (_MOST_PARTS_PER_AXIS + 1) + part
+        return placed.join(cuts, "cell").withColumn("cell", cell).drop("parts")
+
     def near_cells(self, boxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Pair each cell's box with those, its own included, that may hold a point in reach.
 

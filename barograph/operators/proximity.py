@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.functions.geometry import AXES, EARTH_RADIUS_KM, TOLERANCE_KM, length, z_order
+from barograph.functions.geometry import (
+    AXES,
+    EARTH_RADIUS_KM,
+    TOLERANCE_KM,
+    arc_km,
+    chord_km,
+    length,
+    z_order,
+)
 from barograph.operators.grid import (
     BLOCK,
     SPOT,
@@ -22,7 +30,7 @@ from barograph.operators.grid import (
     with_coordinates,
 )
 from barograph.operators.ranking import top_per_group
-from barograph.session import materialize
+from barograph.session import concurrently, fan_out, lookup_table, materialize
 
 POINTS_PER_LANE = 500
 DIRECT_COMPARISONS = 2_500
@@ -35,8 +43,9 @@ _DEEPEST_SPLIT = 30
 class Neighbourhoods:
     """Fixed points on a grid, prepared for joins within its radius.
 
-    ``points`` adds each point's ``cell`` and its ``lane``, a salt that splits a crowded cell.
-    ``near`` lists for each ``cell`` every ``other_cell`` in reach, with ``all_within``.
+    ``points`` adds each point's ``cell``, which is smaller where points are crowded, and its
+    ``lane``, a salt that splits a cell that is still too full. ``near`` lists for each ``cell``
+    every ``other_cell`` in reach, and whether it is so for all points of both: ``all_within``.
     """
 
     radius_km: float
@@ -47,16 +56,24 @@ class Neighbourhoods:
     def around(
         cls, points: DataFrame, radius_km: float, points_per_lane: int = POINTS_PER_LANE
     ) -> Neighbourhoods:
-        """Index ``points`` for searches within ``radius_km``."""
+        """Index ``points``, whose columns are all numbers, for searches within ``radius_km``."""
         grid = Grid(radius_km)
-        placed = grid.place(points)
+        placed = materialize(grid.split_crowded(grid.place(points)))
         boxes = bounding_boxes(placed, ["cell"])
         boxes = boxes.withColumn("lanes", F.ceil(F.col("size") / points_per_lane))
         salted = placed.join(boxes.select("cell", "lanes"), "cell").select(
             *points.columns, "cell", F.pmod(F.xxhash64(*SPOT), "lanes").alias("lane")
         )
         near = grid.near_cells(boxes).select("cell", "other_cell", "other_lanes", "all_within")
-        return cls(radius_km, materialize(salted), materialize(near))
+        stored = concurrently(
+            points.sparkSession, lambda: lookup_table(salted), lambda: lookup_table(near)
+        )
+        return cls(radius_km, *stored)
+
+    @property
+    def rim(self) -> Neighbourhoods:
+        """The same, without the pairs of cells whose points are all within reach of each other."""
+        return replace(self, near=self.near.where(~F.col("all_within")))
 
     def join(self, centres: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Pair each centre with the others that are within the radius and equal in ``keys``.
@@ -65,13 +82,15 @@ class Neighbourhoods:
         others' columns under ``other_``. It has a row per pair, so narrow the centres down and
         aggregate both sides by spot beforehand.
         """
-        probes = centres.join(self.near.drop("all_within"), "cell").withColumn(
-            "other_lane", F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1))
-        )
+        meeting = [*keys, "other_cell", "other_lane"]
+        lanes = F.sequence(F.lit(0), F.col("other_lanes") - 1)
+        probes = with_coordinates(centres).join(self.near.drop("all_within"), "cell")
+        probes = fan_out(probes.withColumn("other_lane", F.explode(lanes)), meeting)
+        chord = length([F.col(axis) - F.col(f"other_{axis}") for axis in AXES])
         return (
-            probes.join(as_other(others, keys), [*keys, "other_cell", "other_lane"])
-            .withColumn("distance_km", distance_to_other())
-            .where(F.col("distance_km") <= self.radius_km)
+            probes.join(as_other(with_coordinates(others), keys), meeting)
+            .where(chord <= chord_km(self.radius_km))
+            .withColumn("distance_km", arc_km(chord))
         )
 
 

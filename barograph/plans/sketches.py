@@ -74,7 +74,8 @@ def busiest_cities(staging: DataFrame, share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(city_name, {tracked})").alias("sketch"),
         F.count("*").alias("count"),
     )
-    merged = partial.agg(
+    # Spark can't combine no sketches at all. With a constant key, empty staging gives no group.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("count").alias("total_rows"),
     )

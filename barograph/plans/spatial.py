@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.clock import hour_number, hour_start
-from barograph.functions.numeric import clamp
 from barograph.operators.components import with_component
 from barograph.operators.grid import SPOT, Grid
 from barograph.operators.proximity import Neighbourhoods, linked_cells, nearest_neighbours
 from barograph.plans.rollups import CITY_DAY
 from barograph.session import materialize
 
-# The outlier screen counts temperatures in whole degrees up to this far from zero.
-_WIDEST_DEGREE = 500
-
 
 def nearest_cities(cities: DataFrame, count: int = 3) -> DataFrame:
     """Each city's nearest other cities, which can stand in when its own feed fails."""
@@ -137,65 +131,3 @@ def fill_from_neighbours(daily: DataFrame, cities: DataFrame, radius_km: float =
         .agg(F.sum("other_cities").alias("donors"), estimate.alias("estimated_temperature_c"))
     )
     return gaps.join(estimates, spot_day).select(*CITY_DAY, "donors", "estimated_temperature_c")
-
-
-def neighbour_outliers(
-    hourly: DataFrame, cities: DataFrame, radius_km: float = 50.0, tolerance_c: float = 5.0
-) -> DataFrame:
-    """Readings more than ``tolerance_c`` from the median of two or more neighbours at that time.
-
-    A screen clears nearly every reading from counts alone. Only the rest meet their neighbours.
-    """
-    around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km)
-    readings = hourly.select("city_id", "reading_time", "temperature_c")
-    readings = readings.join(around.points, "city_id")
-    suspects = materialize(_possible_outliers(readings, around.near, tolerance_c))
-
-    alike = ["cell", *SPOT, "reading_time", "temperature_c"]
-    others = readings.groupBy(*alike, "lane").agg(F.count("*").alias("count"))
-    is_own = F.lit(True)
-    for name in (*SPOT, "temperature_c"):
-        is_own &= F.col(name) == F.col(f"other_{name}")
-    neighbours = F.col("other_count") - is_own.cast("int")
-    verdicts = (
-        around.join(suspects.select(*alike).distinct(), others, ["reading_time"])
-        .groupBy(*alike)
-        .agg(
-            F.sum(neighbours).alias("neighbours"),
-            F.percentile("other_temperature_c", 0.5, neighbours).alias("median_c"),
-        )
-        .withColumn("deviation_c", F.round(F.col("temperature_c") - F.col("median_c"), 6))
-        .where((F.col("neighbours") >= 2) & (F.abs("deviation_c") > tolerance_c))
-    )
-    return suspects.join(verdicts, alike).select(
-        "city_id", "reading_time", "temperature_c", "neighbours", "median_c", "deviation_c"
-    )
-
-
-def _possible_outliers(readings: DataFrame, near: DataFrame, tolerance_c: float) -> DataFrame:
-    """The readings that a histogram per grid cell can't clear. No outlier is ever cleared.
-
-    For the median to be far below a reading, half its neighbours must be. The cells in reach bound
-    the number of far neighbours from above, and the cells wholly in reach bound the number of all
-    neighbours from below. The same holds for a median far above.
-    """
-    degree = F.floor(clamp(F.col("temperature_c"), -_WIDEST_DEGREE, _WIDEST_DEGREE))
-    binned = readings.withColumn("degree", degree)
-    surroundings = Window.partitionBy("cell", "reading_time").orderBy("degree")
-    far, first, last = math.floor(tolerance_c), Window.unboundedPreceding, Window.unboundedFollowing
-
-    def total(column: str, up_to: int) -> Column:
-        return F.zeroifnull(F.sum(column).over(surroundings.rangeBetween(first, up_to)))
-
-    far_at_most = F.greatest(total("count", -far), total("count", last) - total("count", far - 1))
-    neighbours_at_least = F.greatest(total("certain", last) - 1, F.lit(2))
-    is_off_scale = F.abs("degree") > _WIDEST_DEGREE - far - 1
-    doubtful_bins = (
-        binned.groupBy(F.col("cell").alias("other_cell"), "reading_time", "degree")
-        .agg(F.count("*").alias("count"))
-        .join(near, "other_cell")
-        .withColumn("certain", F.when(F.col("all_within"), F.col("count")))
-        .withColumn("is_doubtful", (far_at_most * 2 >= neighbours_at_least) | is_off_scale)
-        .where(F.col("is_doubtful") & (F.col("cell") == F.col("other_cell")))
-    )
-    return binned.join(doubtful_bins, ["cell", "reading_time", "degree"], "left_semi").drop("degree")

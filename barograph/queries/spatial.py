@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barograph.plans import spatial
+from barograph.plans import outliers, spatial
 from barograph.plans.rollups import daily_measures
 from barograph.sources.dataset import Dataset
 
@@ -28,7 +28,7 @@ def grid_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures more than 5 °C from the median of the cities within 50 km at the same time."""
     data = Dataset(spark, data_dir)
-    return spatial.neighbour_outliers(data.hourly, data.cities)
+    return outliers.neighbour_outliers(data.hourly, data.cities)
 
 
 def fill_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS load_date, field_name,
            WHEN 'VARCHAR' THEN 'string'
            WHEN 'BIGINT' THEN 'integer'
            WHEN 'UBIGINT' THEN 'integer'
-           WHEN 'DOUBLE' THEN 'decimal'
+           WHEN 'DOUBLE'
+               THEN if((payload ->> ('/' || field_name)) SIMILAR TO '-?\d+', 'integer', 'decimal')
            ELSE coalesce(lower(json_type(payload, '/' || field_name)), 'missing') END AS json_type,
        list_contains(expected, field_name) AS is_expected, count(*) AS payloads
 FROM fields

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -17,6 +17,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# About 10 MB at six numbers a row, which is Spark's own default limit for a broadcast.
+BROADCAST_ROWS = 200_000
+
 # No result depends on these; they keep plans fast and the shared folder tidy.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,6 +84,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize rows of a few numbers each, to be broadcast if they are counted to be few.
+
+    A checkpoint keeps the estimated size of its plan, which for a join is far too high.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
+
+
+def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to multiply. Left alone, Spark sizes tasks by their input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block. Lost parts are recomputed, so the plan must be deterministic."""

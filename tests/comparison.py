@@ -35,10 +35,10 @@ def assert_rows(actual: Rows, expected: Rows) -> None:
     assert len(found) == len(wanted), (found[len(wanted) :] or wanted[len(found) :])[:5]
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same columns and rows as a statement gives in DuckDB."""
     expected = _run(data_dir, sql)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.column_names
     assert_rows(actual, expected)
 
 

@@ -1,15 +1,18 @@
-"""Every ready-made query over the sample tables: against its SQL, or else by its properties."""
+"""Every ready-made query against its SQL, or else by its properties."""
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barograph.queries.catalog import all_queries, duckdb_sql, has_sql
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.odd_tables import write_odd_tables
 
 QUERIES = all_queries()
 
@@ -26,9 +29,42 @@ def sql(data_dir):
     return lambda statement: sql_rows(data_dir, statement)
 
 
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory) -> dict[str, str]:
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_odd_tables(odd)
+    for path in odd.iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), empty / path.name)
+    return {"sample": data_dir, "odd": str(odd), "empty": str(empty)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, started ahead of their tests, as most of their time goes to planning."""
+
+    def compute(tables: str, name: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(run, data_dir, name):
-    assert_matches_sql(run(name), data_dir, duckdb_sql(name))
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(results, folders, tables, name):
+    assert_matches_sql(results[tables, name].result(), folders[tables], duckdb_sql(name))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_query_without_sql_copes_with(results, tables, name):
+    assert (results[tables, name].result().num_rows == 0) == (tables == "empty")
 
 
 def test_every_query_without_sql_has_a_test_of_its_own():
