@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
 from barograph.jobs import archive, ingest, refresh, reporting, seed
-from barograph.operators.ordered import number_rows
+from barograph.operators.numbering import number_rows
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, request_table
 from barograph.queries.catalog import all_queries
 from barograph.session import build_session, single_machine_settings

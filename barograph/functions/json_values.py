@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options that keep ``from_json`` to the JSON standard.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_string(value: Column) -> Column:
     """The text of a JSON string. No other JSON type can be cast to binary."""
@@ -25,6 +28,21 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def json_array(value: Column) -> Column:
-    """The elements of a JSON array, as variants."""
-    return value.try_cast("array<variant>")
+def json_array(value: Column, element_type: str) -> Column:
+    """A JSON array of ``string``, ``double`` or ``int``. An element of another type is null.
+
+    Casting numbers one by one is slow, so an array is first read whole, which fails on any odd one.
+    """
+    text = value.try_cast("string")
+    is_array = json_string(value).isNull() & text.startswith("[")
+    if element_type == "string":
+        return F.when(is_array, value.try_cast("array<binary>").cast("array<string>"))
+    whole = F.from_json(text, f"array<{element_type}>", STANDARD_JSON)
+    if element_type == "int":
+        # The text of a variant no longer tells 3.0 from 3.
+        whole = F.when(F.schema_of_variant(value) == "ARRAY<BIGINT>", whole)
+    one_by_one = F.transform(value.try_cast("array<variant>"), JSON_READERS[element_type])
+    return F.when(is_array, F.coalesce(whole, one_by_one))
+
+
+JSON_READERS = {"string": json_string, "double": json_number, "int": json_integer}

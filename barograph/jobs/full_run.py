@@ -37,7 +37,7 @@ def run_all(data: Dataset, topic: Topic, warehouse: Warehouse) -> RunReport:
     live = live_calls(data.current_responses, data.registry)
     ingest, _ = concurrently(
         warehouse.spark,
-        lambda: ingest_calls(history.unionByName(live), topic, warehouse),
+        lambda: ingest_calls([history, live], topic, warehouse),
         lambda: import_cities(warehouse, data.cities),
     )
     refresh = refresh_warehouse(warehouse)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.operators.ordered import number_rows
+from barograph.operators.numbering import number_rows
 from barograph.plans.messages import encode_readings
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE
 from barograph.plans.responses import failures, history_calls, live_calls, publish_metrics, readings
-from barograph.session import concurrently, materialize
+from barograph.session import concurrently, materialize, shuffle_partitions
 from barograph.sources.service import WeatherService
 from barograph.sources.table import Table
 from barograph.sources.topic import Topic
@@ -59,14 +61,14 @@ def ingest_landed(
     """Ingest what :func:`land_responses` stored, whichever feeds it belongs to."""
     history = history_calls(landed.where(F.col("feed") == HISTORY), registry)
     live = live_calls(landed.where(F.col("feed") == LIVE), registry)
-    return ingest_calls(history.unionByName(live), topic, warehouse)
+    return ingest_calls([history, live], topic, warehouse)
 
 
 def ingest_current(
     responses: DataFrame, registry: DataFrame, topic: Topic, warehouse: Warehouse
 ) -> IngestReport:
     """The hourly job: publish one reading per good response, then drain the topic into staging."""
-    return ingest_calls(live_calls(responses, registry), topic, warehouse)
+    return ingest_calls([live_calls(responses, registry)], topic, warehouse)
 
 
 def backfill_history(
@@ -77,17 +79,18 @@ def backfill_history(
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> IngestReport:
     """The backfill job: publish each past hour of the good responses, then drain the topic."""
-    return ingest_calls(history_calls(responses, registry, days_back), topic, warehouse)
+    return ingest_calls([history_calls(responses, registry, days_back)], topic, warehouse)
 
 
-def ingest_calls(calls: DataFrame, topic: Topic, warehouse: Warehouse) -> IngestReport:
-    """Publish the readings of the good calls and stage them. Failed calls hold nothing up.
+def ingest_calls(feeds: Sequence[DataFrame], topic: Topic, warehouse: Warehouse) -> IngestReport:
+    """Publish the readings of each feed's good calls and stage them. Failed calls hold nothing up.
 
-    History goes before live and earlier requests before later ones. The refresh settles a tie in
-    fetch time by topic position, so it then keeps the same copy as ``merge_feeds``.
+    Feeds go in the order given, and earlier requests before later ones. The refresh settles a tie
+    in fetch time by topic position, so with history first it keeps the copy of ``merge_feeds``.
     """
-    calls = materialize(calls)
-    in_order = calls.orderBy(F.col("feed") == LIVE, "request_id")
+    stored = [materialize(feed) for feed in feeds]
+    calls = reduce(DataFrame.unionByName, stored)
+    in_order = reduce(DataFrame.unionByName, map(_in_request_order, stored))
     topic.publish(encode_readings(readings(in_order)))
     publication, load = concurrently(
         warehouse.spark,
@@ -106,6 +109,12 @@ def publish_unless_violated(batch: DataFrame, topic: Topic, *violations: DataFra
     return True
 
 
+def _in_request_order(calls: DataFrame) -> DataFrame:
+    """Sort over a fixed number of tasks, because each call is about to become many readings."""
+    tasks = shuffle_partitions(calls.sparkSession)
+    return calls.repartitionByRange(tasks, "request_id").sortWithinPartitions("request_id")
+
+
 def _report_calls(calls: DataFrame, call_log: Table) -> PublishReport:
     """Store what became of every call, and log the totals."""
     call_log.append(calls.withColumn("logged_at", F.current_timestamp()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.operators.constraints import audit, enforce
-from barograph.operators.ordered import number_rows
+from barograph.operators.numbering import number_rows
 from barograph.plans.dimension import new_cities, refused_additions
 from barograph.schemas import CITIES, CITY_NAMES
 from barograph.sources.warehouse import Warehouse

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.session import materialize, ship_with_tasks
+from barograph.session import materialize, ship_with_tasks, shuffle_partitions
 
 # About 16 MB of edges, which one task labels in well under a second.
 EDGES_PER_TASK = 1_000_000
@@ -20,23 +21,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     A component's label is one of its nodes. Nodes without an edge to another get no row.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every node is
-    renamed to the lowest-hashing node around it, and loops are dropped. Each pass removes a
-    constant share of the nodes whatever the graph's shape, so a long chain takes logarithmically
-    many. A remainder that is counted at ``edges_per_task`` or fewer is finished in one task.
+    In each pass, tasks find the components of their own range of edges and draw a leader for each
+    at random. Every node is renamed to its first-drawn leader, and loops are dropped. As in
+    randomised contraction (Bögeholz, Brand and Todor, 2020) that removes a constant share of the
+    nodes of any graph, and nearly all where linked nodes have close numbers. The passes end with
+    one whose edges were counted to fit a single task.
     """
     renamings = []
     edges = _simplified(edges)
-    while edges.count() > edges_per_task:
-        renaming = materialize(_lowest_around(edges, seed=len(renamings)))
+    tasks = max(math.ceil(edges.count() / edges_per_task), shuffle_partitions(edges.sparkSession))
+    while tasks > 1:
+        ranges = edges.repartitionByRange(tasks, "node", "other")
+        leaders = materialize(_leaders(ranges, seed=len(renamings)))
+        renaming = leaders.groupBy("node").agg(F.min_by("leader", "draw").alias("renamed"))
         renamings.append(renaming)
+        edges = leaders.select("node", F.col("leader").alias("other"))
         for end in ("node", "other"):
             renamed = edges.join(renaming.withColumnRenamed("node", end), end)
-            edges = renamed.drop(end).withColumnRenamed("renamed", end)
+            edges = renamed.drop(end).withColumnRenamed("renamed", end).distinct()
         edges = _simplified(edges)
+        tasks = math.ceil(edges.count() / edges_per_task)
 
-    ship_with_tasks(__name__)
-    labels = edges.repartition(1).mapInPandas(_label_remainder, "node bigint, component bigint")
+    labels = _leaders(edges.coalesce(1), seed=0).select("node", F.col("leader").alias("component"))
     for renaming in reversed(renamings):
         labelled = renaming.join(labels.withColumnRenamed("node", "renamed"), "renamed", "left")
         labels = labelled.select("node", F.coalesce("component", "renamed").alias("component"))
@@ -56,30 +62,29 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
-def _lowest_around(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(node, F.lit(seed))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Per partition, each ``node`` with the ``leader`` of its component and the leader's ``draw``."""
+
+    def elect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = [batch.to_numpy() for batch in batches]
+        if pairs:
+            nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+            draws = pd.util.hash_array(nodes + seed * 2**32).view(np.int64)
+            by_component = pd.Series(draws).groupby(_roots(ends.reshape(-1, 2), len(nodes)))
+            leaders = by_component.transform("idxmin")
+            yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "draw": draws[leaders]})
 
-    lower_end = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
-    return (
-        edges.select(lower_end.alias("offer"), F.explode(F.array("node", "other")).alias("node"))
-        .groupBy("node")
-        .agg(F.min_by("offer", priority("offer")).alias("renamed"))
-    )
+    ship_with_tasks(__name__)
+    return edges.mapInPandas(elect, "node bigint, leader bigint, draw bigint")
 
 
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _roots(ends: np.ndarray, node_count: int) -> np.ndarray:
     """Union-find on arrays: hook each root under the lowest root it touches, then flatten."""
-    edges = [batch.to_numpy() for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
+    root = np.arange(node_count)
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
         while not np.array_equal(root[root], root):
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return root

@@ -7,26 +7,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from barograph.functions.json_values import STANDARD_JSON
 
 # JSON shrinks about twentyfold in Parquet. Below the first size one task parses it in a moment,
-# and from the second on Spark's own file splits keep every core busy.
+# and from the second on Spark's own file splits keep at least half of the cores busy.
 _WORTH_A_TASK_BYTES = 40_000
-_FULL_SPLIT_BYTES = 4 * 2**20
+_HALF_SPLIT_BYTES = 2 * 2**20
 
 
 def spread(documents: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, because Spark sizes scan tasks by compressed bytes.
 
     An hour's responses or a day's payloads would otherwise be parsed by one or two tasks. Large
-    inputs and streams are returned as they are, so this never shuffles more than 4 MB per core.
+    inputs and streams are returned as they are, so this never shuffles more than 2 MB per core.
     """
     if documents.isStreaming:
         return documents
     cores = documents.sparkSession.sparkContext.defaultParallelism
     size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    is_small = size < cores * _FULL_SPLIT_BYTES
+    is_small = size < cores * _HALF_SPLIT_BYTES
     return documents.repartition(tasks) if is_small and tasks > 1 else documents
 
 
@@ -40,7 +40,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -
     an array, before a field that is reached only if everything up to it is well formed.
     """
     envelope = F.concat(F.lit('{"_values":['), text, F.lit(',null],"_complete":true}'))
-    parsed = F.from_json(envelope, f"_values array<{data_type}>, _complete boolean", _STANDARD_JSON)
+    parsed = F.from_json(envelope, f"_values array<{data_type}>, _complete boolean", STANDARD_JSON)
     only_value = F.expr("IF(_complete AND array_size(_values) = 2, _values[0], NULL)")
     return _unpack(rows, parsed).withColumn(name, only_value).drop("_values", "_complete")
 

@@ -1,4 +1,4 @@
-"""Running figures and row numbers over groups that may be too large for one task.
+"""Running figures over groups that may be too large for one task.
 
 A window partitioned by key gives each group to a single task. Here the ordered rows are first cut
 into slices of about one partition each. Windows run inside a slice, and what earlier slices
@@ -10,17 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.session import materialize
 
 _SLICE = "_slice"
-_POSITION = "_position"
-
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_POSITION_MASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
@@ -40,15 +35,10 @@ class OrderedGroups:
         ranged = rows.repartitionByRange(*keys, *order)
         return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
-    @classmethod
-    def as_given(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-        """Keep each group in the order that ``rows`` already has."""
-        return cls(_positioned(rows), keys, [_POSITION])
-
     @property
     def rows(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.sliced.drop(_SLICE, _POSITION)
+        return self.sliced.drop(_SLICE)
 
     def total_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of ``value`` over the group's earlier rows, 0 on its first."""
@@ -89,22 +79,3 @@ class OrderedGroups:
             .drop("_carried")
         )
         return replace(self, sliced=folded)
-
-
-def number_rows(rows: DataFrame, name: str, start: int) -> DataFrame:
-    """Number the rows from ``start`` without gaps, in their present order and without a shuffle.
-
-    The rows are computed once and stored, so each keeps its number through retries and rereads.
-    Only the size of each partition is collected.
-    """
-    positioned = _positioned(rows)
-    sizes = dict(positioned.groupBy(_SLICE).count().collect())
-    steps = [start, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))]
-    first_numbers = F.lit(np.cumsum(steps, dtype=np.int64))
-    number = first_numbers[F.col(_SLICE)] + F.col(_POSITION)
-    return positioned.withColumn(name, number).drop(_SLICE, _POSITION)
-
-
-def _positioned(rows: DataFrame) -> DataFrame:
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return materialize(rows.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))

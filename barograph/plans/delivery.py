@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barograph.operators.documents import spread
 from barograph.operators.offsets import offset_spans, within_spans
 from barograph.operators.ordered import OrderedGroups
 from barograph.plans.messages import distinct_messages, inspect_messages
@@ -15,7 +16,8 @@ _WORD_BITS = 64
 
 def load_metrics(deliveries: DataFrame, staging: DataFrame) -> DataFrame:
     """What loading ``deliveries`` does with each: per partition, and in total under null."""
-    judged = inspect_messages(deliveries).select(*MESSAGE_KEY, F.isnull("reason").alias("loadable"))
+    inspected = inspect_messages(spread(deliveries))
+    judged = inspected.select(*MESSAGE_KEY, F.isnull("reason").alias("loadable"))
     loadable, count = F.col("loadable"), F.col("deliveries")
     inserted = (loadable & ~F.col("is_staged")).cast("bigint")
     return (

@@ -2,11 +2,11 @@
 
 Live and history responses are first brought into one shape, a *call*, with these columns:
 
-- ``feed``, ``request_id``, ``city_name``, ``days_back`` and ``fetched_at``: what was asked, and when;
+- ``feed``, ``request_id``, ``city_name``, ``days_back``, ``fetched_at``: what was asked, and when;
 - ``latitude`` and ``longitude``: the registry's, not those of the service's grid point;
 - ``utc_offset_seconds``: local time minus UTC, if the body says;
 - ``reason``: why the call failed, or null;
-- ``entries``: the body's times and measures, still as JSON values, or null if it failed;
+- ``entries``: the body's times and measures, or null if it failed;
 - ``published``: how many of the leading entries are readings. The rest are forecasts.
 """
 
@@ -18,18 +18,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.json_values import json_array, json_integer, json_number, json_string
-from barograph.operators.documents import spread, with_json_object
+from barograph.functions.json_values import JSON_READERS, json_array
+from barograph.operators.documents import spread, with_columns_once, with_json_object
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, requests_for
 from barograph.schemas import MEASURES
 
-_FIELDS = ("time", *MEASURES)
+_FIELDS = {"time": "string", **MEASURES}
 
 
 def live_calls(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Check responses for current weather. Each good one holds a single reading."""
     parsed = _parse(responses.withColumn("days_back", F.lit(None).cast("int")), registry, "current")
-    return _calls(parsed, LIVE, _first_fault(), F.array("section"), F.lit(1))
+    section = F.col("section")
+    values = [JSON_READERS[kind](section[name]).alias(name) for name, kind in _FIELDS.items()]
+    return _calls(parsed, LIVE, _first_fault(), F.array(F.struct(*values)), F.lit(1))
 
 
 def history_calls(
@@ -37,9 +39,8 @@ def history_calls(
 ) -> DataFrame:
     """Check responses for past weather. ``days_back`` applies to those that name none."""
     asked = responses.withColumn("days_back", F.coalesce("days_back", F.lit(days_back)))
-    parsed = _parse(asked, registry, "hourly").withColumns(
-        {name: json_array(F.col("section")[name]) for name in _FIELDS}
-    )
+    arrays = {name: json_array(F.col("section")[name], kind) for name, kind in _FIELDS.items()}
+    parsed = with_columns_once(_parse(asked, registry, "hourly"), arrays)
     hours = F.array_size("time")
     is_uneven = reduce(or_, [F.isnull(name) | (F.array_size(name) < hours) for name in _FIELDS])
     past_hours = F.least(hours, F.col("days_back").cast("bigint") * 24).cast("int")
@@ -127,8 +128,6 @@ def _calls(
 
 
 def _unnest(calls: DataFrame, entries: Column) -> DataFrame:
-    entry = F.col("entry")
-    read_as = {"double": json_number, "int": json_integer}
     return calls.select("*", F.posexplode(entries).alias("position", "entry")).select(
         "feed",
         "request_id",
@@ -138,6 +137,6 @@ def _unnest(calls: DataFrame, entries: Column) -> DataFrame:
         "latitude",
         "longitude",
         "fetched_at",
-        json_string(entry["time"]).alias("local_time"),
-        *[read_as[kind](entry[name]).alias(name) for name, kind in MEASURES.items()],
+        F.col("entry.time").alias("local_time"),
+        *[f"entry.{name}" for name in MEASURES],
     )

@@ -25,7 +25,8 @@ class TableDefinition:
     """A table's columns, constraints and layout.
 
     ``key`` is unique and never null, and ``required`` names the other columns that are never
-    null. Files are sorted by the key, and rows equal in ``clustered_by`` share files.
+    null. Files are sorted by the key. With ``key_ranges`` the files of one write also hold separate
+    ranges of it, which costs a sampling pass but lets readers skip files and aggregate early.
     """
 
     name: str
@@ -33,7 +34,7 @@ class TableDefinition:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
-    clustered_by: tuple[str, ...] = ()
+    key_ranges: bool = False
 
     @property
     def schema(self) -> str:
@@ -168,7 +169,7 @@ STAGING = TableDefinition(
     key=MESSAGE_KEY,
     required=("id", "city_name", "raw_payload", "ingested_at"),
     partitioning=by_utc_date("load_date", "ingested_at"),
-    clustered_by=("kafka_partition",),
+    key_ranges=True,
 )
 
 STAGING_ARCHIVE = replace(STAGING, name="weather_raw_archive")
@@ -208,6 +209,7 @@ HOURLY_FACT = replace(
     name="fact_weather_hourly",
     columns={**HOURLY_HISTORY.columns, **RECENCY},
     partitioning=by_local_date("reading_date", "reading_time"),
+    key_ranges=True,
 )
 
 DAILY_FACT = TableDefinition(

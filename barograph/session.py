@@ -25,6 +25,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same few hundred generated classes in every batch. With these two they are
+    # compiled once, instead of being evicted or compiled again for the stream's own session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,12 +46,13 @@ def build_session(
 
 
 def single_machine_settings(cores: int) -> dict[str, str]:
-    """Settings for small tables on one machine, where Spark's defaults make too many tasks."""
+    """Settings for small tables on one machine, so that a stage has about one task per core."""
     return {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
 
@@ -93,9 +98,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the cluster is set up to give a full-sized shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows that are about to multiply. Left alone, Spark sizes tasks by their input."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 @contextmanager

@@ -132,14 +132,14 @@ class Table:
         return typed.withColumn(partitioning.column, partitioning.derive())
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        """Write few, sorted files per partition. Rebalancing splits an oversized partition."""
-        definition = self.definition
+        """Write few, sorted files per partition. Either shuffle splits an oversized partition."""
+        definition, rows = self.definition, self._conform(rows)
         folders = [definition.partitioning.column] if definition.partitioning else []
-        arranged = (
-            self._conform(rows)
-            .hint("rebalance", *folders, *definition.clustered_by)
-            .sortWithinPartitions(*folders, *(definition.key or list(definition.columns)[:1]))
-        )
+        order = [*folders, *(definition.key or list(definition.columns)[:1])]
+        if definition.key_ranges:
+            arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*order)
         arranged.write.mode(mode).options(**options).partitionBy(*folders).parquet(self.path)
         self._register()
 

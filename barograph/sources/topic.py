@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph import schemas
+from barograph.operators.numbering import number_in_lanes
 from barograph.operators.offsets import HIGHEST_OFFSET, OffsetSpan, within_spans
-from barograph.operators.ordered import OrderedGroups
 from barograph.session import scratch_folder
 from barograph.sources import files
 
@@ -91,14 +91,9 @@ class FolderTopic:
         """Append the messages. Equal keys share a partition, and offsets follow the row order."""
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         routed = messages.select("msg_key", "msg_value", partition.alias("kafka_partition"))
-        queued = OrderedGroups.as_given(routed, ["kafka_partition"]).total_before("ahead", F.lit(1))
-        next_offset = F.lit(self._next_offsets())[F.col("kafka_partition")]
-        deliveries = queued.rows.withColumns(
-            {
-                "topic": F.lit(TOPIC_NAME),
-                "kafka_offset": next_offset + F.col("ahead"),
-                "published_at": F.current_timestamp(),
-            }
+        queued = number_in_lanes(routed, "kafka_offset", "kafka_partition", self._next_offsets())
+        deliveries = queued.withColumns(
+            {"topic": F.lit(TOPIC_NAME), "published_at": F.current_timestamp()}
         )
         deliveries.select(*schemas.TOPIC.columns).write.mode("append").parquet(self.path)
 

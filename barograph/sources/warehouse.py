@@ -52,9 +52,14 @@ class Warehouse:
         for table in (self.staging, self.cities, self.hourly, self.daily):
             table.create()
 
-    def staged(self) -> DataFrame:
-        """Every row ever staged, whether or not it has been archived since."""
-        return self.staging.read().unionByName(self.archive.read())
+    def staged(self, after: str | None = None) -> DataFrame:
+        """Every row ever staged, archived since or not, or those of the load dates ``after`` one."""
+        dates = [day for day in self.load_dates() if day > after] if after else None
+        return self.staging.read(dates).unionByName(self.archive.read(dates))
+
+    def load_dates(self) -> list[str]:
+        """The UTC dates that staged rows are filed under, in order."""
+        return sorted({*self.staging.partitions(), *self.archive.partitions()})
 
     def landing(self, run: str) -> Table:
         """The responses that one run of a feed fetched."""
@@ -90,6 +95,11 @@ class DatabaseWarehouse(Warehouse):
         """Create the database's schemas and tables where absent. Existing rows stay."""
         self.database.create()
 
-    def staged(self) -> DataFrame:
-        """Every row ever staged."""
-        return self.database.staged()
+    def staged(self, after: str | None = None) -> DataFrame:
+        """Every row ever staged, or those of the load dates ``after`` one."""
+        rows = self.database.staged()
+        return rows.where(schemas.STAGING.partitioning.derive() > after) if after else rows
+
+    def load_dates(self) -> list[str]:
+        """None: a database finds rows through its indexes, and doesn't file them by date."""
+        return []

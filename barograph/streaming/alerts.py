@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barograph.functions.clock import hour_number, hour_start
 from barograph.schemas import TableDefinition, by_local_date
-from barograph.session import cached
+from barograph.session import cached, fan_out
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
 from barograph.streaming.monitors import AREA
@@ -57,7 +57,7 @@ def follow_rain_alerts(hourly: DataFrame, warehouse: Warehouse) -> DataFrame:
         with cached(_hourly_sums(batch)) as sums:
             ledger.append(sums.withColumn("batch_id", F.lit(batch_id)))
             dates = alerts.partitions_of(_in_windows(sums.select("hour_start").distinct()))
-        entries = ledger.read({*dates, *map(_next_day, dates)}).dropDuplicates([*RAIN_LEDGER.key])
+        entries = ledger.read({*dates, *map(_next_day, dates)})
         is_judged = F.col("window_start").cast("date").isin([*map(date.fromisoformat, dates)])
         with cached(_heavy_windows(entries).where(is_judged)) as raised:
             alerts.replace_partitions(raised)
@@ -78,13 +78,16 @@ def _hourly_sums(readings: DataFrame) -> DataFrame:
 
 
 def _in_windows(hours: DataFrame) -> DataFrame:
-    windows = F.window("hour_start", f"{WINDOW_HOURS} hours", "1 hour")
-    return hours.withColumn("window_start", windows["start"])
+    """Repeat each hour for its windows. Unlike ``F.window``, this keeps the partitioning."""
+    hour = hour_number(F.col("hour_start"))
+    starts = hours.withColumn("first_hour", F.explode(F.sequence(hour - (WINDOW_HOURS - 1), hour)))
+    return starts.withColumn("window_start", hour_start(F.col("first_hour")))
 
 
 def _heavy_windows(entries: DataFrame) -> DataFrame:
+    """One shuffle serves both steps. A city has an entry per hour and batch, however busy it is."""
     return (
-        _in_windows(entries)
+        _in_windows(fan_out(entries, ["city_id"]).dropDuplicates([*RAIN_LEDGER.key]))
         .groupBy(*RAIN_ALERTS.key)
         .agg(
             F.sum("readings").alias("readings"),

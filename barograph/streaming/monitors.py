@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.clock import MINUTE, floor_instant
+from barograph.operators.documents import spread
 from barograph.plans.messages import inspect_messages
 from barograph.schemas import (
     MESSAGE_KEY,
@@ -138,8 +139,14 @@ def follow_feed_sessions(deliveries: DataFrame, warehouse: Warehouse) -> DataFra
     activity = warehouse.table(AREA, FEED_ACTIVITY)
 
     def write_batch(batch: DataFrame, _: int) -> None:
+        publications = (
+            inspect_messages(spread(batch))
+            .where(F.isnull("reason"))
+            .withColumn("window_start", floor_instant(F.col("published_at"), LONGEST_PAUSE))
+            .select(*PUBLICATION_LEDGER.columns)
+        )
         activity.upsert(
-            _record(batch, ledger)
+            _record(publications, ledger)
             .groupBy(*FEED_ACTIVITY.key)
             .agg(
                 F.min("published_at").alias("first_published_at"),
@@ -148,13 +155,7 @@ def follow_feed_sessions(deliveries: DataFrame, warehouse: Warehouse) -> DataFra
             )
         )
 
-    publications = (
-        inspect_messages(deliveries)
-        .where(F.isnull("reason"))
-        .withColumn("window_start", floor_instant(F.col("published_at"), LONGEST_PAUSE))
-        .select(*PUBLICATION_LEDGER.columns)
-    )
-    drain(publications, warehouse.progress_path(FEED_ACTIVITY.name), write_batch)
+    drain(deliveries, warehouse.progress_path(FEED_ACTIVITY.name), write_batch)
     return _chain_sessions(activity.read())
 
 

@@ -9,13 +9,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barograph.operators.numbering import number_rows
 from barograph.operators.offsets import offset_spans, within_spans
-from barograph.operators.ordered import number_rows
 from barograph.plans.messages import distinct_messages, inspect_messages
 from barograph.schemas import MESSAGE_KEY
-from barograph.session import cached
+from barograph.session import cached, concurrently
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
+from barograph.streaming.settled import SettledStaging
 
 log = logging.getLogger(__name__)
 
@@ -69,14 +70,20 @@ def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LoadReport:
     Messages are looked up by partition and offset, not compared with the highest stored offset:
     a hole left by an earlier, partial write is filled as well.
     """
-    key = list(MESSAGE_KEY)
-    staged = warehouse.staged()
-    stored = staged.select(key).unionByName(warehouse.quarantine.read().select(key))
+    settled = SettledStaging.of(warehouse)
+    recent = warehouse.staged(after=settled.through)
     with cached(deliveries):
-        seen = within_spans(stored, offset_spans(deliveries))
-        unseen = inspect_messages(distinct_messages(deliveries).join(seen, key, "left_anti"))
-        unseen = number_rows(unseen, "id", _highest_id(staged, warehouse) + 1)
-        delivered = deliveries.count()
+        spans, delivered, recent_id = concurrently(
+            warehouse.spark,
+            lambda: offset_spans(deliveries),
+            deliveries.count,
+            lambda: recent.agg(F.max("id")).first()[0] or 0,
+        )
+        key = list(MESSAGE_KEY)
+        staged = warehouse.staged() if settled.may_hold(spans) else recent
+        stored = staged.select(key).unionByName(warehouse.quarantine.read().select(key))
+        unseen = distinct_messages(deliveries).join(within_spans(stored, spans), key, "left_anti")
+        unseen = number_rows(inspect_messages(unseen), "id", max(settled.highest_id, recent_id) + 1)
 
     is_loadable = F.isnull("reason")
     report = LoadReport(delivered, *unseen.agg(F.count_if(is_loadable), F.count("reason")).first())
@@ -86,14 +93,3 @@ def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LoadReport:
     if report.quarantined:
         warehouse.quarantine.append(unseen.where(~is_loadable))
     return report
-
-
-def _highest_id(staged: DataFrame, warehouse: Warehouse) -> int:
-    """The last answer serves as a lower bound, so Parquet statistics skip all older files."""
-    marker = warehouse.marker("highest_staging_id")
-    known = marker.read() or 0
-    highest = staged.where(F.col("id") > known).agg(F.max("id")).first()[0]
-    if highest is None:
-        return known
-    marker.write(highest)
-    return highest

@@ -90,6 +90,24 @@ def test_json_values_of_the_wrong_type_are_null(spark):
     assert {text: tuple(values) for text, *values in rows_of(typed)} == expected
 
 
+def test_an_odd_element_of_a_json_array_alone_is_null(spark):
+    expected = {
+        "[3, null]": ([None, None], [3.0, None], [3, None]),
+        "[3.0, 4]": ([None, None], [3.0, 4.0], [None, 4]),
+        "[4294967296, 4]": ([None, None], [4294967296.0, 4.0], [None, 4]),
+        '["3", 4]': (["3", None], [None, 4.0], [None, 4]),
+        '["NaN", ""]': (["NaN", ""], [None, None], [None, None]),
+        '[[1], {"a": 1}, true, 4]': ([None] * 4, [None, None, None, 4.0], [None, None, None, 4]),
+        "[]": ([], [], []),
+        **dict.fromkeys(['"[3]"', "3", "null", '{"a": [3]}'], (None, None, None)),
+    }
+    kinds = ("string", "double", "int")
+    typed = frame(spark, {"text": "string"}, [(text,) for text in expected]).select(
+        "text", *[json_values.json_array(F.parse_json("text"), kind).alias(kind) for kind in kinds]
+    )
+    assert {text: tuple(values) for text, *values in rows_of(typed)} == expected
+
+
 def test_only_one_complete_json_object_is_a_document(spark):
     expected = {
         ' {"a": 1, "b": 2, "extra": [{}]}\n': {"a": 1, "b": 2},

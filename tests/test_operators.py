@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from barograph import schemas
 from barograph.operators import constraints, timeline
 from barograph.operators.components import with_component
+from barograph.operators.numbering import number_in_lanes, number_rows
 from barograph.operators.offsets import MAX_SPANS, offset_spans, within_spans
-from barograph.operators.ordered import OrderedGroups, number_rows
+from barograph.operators.ordered import OrderedGroups
 from barograph.operators.ranking import keep_latest, label_of_highest, label_of_lowest
 from tests.builders import fact, frame
 from tests.comparison import assert_rows, rows_of
@@ -61,6 +62,14 @@ def test_rows_are_numbered_in_order_without_gaps(spark):
     assert [number for _, number in numbered] == list(range(2**40, 2**40 + 59))
 
 
+def test_each_lane_is_numbered_in_order_from_its_own_start(spark):
+    lanes = Random(2).choices([0, 0, 0, 2, 3], k=100)
+    rows = spark.range(0, 100, 1, 7).withColumn("lane", F.lit(lanes)[F.col("id")])
+    starts = [5, 0, 2**40, 0]
+    expected = [(i, lane, starts[lane] + lanes[:i].count(lane)) for i, lane in enumerate(lanes)]
+    assert_rows(number_in_lanes(rows, "number", "lane", starts), expected)
+
+
 @pytest.mark.parametrize("width", [3, 50])
 def test_adjacent_rows_are_found_across_slices(spark, series, width):
     rows = shuffled(spark, SERIES, series)

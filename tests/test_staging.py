@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,18 @@ def test_the_first_write_wins_and_holes_are_filled(stage, warehouse):
     assert len({row[0] for row in after}) == 4
 
 
+def test_settled_dates_are_opened_only_for_a_replay(spark, stage, warehouse):
+    history = [staged(50, payload()), *[staged(day, payload(), day) for day in (1, 2, 3)]]
+    warehouse.staging.append(frame(spark, schemas.STAGING, history))
+    assert stage(delivery(50, payload()), delivery(7, payload())) == LoadReport(2, inserted=1)
+
+    for path in Path(warehouse.staging.path).glob("load_date=2026-01-0[56]/*.parquet"):
+        path.write_bytes(b"made unreadable for the test")
+    assert stage(delivery(51, payload()), delivery(0, payload(), partition=1)).inserted == 2
+    assert stage(delivery(51, payload())).inserted == 0
+    assert_rows(warehouse.staged(after="2026-01-08").select("id"), [(51,), (52,), (53,)])
+
+
 def test_the_loader_survives_a_crash_a_restart_and_a_replay(spark, warehouse):
     rows = [delivery(offset % 40, payload(), offset % 2) for offset in range(60)]
     report = recovery_drill(in_batches(frame(spark, schemas.TOPIC, rows), 3), warehouse)
