@@ -10,11 +10,14 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.jobs import archive, ingest, refresh, reporting, seed
-from barograph.operators.numbering import number_rows
-from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, request_table
+from barograph.plans.coverage import backfill_plan
+from barograph.plans.quality import batch_violations
+from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, request_table, requests_for
+from barograph.plans.responses import retry_requests
 from barograph.queries.catalog import all_queries
 from barograph.session import build_session, single_machine_settings
 from barograph.sources.database import Database
@@ -24,7 +27,7 @@ from barograph.sources.warehouse import DatabaseWarehouse, Warehouse
 from barograph.streaming import facts, monitors
 from barograph.streaming.staging import CONSUMER, load_staging
 
-SUCCESS, SOME_CALLS_FAILED = 0, 1
+SUCCESS, SOME_CALLS_FAILED, BATCH_HELD_BACK = 0, 3, 4
 
 # What ``follow`` can keep current, as functions of the topic's deliveries and the warehouse.
 _FOLLOWERS: dict[str, Callable[[DataFrame, Warehouse], object]] = {
@@ -34,6 +37,9 @@ _FOLLOWERS: dict[str, Callable[[DataFrame, Warehouse], object]] = {
     ),
     "throughput": monitors.follow_throughput,
     "sessions": monitors.follow_feed_sessions,
+    "delivery-audit": lambda stream, store: monitors.follow_delivery_audit(
+        stream, store.staging.stream(), store
+    ),
 }
 
 
@@ -54,25 +60,51 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _init(spark: SparkSession, options: Namespace) -> None:
-    listed = number_rows(_read_cities(spark, options.cities), "entry_no", 1)
-    report = seed.init_warehouse(_warehouse(spark, options), listed)
+    report = seed.register_cities(_warehouse(spark, options), _read_cities(spark, options.cities))
     _show_if_any(report.refused, options.rows)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> int:
-    warehouse = _warehouse(spark, options)
-    cities = _read_cities(spark, options.registry) if options.registry else warehouse.cities.read()
-    registry = cities.select(*schemas.REGISTRY.columns)
+    requests = request_table(_registry(spark, options), feeds=(LIVE,))
+    return _fetch_and_stage(requests, options)
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> int:
+    registry, warehouse = _registry(spark, options), _warehouse(spark, options)
+    if not options.gaps_before:
+        return _fetch_and_stage(request_table(registry, options.days_back, (HISTORY,)), options)
+    hourly, cities = warehouse.hourly.read(), warehouse.cities.read()
+    plan = backfill_plan(hourly, cities, options.gaps_before, options.days_back)
+    requests = requests_for(plan.withColumn("feed", F.lit(HISTORY)), registry)
+    return _fetch_and_stage(requests, options)
+
+
+def _retry(spark: SparkSession, options: Namespace) -> int:
+    calls = _warehouse(spark, options).call_log.read()
+    return _fetch_and_stage(retry_requests(calls, _registry(spark, options)), options)
+
+
+def _fetch_and_stage(requests: DataFrame, options: Namespace) -> int:
+    spark = requests.sparkSession
+    warehouse, topic = _warehouse(spark, options), _topic(spark, options)
     transport = HttpTransport(options.service)
     service = WeatherService(transport, tasks=options.tasks, attempts=options.attempts)
     run = options.run or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    requests = request_table(registry, options.days_back, (options.feed,))
     landed = ingest.land_responses(requests, service, warehouse.landing(run))
-    topic = _topic(spark, options)
-    publication = ingest.ingest_landed(landed, registry, topic, warehouse).publication
-    _show_if_any(publication.failures, options.rows)
-    return SOME_CALLS_FAILED if publication.failed else SUCCESS
+    report = ingest.ingest_landed(landed, _registry(spark, options), topic, warehouse)
+    _show_if_any(report.publication.failures, options.rows)
+    return SOME_CALLS_FAILED if report.publication.failed else SUCCESS
+
+
+def _publish(spark: SparkSession, options: Namespace) -> int:
+    batch = spark.read.schema(schemas.READINGS.schema).parquet(options.readings)
+    violations = batch_violations(batch, _warehouse(spark, options).cities.read())
+    if ingest.publish_unless_violated(batch, _topic(spark, options), *violations):
+        return SUCCESS
+    for found in violations:
+        _show_if_any(found, options.rows)
+    return BATCH_HELD_BACK
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -127,7 +159,13 @@ def _parquet_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
         return KafkaTopic(spark, options.kafka, options.topic)
-    return FolderTopic(spark, f"{options.warehouse}/topics/{options.topic}")
+    return FolderTopic(spark, _warehouse(spark, options).topic_path(options.topic))
+
+
+def _registry(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.registry:
+        return _read_cities(spark, options.registry)
+    return _warehouse(spark, options).cities.read().select(*schemas.REGISTRY.columns)
 
 
 def _read_cities(spark: SparkSession, path: str) -> DataFrame:
@@ -158,12 +196,21 @@ def _parser() -> ArgumentParser:
     init = add("init", _init, "create the tables and add new cities to the dimension", stored)
     init.add_argument("cities", help="CSV or Parquet with city_name, latitude and longitude")
 
-    live = add("ingest", _ingest, "fetch, publish and stage current weather", stored, topic, calls)
-    live.set_defaults(feed=LIVE, days_back=DEFAULT_DAYS_BACK)
+    add("ingest", _ingest, "fetch, publish and stage current weather", stored, topic, calls)
 
-    past = add("backfill", _ingest, "fetch, publish and stage past weather", stored, topic, calls)
+    past = add("backfill", _backfill, "fetch, publish and stage past weather", stored, topic, calls)
     past.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK)
-    past.set_defaults(feed=HISTORY)
+    past.add_argument(
+        "--gaps-before",
+        type=date.fromisoformat,
+        metavar="TODAY",
+        help="ask only for the cities and days that the hourly fact lacks",
+    )
+
+    add("retry", _retry, "repeat each city's latest call if it failed", stored, topic, calls)
+
+    publish = add("publish", _publish, "check a batch of readings and publish it", stored, topic)
+    publish.add_argument("readings", help="Parquet with the ten columns of a flat reading")
 
     load = add("load", _load, "drain the topic into staging", stored, topic)
     load.add_argument("--consumer", default=CONSUMER, help="a new name replays the topic")
@@ -183,7 +230,7 @@ def _parser() -> ArgumentParser:
 
     query = add("query", _query, "run a ready-made query over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data", help="a folder with one <table>.parquet per table")
+    query.add_argument("data", help="a warehouse, or a folder with a <table>.parquet per table")
     query.add_argument("--output", help="a new folder for the result, instead of printing it")
     return parser
 

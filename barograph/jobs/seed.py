@@ -41,6 +41,11 @@ def init_warehouse(warehouse: Warehouse, additions: DataFrame) -> SeedReport:
     return report
 
 
+def register_cities(warehouse: Warehouse, registry: DataFrame) -> SeedReport:
+    """Like :func:`init_warehouse`, for a list without entry numbers: its row order counts."""
+    return init_warehouse(warehouse, number_rows(registry, "entry_no", 1))
+
+
 def import_cities(warehouse: Warehouse, cities: DataFrame) -> None:
     """Add cities that already have ids to the dimension. Known names are left alone."""
     stored = warehouse.cities.read()

@@ -19,7 +19,7 @@ from barograph.models.learning import (
     time_of_day,
 )
 from barograph.plans.series import hour_apart, with_hour_and_phase
-from barograph.session import materialize
+from barograph.session import lookup_table, materialize
 
 _TYPICAL_HUMIDITY = 65.0
 
@@ -40,7 +40,7 @@ def impute_humidity(hourly: DataFrame, cutoff: datetime) -> Evaluation:
 
     expected = _TYPICAL_HUMIDITY + fit_least_squares(plausible, humidity - _TYPICAL_HUMIDITY)
     correction = F.sum(humidity - expected) / (F.count("*") + _READINGS_FOR_HALF_TRUST)
-    corrections = plausible.groupBy("city_id").agg(correction.alias("correction"))
+    corrections = lookup_table(plausible.groupBy("city_id").agg(correction.alias("correction")))
     estimate = clamp(expected + F.zeroifnull("correction"), 0.0, 100.0)
     predictions = (
         examples.where(~is_training)

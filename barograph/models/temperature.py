@@ -75,5 +75,5 @@ def _cases(hourly: DataFrame) -> DataFrame:
     return (
         history.where(previous.isNotNull())
         .withColumn("level", F.when(was_spike, second).otherwise(previous))
-        .select("city_id", "reading_time", "actual_c", "previous_c", "level", feature_array(features))
+        .select("city_id", "reading_time", "actual_c", previous, level, feature_array(features))
     )

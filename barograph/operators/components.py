@@ -63,7 +63,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Per partition, each ``node`` with the ``leader`` of its component and the leader's ``draw``."""
+    """Per partition, each ``node`` with its component's ``leader`` and that leader's ``draw``."""
 
     def elect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = [batch.to_numpy() for batch in batches]

@@ -23,6 +23,7 @@ from barograph.functions.geometry import (
     great_circle_km,
     length,
 )
+from barograph.operators.salting import SaltedGroups
 
 SPOT = ("latitude", "longitude")
 BLOCK = [f"block_{axis}" for axis in AXES]
@@ -66,13 +67,14 @@ class Grid:
         """Renumber ``cell`` so that a crowded one of ``n`` points becomes about ``sqrt(n)``."""
         size = F.count("*")
         parts = F.least(F.ceil(F.pow(size, 0.25)), F.lit(_MOST_PARTS_PER_AXIS))
-        cuts = placed.groupBy("cell").agg(F.when(size >= _CROWDED_FROM, parts).alias("parts"))
+        cells = SaltedGroups(placed, ["cell"], placed.columns)
+        counted = cells.with_figures(F.when(size >= _CROWDED_FROM, parts).alias("parts"))
         cell = F.col("cell")
         for axis in AXES:
             in_cells = F.col(axis) / self.side_km
             part = F.floor((in_cells - F.floor(in_cells)) * F.zeroifnull("parts"))
             cell = cell * (_MOST_PARTS_PER_AXIS + 1) + part
-        return placed.join(cuts, "cell").withColumn("cell", cell).drop("parts")
+        return counted.withColumn("cell", cell).drop("parts")
 
     def near_cells(self, boxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Pair each cell's box with those, its own included, that may hold a point in reach.

@@ -60,7 +60,7 @@ class Neighbourhoods:
         grid = Grid(radius_km)
         placed = materialize(grid.split_crowded(grid.place(points)))
         boxes = bounding_boxes(placed, ["cell"])
-        boxes = boxes.withColumn("lanes", F.ceil(F.col("size") / points_per_lane))
+        boxes = materialize(boxes.withColumn("lanes", F.ceil(F.col("size") / points_per_lane)))
         salted = placed.join(boxes.select("cell", "lanes"), "cell").select(
             *points.columns, "cell", F.pmod(F.xxhash64(*SPOT), "lanes").alias("lane")
         )
@@ -177,7 +177,7 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int) -> DataFra
     )
     without_self = F.filter(F.sort_array("shortlist"), lambda n: n["neighbour_id"] != F.col("id"))
     return (
-        points.join(shortlists, list(SPOT))
+        points.join(materialize(shortlists), list(SPOT))
         .select("id", F.posexplode(F.slice(without_self, 1, count)).alias("index", "neighbour"))
         .select(
             F.col("id").alias(id_column),

@@ -13,6 +13,7 @@ from barograph.functions.clock import DAY, HOUR, SECOND, floor_instant, parse_in
 from barograph.functions.numeric import floor_div
 from barograph.operators.documents import spread, with_json_object
 from barograph.operators.ordered import OrderedGroups
+from barograph.operators.salting import SaltedGroups
 from barograph.plans.cleaning import READING_KEY, valid_readings
 from barograph.schemas import RECENCY
 from barograph.session import materialize
@@ -21,8 +22,9 @@ from barograph.session import materialize
 def ingest_latency(staging: DataFrame) -> DataFrame:
     """Exact percentiles of the time from fetch to staging, per UTC hour of loading."""
     loaded, fetched = F.col("ingested_at"), parse_instant(F.col("payload.fetched_at"))
+    payload_type = "struct<fetched_at: string>"
     histogram = (
-        with_json_object(spread(staging), "payload", F.col("raw_payload"), "struct<fetched_at: string>")
+        with_json_object(spread(staging), "payload", F.col("raw_payload"), payload_type)
         .groupBy(
             floor_instant(loaded, HOUR).alias("load_hour"),
             (F.unix_micros(loaded) - F.unix_micros(fetched)).alias("latency"),
@@ -76,16 +78,13 @@ def reading_revisions(staging: DataFrame) -> DataFrame:
     """
     temperature = F.col("temperature_c")
     copies = materialize(valid_readings(staging).select(*READING_KEY, *RECENCY, "id", temperature))
-    revised = (
-        copies.groupBy(*READING_KEY)
-        .agg((F.min(temperature) < F.max(temperature)).alias("was_revised"))
-        .where("was_revised")
-    )
+    readings = SaltedGroups(copies, READING_KEY, ["id"])
+    was_revised = (F.min(temperature) < F.max(temperature)).alias("was_revised")
+    revised = readings.join(readings.agg(was_revised).where("was_revised"))
+
     opens = ~temperature.eqNullSafe(F.col("previous_c"))
     numbered = (
-        OrderedGroups.sorted_by(
-            copies.join(revised, READING_KEY, "left_semi"), READING_KEY, [*RECENCY, "id"]
-        )
+        OrderedGroups.sorted_by(revised, READING_KEY, [*RECENCY, "id"])
         .previous("previous_c", temperature)
         .total_before("opened", opens.cast("int"))
         .rows.withColumn("own_version", (F.col("opened") + opens.cast("int")).cast("int"))

@@ -12,6 +12,7 @@ from barograph.functions.codes import CATEGORIES, CodeTable, weather_category
 from barograph.functions.json_values import json_string
 from barograph.operators.documents import spread, with_columns_once, with_json_object
 from barograph.operators.ranking import keep_latest
+from barograph.operators.salting import SaltedGroups
 from barograph.schemas import HOURLY_FACT, MEASURES, RECENCY
 from barograph.session import materialize
 
@@ -92,18 +93,17 @@ def dropped_readings(staging: DataFrame, cities: DataFrame) -> DataFrame:
         parse_readings(staging).select("id", *READING_KEY, *RECENCY, _defect().alias("reason"))
     )
     invalid = parsed.where(F.isnotnull("reason")).select("id", "reason")
-    valid = parsed.where(F.isnull("reason"))
+    valid = SaltedGroups(parsed.where(F.isnull("reason")), READING_KEY, ["id"])
 
-    # Winners are aggregated and joined back; a window would put all of a key's copies in one task.
+    winner = F.max_by("id", F.struct(*RECENCY, "id"))
     contested_or_unknown = (
-        valid.groupBy(*READING_KEY)
-        .agg(F.max_by("id", F.struct(*RECENCY, "id")).alias("winner"), F.count("*").alias("copies"))
+        valid.agg(winner.alias("winner"), F.count("*").alias("copies"))
         .join(cities.select("city_name", "city_id"), "city_name", "left")
         .where((F.col("copies") > 1) | F.isnull("city_id"))
     )
     has_lost = F.col("id") != F.col("winner")
     return (
-        valid.join(contested_or_unknown, READING_KEY)
+        valid.join(contested_or_unknown)
         .where(has_lost | F.isnull("city_id"))
         .select(
             "id",

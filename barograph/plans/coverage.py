@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.clock import HOUR, hour_start, wall_micros
@@ -14,9 +14,8 @@ from barograph.plans.rollups import by_city_day
 
 def covered_hours(hourly: DataFrame) -> DataFrame:
     """Per city and date, the clock hours that have a reading, as the 24 bits of ``hours``."""
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("reading_time"))
     return by_city_day(hourly).agg(
-        F.bit_or(hour_bit).alias("hours"),
+        F.bit_or(_hour_bit(F.hour("reading_time"))).alias("hours"),
         F.count("*").alias("readings"),
         F.count_if(wall_micros(F.col("reading_time")) % HOUR != 0).alias("off_hour_readings"),
         F.max("reading_time").alias("last_reading_time"),
@@ -43,18 +42,23 @@ def daily_coverage(hourly: DataFrame, cities: DataFrame) -> DataFrame:
 def missing_hours(hourly: DataFrame) -> DataFrame:
     """The runs of clock hours without a reading, between each city's first and last.
 
-    A city's window holds one row per covered hour, however many readings that hour has.
+    A city's window holds one row per date, and only dates with a gap are split into hours.
     """
-    hours = (
+    midnight, covered = F.unix_date("reading_date") * 24, F.col("hours")
+
+    def last_hour(bits: Column) -> Column:
+        return F.when(bits > 0, midnight + F.length(F.bin(bits)) - 1)
+
+    by_date = Window.partitionBy("city_id").orderBy("reading_date")
+    earlier_today = covered.bitwiseAND(_hour_bit(F.col("hour_of_day")) - 1)
+    hour, before = midnight + F.col("hour_of_day"), F.col("before")
+    return (
         covered_hours(hourly)
-        .repartition("city_id")
+        .withColumn("before", F.lag(last_hour(covered)).over(by_date))
+        .where((F.bit_count(covered) < 24) | (midnight - before > 1))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .where(F.bit_get("hours", "hour_of_day") == 1)
-        .select("city_id", (F.unix_date("reading_date") * 24 + F.col("hour_of_day")).alias("hour"))
-    )
-    hour, before = F.col("hour"), F.col("before")
-    return (
-        hours.withColumn("before", F.lag(hour).over(Window.partitionBy("city_id").orderBy(hour)))
+        .where(F.bit_get(covered, "hour_of_day") == 1)
+        .withColumn("before", F.coalesce(last_hour(earlier_today), before))
         .where(hour - before > 1)
         .select(
             "city_id",
@@ -68,7 +72,7 @@ def missing_hours(hourly: DataFrame) -> DataFrame:
 def backfill_plan(
     hourly: DataFrame, cities: DataFrame, plan_date: date, days: int = DEFAULT_DAYS_BACK
 ) -> DataFrame:
-    """The cities that lack an hour in the ``days`` before ``plan_date``, and how far back to ask."""
+    """Cities that lack an hour in the ``days`` before ``plan_date``, and how far back to ask."""
     age = F.date_diff(F.lit(plan_date), "reading_date")
     covered = F.when(age.between(1, days), F.bit_count("hours"))
     held = (
@@ -92,3 +96,7 @@ def backfill_plan(
         )
         .where(F.col("hours_missing") > 0)
     )
+
+
+def _hour_bit(hour_of_day: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), hour_of_day)

@@ -10,8 +10,10 @@ from barograph.operators.ranking import keep_latest, label_of_highest, label_of_
 from barograph.plans.requests import LIVE
 from barograph.plans.responses import forecasts, readings
 from barograph.schemas import MEASURES
+from barograph.session import materialize
 
 _READING = ["city_name", "reading_time"]
+_RECENCY = ["fetched_at", "request_id", "position"]
 
 
 def merge_feeds(live: DataFrame, history: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def forecast_error(live: DataFrame, history: DataFrame) -> DataFrame:
     error = F.col("temperature_2m") - F.col("observed.temperature_2m")
     return (
         _usable(forecasts(history))
-        .join(_latest(live, "observed"), _READING)
+        .join(materialize(_latest(live, "observed")), _READING)
         .groupBy(F.col("position").alias("forecast_hour"))
         .agg(
             F.count("*").alias("pairs"),
@@ -78,7 +80,7 @@ def utc_hourly_extremes(live: DataFrame) -> DataFrame:
     )
     temperature, city = F.col("temperature_2m"), F.col("city_name")
     return (
-        keep_latest(simultaneous, ["city_name", "utc_hour"], ["instant", "fetched_at", "request_id"])
+        keep_latest(simultaneous, ["city_name", "utc_hour"], ["instant", *_RECENCY])
         .groupBy("utc_hour")
         .agg(
             F.count("*").alias("cities"),
@@ -96,5 +98,5 @@ def _usable(flat: DataFrame) -> DataFrame:
 
 
 def _latest(calls: DataFrame, name: str) -> DataFrame:
-    latest = keep_latest(_usable(readings(calls)), _READING, ["fetched_at", "request_id", "position"])
+    latest = keep_latest(_usable(readings(calls)), _READING, _RECENCY)
     return latest.select(*_READING, F.struct("temperature_2m", "weather_code").alias(name))

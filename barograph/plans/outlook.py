@@ -44,9 +44,8 @@ def category_outlook(hourly: DataFrame, hours_ahead: int = 24) -> DataFrame:
     start = F.transform("states", lambda state: (state == F.col("current")).cast("double"))
     steps = F.array_repeat(F.lit(0), hours_ahead)
     outlook = F.aggregate(steps, start.cast("array<double>"), lambda chances, _: _step(chances))
-    return chains.select(
-        "city_id", F.inline(F.arrays_zip("states", outlook)).alias("weather_category", "probability")
-    )
+    per_state = F.inline(F.arrays_zip("states", outlook))
+    return chains.select("city_id", per_state.alias("weather_category", "probability"))
 
 
 def _moves_into(state: Column) -> Column:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.clock import HOUR, parse_local_time, wall_time
 from barograph.functions.codes import weather_category
-from barograph.operators.constraints import orphans, repeated_keys, rows_with_nulls
+from barograph.operators.constraints import audit, orphans, repeated_keys, rows_with_nulls
 from barograph.operators.timeline import runs, with_adjacent
 from barograph.plans.cleaning import READING_KEY
 from barograph.plans.series import with_clock
-from barograph.schemas import MEASURES
+from barograph.schemas import CITIES, CITY_NAMES, HOURLY_HISTORY, MEASURES, STAGING
 
 REQUIRED_IN_BATCH = ("city_name", "latitude", "longitude", "local_time", "temperature_2m")
 
@@ -46,6 +48,22 @@ def orphan_cities(batch: DataFrame, cities: DataFrame, registry: DataFrame) -> D
     )
 
 
+def batch_violations(batch: DataFrame, cities: DataFrame) -> list[DataFrame]:
+    """What each of the three checks finds in a batch."""
+    return [missing_values(batch), repeated_readings(batch), orphans(batch, cities, "city_name")]
+
+
+def integrity(staging: DataFrame, cities: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Rows, nulls, repeated keys and orphans of each table, with the dimension under both keys."""
+    audits = [
+        audit(staging, STAGING),
+        audit(cities, CITIES),
+        audit(cities, CITY_NAMES),
+        audit(hourly, HOURLY_HISTORY, cities.select("city_id")),
+    ]
+    return reduce(DataFrame.unionByName, audits)
+
+
 def code_usage(batch: DataFrame) -> DataFrame:
     """Each weather code of a batch with its category, readings and cities."""
     return (

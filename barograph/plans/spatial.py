@@ -9,6 +9,7 @@ from barograph.functions.clock import hour_number, hour_start
 from barograph.operators.components import with_component
 from barograph.operators.grid import SPOT, Grid
 from barograph.operators.proximity import Neighbourhoods, linked_cells, nearest_neighbours
+from barograph.operators.salting import SaltedGroups
 from barograph.plans.rollups import CITY_DAY
 from barograph.session import materialize
 
@@ -46,10 +47,11 @@ def city_regions(cities: DataFrame, link_km: float = 25.0) -> DataFrame:
     placed = grid.place(cities.select("city_id", *SPOT))
     edges = linked_cells(placed, grid).toDF("node", "other")
     members = materialize(with_component(placed.selectExpr("city_id", "cell AS node"), edges))
-    regions = members.groupBy("component").agg(
-        F.min("city_id").alias("region_id"), F.count("*").alias("region_size")
+    return (
+        SaltedGroups(members, ["component"], ["city_id"])
+        .with_figures(F.min("city_id").alias("region_id"), F.count("*").alias("region_size"))
+        .select("city_id", "region_id", "region_size")
     )
-    return members.join(regions, "component").select("city_id", "region_id", "region_size")
 
 
 def rain_systems(hourly: DataFrame, cities: DataFrame, link_km: float = 25.0) -> DataFrame:

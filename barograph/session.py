@@ -84,7 +84,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A stored aggregate is shuffled anew for a join, so Spark can split a hot key of the other side.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

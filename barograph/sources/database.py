@@ -31,6 +31,9 @@ _PRODUCT_TYPES = {
 
 _BELONGS_TO_CITY = 'FOREIGN KEY ("city_id") REFERENCES warehouse.dim_city ("city_id")'
 
+# Derby has a single log, on which further writers would only wait for each other.
+_EMBEDDED_CONNECTIONS = 4
+
 
 @dataclass(frozen=True)
 class Database:
@@ -149,13 +152,14 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """All rows, read in parallel over ranges of the first column, which is a numeric id."""
         column = next(iter(self.definition.columns))
-        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {self.name}'
-        lowest, highest = self._load(query=bounds).collect()[0]
+        # Asked for apart, each bound is a single look into the key's index.
+        ends = [f'SELECT {end}("{column}") AS bound FROM {self.name}' for end in ("MIN", "MAX")]
+        bounds = [row[0] or 0 for row in self._load(query=" UNION ALL ".join(ends)).collect()]
         rows = self._load(
             dbtable=self.name,
             partitionColumn=column,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
+            lowerBound=min(bounds),
+            upperBound=max(bounds),
             numPartitions=self.database.connections,
             customSchema=self.definition.schema,
         )
@@ -201,7 +205,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:barograph_{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").create()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, connections=_EMBEDDED_CONNECTIONS)
     finally:
         # Derby confirms a drop by raising.
         with suppress(Py4JJavaError), Database(spark, f"{url};drop=true").connect():

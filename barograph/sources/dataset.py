@@ -1,4 +1,4 @@
-"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""The input tables of the ready-made queries, in a folder of exports or in a warehouse."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
-from barograph.sources.files import stream_parquet
+from barograph.sources.files import exists, stream_parquet
+from barograph.sources.topic import TOPIC_NAME
+from barograph.sources.warehouse import Warehouse
 
 
 def _table(definition: schemas.TableDefinition) -> property:
@@ -16,7 +18,11 @@ def _table(definition: schemas.TableDefinition) -> property:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Read-only access to exported tables, always through their declared schemas."""
+    """Read-only access to tables, always through their declared schemas.
+
+    ``folder`` holds a Parquet file or folder called ``<table>.parquet`` for each. Or it is the root
+    of a warehouse, which has all but the responses, the flat readings and the list of additions.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,11 +39,23 @@ class Dataset:
 
     def read(self, definition: schemas.TableDefinition) -> DataFrame:
         """A table as a batch."""
-        return self.spark.read.schema(definition.schema).parquet(self._path(definition))
+        rows = self.spark.read.schema(definition.schema).parquet(self._path(definition))
+        return rows.selectExpr(*definition.columns)
 
     def stream(self, definition: schemas.TableDefinition) -> DataFrame:
         """A table as a stream of its files."""
         return stream_parquet(self.spark, self._path(definition), definition.schema)
 
     def _path(self, definition: schemas.TableDefinition) -> str:
-        return f"{self.folder}/{definition.name}.parquet"
+        exported = f"{self.folder}/{definition.name}.parquet"
+        warehouse = Warehouse(self.spark, self.folder)
+        if not exists(self.spark, warehouse.cities.path):
+            return exported
+        in_warehouse = {
+            schemas.CITIES.name: warehouse.cities.path,
+            schemas.REGISTRY.name: warehouse.cities.path,
+            schemas.TOPIC.name: warehouse.topic_path(TOPIC_NAME),
+            schemas.STAGING.name: warehouse.staging.path,
+            schemas.HOURLY_HISTORY.name: warehouse.hourly.path,
+        }
+        return in_warehouse.get(definition.name, exported)

@@ -60,7 +60,7 @@ def stream_parquet(
     """Stream a Parquet folder, or a single file, from its oldest file on."""
     # The file source refuses a plain path to one file, but takes a pattern that matches only it.
     parent, _, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

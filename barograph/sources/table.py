@@ -62,6 +62,10 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
         return reader.parquet(*paths).select(*columns)
 
+    def stream(self) -> DataFrame:
+        """The rows as they are appended. A table that gets rewritten would repeat them."""
+        return files.stream_parquet(self.spark, self.path, self.definition.schema)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._write(rows, "append")

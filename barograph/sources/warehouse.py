@@ -53,7 +53,7 @@ class Warehouse:
             table.create()
 
     def staged(self, after: str | None = None) -> DataFrame:
-        """Every row ever staged, archived since or not, or those of the load dates ``after`` one."""
+        """Every row ever staged, archived or not, or those of the load dates ``after`` one."""
         dates = [day for day in self.load_dates() if day > after] if after else None
         return self.staging.read(dates).unionByName(self.archive.read(dates))
 
@@ -65,6 +65,10 @@ class Warehouse:
         """The responses that one run of a feed fetched."""
         return Table(self.spark, schemas.LANDED_RESPONSES, f"{self.root}/landing/{run}")
 
+    def topic_path(self, name: str) -> str:
+        """Where a topic is kept if there is no broker."""
+        return f"{self.root}/topics/{name}"
+
     def report_path(self, name: str) -> str:
         """Where a report is stored."""
         return f"{self.root}/reports/{name}"

@@ -77,7 +77,9 @@ def payload(city: object = "Alder", *values: object, **other: object) -> str:
     return json.dumps(measures(*values, **fields))
 
 
-def delivery(offset: int, value: str | bytes | None, partition: int = 0, minute: float = 0) -> tuple:
+def delivery(
+    offset: int, value: str | bytes | None, partition: int = 0, minute: float = 0
+) -> tuple:
     """A row of the topic, published some minutes after noon."""
     raw = value.encode() if isinstance(value, str) else value
     return b"key", raw, "weather_raw", partition, offset, NOON + timedelta(minutes=minute)

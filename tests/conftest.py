@@ -9,6 +9,7 @@ import pytest
 from barograph.session import build_session, single_machine_settings
 from barograph.sources.topic import FolderTopic
 from barograph.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,13 @@ def data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

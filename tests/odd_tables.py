@@ -1,4 +1,4 @@
-"""A small, made-up export in which one city holds a third of the rows and much is broken on purpose."""
+"""A small, made-up export: one city holds a third of the rows, and much is broken on purpose."""
 
 from __future__ import annotations
 
@@ -37,6 +37,9 @@ BAD_TIMES = [
 BAD_NUMBERS = [None, ABSENT, "1.5", "NaN", "", True, False, [1], {"value": 1}]
 BAD_INSTANTS = [None, ABSENT, "", "2026-03-29T01:00:00Z", "2026-03-29T01:00:00.5+00:00", 7]
 NOT_OBJECTS = ["", " ", "null", "7", '"text"', "[]", "{", "{'city_name': 'Busy'}", "<html>"]
+NOT_UTF8 = [b"\xff\xfe", b'{"city_name": "\xc3"}']
+
+TEMPERATURES = [9.5, 10.0, 10.1, 12.25, 15.0]
 
 START = datetime(2026, 3, 28, 22, tzinfo=UTC)
 
@@ -63,14 +66,15 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
 class _Maker:
     def __init__(self, random: Random):
         self.random = random
-        crowd = [(48 + random.uniform(-0.4, 0.4), 11 + random.uniform(-0.6, 0.6)) for _ in range(14)]
+        uniform = random.uniform
+        crowd = [(48 + uniform(-0.4, 0.4), 11 + uniform(-0.6, 0.6)) for _ in range(14)]
         places = PLACES + crowd
         self.names = [BUSY, *LOOK_ALIKES, *[f"Town {n}" for n in range(len(places))]][: len(places)]
         ids = [-3, 2**40, *random.sample(range(1000), len(places) - 2)]
         self.cities = [(i, n, *p) for i, n, p in zip(ids, self.names, places, strict=True)]
 
     def registry(self) -> list[tuple]:
-        kept = [(name, lat + self.maybe(0.0, [1e-9]), lon) for _, name, lat, lon in self.cities[:-2]]
+        kept = [(n, lat + self.maybe(0.0, [1e-9]), lon) for _, n, lat, lon in self.cities[:-2]]
         return [*kept, (STRANGERS[0], 1.0, 2.0)]
 
     def additions(self) -> Iterator[tuple]:
@@ -80,7 +84,8 @@ class _Maker:
     def current_responses(self) -> Iterator[tuple]:
         for request in range(500):
             offset = self.maybe(self.random.choice([0, 19800, -3600]), [None, 3600.0, "0"])
-            body = {"utc_offset_seconds": offset, "current": self.maybe(self.measures(), [None, []])}
+            current = self.maybe(self.measures(), [None, []])
+            body = {"utc_offset_seconds": offset, "current": current}
             yield request, self.city(), self.instant(), self.status(), self.text(json.dumps(body))
 
     def history_responses(self) -> Iterator[tuple]:
@@ -103,7 +108,7 @@ class _Maker:
     def topic(self) -> Iterator[tuple]:
         for partition, offset in self.positions(range(300, 700), [0, 1, 9]):
             text = self.text(self.payload())
-            value = self.maybe(text and text.encode(), [b"\xff\xfe", b'{"city_name": "\xc3"}'], 0.03)
+            value = self.maybe(text and text.encode(), NOT_UTF8, 0.03)
             row = (self.maybe(b"key", [None]), value, "weather_raw", partition, offset)
             yield from [(*row, self.instant())] * self.copies()
 
@@ -122,7 +127,7 @@ class _Maker:
             temperature, label, rain = 10.0, "Clear", 0.0
             steadiness = self.random.choice([0.1, 0.1, 0.9])
             for _ in range(1500 if is_busy else self.random.choice([1, 30, 110, 200])):
-                temperature = self.maybe(temperature, [9.5, 10.0, 10.1, 12.25, 15.0], 1 - steadiness)
+                temperature = self.maybe(temperature, TEMPERATURES, 1 - steadiness)
                 label, rain = self.maybe(label, labels, 0.3), self.maybe(rain, [0, 0, 0.1, 5], 0.4)
                 yield (
                     *(city_id, time, self.maybe(temperature, [-99.9, 18.1, 20.0, 60.0], 0.05)),

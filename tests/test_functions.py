@@ -150,7 +150,8 @@ def test_report_figures_round_exact_halves_away_from_zero(spark):
 
 
 def test_invalid_utf8_is_null(spark):
-    expected = {"Å\U0001f326".encode(): "Å\U0001f326", b"": "", b"\xc3": None, b"\xed\xa0\x80": None}
+    text = "Å\U0001f326"
+    expected = {text.encode(): text, b"": "", b"\xc3": None, b"\xed\xa0\x80": None}
     assert applied(spark, utf8_text, "binary", expected) == expected
 
 

@@ -119,7 +119,7 @@ def test_the_forecast_day_is_cut_off_by_position(spark, registry):
     assert_rows(forecast, [(hour, f"hour {240 + hour}") for hour in range(24)])
 
 
-def test_the_hourly_job_carries_on_past_failures_and_reports_them(spark, registry, topic, warehouse):
+def test_the_hourly_job_goes_on_past_failures_and_reports_them(spark, registry, topic, warehouse):
     answers = [
         ("Alder", 200, measures(temperature=None, weather_code=3.0)),
         ("Alder", 200, measures(precipitation=ABSENT)),
@@ -162,14 +162,15 @@ def test_offsets_continue_across_publications_in_row_order(spark, topic):
     log = rows_of(topic.read().select("kafka_partition", "kafka_offset", "msg_value"))
     assert len(log) == 180
     for partition in {row[0] for row in log}:
-        offsets, numbers = zip(*sorted((o, int(v)) for p, o, v in log if p == partition), strict=True)
+        in_order = sorted((o, int(v)) for p, o, v in log if p == partition)
+        offsets, numbers = zip(*in_order, strict=True)
         assert list(offsets) == list(range(len(offsets))) and list(numbers) == sorted(numbers)
 
 
 def test_a_failed_delivery_fails_the_job_and_publishes_nothing(spark, topic):
     value = F.when(F.col("id") < 9, F.lit(b"{}")).otherwise(F.raise_error("made-up failure"))
     with pytest.raises(PySparkException):
-        topic.publish(spark.range(10).select(F.lit(b"k").alias("msg_key"), value.alias("msg_value")))
+        topic.publish(spark.range(10).select(F.lit(b"k"), value).toDF("msg_key", "msg_value"))
     assert topic.read().isEmpty()
 
 
@@ -199,7 +200,9 @@ def test_kafka_is_asked_for_durable_writes_and_the_whole_topic(spark):
     }
     assert kafka.consumer_options() == {
         **servers,
-        **{"subscribe": "weather_raw", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "100"},
+        "subscribe": "weather_raw",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "100",
     }
     record = {"key": "binary", "value": "binary", "topic": "string", "partition": "int"}
     record |= {"offset": "bigint", "timestamp": "timestamp_ltz", "timestampType": "int"}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 from random import Random
 
@@ -16,6 +16,7 @@ from barograph.operators.numbering import number_in_lanes, number_rows
 from barograph.operators.offsets import MAX_SPANS, offset_spans, within_spans
 from barograph.operators.ordered import OrderedGroups
 from barograph.operators.ranking import keep_latest, label_of_highest, label_of_lowest
+from barograph.operators.salting import SaltedGroups
 from tests.builders import fact, frame
 from tests.comparison import assert_rows, rows_of
 
@@ -56,6 +57,18 @@ def test_running_figures_carry_over_the_slices_of_a_group(spark, series, setting
     assert max(groups.sliced.rdd.glom().map(len).collect()) < len(series) / 4
 
 
+def test_a_large_group_gets_its_figures_in_many_tasks(spark, series, setting):
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    groups = SaltedGroups(shuffled(spark, SERIES, series), ["key"], ["clock"])
+    counted = groups.with_figures(F.count("*").alias("size"))
+
+    sizes = Counter(key for key, _, _ in series)
+    assert_rows(counted, [(*row, sizes[row[0]]) for row in series])
+    assert max(counted.rdd.glom().map(len).collect()) < sizes[0] / 3
+
+
 def test_rows_are_numbered_in_order_without_gaps(spark):
     uneven = spark.range(0, 100, 1, 7).where("id < 20 OR id > 60")
     numbered = rows_of(number_rows(uneven, "number", 2**40).orderBy("id"))
@@ -93,7 +106,8 @@ def test_runs_are_whole_wherever_the_slices_end(spark, series, width, shortest):
         if is_near:
             runs[-1][5] = row[2]
         runs.append([row[0], row[2], row[1], row[1], 1, None])
-    found = timeline.runs(shuffled(spark, SERIES, series), "key", "clock", "value", 5, shortest, width)
+    given = shuffled(spark, SERIES, series)
+    found = timeline.runs(given, "key", "clock", "value", 5, shortest, width)
     assert_rows(found, [run for run in runs if run[3] - run[2] >= shortest])
 
 

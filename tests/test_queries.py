@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,6 @@ import pytest
 
 from barograph.queries.catalog import all_queries, duckdb_sql, has_sql
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.odd_tables import write_odd_tables
 
 QUERIES = all_queries()
 
@@ -30,12 +30,11 @@ def sql(data_dir):
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
-    write_odd_tables(odd)
-    for path in odd.iterdir():
+def folders(data_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_dir).iterdir():
         pq.write_table(pq.read_schema(path).empty_table(), empty / path.name)
-    return {"sample": data_dir, "odd": str(odd), "empty": str(empty)}
+    return {"sample": data_dir, "odd": odd_dir, "empty": str(empty)}
 
 
 @pytest.fixture(scope="module")

@@ -37,7 +37,9 @@ def crowded(tmp_path_factory) -> str:
 
     spreads = {"01T00:00": 1.0, "01T01:00": 3.0, "01T02:00": 9.0, "02T00:00": 5.0}
     readings = [
-        fact(city, f"2026-01-{time}", round(random.gauss(10, spread)), rain=random.choice([0, 0, 1]))
+        fact(
+            city, f"2026-01-{time}", round(random.gauss(10, spread)), rain=random.choice([0, 0, 1])
+        )
         for city in range(len(places))
         for time, spread in spreads.items()
         if random.random() < 0.7
@@ -48,7 +50,7 @@ def crowded(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["nearest_cities", "city_regions", "rain_systems", "fill_from_neighbours", "neighbour_outliers"],
+    "nearest_cities city_regions rain_systems fill_from_neighbours neighbour_outliers".split(),
 )
 def test_crowds_change_no_result(spark, crowded, name):
     assert_matches_sql(all_queries()[name](spark, crowded), crowded, duckdb_sql(name))

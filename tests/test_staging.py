@@ -45,7 +45,8 @@ def test_unloadable_messages_are_quarantined_with_their_bytes(stage, warehouse):
 def test_the_first_write_wins_and_holes_are_filled(stage, warehouse):
     stage(delivery(1, payload("first")), delivery(5, payload()))
     before = rows_of(warehouse.staged())
-    report = stage(delivery(1, payload("second")), delivery(3, payload()), delivery(1, payload(), 1))
+    again, hole = delivery(1, payload("second")), delivery(3, payload())
+    report = stage(again, hole, delivery(1, payload(), partition=1))
 
     after = sorted(rows_of(warehouse.staged()))
     assert report == LoadReport(delivered=3, inserted=2)

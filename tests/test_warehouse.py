@@ -185,3 +185,16 @@ def test_a_city_is_not_imported_under_an_id_that_is_taken(spark, cities, warehou
     with pytest.raises(ConstraintViolation):
         seed.import_cities(warehouse, frame(spark, schemas.CITIES, [(1, "Fir", 0.0, 0.0)]))
     assert_rows(warehouse.cities.read(), CITIES)
+
+
+def test_a_city_seeded_later_gets_its_earlier_readings(spark, cities, warehouse):
+    times = {"Alder": "2026-01-01T00:00", "Dogwood": "2026-01-02T00:00"}
+    rows = [delivery(offset, payload(*reading)) for offset, reading in enumerate(times.items())]
+    stage_deliveries(frame(spark, schemas.TOPIC, rows), warehouse)
+    seed.import_cities(warehouse, cities)
+    refresh.refresh_incrementally(warehouse.staged(), cities, warehouse)
+
+    seed.register_cities(warehouse, frame(spark, schemas.REGISTRY, [("Dogwood", 1.0, 2.0)]))
+    staging, all_cities = warehouse.staged(), warehouse.cities.read()
+    assert refresh.refresh_incrementally(staging, all_cities, warehouse).dates == ["2026-01-02"]
+    assert_up_to_date(warehouse, staging, all_cities)
