@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +14,7 @@ from barograph.operators.numbering import number_rows
 from barograph.plans.messages import encode_readings
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE
 from barograph.plans.responses import failures, history_calls, live_calls, publish_metrics, readings
-from barograph.session import concurrently, materialize, shuffle_partitions
+from barograph.session import concurrently, materialize, tasks_for
 from barograph.sources.service import WeatherService
 from barograph.sources.table import Table
 from barograph.sources.topic import Topic
@@ -61,14 +61,14 @@ def ingest_landed(
     """Ingest what :func:`land_responses` stored, whichever feeds it belongs to."""
     history = history_calls(landed.where(F.col("feed") == HISTORY), registry)
     live = live_calls(landed.where(F.col("feed") == LIVE), registry)
-    return ingest_calls([history, live], topic, warehouse)
+    return ingest_calls(history.unionByName(live), topic, warehouse)
 
 
 def ingest_current(
     responses: DataFrame, registry: DataFrame, topic: Topic, warehouse: Warehouse
 ) -> IngestReport:
     """The hourly job: publish one reading per good response, then drain the topic into staging."""
-    return ingest_calls([live_calls(responses, registry)], topic, warehouse)
+    return ingest_calls(live_calls(responses, registry), topic, warehouse)
 
 
 def backfill_history(
@@ -79,27 +79,50 @@ def backfill_history(
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> IngestReport:
     """The backfill job: publish each past hour of the good responses, then drain the topic."""
-    return ingest_calls([history_calls(responses, registry, days_back)], topic, warehouse)
+    return ingest_calls(history_calls(responses, registry, days_back), topic, warehouse)
 
 
-def ingest_calls(feeds: Sequence[DataFrame], topic: Topic, warehouse: Warehouse) -> IngestReport:
-    """Publish the readings of each feed's good calls and stage them. Failed calls hold nothing up.
-
-    Feeds go in the order given, and earlier requests before later ones. The refresh settles a tie
-    in fetch time by topic position, so with history first it keeps the copy of ``merge_feeds``.
-    """
-    stored = [materialize(feed) for feed in feeds]
-    calls = reduce(DataFrame.unionByName, stored)
-    in_order = reduce(DataFrame.unionByName, map(_in_request_order, stored))
-    topic.publish(encode_readings(readings(in_order)))
-    publication, load = concurrently(
+def ingest_calls(calls: DataFrame, topic: Topic, warehouse: Warehouse) -> IngestReport:
+    """Publish the good calls' readings, stage them, and log what became of every call."""
+    calls = materialize(calls)
+    publication = publish_calls(calls, topic)
+    load, _ = concurrently(
         warehouse.spark,
-        lambda: _report_calls(calls, warehouse.call_log),
         lambda: load_staging(topic.stream(), warehouse),
+        lambda: warehouse.call_log.append(calls.withColumn("logged_at", F.current_timestamp())),
     )
     return IngestReport(publication, load)
 
 
+def publish_calls(calls: DataFrame, topic: Topic) -> PublishReport:
+    """Publish the readings of the good calls. Failed calls hold nothing up, and are reported.
+
+    History goes before live and earlier requests before later ones. The refresh settles a tie in
+    fetch time by topic position, so it then keeps the same copy as ``merge_feeds``.
+    """
+    reasons, published = Counter(), Counter()
+    outcomes = calls.groupBy("feed", "reason").agg(F.count("*"), F.sum("published"))
+    for feed, reason, call_count, reading_count in outcomes.collect():
+        reasons[reason] += call_count
+        published[feed] += reading_count
+
+    feeds = [_in_order(calls, feed, published[feed]) for feed in (HISTORY, LIVE) if published[feed]]
+    if feeds:
+        topic.publish(encode_readings(readings(reduce(DataFrame.unionByName, feeds))))
+
+    good = reasons.pop(None, 0)
+    log.info("Published %d readings from %d calls", published.total(), good)
+    if reasons:
+        log.warning("%d calls failed: %s", reasons.total(), dict(reasons))
+    return PublishReport(
+        responses=good + reasons.total(),
+        failed=reasons.total(),
+        published=published.total(),
+        failures=failures(calls),
+        per_city=publish_metrics(calls),
+    )
+
+
 def publish_unless_violated(batch: DataFrame, topic: Topic, *violations: DataFrame) -> bool:
     """Publish a batch of flat readings only if no check found anything. Say whether it was."""
     if not all(found.isEmpty() for found in violations):
@@ -109,25 +132,8 @@ def publish_unless_violated(batch: DataFrame, topic: Topic, *violations: DataFra
     return True
 
 
-def _in_request_order(calls: DataFrame) -> DataFrame:
-    """Sort over a fixed number of tasks, because each call is about to become many readings."""
-    tasks = shuffle_partitions(calls.sparkSession)
-    return calls.repartitionByRange(tasks, "request_id").sortWithinPartitions("request_id")
-
-
-def _report_calls(calls: DataFrame, call_log: Table) -> PublishReport:
-    """Store what became of every call, and log the totals."""
-    call_log.append(calls.withColumn("logged_at", F.current_timestamp()))
-    outcomes = calls.groupBy("reason").agg(F.count("*"), F.sum("published")).collect()
-    failed = {reason: count for reason, count, _ in outcomes if reason}
-    report = PublishReport(
-        responses=sum(count for _, count, _ in outcomes),
-        failed=sum(failed.values()),
-        published=sum(published for _, _, published in outcomes),
-        failures=failures(calls),
-        per_city=publish_metrics(calls),
-    )
-    log.info("Published %d readings from %d calls", report.published, report.responses)
-    if failed:
-        log.warning("%d calls failed, all listed in %s: %s", report.failed, call_log.path, failed)
-    return report
+def _in_order(calls: DataFrame, feed: str, reading_count: int) -> DataFrame:
+    """One feed's calls by request, in tasks sized for the readings that they will become."""
+    tasks = tasks_for(calls.sparkSession, reading_count)
+    ranged = calls.where(F.col("feed") == feed).repartitionByRange(tasks, "request_id")
+    return ranged.sortWithinPartitions("request_id")

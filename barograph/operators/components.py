@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,13 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.session import materialize, ship_with_tasks, shuffle_partitions
+from barograph.session import MOST_ROWS_PER_TASK, materialize, ship_with_tasks, tasks_for
 
-# About 16 MB of edges, which one task labels in well under a second.
-EDGES_PER_TASK = 1_000_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = MOST_ROWS_PER_TASK) -> DataFrame:
     """Label the ends of ``edges`` (bigint ``node`` and ``other``) with their ``component``.
 
     A component's label is one of its nodes. Nodes without an edge to another get no row.
@@ -24,13 +20,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     In each pass, tasks find the components of their own range of edges and draw a leader for each
     at random. Every node is renamed to its first-drawn leader, and loops are dropped. As in
     randomised contraction (Bögeholz, Brand and Todor, 2020) that removes a constant share of the
-    nodes of any graph, and nearly all where linked nodes have close numbers. The passes end with
-    one whose edges were counted to fit a single task.
+    nodes of any graph, and nearly all where linked nodes have close numbers. The last pass has
+    a few thousand edges at most, too few to be worth a second task.
     """
     renamings = []
     edges = _simplified(edges)
-    tasks = max(math.ceil(edges.count() / edges_per_task), shuffle_partitions(edges.sparkSession))
-    while tasks > 1:
+    while (tasks := tasks_for(edges.sparkSession, edges.count(), edges_per_task)) > 1:
         ranges = edges.repartitionByRange(tasks, "node", "other")
         leaders = materialize(_leaders(ranges, seed=len(renamings)))
         renaming = leaders.groupBy("node").agg(F.min_by("leader", "draw").alias("renamed"))
@@ -40,7 +35,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             renamed = edges.join(renaming.withColumnRenamed("node", end), end)
             edges = renamed.drop(end).withColumnRenamed("renamed", end).distinct()
         edges = _simplified(edges)
-        tasks = math.ceil(edges.count() / edges_per_task)
 
     labels = _leaders(edges.coalesce(1), seed=0).select("node", F.col("leader").alias("component"))
     for renaming in reversed(renamings):
@@ -50,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def with_component(
-    rows: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    rows: DataFrame, edges: DataFrame, edges_per_task: int = MOST_ROWS_PER_TASK
 ) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without edges is its own."""
     labelled = rows.join(connected_components(edges, edges_per_task), "node", "left")

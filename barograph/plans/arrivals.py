@@ -53,6 +53,18 @@ def ingest_latency(staging: DataFrame) -> DataFrame:
     )
 
 
+def stale_cities(staging: DataFrame, cities: DataFrame, hours: int = 2) -> DataFrame:
+    """The cities for which nothing was staged in the last ``hours`` before the newest load."""
+    newest_load = staging.agg(F.max("ingested_at")).scalar()
+    silence = floor_div(F.unix_micros(newest_load) - F.unix_micros("last_ingested_at"), HOUR)
+    last_loads = staging.groupBy("city_name").agg(F.max("ingested_at").alias("last_ingested_at"))
+    return (
+        cities.join(last_loads, "city_name", "left")
+        .select("city_id", "city_name", "last_ingested_at", silence.alias("hours_silent"))
+        .where(F.isnull("hours_silent") | (F.col("hours_silent") >= hours))
+    )
+
+
 def late_arrivals(staging: DataFrame) -> DataFrame:
     """Per city, how often and by how much a reading arrived after one for a later time."""
     clock = wall_micros(F.col("reading_time")).alias("clock")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barograph.operators.documents import spread
 from barograph.operators.offsets import offset_spans, within_spans
 from barograph.operators.ordered import OrderedGroups
-from barograph.plans.messages import distinct_messages, inspect_messages
+from barograph.plans.messages import distinct_messages, inspect_messages, message_key
 from barograph.schemas import MESSAGE_KEY
 
 _WORD_BITS = 64
@@ -78,6 +78,27 @@ def offset_gaps(deliveries: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def misrouted_messages(deliveries: DataFrame) -> DataFrame:
+    """The cities with loadable messages under another key than their name, or in two partitions.
+
+    Offsets order messages within a partition only, so these cities' copies may be misordered.
+    """
+    is_miskeyed = ~F.col("msg_key").eqNullSafe(message_key(F.col("city_name")))
+    return (
+        inspect_messages(spread(deliveries))
+        .where(F.isnull("reason"))
+        .select(*MESSAGE_KEY, "city_name", is_miskeyed.alias("is_miskeyed"))
+        .distinct()
+        .groupBy("city_name")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if("is_miskeyed").alias("wrong_keys"),
+            F.count_distinct("kafka_partition").alias("partitions"),
+        )
+        .where((F.col("wrong_keys") > 0) | (F.col("partitions") > 1))
+    )
+
+
 def _with_is_staged(messages: DataFrame, deliveries: DataFrame, staging: DataFrame) -> DataFrame:
     """Add ``is_staged``, reading only the part of staging that the deliveries' offsets span."""
     staged = within_spans(staging, offset_spans(deliveries)).select(*MESSAGE_KEY).distinct()

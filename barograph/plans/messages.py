@@ -19,11 +19,16 @@ _JSON_FORMAT = {
 _FIELD_OF_COLUMN = dict(zip(READINGS.columns, PAYLOAD_FIELDS, strict=True))
 
 
+def message_key(city_name: Column) -> Column:
+    """The key that keeps a city's messages in one partition. An empty name gives none."""
+    return F.nullif(city_name, F.lit("")).cast("binary")
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """One message per flat reading, null fields included. ``fetched_at`` is text or an instant."""
     fields = [F.col(column).alias(field) for column, field in _FIELD_OF_COLUMN.items()]
     return readings.select(
-        F.nullif("city_name", F.lit("")).cast("binary").alias("msg_key"),
+        message_key(F.col("city_name")).alias("msg_key"),
         F.to_json(F.struct(*fields), _JSON_FORMAT).cast("binary").alias("msg_value"),
     )
 

@@ -18,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barograph.functions.clock import HOUR, floor_instant
 from barograph.functions.json_values import JSON_READERS, json_array
 from barograph.operators.documents import spread, with_columns_once, with_json_object
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, requests_for
@@ -86,6 +87,34 @@ def publish_metrics(calls: DataFrame) -> DataFrame:
     )
 
 
+def service_availability(calls: DataFrame) -> DataFrame:
+    """Per feed and UTC hour, how calls failed and how many cities got no good answer at all.
+
+    Calls for an unknown city or a negative number of days are the caller's fault, and left out.
+    """
+    reason = F.ifnull("reason", F.lit(""))
+    counts = {
+        "calls": F.count("*"),
+        "timeouts": F.count_if(reason == "no_response"),
+        "http_errors": F.count_if(reason == "http_error"),
+        "bad_bodies": F.count_if(reason.isin("bad_json", "missing_field", "bad_array")),
+    }
+    return (
+        calls.where(~reason.isin("unknown_city", "bad_days_back"))
+        .groupBy("feed", floor_instant(F.col("fetched_at"), HOUR).alias("utc_hour"), "city_name")
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            F.bool_and(reason != "").alias("was_missed"),
+        )
+        .groupBy("feed", "utc_hour")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.count("*").alias("cities"),
+            F.count_if("was_missed").alias("missed_cities"),
+        )
+    )
+
+
 def _parse(responses: DataFrame, registry: DataFrame, section: str) -> DataFrame:
     """Read the fields as variants, in which a JSON null differs from a missing key."""
     fields = ", ".join(f"`{name}`: variant" for name in _FIELDS)

@@ -92,6 +92,23 @@ def period_rollup(hourly: DataFrame) -> DataFrame:
     )
 
 
+def climate_indices(daily: DataFrame, base_c: float = 18.0) -> DataFrame:
+    """Per city and month, the WMO's counts of extreme days, and degree days from ``base_c``."""
+    low, high = F.col("min_temperature_c"), F.col("max_temperature_c")
+    rain, excess = F.round("total_precipitation_mm", 6), (low + high) / 2 - base_c
+    return daily.groupBy("city_id", F.trunc("reading_date", "month").alias("month_start")).agg(
+        F.count("*").alias("days"),
+        F.count_if(low < 0).alias("frost_days"),
+        F.count_if(high < 0).alias("ice_days"),
+        F.count_if(high > 25).alias("summer_days"),
+        F.count_if(low > 20).alias("tropical_nights"),
+        F.count_if(rain >= 10).alias("heavy_rain_days"),
+        F.max(rain).alias("max_daily_precipitation_mm"),
+        F.sum(F.greatest(-excess, F.lit(0.0))).alias("heating_degree_days"),
+        F.sum(F.greatest(excess, F.lit(0.0))).alias("cooling_degree_days"),
+    )
+
+
 def diurnal_profile(hourly: DataFrame) -> DataFrame:
     """Each city's typical day, by local clock hour."""
     return hourly.groupBy("city_id", F.hour("reading_time").alias("hour_of_day")).agg(

@@ -38,6 +38,12 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.publish_metrics(live.unionByName(history))
 
 
+def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and UTC hour, the service's failures and the cities that no retry made up for."""
+    live, history = _calls(spark, data_dir)
+    return responses.service_availability(live.unionByName(history))
+
+
 def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading that the hourly job would publish for each good response; a dry run."""
     live, _ = _calls(spark, data_dir)

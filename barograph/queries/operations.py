@@ -28,6 +28,17 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.offset_gaps(data.topic, data.staging)
 
 
+def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose messages have a wrong key or lie in several partitions, losing order."""
+    return delivery.misrouted_messages(Dataset(spark, data_dir).topic)
+
+
+def stale_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose feed has been silent for two hours or more, or has never delivered."""
+    data = Dataset(spark, data_dir)
+    return arrivals.stale_cities(data.staging, data.cities)
+
+
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load hour, exact percentiles of the time from fetch to staging."""
     return arrivals.ingest_latency(Dataset(spark, data_dir).staging)

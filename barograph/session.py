@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -20,6 +21,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # About 10 MB at six numbers a row, which is Spark's own default limit for a broadcast.
 BROADCAST_ROWS = 200_000
 
+# Fewer rows than the first aren't worth a task, and more than the second are too many for one.
+_FEWEST_ROWS_PER_TASK = 2_000
+MOST_ROWS_PER_TASK = 1_000_000
+
 # No result depends on these; they keep plans fast and the shared folder tidy.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -106,6 +111,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, most_per_task: int = MOST_ROWS_PER_TASK) -> int:
+    """How many tasks to give counted rows: one per core once that pays, and more as they grow."""
+    worthwhile = min(rows // _FEWEST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return max(1, worthwhile, math.ceil(rows / most_per_task))
+
+
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows that are about to multiply. Left alone, Spark sizes tasks by their input."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
