@@ -133,8 +133,14 @@ def as_other(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def distance_to_other() -> Column:
-    """The great-circle distance between the two sides of a pair."""
-    return great_circle_km(*[F.col(side + name) for side in ("", "other_") for name in SPOT])
+    """The great-circle ``distance_km`` between the two sides of a pair."""
+    degrees = [F.col(side + name) for side in ("", "other_") for name in SPOT]
+    return great_circle_km(*degrees).alias("distance_km")
+
+
+def chord_to_other() -> Column:
+    """The straight line between the two sides of a pair, which is far cheaper to compute."""
+    return length([F.col(axis) - F.col(f"other_{axis}") for axis in AXES])
 
 
 def with_block(rows: DataFrame, point: Callable[[str], Column], side: Column) -> DataFrame:

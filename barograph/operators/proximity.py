@@ -24,6 +24,7 @@ from barograph.operators.grid import (
     Grid,
     as_other,
     bounding_boxes,
+    chord_to_other,
     covering_blocks,
     distance_to_other,
     with_block,
@@ -86,11 +87,10 @@ class Neighbourhoods:
         lanes = F.sequence(F.lit(0), F.col("other_lanes") - 1)
         probes = with_coordinates(centres).join(self.near.drop("all_within"), "cell")
         probes = fan_out(probes.withColumn("other_lane", F.explode(lanes)), meeting)
-        chord = length([F.col(axis) - F.col(f"other_{axis}") for axis in AXES])
         return (
             probes.join(as_other(with_coordinates(others), keys), meeting)
-            .where(chord <= chord_km(self.radius_km))
-            .withColumn("distance_km", arc_km(chord))
+            .where(chord_to_other() <= chord_km(self.radius_km))
+            .withColumn("distance_km", arc_km(chord_to_other()))
         )
 
 
@@ -110,7 +110,7 @@ def linked_cells(
 
     link = [*keys, "cell", "other_cell"]
     own_part, other_part = [*keys, "cell", "part"], [*keys, "other_cell", "other_part"]
-    spots = placed.select(*keys, "cell", *SPOT, *AXES).distinct()
+    spots = materialize(placed.select(*keys, "cell", *SPOT, *AXES).distinct())
     cells = bounding_boxes(spots, [*keys, "cell", part(0)])
     pairs = grid.near_cells(cells, keys).where(F.col("cell") < F.col("other_cell"))
 
@@ -163,12 +163,15 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int) -> DataFra
     levels = [row.level for row in spots.select("level").distinct().collect()]
     probes = covering_blocks(spots, lambda a: F.col(a) - reach, lambda a: F.col(a) + reach, side)
     on_levels = eligible.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-    others = with_block(on_levels, F.col, side).select("level", *BLOCK, "id", *SPOT)
+    others = with_block(on_levels, F.col, side).select("level", *BLOCK, "id", *SPOT, *AXES)
 
-    # Distances that agree to a micrometre are equal; anything finer is floating-point noise.
-    pairs = probes.join(as_other(others, ["level", *BLOCK]), ["level", *BLOCK]).select(
-        *SPOT, F.col("other_id").alias("neighbour_id"), distance_to_other().alias("distance_km")
+    # Spark's size estimates ignore that both sides were multiplied, so it must not broadcast them.
+    pairs = (
+        probes.join(as_other(others, ["level", *BLOCK]).hint("merge"), ["level", *BLOCK])
+        .where(chord_to_other() <= reach)
+        .select(*SPOT, F.col("other_id").alias("neighbour_id"), distance_to_other())
     )
+    # Distances that agree to a micrometre are equal; anything finer is floating-point noise.
     closest_first = [F.rint(F.col("distance_km") * 1e9), "neighbour_id"]
     shortlists = (
         top_per_group(pairs, SPOT, closest_first, count + 1)

@@ -2,7 +2,8 @@
 
 A series is cut into days, and rows near midnight are lent to the day next door. One shuffle then
 gives every row its true neighbours, and a busy key is spread over as many tasks as it has days.
-The ``clock`` column counts microseconds and is unique within a key.
+The ``clock`` column counts microseconds and is unique within a key. Feeds report whole seconds,
+which leaves even the busiest key 86,400 rows a day at most.
 """
 
 from __future__ import annotations

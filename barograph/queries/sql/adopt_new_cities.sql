@@ -1,14 +1,12 @@
 -- uses: valid_readings, code_labels
-WITH added AS (SELECT city_name FROM city_registry ANTI JOIN dim_city USING (city_name)),
-recovered AS (
+WITH recovered AS (
     SELECT *, reading_time::DATE AS reading_date, coalesce(label, 'Unknown') AS category
     FROM valid_readings
-    SEMI JOIN added USING (city_name)
+    SEMI JOIN city_registry USING (city_name)
+    ANTI JOIN dim_city USING (city_name)
     LEFT JOIN code_labels USING (weather_code)
-    WHERE origin = 'staging' AND id IN (SELECT id FROM weather_raw JOIN added USING (city_name))
-    QUALIFY recency = min(recency) OVER (PARTITION BY city_name, reading_time)
-),
-counted AS (
+    WHERE origin = 'staging' AND recency = 1
+), counted AS (
     SELECT *, count(*) OVER (PARTITION BY city_name, reading_date, category) AS alike FROM recovered
 )
 SELECT city_name, reading_date,

@@ -149,17 +149,21 @@ class DatabaseTable:
             parts.append(self.constraint)
         return f"CREATE TABLE {self.name} ({', '.join(parts)})"
 
-    def read(self) -> DataFrame:
-        """All rows, read in parallel over ranges of the first column, which is a numeric id."""
-        column = next(iter(self.definition.columns))
-        # Asked for apart, each bound is a single look into the key's index.
+    def id_range(self) -> tuple[int, int]:
+        """The lowest and the highest id. Asked for apart, each is one look into an index."""
+        column = self._id_column
         ends = [f'SELECT {end}("{column}") AS bound FROM {self.name}' for end in ("MIN", "MAX")]
         bounds = [row[0] or 0 for row in self._load(query=" UNION ALL ".join(ends)).collect()]
+        return min(bounds), max(bounds)
+
+    def read(self) -> DataFrame:
+        """All rows, read in parallel over ranges of ids."""
+        lowest, highest = self.id_range()
         rows = self._load(
             dbtable=self.name,
-            partitionColumn=column,
-            lowerBound=min(bounds),
-            upperBound=max(bounds),
+            partitionColumn=self._id_column,
+            lowerBound=lowest,
+            upperBound=highest,
             numPartitions=self.database.connections,
             customSchema=self.definition.schema,
         )
@@ -173,6 +177,10 @@ class DatabaseTable:
         """Replace all rows. The table is truncated, not dropped, and keeps its constraints."""
         self._save(rows, "overwrite")
 
+    @property
+    def _id_column(self) -> str:
+        return next(iter(self.definition.columns))
+
     def _load(self, **options: object) -> DataFrame:
         database = self.database
         settings = {"url": database.url, "fetchsize": 10_000, **database.options, **options}

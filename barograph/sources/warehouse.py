@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.session import scratch_folder
@@ -61,6 +62,10 @@ class Warehouse:
         """The UTC dates that staged rows are filed under, in order."""
         return sorted({*self.staging.partitions(), *self.archive.partitions()})
 
+    def highest_staging_id(self, after: str | None = None) -> int:
+        """An id that no row of :meth:`staged` exceeds."""
+        return self.staged(after).agg(F.max("id")).first()[0] or 0
+
     def landing(self, run: str) -> Table:
         """The responses that one run of a feed fetched."""
         return Table(self.spark, schemas.LANDED_RESPONSES, f"{self.root}/landing/{run}")
@@ -107,3 +112,7 @@ class DatabaseWarehouse(Warehouse):
     def load_dates(self) -> list[str]:
         """None: a database finds rows through its indexes, and doesn't file them by date."""
         return []
+
+    def highest_staging_id(self, after: str | None = None) -> int:
+        """The highest id of all, which the database knows without a scan."""
+        return max(self.database.staging.id_range())

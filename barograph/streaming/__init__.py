@@ -2,5 +2,6 @@
 
 A backfill may deliver a reading of any age, so no job uses a watermark. State that grows with
 history lives in partitioned tables, of which a batch touches only its own part, and every write
-can be repeated without changing the result.
+can be repeated without changing the result. A monitor's tables and its progress folder belong
+together: to start one afresh, give it a new warehouse.
 """

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from barograph.operators.offsets import OffsetSpan
 from barograph.sources.warehouse import Warehouse
 
-# The date before the newest stays open too, as a batch may be repeated across midnight.
-_OPEN_DATES = 2
+# A date settles this long after it ends, as a batch that began on it may still be written later.
+_GRACE = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class SettledStaging:
         """The recorded summary, extended by the dates that have settled since."""
         marker = warehouse.marker("settled_staging")
         known = cls(**(marker.read() or {}))
-        settled = warehouse.load_dates()[:-_OPEN_DATES]
+        first_open = (datetime.now(UTC) - _GRACE).date().isoformat()
+        settled = [day for day in warehouse.load_dates() if day < first_open]
         if not settled or settled[-1] <= (known.through or ""):
             return known
 

@@ -71,16 +71,15 @@ def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LoadReport:
     a hole left by an earlier, partial write is filled as well.
     """
     settled = SettledStaging.of(warehouse)
-    recent = warehouse.staged(after=settled.through)
     with cached(deliveries):
         spans, delivered, recent_id = concurrently(
             warehouse.spark,
             lambda: offset_spans(deliveries),
             deliveries.count,
-            lambda: recent.agg(F.max("id")).first()[0] or 0,
+            lambda: warehouse.highest_staging_id(after=settled.through),
         )
         key = list(MESSAGE_KEY)
-        staged = warehouse.staged() if settled.may_hold(spans) else recent
+        staged = warehouse.staged(after=None if settled.may_hold(spans) else settled.through)
         stored = staged.select(key).unionByName(warehouse.quarantine.read().select(key))
         unseen = distinct_messages(deliveries).join(within_spans(stored, spans), key, "left_anti")
         unseen = number_rows(inspect_messages(unseen), "id", max(settled.highest_id, recent_id) + 1)

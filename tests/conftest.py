@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -56,15 +56,22 @@ def test_the_first_write_wins_and_holes_are_filled(stage, warehouse):
 
 
 def test_settled_dates_are_opened_only_for_a_replay(spark, stage, warehouse):
-    history = [staged(50, payload()), *[staged(day, payload(), day) for day in (1, 2, 3)]]
-    warehouse.staging.append(frame(spark, schemas.STAGING, history))
+    long_ago = [staged(50, payload(), day=-9001), staged(1, payload(), day=-9000)]
+    warehouse.staging.append(frame(spark, schemas.STAGING, long_ago))
+    old_files = list(Path(warehouse.staging.path).glob("*/*.parquet"))
     assert stage(delivery(50, payload()), delivery(7, payload())) == LoadReport(2, inserted=1)
 
-    for path in Path(warehouse.staging.path).glob("load_date=2026-01-0[56]/*.parquet"):
+    for path in old_files:
         path.write_bytes(b"made unreadable for the test")
     assert stage(delivery(51, payload()), delivery(0, payload(), partition=1)).inserted == 2
     assert stage(delivery(51, payload())).inserted == 0
-    assert_rows(warehouse.staged(after="2026-01-08").select("id"), [(51,), (52,), (53,)])
+    assert_rows(warehouse.staged(after="2002-01-01").select("id"), [(51,), (52,), (53,)])
+
+
+def test_rows_dated_in_the_future_do_not_settle_today(spark, stage, warehouse):
+    misdated = [staged(number, payload(), day=90_000 + number) for number in range(4)]
+    warehouse.staging.append(frame(spark, schemas.STAGING, misdated))
+    assert [stage(delivery(9, payload())).inserted for _ in range(2)] == [1, 0]
 
 
 def test_the_loader_survives_a_crash_a_restart_and_a_replay(spark, warehouse):
