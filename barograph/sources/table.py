@@ -91,25 +91,22 @@ class Table:
         return self.merge(rows, lambda old, new: old.join(new, key, "left_anti").unionByName(new))
 
     def merge(self, rows: DataFrame, combine: Combine) -> list[str]:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored, rows)``; return them.
+        """Make the partitions that ``rows`` touch ``combine(stored, rows)``, and return them.
 
-        Spark swaps a partition by deleting the old folder and then renaming the new one, so a
-        stop between the two would lose stored rows. The merged rows are therefore saved first,
-        and the next merge finishes a swap that was interrupted.
+        ``combine`` must work key by key. A partition that holds none of the incoming keys is then
+        merely appended to, and only the others are rewritten.
         """
         self.finish_merge()
+        folder, key = F.col(self.definition.partitioning.column), list(self.definition.key)
         with cached(rows):
-            touched = self.partitions_of(rows)
-            if not touched:
-                return []
-            merged = combine(self.read(touched), self._conform(rows))
-            if {*touched}.isdisjoint(self.partitions()):
-                self.replace_partitions(merged)
-                return touched
-            with files.work_folder(self.spark, f"{self.path}/_merge") as saved:
-                self._conform(merged).write.mode("append").parquet(saved)
-                self._pending_merge.write(saved.rpartition("/")[2])
-                self.finish_merge()
+            touched, contested = self.partitions_of(rows), []
+            if not {*touched}.isdisjoint(self.partitions()):
+                contested = self.partitions_of(self.read(touched).join(rows, key, "left_semi"))
+            incoming, is_contested = self._conform(rows), folder.cast("string").isin(contested)
+            if contested != touched:
+                self.append(combine(self.read([]), incoming.where(~is_contested)))
+            if contested:
+                self._swap_in(combine(self.read(contested), incoming.where(is_contested)))
         return touched
 
     def finish_merge(self) -> None:
@@ -120,6 +117,18 @@ class Table:
             self.replace_partitions(reader.parquet(f"{self.path}/_merge/{saved}"))
             self._pending_merge.write(None)
 
+    def _swap_in(self, merged: DataFrame) -> None:
+        """Replace partitions with rows that were partly read from them.
+
+        Spark swaps a partition by deleting the old folder and then renaming the new one, so a
+        stop between the two would lose stored rows. The merged rows are therefore saved first,
+        and the next merge finishes a swap that was interrupted.
+        """
+        with files.work_folder(self.spark, f"{self.path}/_merge") as saved:
+            self._conform(merged).write.mode("append").parquet(saved)
+            self._pending_merge.write(saved.rpartition("/")[2])
+            self.finish_merge()
+
     @property
     def _pending_merge(self) -> files.Marker:
         return files.Marker(self.spark, f"{self.path}/_merge/pending.json")

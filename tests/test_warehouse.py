@@ -125,6 +125,17 @@ def test_increments_rewrite_only_their_dates_and_equal_a_full_refresh(staging, c
     assert_up_to_date(warehouse, staging, cities)
 
 
+def test_a_new_hour_is_added_to_its_date_without_a_rewrite(spark, staging, cities, warehouse):
+    refresh.refresh_incrementally(staging, cities, warehouse)
+    stored = set(warehouse.hourly.read().inputFiles())
+    next_hour = staged(7, payload("Alder", "2026-01-03T01:00", 7.0), day=3)
+    grown = frame(spark, schemas.STAGING, [*LOADS, next_hour])
+
+    assert refresh.refresh_incrementally(grown, cities, warehouse).dates == ["2026-01-03"]
+    assert stored < set(warehouse.hourly.read().inputFiles())
+    assert_up_to_date(warehouse, grown, cities)
+
+
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_an_increment_that_stops_inside_a_swap_loses_nothing(
     staging, cities, warehouse, monkeypatch, failing_write
