@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -54,6 +55,16 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
+def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer that publishes its own files only.
+
+    Spark's jobs all keep finished task output under ``_temporary/0``, so by default an append also
+    publishes what a killed job left there. An attempt number of its own gives it another folder.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", attempt)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -153,7 +153,7 @@ class Table:
             arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*order)
-        arranged.write.mode(mode).options(**options).partitionBy(*folders).parquet(self.path)
+        files.writer(arranged, mode).options(**options).partitionBy(*folders).parquet(self.path)
         self._register()
 
     def _register(self) -> None:

@@ -95,7 +95,7 @@ class FolderTopic:
         deliveries = queued.withColumns(
             {"topic": F.lit(TOPIC_NAME), "published_at": F.current_timestamp()}
         )
-        deliveries.select(*schemas.TOPIC.columns).write.mode("append").parquet(self.path)
+        files.writer(deliveries.select(*schemas.TOPIC.columns), "append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Everything published so far, as a batch."""

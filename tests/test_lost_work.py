@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from barograph.plans.messages import decode_readings, encode_readings
 from barograph.queries.catalog import duckdb_sql
 from barograph.sources.dataset import Dataset
 from barograph.streaming.staging import stage_deliveries
+from tests.builders import arrow, delivery, frame, payload, staged
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 
@@ -60,6 +63,22 @@ def test_a_refresh_writes_the_same_facts(data, warehouse):
     assert_matches_sql(warehouse.daily.read(), data.folder, duckdb_sql("refresh_warehouse"))
 
 
+def test_what_a_killed_write_left_behind_is_never_published(spark, topic, warehouse):
+    def leave_behind(folder: str, file: str, rows: pa.Table) -> None:
+        path = Path(folder, "_temporary/0/task_202601050000_0001_m_000000", file)
+        path.parent.mkdir(parents=True)
+        pq.write_table(rows, path)
+
+    message, row = delivery(1, payload()), staged(1, payload())
+    leave_behind(topic.path, "part-0.parquet", arrow(schemas.TOPIC, [message]))
+    leave_behind(
+        warehouse.staging.path, "load_date=2026-01-05/part-0.parquet", arrow(schemas.STAGING, [row])
+    )
+    topic.publish(frame(spark, schemas.TOPIC, [message]))
+    stage_deliveries(frame(spark, schemas.TOPIC, [message]), warehouse)
+    assert (topic.read().count(), warehouse.staged().count()) == (1, 1)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert session.scratch_folder(spark).startswith(shared)
