@@ -89,10 +89,6 @@ class Database:
         """The kind of database, as its URL names it."""
         return self.url.split(":")[1]
 
-    def staged(self) -> DataFrame:
-        """Every row ever staged."""
-        return self.staging.read()
-
     def create(self) -> None:
         """Create the schemas and tables that are absent, with their constraints."""
         with self.connect() as connection, closing(connection.createStatement()) as statement:

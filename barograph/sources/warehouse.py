@@ -106,7 +106,7 @@ class DatabaseWarehouse(Warehouse):
 
     def staged(self, after: str | None = None) -> DataFrame:
         """Every row ever staged, or those of the load dates ``after`` one."""
-        rows = self.database.staged()
+        rows = self.staging.read()
         return rows.where(schemas.STAGING.partitioning.derive() > after) if after else rows
 
     def load_dates(self) -> list[str]:

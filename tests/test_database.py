@@ -32,12 +32,13 @@ def test_awkward_values_survive_the_round_trip(spark, database):
     assert_rows(database.hourly.read(), hourly)
 
 
-def test_keys_and_references_are_still_enforced_after_a_refresh(spark, database):
+def test_keys_and_references_are_still_enforced_after_a_refresh(spark, database, tmp_path):
     database.cities.append(frame(spark, schemas.CITIES, CITIES))
     database.staging.append(frame(spark, schemas.STAGING, [staged(1, payload())]))
-    database.create()
+    warehouse = DatabaseWarehouse(database, str(tmp_path))
+    warehouse.create()
     for _ in range(2):
-        assert refresh.refresh_warehouse(database) == refresh.RefreshReport(1, 1)
+        assert refresh.refresh_warehouse(warehouse) == refresh.RefreshReport(1, 1)
 
     for city_id, complaint in [(1, "duplicate key"), (9, "foreign key")]:
         row = fact(city_id, "2026-01-05T12:00")

@@ -136,6 +136,27 @@ def test_a_new_hour_is_added_to_its_date_without_a_rewrite(spark, staging, citie
     assert_up_to_date(warehouse, grown, cities)
 
 
+def test_the_rest_of_a_half_written_load_is_applied_later(staging, cities, warehouse):
+    refresh.refresh_facts(staging.where("id IN (1, 2, 3, 5)"), cities, warehouse)
+    increment = refresh.refresh_incrementally(staging, cities, warehouse)
+    assert increment.dates == ["2020-01-01", "2026-01-02", "2026-01-03"]
+    assert_up_to_date(warehouse, staging, cities)
+
+
+def test_an_increment_repairs_a_full_refresh_that_stopped(staging, cities, warehouse, monkeypatch):
+    refresh.refresh_facts(staging, cities, warehouse)
+
+    def stop_after_removing_the_old_rows(table, rows):
+        table.empty_partitions(table.partitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(Table, "replace", stop_after_removing_the_old_rows)
+    with pytest.raises(InterruptedError):
+        refresh.refresh_facts(staging, cities, warehouse)
+    refresh.refresh_incrementally(staging, cities, warehouse)
+    assert_up_to_date(warehouse, staging, cities)
+
+
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_an_increment_that_stops_inside_a_swap_loses_nothing(
     staging, cities, warehouse, monkeypatch, failing_write
