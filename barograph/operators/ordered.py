@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barograph.session import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_task_per_slice: bool = False
 
     @classmethod
     def sorted_by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -33,12 +34,12 @@ class OrderedGroups:
         The cuts come from a sample, so the slices are stored: a retried task must see the same.
         """
         ranged = rows.repartitionByRange(*keys, *order)
-        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        return cls(materialize(ranged.withColumn(SLICE, F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(SLICE)
 
     def total_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of ``value`` over the group's earlier rows, 0 on its first."""
@@ -54,6 +55,11 @@ class OrderedGroups:
         """Add the row before's ``value``, which must not be null. The first row gets null."""
         return self._fold(name, value, F.last, F.max_by(value, F.struct(*self.order)), F.coalesce)
 
+    def following(self, name: str, value: Column) -> OrderedGroups:
+        """Add the next row's ``value``, which must not be null. The last row gets null."""
+        first_value = F.min_by(value, F.struct(*self.order))
+        return self._fold(name, value, F.last, first_value, F.coalesce, direction=F.desc)
+
     def _fold(
         self,
         name: str,
@@ -61,11 +67,13 @@ class OrderedGroups:
         fold: Callable[[Column], Column],
         slice_summary: Column,
         combine: Callable[[Column, Column], Column],
+        direction: Callable[[str], Column] = F.asc,
     ) -> OrderedGroups:
-        group_slice = [*self.keys, _SLICE]
+        group_slice = [*self.keys, SLICE]
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = earlier.partitionBy(*self.keys).orderBy(_SLICE)
-        earlier_rows = earlier.partitionBy(*group_slice).orderBy(*self.order)
+        earlier_slices = earlier.partitionBy(*self.keys).orderBy(direction(SLICE))
+        earlier_rows = earlier.partitionBy(*group_slice).orderBy(*map(direction, self.order))
+        # Only a group that runs over a slice's edge carries anything: one row per slice at most.
         carried = (
             self.sliced.groupBy(*group_slice)
             .agg(slice_summary.alias("_summary"))
@@ -73,9 +81,17 @@ class OrderedGroups:
             .where(F.col("_carried").isNotNull())
         )
         folded = (
-            self.sliced.withColumn(name, fold(value).over(earlier_rows))
-            .join(carried, group_slice, "left")
+            self._task_per_slice()
+            .withColumn(name, fold(value).over(earlier_rows))
+            .join(F.broadcast(carried), group_slice, "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_carried")
         )
-        return replace(self, sliced=folded)
+        return replace(self, sliced=folded, has_task_per_slice=True)
+
+    def _task_per_slice(self) -> DataFrame:
+        """Partition by slice number, because hashing would put some slices in the same task."""
+        if self.has_task_per_slice:
+            return self.sliced
+        slices = max(self.sliced.rdd.getNumPartitions(), 1)
+        return self.sliced.repartitionById(slices, F.col(SLICE))

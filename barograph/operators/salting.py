@@ -35,7 +35,8 @@ class SaltedGroups:
 
     def join(self, groups: DataFrame) -> DataFrame:
         """The rows of these groups, each with its group's columns."""
-        per_salt = groups.withColumn(_SALT, F.explode(_SALT))
+        # Rows parsed from compressed JSON look small enough for Spark to broadcast, and are not.
+        per_salt = groups.withColumn(_SALT, F.explode(_SALT)).hint("merge")
         return self._rows.join(per_salt, [*self._keys, _SALT]).drop(_SALT)
 
     def with_figures(self, *figures: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A series is cut into days, and rows near midnight are lent to the day next door. One shuffle then
 gives every row its true neighbours, and a busy key is spread over as many tasks as it has days.
-The ``clock`` column counts microseconds and is unique within a key. Feeds report whole seconds,
-which leaves even the busiest key 86,400 rows a day at most.
+Should even one day of a key be too much for a task, the series are cut by row count instead.
+The ``clock`` column counts microseconds and is unique within a key.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.functions.clock import DAY
+from barograph.functions.clock import DAY, SECOND
 from barograph.functions.numeric import floor_div
+from barograph.operators.ordered import SLICE, OrderedGroups
 
-_SLICE = "_slice"
 _BOTH_SIDES = ("previous", "next")
 
+# A key has 86,400 whole seconds a day at most, so only the rows between them need counting.
+MOST_FRACTIONAL_ROWS = 100_000
+
 
 def with_adjacent(
     rows: DataFrame,
@@ -31,10 +34,9 @@ def with_adjacent(
 ) -> DataFrame:
     """Add ``previous_<column>`` and/or ``next_<column>`` for the clock and each of ``values``.
 
-    They are null where the adjacent row is absent or more than ``reach`` away. A smaller slice
-    ``width`` spreads a busy key further at the price of lending more rows.
+    They are null where the adjacent row is absent or more than ``reach`` away.
     """
-    return _slice_up(rows, key, clock, values, reach, sides, width).drop(_SLICE)
+    return _slice_up(rows, key, clock, values, reach, sides, width).drop(SLICE)
 
 
 def runs(
@@ -61,8 +63,8 @@ def runs(
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = F.count_if("opens")
     pieces = (
-        marked.withColumn("piece", opened.over(so_far.partitionBy(key, _SLICE).orderBy(clock)))
-        .groupBy(key, _SLICE, "piece", value)
+        marked.withColumn("piece", opened.over(so_far.partitionBy(key, SLICE).orderBy(clock)))
+        .groupBy(key, SLICE, "piece", value)
         .agg(
             F.min(clock).alias("first_clock"),
             F.max(clock).alias("last_clock"),
@@ -78,9 +80,9 @@ def runs(
     lasts = F.col("last_clock") - F.col("first_clock") >= min_duration
     return (
         pieces.where(~is_whole | lasts)
-        .withColumn(_SLICE, F.when(is_whole, F.col(_SLICE)))
-        .withColumn("run", opened.over(so_far.partitionBy(key, _SLICE).orderBy("first_clock")))
-        .groupBy(key, _SLICE, "run", value)
+        .withColumn(SLICE, F.when(is_whole, F.col(SLICE)))
+        .withColumn("run", opened.over(so_far.partitionBy(key, SLICE).orderBy("first_clock")))
+        .groupBy(key, SLICE, "run", value)
         .agg(
             F.min("first_clock").alias("first_clock"),
             F.max("last_clock").alias("last_clock"),
@@ -88,7 +90,7 @@ def runs(
             F.max("next_value").alias("next_value"),
         )
         .where(lasts)
-        .drop(_SLICE, "run")
+        .drop(SLICE, "run")
     )
 
 
@@ -101,21 +103,49 @@ def _slice_up(
     sides: Sequence[str],
     width: int,
 ) -> DataFrame:
-    now = F.col(clock)
-    first_slice = floor_div(now - (reach if "next" in sides else 0), width)
-    last_slice = floor_div(now + (reach if "previous" in sides else 0), width)
-    in_order = Window.partitionBy(key, _SLICE).orderBy(clock)
-    shifted, in_reach = {}, {}
+    now, columns = F.col(clock), [clock, *values]
+    fractional = rows.where(now % SECOND != 0).groupBy(key, floor_div(now, width)).count()
+    if fractional.where(F.col("count") > MOST_FRACTIONAL_ROWS).isEmpty():
+        adjacent = _sliced_by_time(rows, key, clock, columns, reach, sides, width)
+    else:
+        adjacent = _sliced_by_count(rows, key, clock, columns, sides)
+
+    in_reach = {}
     for side in sides:
-        shift = F.lead if side == "next" else F.lag
         is_near = F.abs(F.col(f"{side}_{clock}") - now) <= reach
-        for column in (clock, *values):
-            name = f"{side}_{column}"
-            shifted[name] = shift(column).over(in_order)
-            in_reach[name] = F.when(is_near, F.col(name))
+        in_reach |= {f"{side}_{name}": F.when(is_near, F.col(f"{side}_{name}")) for name in columns}
+    return adjacent.withColumns(in_reach)
+
+
+def _sliced_by_time(
+    rows: DataFrame,
+    key: str,
+    clock: str,
+    columns: Sequence[str],
+    reach: int,
+    sides: Sequence[str],
+    width: int,
+) -> DataFrame:
+    now, in_order = F.col(clock), Window.partitionBy(key, SLICE).orderBy(clock)
+    first_slice = floor_div(now - (reach if "next" in sides else 0), width)
+    last_slice = floor_div(now + (reach if "previous" in sides else 0), width)
+    shifts = {"previous": F.lag, "next": F.lead}
+    shifted = {
+        f"{side}_{name}": shifts[side](name).over(in_order) for side in sides for name in columns
+    }
     return (
-        rows.withColumn(_SLICE, F.explode(F.sequence(first_slice, last_slice)))
+        rows.withColumn(SLICE, F.explode(F.sequence(first_slice, last_slice)))
         .withColumns(shifted)
-        .withColumns(in_reach)
-        .where(F.col(_SLICE) == floor_div(now, width))
+        .where(F.col(SLICE) == floor_div(now, width))
     )
+
+
+def _sliced_by_count(
+    rows: DataFrame, key: str, clock: str, columns: Sequence[str], sides: Sequence[str]
+) -> DataFrame:
+    series = OrderedGroups.sorted_by(rows, [key], [clock])
+    for side in sides:
+        add = series.following if side == "next" else series.previous
+        series = add(side, F.struct(*columns))
+    fields = {f"{side}_{name}": F.col(side)[name] for side in sides for name in columns}
+    return series.sliced.withColumns(fields).drop(*sides)

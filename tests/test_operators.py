@@ -36,6 +36,15 @@ def series() -> list[tuple[int, int, int]]:
     return rows
 
 
+@pytest.fixture(params=["by time", "by count"])
+def slicing(request, monkeypatch, setting):
+    """Runs a test with ordinary days, and with days that count as too full for one task."""
+    if request.param == "by count":
+        monkeypatch.setattr(timeline, "MOST_FRACTIONAL_ROWS", 0)
+        setting("spark.sql.shuffle.partitions", 30)
+        setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 def shuffled(spark, columns, rows):
     return frame(spark, columns, Random(0).sample(rows, len(rows)))
 
@@ -84,7 +93,7 @@ def test_each_lane_is_numbered_in_order_from_its_own_start(spark):
 
 
 @pytest.mark.parametrize("width", [3, 50])
-def test_adjacent_rows_are_found_across_slices(spark, series, width):
+def test_adjacent_rows_are_found_across_slices(spark, series, slicing, width):
     rows = shuffled(spark, SERIES, series)
     adjacent = timeline.with_adjacent(rows, "key", "clock", ["value"], reach=5, width=width)
     links = [(a, b) for a, b in pairwise(series) if a[0] == b[0] and b[1] - a[1] <= 5]
@@ -96,7 +105,7 @@ def test_adjacent_rows_are_found_across_slices(spark, series, width):
 
 
 @pytest.mark.parametrize(("width", "shortest"), [(7, 0), (7, 12), (1000, 12)])
-def test_runs_are_whole_wherever_the_slices_end(spark, series, width, shortest):
+def test_runs_are_whole_wherever_the_slices_end(spark, series, slicing, width, shortest):
     runs = []
     for row, before in zip(series, [(None, 0, 0), *series], strict=False):
         is_near = row[0] == before[0] and row[1] - before[1] <= 5
