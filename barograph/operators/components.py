@@ -64,7 +64,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         if pairs:
             nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
             draws = pd.util.hash_array(nodes + seed * 2**32).view(np.int64)
-            by_component = pd.Series(draws).groupby(_roots(ends.reshape(-1, 2), len(nodes)))
+            roots = lowest_connected(ends.reshape(-1, 2), len(nodes))
+            by_component = pd.Series(draws).groupby(roots)
             leaders = by_component.transform("idxmin")
             yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "draw": draws[leaders]})
 
@@ -72,8 +73,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.mapInPandas(elect, "node bigint, leader bigint, draw bigint")
 
 
-def _roots(ends: np.ndarray, node_count: int) -> np.ndarray:
-    """Union-find on arrays: hook each root under the lowest root it touches, then flatten."""
+def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that pairs of ``ends`` connect each one to.
+
+    This is union-find on arrays: hook each root under the lowest root it touches, then flatten.
+    """
     root = np.arange(node_count)
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))

@@ -25,8 +25,7 @@ class SaltedGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]):
-        salt = F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows.sparkSession)))
-        self._rows = rows.withColumn(_SALT, salt)
+        self._rows = _salted(rows, identity)
         self._keys = list(keys)
 
     def agg(self, *figures: Column) -> DataFrame:
@@ -42,3 +41,24 @@ class SaltedGroups:
     def with_figures(self, *figures: Column) -> DataFrame:
         """Every row with the given aggregates of its group."""
         return self.join(self.agg(*figures))
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of any size, spreading each key's rows by their ``identity``.
+
+    ``how`` is an inner or a left join of any kind. Keys and identities are read twice.
+    """
+    salted = _salted(rows, identity)
+    per_salt = salted.select(*keys, _SALT).distinct().join(table, list(keys))
+    return salted.join(per_salt.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def _salted(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*identity), salts))

@@ -20,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # About 10 MB at six numbers a row, which is Spark's own default limit for a broadcast.
 BROADCAST_ROWS = 200_000
+BROADCAST_SETTING = "spark.barograph.broadcastRows"
 
 # Fewer rows than the first aren't worth a task, and more than the second are too many for one.
 _FEWEST_ROWS_PER_TASK = 2_000
@@ -103,7 +104,17 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the estimated size of its plan, which for a join is far too high.
     """
     stored = materialize(rows)
-    return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
+    return stored.hint("broadcast") if is_few(stored) else stored
+
+
+def is_few(stored: DataFrame) -> bool:
+    """Count stored rows of a few numbers each, and tell whether they may be broadcast."""
+    return stored.count() <= broadcast_rows(stored.sparkSession)
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a few numbers each that a job broadcasts; -1 turns that off."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
