@@ -126,21 +126,26 @@ def _signatures(texts: DataFrame, similarity: Similarity, crowd: int) -> DataFra
 def _shared_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix shingles of each group that pass the length and position filters with another.
 
-    A crowded shingle is sure to have partners, so its postings stay without being gathered.
+    A crowded shingle is sure to have partners, so its postings stay without being gathered. So
+    do those of a ``mixed`` group, whose different members may be each other's partners.
     """
     size, reach, position = F.col("size"), F.col("reach"), F.col("position")
-    groups = signatures.select("group", "size", "prefix", "uncrowded").distinct()
+    member = F.xxhash64("set_digest")
+    groups = signatures.groupBy("group", "size", "prefix", "uncrowded").agg(
+        (F.min(member) != F.max(member)).alias("mixed")
+    )
     postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
         "shingle",
         "group",
         "size",
+        "mixed",
         similarity.reach(size, position).alias("reach"),
         F.when(position >= F.col("uncrowded"), F.col("group")).alias("salt"),
     )
     ascending = Window.partitionBy("shingle", "salt").orderBy("size")
     smaller = ascending.rowsBetween(Window.unboundedPreceding, -1)
     has_partner = (F.max(reach).over(smaller) >= size) | (F.lead(size).over(ascending) <= reach)
-    marked = postings.withColumn("stays", has_partner | F.col("salt").isNotNull())
+    marked = postings.withColumn("stays", has_partner | F.col("mixed") | F.isnotnull("salt"))
     return materialize(marked.where("stays").drop("stays", "salt"))
 
 

@@ -58,6 +58,16 @@ def test_odd_rows_chains_and_the_threshold_itself(spark):
     assert_rows(find_near_duplicates(documents(spark, rows)), expected)
 
 
+def test_different_members_of_one_group_are_compared_with_each_other(spark):
+    # Endings that other texts share are too frequent for a prefix, so each pair forms one group.
+    endings = [f"and so it ends {prose(seed, size)}" for seed, size in enumerate((3, 3, 40, 40))]
+    texts = [f"{prose(10 + at // 2, 100)} {ending}" for at, ending in enumerate(endings)]
+    rows = list(enumerate(texts + [f"{prose(20 + at, 90)} {endings[at % 4]}" for at in range(20)]))
+    expected = list(all_pairs(rows))
+    assert [row[2] for row in expected[:4]] == [0, 0, 2, 3]
+    assert_rows(find_near_duplicates(documents(spark, rows)), expected)
+
+
 @pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.5, 2)])
 def test_crowded_groups_split_into_small_tiles_lose_no_link(spark, no_broadcasts, threshold, width):
     draw = random.Random(width)
