@@ -29,7 +29,6 @@ from barograph.llm.corpus import (
     doc_id,
     kept_rows,
     keyed_texts,
-    look_up,
     store,
     with_place,
 )
@@ -86,7 +85,7 @@ def _decide(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFram
         ).withColumn("node", F.col("first.place"))
     )
 
-    meetings = _meetings(_shared_postings(signatures.where(filled), similarity))
+    meetings = _meetings(_shared_postings(signatures.where(filled), similarity), similarity)
     tiles = _tiles(meetings, sets, texts, tile_sets)
     verify = partial(_verify_tile, similarity)
     links = materialize(map_groups(tiles, _TILE, verify, "node bigint, other bigint, links bigint"))
@@ -124,10 +123,10 @@ def _signatures(texts: DataFrame, similarity: Similarity, crowd: int) -> DataFra
 
 
 def _shared_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix shingles of each group that pass the length and position filters with another.
+    """Each group's ``home``, and its prefix shingles that pass the length and position filters.
 
-    A crowded shingle is sure to have partners, so its postings stay without being gathered. So
-    do those of a ``mixed`` group, whose different members may be each other's partners.
+    A crowded shingle is sure to have partners, so its postings get a ``salt`` and stay without
+    being gathered. So do those of a ``mixed`` group, whose members may be each other's partners.
     """
     size, reach, position = F.col("size"), F.col("reach"), F.col("position")
     member = F.xxhash64("set_digest")
@@ -135,37 +134,36 @@ def _shared_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame
         (F.min(member) != F.max(member)).alias("mixed")
     )
     postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
-        "shingle",
-        "group",
-        "size",
-        "mixed",
+        *("shingle", "group", "size", "mixed"),
         similarity.reach(size, position).alias("reach"),
         F.when(position >= F.col("uncrowded"), F.col("group")).alias("salt"),
     )
     ascending = Window.partitionBy("shingle", "salt").orderBy("size")
     smaller = ascending.rowsBetween(Window.unboundedPreceding, -1)
+    sharers = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_partner = (F.max(reach).over(smaller) >= size) | (F.lead(size).over(ascending) <= reach)
-    marked = postings.withColumn("stays", has_partner | F.col("mixed") | F.isnotnull("salt"))
-    return materialize(marked.where("stays").drop("stays", "salt"))
+    crowded = F.isnotnull("salt")
+    most_shared = F.max(F.struct(crowded, "sharers", "shingle")).over(Window.partitionBy("group"))
+    figures = {"has_partner": has_partner, "sharers": F.count("*").over(sharers)}
+    shared = postings.withColumns(figures).where(F.col("has_partner") | F.col("mixed") | crowded)
+    return materialize(shared.withColumn("home", most_shared["shingle"]).drop(*figures))
 
 
-def _meetings(postings: DataFrame) -> DataFrame:
+def _meetings(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Each group at each meeting where it may find a partner, with the ``shingles`` that say so."""
-    popularity = postings.groupBy("shingle").agg(F.count("*").alias("sharers"))
-    most_shared = F.max(F.struct("sharers", "shingle")).over(Window.partitionBy("group"))
-    housed = materialize(
-        look_up(postings, popularity, "shingle", ["group"])
-        .withColumn("home", most_shared["shingle"])
-        .drop("sharers")
-    )
-    hosts = housed.groupBy("shingle", F.col("home").alias("host")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    hosts = postings.groupBy("shingle", F.col("home").alias("host")).agg(
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+        F.count("*").alias("residents"),
     )
+    is_alone = (F.col("host") == F.col("home")) & (F.col("residents") == 1) & ~F.col("mixed")
     return (
-        look_up(housed, hosts, "shingle", ["group"])
+        salted_join(postings, hosts, ["shingle"], ["salt"])
         .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
-        .groupBy("group", "home", "host")
+        .where(~is_alone)
+        .groupBy("group", "size", "home", "host")
         .agg(F.collect_set("shingle").alias("shingles"))
+        .where(F.array_size("shingles") >= similarity.witnesses(F.col("size")))
         .select(
             "group",
             "shingles",

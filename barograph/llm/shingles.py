@@ -18,6 +18,10 @@ from barograph.llm.texts import spaced_words, word_ngrams
 _SKETCH_COUNTERS = 2**22
 _SKETCH_SLICES = 256
 
+# Unrelated texts that share one shingle grow in number with the square of the corpus. A slightly
+# longer prefix must share several (Wang, Li and Feng, 2012), which rules nearly all of them out.
+_WITNESSES = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -49,14 +53,20 @@ class Similarity:
         return overlap * below >= (size + other_size - overlap) * above
 
     def prefix_length(self, size: int) -> int:
-        """Alike sets share one of their first so many shingles, whatever the order is."""
+        """Under any order, a prefix this long holds the first ``witnesses`` common shingles."""
+        above, below = self._ratio
+        return min(size * (below - above) // below + _WITNESSES, size)
+
+    def witnesses(self, size: Column) -> Column:
+        """How many prefix shingles a set shares with every alike one."""
         above, below = self._ratio
-        return min(size * (below - above) // below + 1, size)
+        return F.least(F.call_function("div", size * above, F.lit(below)), F.lit(_WITNESSES))
 
     def reach(self, size: Column, position: Column) -> Column:
-        """The largest alike set whose first common shingle can be the one at this position."""
+        """The largest alike set for which the shingle at this position can be a witness."""
         above, below = self._ratio
-        return F.call_function("div", (size - position) * (above + below), F.lit(above)) - size
+        most_overlap = F.least(size - position + _WITNESSES - 1, size)
+        return F.call_function("div", most_overlap * (above + below), F.lit(above)) - size
 
 
 @dataclass(frozen=True)
