@@ -24,7 +24,7 @@ from barograph.session import materialize
 SEQUENCE_TOKENS = 1024
 LENGTH_CLASSES = 256
 
-_BATCH_BYTES = 3 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _SEAT_SCHEMA = "size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
 
 

@@ -25,6 +25,11 @@ Columns = Mapping[str, Any]
 # Array code needs some tens of bytes per byte of text, and is fastest while those fit the cache.
 BATCH_BYTES = 2**20
 
+# Spark sends Python 10,000 rows at a time, which for documents is tens of megabytes. The executor
+# and the worker each hold a few such batches outside the heap, and keep the memory afterwards.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 * 2**20
+
 # How many distinct keys a task counts before it hands them to the shuffle.
 _TALLY_KEYS = 2**20
 
@@ -43,8 +48,9 @@ def map_batches(
     def run(batches):
         for columns in function(batches):
             yield from pa.table(dict(columns), schema=target).to_batches()
+            pa.default_memory_pool().release_unused()
 
-    ship_with_tasks(__name__)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -67,7 +73,7 @@ def map_groups(
     def run(group: pa.Table) -> pa.Table:
         return pa.table(dict(function(group)), schema=target)
 
-    ship_with_tasks(__name__)
+    _prepare(rows.sparkSession)
     return fan_out(rows, keys).groupBy(*keys).applyInArrow(run, schema)
 
 
@@ -97,10 +103,17 @@ def by_size(
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
-    ship_with_tasks(__name__)
+    _prepare(spark)
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send this package along with tasks, and limit Arrow batches unless the session does."""
+    ship_with_tasks(__name__)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 class _WithCode:
     def __init__(self, pickled: bytes) -> None:
         self._pickled = pickled
