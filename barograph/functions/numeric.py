@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Far above the fill values that feeds use, such as 1e36 and the largest 32-bit float. A report over
+# a larger measure fails instead of losing digits.
+LARGEST_MEASURE = 1e46
+
 _MILLIONTHS_PER_HUNDREDTH = 10_000
 
+# Limbs of this size can be summed over 10**11 rows in 64 bits.
+_LIMB_BITS = 26
+_LIMB = 2**_LIMB_BITS
+_WHOLE_LIMBS = 5
+_RADIXES = [*[_LIMB] * _WHOLE_LIMBS, 10**6, _LIMB]
+
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for any 64-bit value."""
@@ -15,36 +27,50 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 def rounded_sum(measure: Column) -> Column:
     """Aggregate: the exact sum of a measure taken to six decimals, rounded to two."""
-    return _rounded_ratio(_millionths(measure), measure, F.lit(1))
+    return _rounded_ratio(_limbs(measure), F.lit(1))
 
 
 def rounded_mean(measure: Column) -> Column:
     """Aggregate: the exact mean of a measure taken to six decimals, rounded to two."""
-    return _rounded_ratio(_millionths(measure), measure, F.count(measure))
+    return _rounded_ratio(_limbs(measure), F.count(measure))
 
 
 def rounded_mean_difference(high: Column, low: Column) -> Column:
     """Aggregate: the exact mean of ``high - low``, each taken to six decimals, rounded to two."""
-    difference = F.try_subtract(_millionths(high), _millionths(low))
-    return _rounded_ratio(difference, high - low, F.count(high - low))
+    differ = (high != low).cast("int")
+    pairs = zip(_limbs(high * differ), _limbs(low * differ), strict=True)
+    return _rounded_ratio([above - below for above, below in pairs], F.count(differ))
 
 
-def _millionths(measure: Column) -> Column:
-    return (measure * 1e6 + F.signum(measure) * 0.5).try_cast("bigint")
+def _limbs(measure: Column) -> list[Column]:
+    """A measure in millionths as small signed integers, the digits to ``_RADIXES``.
+
+    Scaling a double by a power of two and taking off its rounded upper part are both exact.
+    """
+    too_large = F.raise_error(f"A measure of {LARGEST_MEASURE:.0e} or more can't be summed exactly")
+    uppers = [F.rint(measure * float(_LIMB) ** -place) for place in range(_WHOLE_LIMBS, 0, -1)]
+    top = F.when(F.abs(measure) >= LARGEST_MEASURE, too_large).otherwise(uppers[0])
+    wholes = [top, *(lower - upper * _LIMB for upper, lower in pairwise(uppers))]
+    rest, sign = measure - uppers[-1] * _LIMB, F.signum(measure).cast("bigint")
+    millionths = F.floor(rest * 1e6 * sign + 0.5) * sign
+    lowest = [F.shiftright(millionths, _LIMB_BITS), millionths.bitwiseAND(_LIMB - 1)]
+    return [limb.cast("bigint") for limb in wholes] + lowest
 
 
-def _rounded_ratio(millionths: Column, measure: Column, divisor: Column) -> Column:
-    """Sum whole millionths, divide, and send halves away from zero.
+def _rounded_ratio(limbs: list[Column], divisor: Column) -> Column:
+    """Sum each limb, put the sums together, divide, and send halves away from zero.
 
-    A sum of doubles lands on either side of a half depending on the partitioning; a sum of
-    integers cannot. Groups too large for 64 bits, as with a fill value of 1e36, use doubles.
+    A sum of doubles depends on the partitioning; sums of integers cannot. A total of over 38 digits
+    has no decimals left to round in a double, and is only converted.
     """
-    total = F.when(F.count(millionths) == F.count(measure), F.try_sum(millionths))
-    step = divisor * _MILLIONTHS_PER_HUNDREDTH
-    half_step = divisor * (_MILLIONTHS_PER_HUNDREDTH // 2)
-    nudged = F.try_add(total, F.when(total < 0, -half_step).otherwise(half_step))
-    exact = F.when(divisor > 0, F.call_function("div", nudged, step) / 100)
-    return F.coalesce(exact, F.round(F.try_divide(F.sum(measure), divisor), 2))
+    total, huge = F.lit(0).cast("decimal(38,0)"), F.lit(0.0)
+    for radix, limb in zip(_RADIXES, limbs, strict=True):
+        total = F.try_add(F.try_multiply(total, F.lit(radix)), F.sum(limb))
+        huge = huge * radix + F.sum(limb)
+    step = F.nullifzero(divisor) * _MILLIONTHS_PER_HUNDREDTH
+    nudged = F.try_add(F.abs(total), divisor * (_MILLIONTHS_PER_HUNDREDTH // 2))
+    hundredths = F.try_divide(nudged - nudged % step, step).cast("double") * F.signum(total)
+    return F.coalesce(hundredths, huge / step) / 100 + 0.0
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
