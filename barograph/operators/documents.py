@@ -1,33 +1,28 @@
-"""Strict parsing of JSON objects, spread over all cores."""
+"""Strict parsing of JSON objects."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.json_values import STANDARD_JSON
+from barograph.session import PARSE_TASKS_SETTING
 
-# JSON shrinks about twentyfold in Parquet. Below the first size one task parses it in a moment,
-# and from the second on Spark's own file splits keep at least half of the cores busy.
-_WORTH_A_TASK_BYTES = 40_000
-_HALF_SPLIT_BYTES = 2 * 2**20
+# A field name that no document can know.
+_SEAL = f"_{secrets.token_hex(8)}"
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, because Spark sizes scan tasks by compressed bytes.
+    """Deal documents out to as many tasks as the session asks for, if it asks for any.
 
-    An hour's responses or a day's payloads would otherwise be parsed by one or two tasks. Large
-    inputs and streams are returned as they are, so this never shuffles more than 2 MB per core.
+    A cluster leaves that unset, and sizes its scans by ``spark.sql.files.maxPartitionBytes``. No
+    such setting can split an export of one row group, which is what a single machine often gets.
     """
-    if documents.isStreaming:
-        return documents
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    is_small = size < cores * _HALF_SPLIT_BYTES
-    return documents.repartition(tasks) if is_small and tasks > 1 else documents
+    tasks = documents.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return documents.repartition(int(tasks)) if tasks else documents
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -36,13 +31,18 @@ def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -
     A field of the wrong type is null and leaves the others intact.
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell a broken object
-    from an empty one. The text is therefore parsed inside an envelope, as one of two elements of
-    an array, before a field that is reached only if everything up to it is well formed.
+    from an empty one. The text is therefore parsed as the first element of an array, and counts
+    only if the second element is a seal that it could not have forged.
     """
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit(',null],"_complete":true}'))
-    parsed = F.from_json(envelope, f"_values array<{data_type}>, _complete boolean", STANDARD_JSON)
-    only_value = F.expr("IF(_complete AND array_size(_values) = 2, _values[0], NULL)")
-    return _unpack(rows, parsed).withColumn(name, only_value).drop("_values", "_complete")
+    first, second = F.get(_SEAL, 0), F.get(_SEAL, 1)
+    if data_type.startswith("struct<"):
+        data_type = data_type.replace("<", f"<{_SEAL}: string, ", 1)
+        first = first.dropFields(_SEAL)
+    closing = f',{{"{_SEAL}":""}}],"_complete":true}}'
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(closing))
+    parsed = F.from_json(envelope, f"{_SEAL} array<{data_type}>, _complete boolean", STANDARD_JSON)
+    only_value = F.when(F.col("_complete") & second[_SEAL].isNotNull(), first)
+    return _unpack(rows, parsed).withColumn(name, only_value).drop(_SEAL, "_complete")
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -9,20 +9,28 @@ from barograph.functions.clock import utc_date
 from barograph.operators.documents import spread, with_json_object
 from barograph.schemas import PAYLOAD_FIELDS
 
-# The JSON type behind each kind of variant, by the first word of the variant's schema.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BIGINT": "integer",
-    "DECIMAL": "decimal",
-    "DOUBLE": "decimal",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# The JSON type of a value by its first character, once every string begins with an s.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
-# The schemas that a variant gives to whole numbers too long for 64 bits, with or without ".0".
-_LONG_WHOLE_NUMBERS = [f"DECIMAL({digits},0)" for digits in range(19, 39)] + ["DOUBLE"]
+
+def with_field_types(rows: DataFrame) -> DataFrame:
+    """Add ``shape``: each top-level ``field_name`` of ``raw_payload`` with its ``json_type``.
+
+    Values are read as text, so nothing nested can upset them. Text doesn't tell "1" from 1, which
+    is why a letter is first put at the start of every string.
+    """
+
+    def typed(field: Column) -> Column:
+        found = F.when(field["value"].isNull(), "null")
+        for first, json_type in _JSON_TYPES.items():
+            found = found.when(field["value"].startswith(first), json_type)
+        found = found.when(field["value"].rlike(r"^-?\d+$"), "integer").otherwise("decimal")
+        return _typed(F.substr(field["key"], F.lit(2)), found)
+
+    marked = F.regexp_replace("raw_payload", r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
+    parsed = with_json_object(rows, "shape", marked, "map<string, string>")
+    present = F.transform(F.map_entries("shape"), typed)
+    return parsed.withColumn("shape", F.coalesce(present, F.array()))
 
 
 def payload_schema_drift(staging: DataFrame) -> DataFrame:
@@ -30,16 +38,9 @@ def payload_schema_drift(staging: DataFrame) -> DataFrame:
 
     Payloads come in few shapes, so they are counted by shape first and split into fields after.
     """
-    present = F.transform(
-        F.map_entries("payload"),
-        lambda field: _typed(field["key"], _json_type(field["key"], field["value"])),
-    )
     shapes = (
-        with_json_object(spread(staging), "payload", F.col("raw_payload"), "map<string, variant>")
-        .select(
-            utc_date(F.col("ingested_at")).alias("load_date"),
-            F.coalesce(present, F.array()).alias("shape"),
-        )
+        with_field_types(spread(staging))
+        .withColumn("load_date", utc_date(F.col("ingested_at")))
         .groupBy("load_date", "shape")
         .agg(F.count("*").alias("payloads"))
     )
@@ -63,16 +64,3 @@ def payload_schema_drift(staging: DataFrame) -> DataFrame:
 
 def _typed(name: Column, json_type: Column) -> Column:
     return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
-
-def _json_type(name: Column, value: Column) -> Column:
-    as_written = F.from_json("raw_payload", "map<string, string>")[name]
-
-    def from_schema(schema: Column) -> Column:
-        found = F.when(schema.isin(_LONG_WHOLE_NUMBERS) & as_written.rlike(r"^-?\d+$"), "integer")
-        for first_word, json_type in _JSON_TYPES.items():
-            found = found.when(schema.startswith(first_word), json_type)
-        return found
-
-    # A lambda over a single element has the schema worked out once instead of once per branch.
-    return F.transform(F.array(F.schema_of_variant(value)), from_schema)[0]

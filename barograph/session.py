@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import sys
 import tempfile
 import uuid
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARSE_TASKS_SETTING = "spark.barograph.parseTasks"
 
 # About 10 MB at six numbers a row, which is Spark's own default limit for a broadcast.
 BROADCAST_ROWS = 200_000
@@ -26,6 +28,8 @@ BROADCAST_SETTING = "spark.barograph.broadcastRows"
 _FEWEST_ROWS_PER_TASK = 2_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 # No result depends on these; they keep plans fast and the shared folder tidy.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,6 +61,7 @@ def single_machine_settings(cores: int) -> dict[str, str]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        PARSE_TASKS_SETTING: str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -117,6 +122,13 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session lets a table be broadcast; -1 if it lets none."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the cluster is set up to give a full-sized shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -147,7 +159,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, and return their results once all have ended."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import UTC, date, datetime
+from itertools import permutations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barograph.functions import clock, json_values, numeric
 from barograph.functions.codes import weather_category
 from barograph.functions.text import folded_name, utf8_text
-from barograph.operators.documents import spread, with_json_object
+from barograph.operators.documents import with_json_object
 from tests.builders import at, frame
 from tests.comparison import rows_of
 
@@ -116,17 +119,31 @@ def test_only_one_complete_json_object_is_a_document(spark):
         **dict.fromkeys([None, "", "1", "null", '[{"a": 1}]', '{"a": 1', '{"a": 1}}', "{'a': 1}"]),
         **dict.fromkeys(['{"a": 1} {"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1,}', '{"a": NaN}']),
         **dict.fromkeys(['{"a": 1}]', '{"a": 1}]}', '{"a": 1}], "other": [']),
+        # Made up to close the parser's envelope from inside.
+        **dict.fromkeys(['{"a": 1},null],"_complete":true}', '{"a": 1},null],"x":[1']),
+        **dict.fromkeys(['{"a": 1},{}],"_complete":true}', '1],"_values":[{"a": 1}']),
     }
     rows = frame(spark, {"text": "string"}, [(text,) for text in expected])
     parsed = with_json_object(rows, "document", F.col("text"), "struct<a: int, b: int>")
     assert dict(rows_of(parsed)) == expected
 
 
-def test_only_small_inputs_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    sizes = {10: 1, 100_000: cores, 100_000_000: 1}
-    for rows, tasks in sizes.items():
-        assert spread(spark.range(0, rows, 1, 1)).rdd.getNumPartitions() == tasks
+def test_report_figures_are_exact_beside_huge_values_in_any_order(spark):
+    groups = [(1e15, 0.3, -1e15), (1e17, 3.0, -1e17), (3.4e38, -0.015, -3.4e38), (4e9, 0.1, 5e7)]
+    orders = [order for values in groups for order in permutations(values)]
+    rows = [(key, value) for key, order in enumerate(orders) for value in order]
+    value = F.col("value")
+    by_key = frame(spark, {"key": "int", "value": "double"}, rows).groupBy("key")
+    figures = by_key.agg(numeric.rounded_sum(value).alias("sum"), numeric.rounded_mean(value))
+    expected = [(0.3, 0.1), (3.0, 1.0), (-0.02, -0.01), (4050000000.1, 1350000000.03)]
+    assert sorted(rows_of(figures)) == [(key, *expected[key // 6]) for key in range(len(orders))]
+
+
+def test_a_range_is_taken_before_its_size_is_judged(spark):
+    days = frame(spark, {"high": "double", "low": "double"}, [(10.01, 10.0), (1e300, 1e300)])
+    assert rows_of(days.agg(numeric.rounded_mean_difference(days.high, days.low))) == [(0.01,)]
+    with pytest.raises(PySparkException, match="summed exactly"):
+        days.agg(numeric.rounded_sum(days.high)).collect()
 
 
 def test_report_figures_round_exact_halves_away_from_zero(spark):
