@@ -1,7 +1,7 @@
-"""Gapless row numbers, for surrogate keys and offsets, without a shuffle or a single-task window.
+"""Row numbers, for surrogate keys and offsets, without a window over the rows.
 
-The rows are computed once and stored with their place in their partition, so each keeps its number
-through retries and rereads. Only the sizes of the partitions are collected.
+For gapless numbers the rows are computed once and stored with their place in their partition, so
+each keeps its number through retries and rereads. The partitions' sizes are joined as a table.
 """
 
 from __future__ import annotations
@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.session import materialize
+from barograph.session import broadcast_rows, materialize
 
 _PLACE = "_place"
+_PIECE = ["_task", "_lane"]
 
 # monotonically_increasing_id counts rows in its lower 33 bits, and partitions in those above.
 _ROW_BITS = 33
@@ -31,16 +32,31 @@ def number_in_lanes(rows: DataFrame, name: str, lane: str, starts: Sequence[int]
     return _number(placed.sortWithinPartitions(lane, _PLACE), name, F.col(lane), starts)
 
 
+def number_interleaved(rows: DataFrame, name: str, start: int, tasks: int) -> DataFrame:
+    """Unique numbers from ``start``, with gaps, for rows in at most ``tasks`` partitions.
+
+    Each partition takes every ``tasks``-th number, so nothing is counted or stored. A retried task
+    must get the same rows, as it does after a shuffle by key.
+    """
+    number = start + _position(F.col(_PLACE)) * tasks + F.shiftright(_PLACE, _ROW_BITS)
+    placed = rows.withColumn(_PLACE, F.monotonically_increasing_id())
+    return placed.withColumn(name, number).drop(_PLACE)
+
+
 def _number(rows: DataFrame, name: str, lane: Column, starts: Sequence[int]) -> DataFrame:
     """Each partition of ``rows`` must hold its lanes one after the other."""
     placed = materialize(rows.withColumn(_PLACE, F.monotonically_increasing_id()))
-    partition = F.shiftright(_PLACE, _ROW_BITS).cast("int")
-    position = F.col(_PLACE).bitwiseAND(2**_ROW_BITS - 1)
-    piece = partition * len(starts) + lane
-
-    counts = dict(placed.groupBy(piece).count().collect())
-    sizes = np.zeros((max(counts, default=0) // len(starts) + 1, len(starts)), dtype=np.int64)
-    sizes.flat[list(counts)] = list(counts.values())
+    pieces = placed.withColumns({"_task": F.shiftright(_PLACE, _ROW_BITS), "_lane": lane})
     # To a position, add the lane's rows in earlier partitions and take off the earlier lanes' rows.
-    shifts = np.array(starts) + sizes.cumsum(axis=0) - sizes.cumsum(axis=1)
-    return placed.withColumn(name, F.lit(shifts.ravel())[piece] + position).drop(_PLACE)
+    in_lane = F.sum("count").over(Window.partitionBy("_lane").orderBy("_task"))
+    in_task = F.sum("count").over(Window.partitionBy("_task").orderBy("_lane"))
+    shifts = pieces.groupBy(*_PIECE).count().select(*_PIECE, (in_lane - in_task).alias("_shift"))
+    if placed.rdd.getNumPartitions() * len(starts) <= broadcast_rows(rows.sparkSession):
+        shifts = F.broadcast(shifts)
+    start = F.lit(np.array(starts, np.int64))[F.col("_lane")]
+    number = start + F.col("_shift") + _position(F.col(_PLACE))
+    return pieces.join(shifts, _PIECE).withColumn(name, number).drop(_PLACE, *_PIECE, "_shift")
+
+
+def _position(place: Column) -> Column:
+    return place.bitwiseAND(2**_ROW_BITS - 1)

@@ -55,10 +55,22 @@ class OrderedGroups:
         """Add the row before's ``value``, which must not be null. The first row gets null."""
         return self._fold(name, value, F.last, F.max_by(value, F.struct(*self.order)), F.coalesce)
 
-    def following(self, name: str, value: Column) -> OrderedGroups:
-        """Add the next row's ``value``, which must not be null. The last row gets null."""
-        first_value = F.min_by(value, F.struct(*self.order))
-        return self._fold(name, value, F.last, first_value, F.coalesce, direction=F.desc)
+    def with_borders(self, flag: str) -> DataFrame:
+        """A task per slice, with copies of the rows just before and after it marked by ``flag``."""
+        columns = self.rows.columns
+        row, position = F.struct(*columns), F.struct(*self.keys, *self.order)
+        ends = self.sliced.groupBy(SLICE).agg(
+            F.min_by(row, position).alias("first"), F.max_by(row, position).alias("last")
+        )
+        # This window holds one row per slice.
+        in_order = Window.orderBy(SLICE)
+        loans = [
+            F.struct(shift(SLICE).over(in_order).alias(SLICE), F.col(end).alias("row"))
+            for shift, end in ((F.lag, "first"), (F.lead, "last"))
+        ]
+        lent = ends.select(F.array(*loans).alias("loans")).select(F.inline("loans"))
+        borders = lent.where(F.isnotnull(SLICE)).select("row.*", SLICE, F.lit(True).alias(flag))
+        return self._task_per_slice(self.sliced.withColumn(flag, F.lit(False)).unionByName(borders))
 
     def _fold(
         self,
@@ -67,12 +79,11 @@ class OrderedGroups:
         fold: Callable[[Column], Column],
         slice_summary: Column,
         combine: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column] = F.asc,
     ) -> OrderedGroups:
         group_slice = [*self.keys, SLICE]
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = earlier.partitionBy(*self.keys).orderBy(direction(SLICE))
-        earlier_rows = earlier.partitionBy(*group_slice).orderBy(*map(direction, self.order))
+        earlier_slices = earlier.partitionBy(*self.keys).orderBy(SLICE)
+        earlier_rows = earlier.partitionBy(*group_slice).orderBy(*self.order)
         # Only a group that runs over a slice's edge carries anything: one row per slice at most.
         carried = (
             self.sliced.groupBy(*group_slice)
@@ -81,7 +92,7 @@ class OrderedGroups:
             .where(F.col("_carried").isNotNull())
         )
         folded = (
-            self._task_per_slice()
+            self._task_per_slice(self.sliced)
             .withColumn(name, fold(value).over(earlier_rows))
             .join(F.broadcast(carried), group_slice, "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
@@ -89,9 +100,9 @@ class OrderedGroups:
         )
         return replace(self, sliced=folded, has_task_per_slice=True)
 
-    def _task_per_slice(self) -> DataFrame:
+    def _task_per_slice(self, rows: DataFrame) -> DataFrame:
         """Partition by slice number, because hashing would put some slices in the same task."""
         if self.has_task_per_slice:
-            return self.sliced
+            return rows
         slices = max(self.sliced.rdd.getNumPartitions(), 1)
-        return self.sliced.repartitionById(slices, F.col(SLICE))
+        return rows.repartitionById(slices, F.col(SLICE))

@@ -8,15 +8,18 @@ is repeated only for the few salts that it has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.session import shuffle_partitions
+from barograph.session import broadcast_bytes, materialize, shuffle_partitions
 
 _SALT = "_salt"
 
+# A frequent key is cut into lanes of this share of a task, so that they even out over the tasks.
+_LANES_PER_TASK = 16
+
 
 class SaltedGroups:
     """Rows grouped by non-null ``keys``, and spread by ``identity``, which tells them apart.
@@ -59,6 +62,43 @@ def salted_join(
     return salted.join(per_salt.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    how: str = "inner",
+    likely_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a dimension without giving a frequent key to one task, with or without AQE.
+
+    The dimension is measured, and broadcast if the session allows that size. Otherwise only the
+    frequent keys are spread by the rows' ``identity``, and their dimension rows repeated to match.
+    Where ``rows`` are costly, ``likely_keys`` is a cheap column to count in their place; it affects
+    the balance and never the result. ``how`` is an inner or a left join of any kind.
+    """
+    spark = rows.sparkSession
+    text = F.concat_ws("", *[name for name, kind in dimension.dtypes if kind == "string"])
+    [size] = dimension.agg(F.sum(F.octet_length(text) + 16 * len(dimension.columns))).first()
+    if (size or 0) <= broadcast_bytes(spark):
+        return rows.join(F.broadcast(dimension), key, how)
+
+    keys = (rows.select(key) if likely_keys is None else likely_keys).toDF(key)
+    share = F.col("count") / keys.agg(F.count("*")).scalar()
+    lanes = F.ceil(share * _LANES_PER_TASK * shuffle_partitions(spark)).alias("_lanes")
+    # There are fewer keys of more than one lane than there are lanes.
+    frequent = keys.groupBy(F.xxhash64(key).alias("_key")).count().select("_key", lanes)
+    frequent = F.broadcast(materialize(frequent.where(F.col("_lanes") > 1)))
+
+    def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        laned = side.withColumn("_key", F.xxhash64(key)).join(frequent, "_key", "left")
+        return laned.withColumn(_SALT, salt(F.ifnull("_lanes", F.lit(1)))).drop(*frequent.columns)
+
+    spread = salted(rows, lambda count: F.pmod(F.xxhash64(*identity), count))
+    repeated = salted(dimension, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(repeated.hint("merge"), [key, _SALT], how).drop(_SALT)
+
+
 def _salted(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     salts = F.lit(shuffle_partitions(rows.sparkSession))
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*identity), salts))

@@ -1,9 +1,7 @@
 """Adjacent rows and unbroken runs in keyed time series.
 
-A series is cut into days, and rows near midnight are lent to the day next door. One shuffle then
-gives every row its true neighbours, and a busy key is spread over as many tasks as it has days.
-Should even one day of a key be too much for a task, the series are cut by row count instead.
-The ``clock`` column counts microseconds and is unique within a key.
+The series are cut into slices of about equal row counts, so a busy key is spread over as many tasks
+as it fills. The ``clock`` column counts microseconds and is unique within a key.
 """
 
 from __future__ import annotations
@@ -13,15 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.functions.clock import DAY, SECOND
-from barograph.functions.numeric import floor_div
 from barograph.operators.ordered import SLICE, OrderedGroups
 
 _BOTH_SIDES = ("previous", "next")
 
-# A key has 86,400 whole seconds a day at most, so only the rows between them need counting.
-MOST_FRACTIONAL_ROWS = 100_000
-
 
 def with_adjacent(
     rows: DataFrame,
@@ -30,30 +23,23 @@ def with_adjacent(
     values: Sequence[str],
     reach: int,
     sides: Sequence[str] = _BOTH_SIDES,
-    width: int = DAY,
 ) -> DataFrame:
     """Add ``previous_<column>`` and/or ``next_<column>`` for the clock and each of ``values``.
 
     They are null where the adjacent row is absent or more than ``reach`` away.
     """
-    return _slice_up(rows, key, clock, values, reach, sides, width).drop(SLICE)
+    return _slice_up(rows, key, clock, values, reach, sides).drop(SLICE)
 
 
 def runs(
-    rows: DataFrame,
-    key: str,
-    clock: str,
-    value: str,
-    reach: int,
-    min_duration: int = 0,
-    width: int = DAY,
+    rows: DataFrame, key: str, clock: str, value: str, reach: int, min_duration: int = 0
 ) -> DataFrame:
     """Maximal runs of rows with an equal, non-null ``value``, each within ``reach`` of the last.
 
     One row per run that lasts at least ``min_duration``: the key, the value, ``first_clock``,
     ``last_clock``, ``length`` and ``next_value``, the value that follows within reach, if any.
     """
-    adjacent = _slice_up(rows, key, clock, [value], reach, _BOTH_SIDES, width)
+    adjacent = _slice_up(rows.select(key, clock, value), key, clock, [value], reach, _BOTH_SIDES)
     marked = adjacent.withColumns(
         {
             "opens": ~F.col(value).eqNullSafe(F.col(f"previous_{value}")),
@@ -95,57 +81,15 @@ def runs(
 
 
 def _slice_up(
-    rows: DataFrame,
-    key: str,
-    clock: str,
-    values: Sequence[str],
-    reach: int,
-    sides: Sequence[str],
-    width: int,
-) -> DataFrame:
-    now, columns = F.col(clock), [clock, *values]
-    fractional = rows.where(now % SECOND != 0).groupBy(key, floor_div(now, width)).count()
-    if fractional.where(F.col("count") > MOST_FRACTIONAL_ROWS).isEmpty():
-        adjacent = _sliced_by_time(rows, key, clock, columns, reach, sides, width)
-    else:
-        adjacent = _sliced_by_count(rows, key, clock, columns, sides)
-
-    in_reach = {}
-    for side in sides:
-        is_near = F.abs(F.col(f"{side}_{clock}") - now) <= reach
-        in_reach |= {f"{side}_{name}": F.when(is_near, F.col(f"{side}_{name}")) for name in columns}
-    return adjacent.withColumns(in_reach)
-
-
-def _sliced_by_time(
-    rows: DataFrame,
-    key: str,
-    clock: str,
-    columns: Sequence[str],
-    reach: int,
-    sides: Sequence[str],
-    width: int,
-) -> DataFrame:
-    now, in_order = F.col(clock), Window.partitionBy(key, SLICE).orderBy(clock)
-    first_slice = floor_div(now - (reach if "next" in sides else 0), width)
-    last_slice = floor_div(now + (reach if "previous" in sides else 0), width)
-    shifts = {"previous": F.lag, "next": F.lead}
-    shifted = {
-        f"{side}_{name}": shifts[side](name).over(in_order) for side in sides for name in columns
-    }
-    return (
-        rows.withColumn(SLICE, F.explode(F.sequence(first_slice, last_slice)))
-        .withColumns(shifted)
-        .where(F.col(SLICE) == floor_div(now, width))
-    )
-
-
-def _sliced_by_count(
-    rows: DataFrame, key: str, clock: str, columns: Sequence[str], sides: Sequence[str]
+    rows: DataFrame, key: str, clock: str, values: Sequence[str], reach: int, sides: Sequence[str]
 ) -> DataFrame:
+    """Each slice is lent the rows just outside it, so one window gives every row its neighbours."""
     series = OrderedGroups.sorted_by(rows, [key], [clock])
+    in_order = Window.partitionBy(key, SLICE).orderBy(clock)
+    in_reach = {}
     for side in sides:
-        add = series.following if side == "next" else series.previous
-        series = add(side, F.struct(*columns))
-    fields = {f"{side}_{name}": F.col(side)[name] for side in sides for name in columns}
-    return series.sliced.withColumns(fields).drop(*sides)
+        shift = F.lead if side == "next" else F.lag
+        is_near = F.abs(shift(clock).over(in_order) - F.col(clock)) <= reach
+        for name in (clock, *values):
+            in_reach[f"{side}_{name}"] = F.when(is_near, shift(name).over(in_order))
+    return series.with_borders("is_lent").withColumns(in_reach).where("NOT is_lent").drop("is_lent")

@@ -16,7 +16,7 @@ from barograph.operators.numbering import number_in_lanes, number_rows
 from barograph.operators.offsets import MAX_SPANS, offset_spans, within_spans
 from barograph.operators.ordered import OrderedGroups
 from barograph.operators.ranking import keep_latest, label_of_highest, label_of_lowest
-from barograph.operators.salting import SaltedGroups
+from barograph.operators.salting import SaltedGroups, join_dimension, salted_join
 from tests.builders import fact, frame
 from tests.comparison import assert_rows, rows_of
 
@@ -36,13 +36,11 @@ def series() -> list[tuple[int, int, int]]:
     return rows
 
 
-@pytest.fixture(params=["by time", "by count"])
-def slicing(request, monkeypatch, setting):
-    """Runs a test with ordinary days, and with days that count as too full for one task."""
-    if request.param == "by count":
-        monkeypatch.setattr(timeline, "MOST_FRACTIONAL_ROWS", 0)
-        setting("spark.sql.shuffle.partitions", 30)
-        setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+@pytest.fixture(params=[1, 90])
+def slicing(request, setting):
+    """Runs a test with each series in one slice, and with slices of a few rows."""
+    setting("spark.sql.shuffle.partitions", request.param)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 def shuffled(spark, columns, rows):
@@ -78,6 +76,22 @@ def test_a_large_group_gets_its_figures_in_many_tasks(spark, series, setting):
     assert max(counted.rdd.glom().map(len).collect()) < sizes[0] / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_frequent_key_is_joined_in_many_tasks(spark, series, setting, how):
+    setting("spark.sql.shuffle.partitions", 16)
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = shuffled(spark, SERIES, [*series, (None, 0, 0)])
+    names = frame(spark, {"key": "int", "name": "string"}, [(0, "busy"), (2, None), (7, "unused")])
+    expected = rows_of(rows.join(names, "key", how))
+    for joined in (
+        join_dimension(rows, names, "key", ["clock"], how),
+        salted_join(rows, names, ["key"], ["clock"], how),
+    ):
+        assert_rows(joined, expected)
+        assert joined.groupBy(F.spark_partition_id()).count().where("count > 120").isEmpty()
+
+
 def test_rows_are_numbered_in_order_without_gaps(spark):
     uneven = spark.range(0, 100, 1, 7).where("id < 20 OR id > 60")
     numbered = rows_of(number_rows(uneven, "number", 2**40).orderBy("id"))
@@ -92,10 +106,9 @@ def test_each_lane_is_numbered_in_order_from_its_own_start(spark):
     assert_rows(number_in_lanes(rows, "number", "lane", starts), expected)
 
 
-@pytest.mark.parametrize("width", [3, 50])
-def test_adjacent_rows_are_found_across_slices(spark, series, slicing, width):
+def test_adjacent_rows_are_found_across_slices(spark, series, slicing):
     rows = shuffled(spark, SERIES, series)
-    adjacent = timeline.with_adjacent(rows, "key", "clock", ["value"], reach=5, width=width)
+    adjacent = timeline.with_adjacent(rows, "key", "clock", ["value"], reach=5)
     links = [(a, b) for a, b in pairwise(series) if a[0] == b[0] and b[1] - a[1] <= 5]
     before, after = {b: a[2] for a, b in links}, {a: b[2] for a, b in links}
     assert_rows(
@@ -104,8 +117,8 @@ def test_adjacent_rows_are_found_across_slices(spark, series, slicing, width):
     )
 
 
-@pytest.mark.parametrize(("width", "shortest"), [(7, 0), (7, 12), (1000, 12)])
-def test_runs_are_whole_wherever_the_slices_end(spark, series, slicing, width, shortest):
+@pytest.mark.parametrize("shortest", [0, 12])
+def test_runs_are_whole_wherever_the_slices_end(spark, series, slicing, shortest):
     runs = []
     for row, before in zip(series, [(None, 0, 0), *series], strict=False):
         is_near = row[0] == before[0] and row[1] - before[1] <= 5
@@ -116,7 +129,7 @@ def test_runs_are_whole_wherever_the_slices_end(spark, series, slicing, width, s
             runs[-1][5] = row[2]
         runs.append([row[0], row[2], row[1], row[1], 1, None])
     given = shuffled(spark, SERIES, series)
-    found = timeline.runs(given, "key", "clock", "value", 5, shortest, width)
+    found = timeline.runs(given, "key", "clock", "value", 5, shortest)
     assert_rows(found, [run for run in runs if run[3] - run[2] >= shortest])
 
 
