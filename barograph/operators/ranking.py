@@ -6,7 +6,7 @@ a few rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,3 +34,11 @@ def label_of_lowest(measure: Column, label: Column) -> Column:
 def label_of_highest(measure: Column, label: Column) -> Column:
     """Aggregate: the label beside the highest non-null measure. Ties go to the smallest label."""
     return label_of_lowest(-measure, label)
+
+
+def with_total_row(rolled_up: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
+    """Make sure a rollup over ``key`` has its total, which Spark leaves out for an empty input."""
+    zeros = rolled_up.sparkSession.range(0, 1, 1, 1).select(
+        *[F.lit(0).cast("bigint").alias(name) for name in counts]
+    )
+    return keep_latest(rolled_up.unionByName(zeros, allowMissingColumns=True), [key], counts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barograph.operators.documents import spread
 from barograph.operators.offsets import offset_spans, within_spans
 from barograph.operators.ordered import OrderedGroups
+from barograph.operators.ranking import with_total_row
 from barograph.plans.messages import distinct_messages, inspect_messages, message_key
 from barograph.schemas import MESSAGE_KEY
 
@@ -20,7 +21,7 @@ def load_metrics(deliveries: DataFrame, staging: DataFrame) -> DataFrame:
     judged = inspected.select(*MESSAGE_KEY, F.isnull("reason").alias("loadable"))
     loadable, count = F.col("loadable"), F.col("deliveries")
     inserted = (loadable & ~F.col("is_staged")).cast("bigint")
-    return (
+    metrics = (
         _with_is_staged(distinct_messages(judged), deliveries, staging)
         .rollup("kafka_partition")
         .agg(
@@ -30,6 +31,7 @@ def load_metrics(deliveries: DataFrame, staging: DataFrame) -> DataFrame:
             F.sum(F.when(loadable, 0).otherwise(count)).alias("rejected"),
         )
     )
+    return with_total_row(metrics, "kafka_partition", metrics.columns[1:])
 
 
 def consumer_lag(deliveries: DataFrame, staging: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barograph.functions.clock import utc_date
 from barograph.functions.json_values import json_string
 from barograph.operators.documents import spread, with_json_object
+from barograph.operators.ranking import with_total_row
 
 # 2**15 registers give a standard error of 0.6% in at most 32 KB per sketch.
 _HLL_REGISTER_BITS = 15
@@ -26,7 +27,7 @@ def temperature_quantiles(hourly: DataFrame, rank_error: float = 0.002) -> DataF
     quantiles = {"p05_c": 0.05, "p50_c": 0.5, "p95_c": 0.95}
     accuracy = math.ceil(1 / rank_error)
     estimates = F.percentile_approx("temperature_c", list(quantiles.values()), accuracy)
-    return (
+    rolled_up = (
         hourly.withColumn("reading_date", F.col("reading_time").cast("date"))
         .rollup("reading_date")
         .agg(
@@ -34,6 +35,7 @@ def temperature_quantiles(hourly: DataFrame, rank_error: float = 0.002) -> DataF
             *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
         )
     )
+    return with_total_row(rolled_up, "reading_date", ["readings"])
 
 
 def reading_sketches(staging: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 -- uses: topic_messages
 SELECT kafka_partition, delivered, inserted, delivered - inserted - rejected AS duplicates, rejected
 FROM (
-    SELECT kafka_partition, sum(deliveries)::BIGINT AS delivered,
+    SELECT kafka_partition, coalesce(sum(deliveries), 0)::BIGINT AS delivered,
            count(*) FILTER (reason IS NULL AND id IS NULL) AS inserted,
-           sum(if(reason IS NULL, 0, deliveries))::BIGINT AS rejected
+           coalesce(sum(deliveries) FILTER (reason IS NOT NULL), 0)::BIGINT AS rejected
     FROM topic_messages
     LEFT JOIN weather_raw USING (kafka_partition, kafka_offset)
     GROUP BY ROLLUP (kafka_partition)
-    HAVING count(*) > 0
 )
