@@ -55,11 +55,16 @@ class Neighbourhoods:
 
     @classmethod
     def around(
-        cls, points: DataFrame, radius_km: float, points_per_lane: int = POINTS_PER_LANE
+        cls,
+        points: DataFrame,
+        radius_km: float,
+        points_per_lane: int = POINTS_PER_LANE,
+        split_crowded: bool = True,
     ) -> Neighbourhoods:
         """Index ``points``, whose columns are all numbers, for searches within ``radius_km``."""
         grid = Grid(radius_km)
-        placed = materialize(grid.split_crowded(grid.place(points)))
+        placed = grid.place(points)
+        placed = materialize(grid.split_crowded(placed) if split_crowded else placed)
         boxes = bounding_boxes(placed, ["cell"])
         boxes = materialize(boxes.withColumn("lanes", F.ceil(F.col("size") / points_per_lane)))
         salted = placed.join(boxes.select("cell", "lanes"), "cell").select(

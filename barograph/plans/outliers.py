@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barograph.operators.grid import SPOT
 from barograph.operators.proximity import Neighbourhoods
+from barograph.operators.salting import join_dimension
 from barograph.session import fan_out, materialize
 
 _CELL_AT_TIME = ["cell", "reading_time"]
@@ -32,7 +33,7 @@ def neighbour_outliers(
     """Readings more than ``tolerance_c`` from the median of two or more neighbours at that time."""
     around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km)
     readings = hourly.select("city_id", "reading_time", "temperature_c")
-    readings = readings.join(around.points, "city_id")
+    readings = join_dimension(readings, around.points, "city_id", ["reading_time"])
 
     doubtful = materialize(_doubtful_cells(readings, around.near, tolerance_c))
     in_reach = doubtful.join(around.near, "cell")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barograph.functions.clock import hour_number, hour_start
 from barograph.operators.components import with_component
 from barograph.operators.grid import SPOT, Grid
+from barograph.operators.interpolation import inverse_distance_means
 from barograph.operators.proximity import Neighbourhoods, linked_cells, nearest_neighbours
-from barograph.operators.salting import SaltedGroups
-from barograph.plans.rollups import CITY_DAY
+from barograph.operators.salting import SaltedGroups, salted_join
 from barograph.session import materialize
 
 
@@ -108,28 +108,19 @@ def fill_from_neighbours(daily: DataFrame, cities: DataFrame, radius_km: float =
     Donors are weighted by one over their squared distance, counted as 1 km at least. Distances
     are taken only from spots that have a gap, and cities that share a spot share the work.
     """
-    around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km)
-    reported = materialize(
-        daily.select(*CITY_DAY, "avg_temperature_c").join(around.points, "city_id")
-    )
-    donors = reported.groupBy("cell", "lane", *SPOT, "reading_date").agg(
-        F.count("*").alias("cities"), F.sum("avg_temperature_c").alias("total")
-    )
+    around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km, split_crowded=False)
+    means = daily.selectExpr("city_id", "reading_date AS date", "avg_temperature_c AS value")
+    reported = materialize(means.join(around.points, "city_id"))
     dates_with_donors = (
-        reported.select(F.col("cell").alias("other_cell"), "reading_date")
+        reported.select(F.col("cell").alias("other_cell"), "date")
         .distinct()
         .join(around.near, "other_cell")
-        .select("cell", "reading_date")
+        .select("cell", "date")
         .distinct()
     )
-    gaps = around.points.join(dates_with_donors, "cell").join(reported, CITY_DAY, "left_anti")
-
-    spot_day = [*SPOT, "reading_date"]
-    weight = F.pow(F.greatest("distance_km", F.lit(1.0)), -2)
-    estimate = F.sum(F.col("other_total") * weight) / F.sum(F.col("other_cities") * weight)
-    estimates = (
-        around.join(gaps.select("cell", *spot_day).distinct(), donors, ["reading_date"])
-        .groupBy(*spot_day)
-        .agg(F.sum("other_cities").alias("donors"), estimate.alias("estimated_temperature_c"))
+    wanted = around.points.join(dates_with_donors, "cell")
+    gaps = materialize(wanted.join(reported, ["city_id", "date"], "left_anti"))
+    estimates = inverse_distance_means(around, gaps, reported)
+    return salted_join(gaps, estimates, [*SPOT, "date"], ["city_id"]).selectExpr(
+        "city_id", "date AS reading_date", "donors", "mean AS estimated_temperature_c"
     )
-    return gaps.join(estimates, spot_day).select(*CITY_DAY, "donors", "estimated_temperature_c")
