@@ -19,7 +19,8 @@ from barograph.models.learning import (
     time_of_day,
 )
 from barograph.plans.series import hour_apart, with_hour_and_phase
-from barograph.session import lookup_table, materialize
+from barograph.operators.salting import join_dimension
+from barograph.session import materialize
 
 _TYPICAL_HUMIDITY = 65.0
 
@@ -40,12 +41,11 @@ def impute_humidity(hourly: DataFrame, cutoff: datetime) -> Evaluation:
 
     expected = _TYPICAL_HUMIDITY + fit_least_squares(plausible, humidity - _TYPICAL_HUMIDITY)
     correction = F.sum(humidity - expected) / (F.count("*") + _READINGS_FOR_HALF_TRUST)
-    corrections = lookup_table(plausible.groupBy("city_id").agg(correction.alias("correction")))
+    corrections = materialize(plausible.groupBy("city_id").agg(correction.alias("correction")))
     estimate = clamp(expected + F.zeroifnull("correction"), 0.0, 100.0)
-    predictions = (
-        examples.where(~is_training)
-        .join(corrections, "city_id", "left")
-        .select("city_id", "reading_time", humidity, estimate.alias("estimated_humidity_pct"))
+    wanted = examples.where(~is_training)
+    predictions = join_dimension(wanted, corrections, "city_id", ["reading_time"], "left").select(
+        "city_id", "reading_time", humidity, estimate.alias("estimated_humidity_pct")
     )
     training_mean = examples.where(is_training).agg(F.avg(humidity)).first()[0]
     return evaluate(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
+from statistics import fmean
 
 import pytest
 from pyspark.sql import Column, DataFrame
@@ -61,3 +63,21 @@ def test_an_estimate_ignores_the_true_values_of_the_test_period(hourly, model, t
     changed = tampered_from(hourly, CUTOFF, [target])
     expected = predictions(model, hourly, F.lit(True))
     assert predictions(model, changed, F.lit(True)) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "model, loss",
+    [
+        (forecast_temperature, lambda truth, guess: abs(guess - truth)),
+        (impute_humidity, lambda truth, guess: abs(guess - truth)),
+        (predict_rain, lambda truth, guess: (guess - truth) ** 2),
+        (infer_unknown_category, lambda truth, guess: -(guess == truth)),
+    ],
+)
+def test_a_model_reports_its_true_score_and_beats_its_baseline(spark, data_dir, model, loss):
+    evaluation = model(Dataset(spark, data_dir).hourly, CUTOFF)
+    tested = [row for row in rows_of(evaluation.predictions) if row[2] not in (None, "Unknown")]
+    mean_loss = fmean(loss(row[2], row[-1]) for row in tested)
+    assert evaluation.test_rows == len(tested)
+    assert evaluation.score == pytest.approx(abs(mean_loss))
+    assert mean_loss < math.copysign(evaluation.baseline_score, mean_loss)
