@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.jobs import archive, ingest, refresh, reporting, seed
+from barograph.plans.arrivals import stale_cities
 from barograph.plans.coverage import backfill_plan
 from barograph.plans.quality import batch_violations
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, request_table, requests_for
@@ -24,10 +25,10 @@ from barograph.sources.database import Database
 from barograph.sources.service import FORECAST_URL, HttpTransport, WeatherService
 from barograph.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from barograph.sources.warehouse import DatabaseWarehouse, Warehouse
-from barograph.streaming import facts, monitors
+from barograph.streaming import alerts, facts, monitors
 from barograph.streaming.staging import CONSUMER, load_staging
 
-SUCCESS, SOME_CALLS_FAILED, BATCH_HELD_BACK = 0, 3, 4
+SUCCESS, SOME_CALLS_FAILED, BATCH_HELD_BACK, SOME_FEEDS_SILENT = 0, 3, 4, 5
 
 # What ``follow`` can keep current, as functions of the topic's deliveries and the warehouse.
 _FOLLOWERS: dict[str, Callable[[DataFrame, Warehouse], object]] = {
@@ -40,6 +41,7 @@ _FOLLOWERS: dict[str, Callable[[DataFrame, Warehouse], object]] = {
     "delivery-audit": lambda stream, store: monitors.follow_delivery_audit(
         stream, store.staging.stream(), store
     ),
+    "rain-alerts": lambda _, store: alerts.refresh_rain_alerts(store),
 }
 
 
@@ -81,7 +83,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
 
 def _retry(spark: SparkSession, options: Namespace) -> int:
     calls = _warehouse(spark, options).call_log.read()
-    return _fetch_and_stage(retry_requests(calls, _registry(spark, options)), options)
+    requests = retry_requests(calls, _registry(spark, options), datetime.now(UTC).date())
+    return _fetch_and_stage(requests, options)
 
 
 def _fetch_and_stage(requests: DataFrame, options: Namespace) -> int:
@@ -93,6 +96,8 @@ def _fetch_and_stage(requests: DataFrame, options: Namespace) -> int:
 
     landed = ingest.land_responses(requests, service, warehouse.landing(run))
     report = ingest.ingest_landed(landed, _registry(spark, options), topic, warehouse)
+    per_city = report.publication.per_city.orderBy(F.desc("is_total"), "city_name", "feed")
+    _show_if_any(per_city, options.rows)
     _show_if_any(report.publication.failures, options.rows)
     return SOME_CALLS_FAILED if report.publication.failed else SUCCESS
 
@@ -135,6 +140,12 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     _FOLLOWERS[options.table](deliveries, _parquet_warehouse(spark, options))
 
 
+def _stale(spark: SparkSession, options: Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    stale = stale_cities(warehouse.staged(), warehouse.cities.read(), options.hours, options.as_of)
+    return SOME_FEEDS_SILENT if _show_if_any(stale, options.rows) else SUCCESS
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     result = all_queries()[options.name](spark, options.data)
     if options.output:
@@ -158,7 +169,7 @@ def _parquet_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic)
+        return KafkaTopic(spark, options.kafka, options.topic, options.batch_messages)
     return FolderTopic(spark, _warehouse(spark, options).topic_path(options.topic))
 
 
@@ -175,9 +186,10 @@ def _read_cities(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _show_if_any(rows: DataFrame, count: int) -> None:
-    if not rows.isEmpty():
+def _show_if_any(rows: DataFrame, count: int) -> bool:
+    if has_rows := not rows.isEmpty():
         rows.show(count, truncate=False)
+    return has_rows
 
 
 def _parser() -> ArgumentParser:
@@ -207,7 +219,7 @@ def _parser() -> ArgumentParser:
         help="ask only for the cities and days that the hourly fact lacks",
     )
 
-    add("retry", _retry, "repeat each city's latest call if it failed", stored, topic, calls)
+    add("retry", _retry, "repeat the failed calls that may pass", stored, topic, calls)
 
     publish = add("publish", _publish, "check a batch of readings and publish it", stored, topic)
     publish.add_argument("readings", help="Parquet with the ten columns of a flat reading")
@@ -226,6 +238,10 @@ def _parser() -> ArgumentParser:
     follow = add("follow", _follow, "bring a table up to date with the topic", stored, topic)
     follow.add_argument("table", choices=_FOLLOWERS)
 
+    stale = add("stale", _stale, "list the cities whose feed has fallen silent", stored)
+    stale.add_argument("--hours", type=int, default=2, help="how long a silence counts")
+    stale.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
+
     add("list", None, "list the ready-made queries")
 
     query = add("query", _query, "run a ready-made query over a folder of tables")
@@ -246,6 +262,9 @@ def _topic_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--kafka", metavar="SERVERS", help="without it, the topic is a folder")
     options.add_argument("--topic", default=TOPIC_NAME)
+    options.add_argument(
+        "--batch-messages", type=int, default=KafkaTopic.messages_per_batch, help="from Kafka"
+    )
     return options
 
 

@@ -33,10 +33,10 @@ def json_array(value: Column, element_type: str) -> Column:
 
     Casting numbers one by one is slow, so an array is first read whole, which fails on any odd one.
     """
+    if element_type == "string":
+        return value.try_cast("array<binary>").cast("array<string>")
     text = value.try_cast("string")
     is_array = json_string(value).isNull() & text.startswith("[")
-    if element_type == "string":
-        return F.when(is_array, value.try_cast("array<binary>").cast("array<string>"))
     whole = F.from_json(text, f"array<{element_type}>", STANDARD_JSON)
     if element_type == "int":
         # The text of a variant no longer tells 3.0 from 3.
@@ -45,4 +45,10 @@ def json_array(value: Column, element_type: str) -> Column:
     return F.when(is_array, F.coalesce(whole, one_by_one))
 
 
+def json_source(text: Column, string: Column) -> Column:
+    """A value as JSON again, from its reading as ``text`` and by :func:`json_string`."""
+    quoted = F.btrim(F.to_json(F.array(string)), F.lit("[]"))
+    return F.when(string.isNull(), F.ifnull(text, F.lit("null"))).otherwise(quoted)
+
+
 JSON_READERS = {"string": json_string, "double": json_number, "int": json_integer}

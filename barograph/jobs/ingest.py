@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,11 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.operators.numbering import number_rows
-from barograph.plans.messages import encode_readings
+from barograph.plans.messages import encode_readings, encode_received
 from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE
-from barograph.plans.responses import failures, history_calls, live_calls, publish_metrics, readings
-from barograph.session import concurrently, materialize, tasks_for
-from barograph.sources.service import WeatherService
+from barograph.plans.responses import (
+    failures,
+    history_calls,
+    live_calls,
+    publish_metrics,
+    received_readings,
+)
+from barograph.session import concurrently, materialize, shared_folder, tasks_for
+from barograph.sources import files
+from barograph.sources.service import Service
 from barograph.sources.table import Table
 from barograph.sources.topic import Topic
 from barograph.sources.warehouse import Warehouse
@@ -34,6 +43,13 @@ class PublishReport:
     failures: DataFrame
     per_city: DataFrame
 
+    def log(self, cities: int = 20) -> None:
+        """Log each feed's total and the first few cities. ``per_city`` has them all."""
+        if log.isEnabledFor(logging.INFO):
+            for row in self.per_city.orderBy(F.desc("is_total"), "city_name", "feed").take(cities):
+                name = "all cities" if row.is_total else row.city_name
+                log.info("Published %d %s readings for %s", row.published, row.feed, name)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -43,18 +59,34 @@ class IngestReport:
     load: LoadReport
 
 
-def land_responses(requests: DataFrame, service: WeatherService, landing: Table) -> DataFrame:
+def land_responses(requests: DataFrame, service: Service, landing: Table) -> DataFrame:
     """Call the service, store each body or failure in ``landing``, and return that table's rows.
 
-    ``landing`` belongs to one run. Repeating the run only makes the calls that it still lacks.
+    ``landing`` belongs to one run. Answers are stored chunk by chunk, and repeating the run only
+    makes the calls that it still lacks.
     """
     landed = landing.read()
-    highest_id = landed.agg(F.max("request_id")).first()[0] or 0
+    next_id = (landed.agg(F.max("request_id")).first()[0] or 0) + 1
     outstanding = requests.join(landed, ["city_name", "feed"], "left_anti")
-    landing.append(number_rows(service.fetch(outstanding), "request_id", highest_id + 1))
+    for chunk in _in_chunks(outstanding, service.calls_per_landing):
+        answers = number_rows(service.fetch(chunk), "request_id", next_id)
+        landing.append(answers)
+        next_id += chunk.count()
     return landing.read()
 
 
+def _in_chunks(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The requests in parts of about ``size``, each of which is read without the others."""
+    spark, chunks = requests.sparkSession, math.ceil(requests.count() / size)
+    chunk = F.pmod(F.xxhash64("city_name", "feed"), F.lit(max(chunks, 1)))
+    with files.work_folder(spark, shared_folder(spark)) as folder:
+        dealt = requests.withColumn("chunk", chunk).hint("rebalance", "chunk")
+        dealt.write.mode("append").partitionBy("chunk").parquet(folder)
+        for name in sorted(files.list_names(spark, folder)):
+            if name.startswith("chunk="):
+                yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
+
+
 def ingest_landed(
     landed: DataFrame, registry: DataFrame, topic: Topic, warehouse: Warehouse
 ) -> IngestReport:
@@ -84,12 +116,15 @@ def backfill_history(
 
 def ingest_calls(calls: DataFrame, topic: Topic, warehouse: Warehouse) -> IngestReport:
     """Publish the good calls' readings, stage them, and log what became of every call."""
-    calls = materialize(calls)
+    calls = materialize(calls.drop("entries"))
+
+    def log_calls() -> None:
+        with warehouse.lease("call_log"):
+            warehouse.call_log.append(calls.withColumn("logged_at", F.current_timestamp()))
+
     publication = publish_calls(calls, topic)
-    load, _ = concurrently(
-        warehouse.spark,
-        lambda: load_staging(topic.stream(), warehouse),
-        lambda: warehouse.call_log.append(calls.withColumn("logged_at", F.current_timestamp())),
+    load, *_ = concurrently(
+        warehouse.spark, lambda: load_staging(topic.stream(), warehouse), log_calls, publication.log
     )
     return IngestReport(publication, load)
 
@@ -98,7 +133,8 @@ def publish_calls(calls: DataFrame, topic: Topic) -> PublishReport:
     """Publish the readings of the good calls. Failed calls hold nothing up, and are reported.
 
     History goes before live and earlier requests before later ones. The refresh settles a tie in
-    fetch time by topic position, so it then keeps the same copy as ``merge_feeds``.
+    fetch time by topic position, so with a folder topic it keeps the same copy as ``merge_feeds``.
+    Kafka interleaves the tasks that write to it, so there such a tie may go either way.
     """
     reasons, published = Counter(), Counter()
     outcomes = calls.groupBy("feed", "reason").agg(F.count("*"), F.sum("published"))
@@ -108,7 +144,7 @@ def publish_calls(calls: DataFrame, topic: Topic) -> PublishReport:
 
     feeds = [_in_order(calls, feed, published[feed]) for feed in (HISTORY, LIVE) if published[feed]]
     if feeds:
-        topic.publish(encode_readings(readings(reduce(DataFrame.unionByName, feeds))))
+        topic.publish(encode_received(received_readings(reduce(DataFrame.unionByName, feeds))))
 
     good = reasons.pop(None, 0)
     log.info("Published %d readings from %d calls", published.total(), good)

@@ -6,6 +6,8 @@ that depends on order goes through ``OrderedGroups``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from barograph.functions.clock import DAY, HOUR, SECOND, floor_instant, parse_in
 from barograph.functions.numeric import floor_div
 from barograph.operators.documents import spread, with_json_object
 from barograph.operators.ordered import OrderedGroups
-from barograph.operators.salting import SaltedGroups
+from barograph.operators.salting import SaltedGroups, join_dimension
 from barograph.plans.cleaning import READING_KEY, valid_readings
 from barograph.schemas import RECENCY
 from barograph.session import materialize
@@ -41,9 +43,9 @@ def ingest_latency(staging: DataFrame) -> DataFrame:
         """The highest latency that has less than the given share of the rows below it."""
         return F.max(F.when(F.col("below") * 100 < F.col("timed") * percent, F.col("latency")))
 
+    ranked, hours = in_order.total_before("below", timed).rows, in_order.rows.select("load_hour")
     return (
-        in_order.total_before("below", timed)
-        .rows.join(one_row_per_hour, "load_hour")
+        join_dimension(ranked, one_row_per_hour, "load_hour", ["latency"], likely_keys=hours)
         .groupBy("load_hour", "staged", "timed")
         .agg(
             percentile(50).alias("p50_micros"),
@@ -53,10 +55,18 @@ def ingest_latency(staging: DataFrame) -> DataFrame:
     )
 
 
-def stale_cities(staging: DataFrame, cities: DataFrame, hours: int = 2) -> DataFrame:
-    """The cities for which nothing was staged in the last ``hours`` before the newest load."""
-    newest_load = staging.agg(F.max("ingested_at")).scalar()
-    silence = floor_div(F.unix_micros(newest_load) - F.unix_micros("last_ingested_at"), HOUR)
+def stale_cities(
+    staging: DataFrame, cities: DataFrame, hours: int = 2, as_of: datetime | None = None
+) -> DataFrame:
+    """The cities for which nothing was staged in the last ``hours`` before ``as_of``.
+
+    That is by default the newest load, which suits an export. A live warehouse needs the present
+    time, or an outage of all feeds would go unseen.
+    """
+    if as_of is not None:
+        staging = staging.where(F.col("ingested_at") <= F.lit(as_of))
+    now = staging.agg(F.max("ingested_at")).scalar() if as_of is None else F.lit(as_of)
+    silence = floor_div(F.unix_micros(now) - F.unix_micros("last_ingested_at"), HOUR)
     last_loads = staging.groupBy("city_name").agg(F.max("ingested_at").alias("last_ingested_at"))
     return (
         cities.join(last_loads, "city_name", "left")

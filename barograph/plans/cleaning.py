@@ -12,8 +12,8 @@ from barograph.functions.codes import CATEGORIES, CodeTable, weather_category
 from barograph.functions.json_values import json_string
 from barograph.operators.documents import spread, with_columns_once, with_json_object
 from barograph.operators.ranking import keep_latest
-from barograph.operators.salting import SaltedGroups
-from barograph.schemas import HOURLY_FACT, MEASURES, RECENCY
+from barograph.operators.salting import SaltedGroups, join_dimension
+from barograph.schemas import HOURLY_FACT, MEASURES, MESSAGE_KEY, RECENCY
 from barograph.session import materialize
 
 # The fact's name for each of the service's measures.
@@ -63,11 +63,22 @@ def fact_candidates(
     fills: Mapping[str, float] = ZERO_FILLS,
     categories: CodeTable = CATEGORIES,
 ) -> DataFrame:
-    """Every valid copy of a known city's reading, in the columns of the hourly fact."""
+    """Every valid copy of a known city's reading, in the columns of the hourly fact.
+
+    The payload names the city. The rows' own ``city_name`` only tells which cities are busy.
+    """
+    valid, names = valid_readings(rows), cities.select("city_id", "city_name")
+    likely = rows.select("city_name")
+    known = join_dimension(valid, names, "city_name", MESSAGE_KEY, likely_keys=likely)
+    return fact_columns(known, fills, categories)
+
+
+def fact_columns(
+    readings: DataFrame, fills: Mapping[str, float] = ZERO_FILLS, categories: CodeTable = CATEGORIES
+) -> DataFrame:
+    """Valid readings with a ``city_id``, filled and classified as rows of the hourly fact."""
     return (
-        valid_readings(rows)
-        .join(cities.select("city_id", "city_name"), "city_name")
-        .fillna(dict(fills))
+        readings.fillna(dict(fills))
         .withColumn("weather_category", weather_category(F.col("weather_code"), categories))
         .select(*HOURLY_FACT.columns)
     )
@@ -96,11 +107,14 @@ def dropped_readings(staging: DataFrame, cities: DataFrame) -> DataFrame:
     valid = SaltedGroups(parsed.where(F.isnull("reason")), READING_KEY, ["id"])
 
     winner = F.max_by("id", F.struct(*RECENCY, "id"))
-    contested_or_unknown = (
-        valid.agg(winner.alias("winner"), F.count("*").alias("copies"))
-        .join(cities.select("city_name", "city_id"), "city_name", "left")
-        .where((F.col("copies") > 1) | F.isnull("city_id"))
-    )
+    contested_or_unknown = join_dimension(
+        valid.agg(winner.alias("winner"), F.count("*").alias("copies")),
+        cities.select("city_name", "city_id"),
+        key="city_name",
+        identity=["reading_time"],
+        how="left",
+        likely_keys=parsed.select("city_name"),
+    ).where((F.col("copies") > 1) | F.isnull("city_id"))
     has_lost = F.col("id") != F.col("winner")
     return (
         valid.join(contested_or_unknown)

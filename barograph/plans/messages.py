@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barograph.functions.json_values import json_string
 from barograph.functions.text import utf8_text
 from barograph.operators.documents import with_json_object
-from barograph.schemas import MESSAGE_KEY, PAYLOAD_FIELDS, READINGS
+from barograph.schemas import MEASURES, MESSAGE_KEY, PAYLOAD_FIELDS, READINGS
 
 _JSON_FORMAT = {
     "ignoreNullFields": "false",
@@ -27,10 +27,22 @@ def message_key(city_name: Column) -> Column:
 def encode_readings(readings: DataFrame) -> DataFrame:
     """One message per flat reading, null fields included. ``fetched_at`` is text or an instant."""
     fields = [F.col(column).alias(field) for column, field in _FIELD_OF_COLUMN.items()]
-    return readings.select(
-        message_key(F.col("city_name")).alias("msg_key"),
-        F.to_json(F.struct(*fields), _JSON_FORMAT).cast("binary").alias("msg_value"),
-    )
+    return _messages(readings, F.to_json(F.struct(*fields), _JSON_FORMAT))
+
+
+def encode_received(readings: DataFrame) -> DataFrame:
+    """Like :func:`encode_readings`, for readings whose time and measures are JSON already."""
+    received = ["local_time", *MEASURES]
+    own = F.struct(*[column for column in READINGS.columns if column not in received])
+    parts = [F.rtrim(F.to_json(own, _JSON_FORMAT), F.lit("}"))]
+    for column in received:
+        parts += [F.lit(f',"{_FIELD_OF_COLUMN[column]}":'), F.col(column)]
+    return _messages(readings, F.concat(*parts, F.lit("}")))
+
+
+def _messages(readings: DataFrame, payload: Column) -> DataFrame:
+    key = message_key(F.col("city_name"))
+    return readings.select(key.alias("msg_key"), payload.cast("binary").alias("msg_value"))
 
 
 def with_flat_reading(rows: DataFrame, payload: Column) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.clock import HOUR, parse_local_time, wall_time
+from barograph.functions.clock import HOUR, parse_instant, parse_local_time, wall_time
 from barograph.functions.codes import weather_category
-from barograph.operators.constraints import audit, orphans, repeated_keys, rows_with_nulls
+from barograph.operators.constraints import any_null, audit, orphans, repeated_keys, rows_with_nulls
+from barograph.operators.salting import SaltedGroups, join_dimension
 from barograph.operators.timeline import runs, with_adjacent
 from barograph.plans.cleaning import READING_KEY
 from barograph.plans.series import with_clock
-from barograph.schemas import CITIES, CITY_NAMES, HOURLY_HISTORY, MEASURES, STAGING
+from barograph.schemas import CITIES, CITY_NAMES, HOURLY_HISTORY, MEASURES, READINGS, STAGING
+from barograph.session import materialize
+
+LOADED = "loaded"
 
 REQUIRED_IN_BATCH = ("city_name", "latitude", "longitude", "local_time", "temperature_2m")
 
@@ -53,10 +58,38 @@ def batch_violations(batch: DataFrame, cities: DataFrame) -> list[DataFrame]:
     return [missing_values(batch), repeated_readings(batch), orphans(batch, cities, "city_name")]
 
 
+def batch_outcomes(batch: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every row of a batch with its ``outcome``: the first check that it fails, or 'loaded'.
+
+    Of the sound rows for one city and time exactly one is loaded, and the others are duplicates.
+    That is the one fetched last, and then the greatest, column by column.
+    """
+    timed = batch.withColumn("reading_time", parse_local_time(F.col("local_time")))
+    known = cities.select("city_name", F.lit(True).alias("is_known"))
+    fault = (
+        F.when(any_null(REQUIRED_IN_BATCH), "null_value")
+        .when(F.isnull("reading_time"), "bad_time")
+        .when(F.isnull("is_known"), "unknown_city")
+    )
+    judged = materialize(
+        join_dimension(timed, known, "city_name", batch.columns, "left").withColumns(
+            {"outcome": fault, "place": F.monotonically_increasing_id()}
+        )
+    )
+    rank = F.struct(parse_instant(F.col("fetched_at")), *READINGS.columns, "place")
+    sound = SaltedGroups(judged.where(F.isnull("outcome")), READING_KEY, ["place"])
+    outcome = F.when(F.col("place") == F.col("winner"), LOADED).otherwise("duplicate")
+    decided = sound.with_figures(F.max_by("place", rank).alias("winner"))
+    faulty = judged.where(F.isnotnull("outcome")).select(*READINGS.columns, "outcome")
+    return faulty.union(decided.select(*READINGS.columns, outcome))
+
+
 def integrity(staging: DataFrame, cities: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Rows, nulls, repeated keys and orphans of each table, with the dimension under both keys."""
+    """Rows, nulls, repeated keys and orphans of each table, once for each of its unique keys."""
+    by_id = replace(STAGING, key=("id",), required=tuple(STAGING.columns))
     audits = [
-        audit(staging, STAGING),
+        audit(staging, by_id),
+        audit(staging, replace(STAGING, name=f"{STAGING.name}_offsets")),
         audit(cities, CITIES),
         audit(cities, CITY_NAMES),
         audit(hourly, HOURLY_HISTORY, cities.select("city_id")),

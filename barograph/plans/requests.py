@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.schemas import MEASURES
@@ -18,6 +18,11 @@ HISTORY_TIMEOUT_SECONDS = 30
 FORECAST_DAYS = 1
 
 
+def may_pass(status: int | Column) -> bool | Column:
+    """Whether an HTTP status is worth another attempt: too many requests, or a server's error."""
+    return (status == 429) | (status >= 500)
+
+
 def request_table(
     registry: DataFrame,
     days_back: int = DEFAULT_DAYS_BACK,

@@ -5,23 +5,33 @@ Live and history responses are first brought into one shape, a *call*, with thes
 - ``feed``, ``request_id``, ``city_name``, ``days_back``, ``fetched_at``: what was asked, and when;
 - ``latitude`` and ``longitude``: the registry's, not those of the service's grid point;
 - ``utc_offset_seconds``: local time minus UTC, if the body says;
-- ``reason``: why the call failed, or null;
-- ``entries``: the body's times and measures, or null if it failed;
+- ``http_status``, and the ``reason`` why the call failed, or null;
+- ``entries``: the body's times and measures, with null for a wrong type, or null if it failed;
+- ``received``: the same entries, with each value as the JSON that the service sent;
 - ``published``: how many of the leading entries are readings. The rest are forecasts.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.functions.clock import HOUR, floor_instant
-from barograph.functions.json_values import JSON_READERS, json_array
+from barograph.functions.clock import HOUR, floor_instant, utc_date
+from barograph.functions.json_values import (
+    JSON_READERS,
+    STANDARD_JSON,
+    json_array,
+    json_source,
+    json_string,
+)
+from barograph.functions.numeric import clamp
 from barograph.operators.documents import spread, with_columns_once, with_json_object
-from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, requests_for
+from barograph.operators.salting import join_dimension
+from barograph.plans.requests import DEFAULT_DAYS_BACK, HISTORY, LIVE, may_pass, requests_for
 from barograph.schemas import MEASURES
 
 _FIELDS = {"time": "string", **MEASURES}
@@ -29,10 +39,13 @@ _FIELDS = {"time": "string", **MEASURES}
 
 def live_calls(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Check responses for current weather. Each good one holds a single reading."""
-    parsed = _parse(responses.withColumn("days_back", F.lit(None).cast("int")), registry, "current")
-    section = F.col("section")
+    asked = responses.withColumn("days_back", F.lit(None).cast("int"))
+    parsed = _parse(asked, registry, "current", "string")
+    section, texts = F.col("section"), F.col("texts")
     values = [JSON_READERS[kind](section[name]).alias(name) for name, kind in _FIELDS.items()]
-    return _calls(parsed, LIVE, _first_fault(), F.array(F.struct(*values)), F.lit(1))
+    sent = [json_source(texts[name], json_string(section[name])).alias(name) for name in _FIELDS]
+    entries = F.array(F.struct(*values)), F.array(F.struct(*sent))
+    return _calls(parsed, LIVE, _first_fault(), *entries, F.lit(1))
 
 
 def history_calls(
@@ -40,13 +53,17 @@ def history_calls(
 ) -> DataFrame:
     """Check responses for past weather. ``days_back`` applies to those that name none."""
     asked = responses.withColumn("days_back", F.coalesce("days_back", F.lit(days_back)))
-    arrays = {name: json_array(F.col("section")[name], kind) for name, kind in _FIELDS.items()}
-    parsed = with_columns_once(_parse(asked, registry, "hourly"), arrays)
+    section = F.col("section")
+    strings = {name: json_array(section[name], "string") for name in _FIELDS}
+    parsed = with_columns_once(_parse(asked, registry, "hourly", "array<string>"), strings)
     hours = F.array_size("time")
     is_uneven = reduce(or_, [F.isnull(name) | (F.array_size(name) < hours) for name in _FIELDS])
     past_hours = F.least(hours, F.col("days_back").cast("bigint") * 24).cast("int")
+    values = [json_array(section[name], kind).alias(name) for name, kind in MEASURES.items()]
+    received = [F.zip_with(F.col("texts")[name], name, json_source).alias(name) for name in _FIELDS]
+    entries = F.arrays_zip("time", *values), F.arrays_zip(*received)
     reason = _first_fault().when(is_uneven, "bad_array")
-    return _calls(parsed, HISTORY, reason, F.arrays_zip(*_FIELDS), past_hours)
+    return _calls(parsed, HISTORY, reason, *entries, past_hours)
 
 
 def readings(calls: DataFrame) -> DataFrame:
@@ -54,6 +71,11 @@ def readings(calls: DataFrame) -> DataFrame:
     return _unnest(calls, F.slice("entries", 1, F.col("published")))
 
 
+def received_readings(calls: DataFrame) -> DataFrame:
+    """Like :func:`readings`, with the time and each measure as the JSON that was received."""
+    return _unnest(calls, F.slice("received", 1, F.col("published")))
+
+
 def forecasts(calls: DataFrame) -> DataFrame:
     """The entries after the readings, with ``position`` counting from the first of them."""
     return _unnest(calls, F.slice("entries", F.col("published") + 1, F.array_size("entries")))
@@ -64,13 +86,36 @@ def failures(calls: DataFrame) -> DataFrame:
     return calls.where(F.isnotnull("reason")).select("feed", "request_id", "city_name", "reason")
 
 
-def retry_requests(calls: DataFrame, registry: DataFrame) -> DataFrame:
-    """A new request for each city and feed whose latest call failed in a way that may pass."""
-    latest = calls.groupBy("feed", "city_name").agg(
-        F.max(F.struct("fetched_at", "request_id", "reason", "days_back")).alias("call")
+def retry_requests(calls: DataFrame, registry: DataFrame, today: date | None = None) -> DataFrame:
+    """A new request for each city and feed with a failure that may pass and is still open.
+
+    A later call that succeeds or is refused for good closes a failure, but a history call does so
+    only if it reaches as far back. The new request reaches the earliest open day from ``today``,
+    which is by default the UTC date of that city's and feed's latest call.
+    """
+    reason, order = F.col("reason"), F.struct("fetched_at", "request_id")
+    is_final = F.isnull(reason) | ((reason == "http_error") & ~may_pass(F.col("http_status")))
+    day = F.unix_date(utc_date(F.col("fetched_at"))).cast("bigint")
+    reaching_as_far = Window.partitionBy("feed", "city_name").orderBy("first_day")
+    last_day = F.max("last_day") if today is None else F.unix_date(F.lit(today))
+    is_open = F.isnotnull("failed") & F.ifnull(F.col("failed") > F.col("closed"), F.lit(True))
+    days_back = last_day - F.min(F.when(is_open, F.col("first_day")))
+    pending = (
+        calls.where(~reason.eqNullSafe("bad_days_back"))
+        .groupBy("feed", "city_name", (day - F.col("days_back")).alias("first_day"))
+        .agg(
+            F.max(F.when(~is_final, order)).alias("failed"),
+            F.max(F.when(is_final, order)).alias("closed"),
+            F.max(day).alias("last_day"),
+        )
+        .withColumn("closed", F.max("closed").over(reaching_as_far))
+        .groupBy("feed", "city_name")
+        .agg(
+            F.bool_or(is_open).alias("is_open"),
+            clamp(days_back, 0, 2**31 - 1).cast("int").alias("days_back"),
+        )
     )
-    pending = latest.select("feed", "city_name", "call.*").where(F.col("reason") != "bad_days_back")
-    return requests_for(pending, registry)
+    return requests_for(pending.where("is_open"), registry)
 
 
 def publish_metrics(calls: DataFrame) -> DataFrame:
@@ -115,14 +160,23 @@ def service_availability(calls: DataFrame) -> DataFrame:
     )
 
 
-def _parse(responses: DataFrame, registry: DataFrame, section: str) -> DataFrame:
-    """Read the fields as variants, in which a JSON null differs from a missing key."""
-    fields = ", ".join(f"`{name}`: variant" for name in _FIELDS)
-    body_type = f"struct<utc_offset_seconds: int, `{section}`: struct<{fields}>>"
+def _parse(responses: DataFrame, registry: DataFrame, section: str, text_type: str) -> DataFrame:
+    """Read a section's fields as variants, in which a JSON null differs from a missing key.
+
+    A variant forgets that 3.0 had a fraction, so ``texts`` has the values as they were written.
+    Spark parses those only for a plan that uses them.
+    """
+
+    def typed(kind: str) -> str:
+        fields = ", ".join(f"`{name}`: {kind}" for name in _FIELDS)
+        return f"`{section}`: struct<{fields}>"
+
     registered = registry.withColumn("is_registered", F.lit(True))
-    located = spread(responses).join(registered, "city_name", "left")
-    parsed = with_json_object(located, "document", F.col("body"), body_type)
-    return parsed.withColumn("section", F.col("document")[section])
+    located = join_dimension(responses, registered, "city_name", ["request_id"], "left")
+    body_type = f"struct<utc_offset_seconds: int, {typed('variant')}>"
+    texts = F.from_json("body", f"struct<{typed(text_type)}>", STANDARD_JSON)
+    parsed = with_json_object(spread(located), "document", F.col("body"), body_type)
+    return parsed.withColumns({"section": F.col("document")[section], "texts": texts[section]})
 
 
 def _first_fault() -> Column:
@@ -138,7 +192,12 @@ def _first_fault() -> Column:
 
 
 def _calls(
-    parsed: DataFrame, feed: str, reason: Column, entries: Column, published: Column
+    parsed: DataFrame,
+    feed: str,
+    reason: Column,
+    entries: Column,
+    received: Column,
+    published: Column,
 ) -> DataFrame:
     is_good = F.isnull("reason")
     return parsed.withColumn("reason", reason).select(
@@ -150,8 +209,10 @@ def _calls(
         "latitude",
         "longitude",
         "document.utc_offset_seconds",
+        "http_status",
         "reason",
         F.when(is_good, entries).alias("entries"),
+        F.when(is_good, received).alias("received"),
         F.when(is_good, published).otherwise(0).alias("published"),
     )
 

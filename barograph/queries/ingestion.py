@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.functions.clock import parse_instant
-from barograph.jobs import ingest
-from barograph.plans import feeds, messages, requests, responses
+from barograph.jobs import batches, ingest
+from barograph.plans import drift, feeds, messages, quality, requests, responses
+from barograph.session import concurrently
 from barograph.sources.dataset import Dataset
+from barograph.sources.replay import RecordedService
 from barograph.sources.topic import FolderTopic
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming import staging
@@ -20,6 +22,13 @@ def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_table(Dataset(spark, data_dir).registry)
 
 
+def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every city's two calls against the service's recordings; return what was landed."""
+    data, landing = Dataset(spark, data_dir), Warehouse.scratch(spark).landing("replay")
+    wanted = requests.request_table(data.registry)
+    return ingest.land_responses(wanted, RecordedService(data.recordings), landing)
+
+
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call that gave no readings because it failed, with the reason."""
     live, history = _calls(spark, data_dir)
@@ -27,7 +36,7 @@ def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests to make again: one per registered city and feed whose latest call failed."""
+    """The requests to make again: one per city and feed with an open failure that may pass."""
     live, history = _calls(spark, data_dir)
     return responses.retry_requests(live.unionByName(history), Dataset(spark, data_dir).registry)
 
@@ -82,7 +91,7 @@ def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     topic = FolderTopic.scratch(spark)
     ingest.ingest_current(data.current_responses, data.registry, topic, warehouse)
-    return _staged_readings(warehouse)
+    return _staged_readings(warehouse).select(*schemas.READINGS.columns)
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,31 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     topic = FolderTopic.scratch(spark)
     ingest.backfill_history(data.history_responses, data.registry, topic, warehouse)
-    return _staged_readings(warehouse)
+    return _staged_readings(warehouse).select(*schemas.READINGS.columns)
+
+
+def overlapping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly and the backfill job at once; return staging, with its values' JSON types."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    topic = FolderTopic.scratch(spark)
+    concurrently(
+        spark,
+        lambda: ingest.ingest_current(data.current_responses, data.registry, topic, warehouse),
+        lambda: ingest.backfill_history(data.history_responses, data.registry, topic, warehouse),
+    )
+    types = [F.map_from_entries("shape")[name] for name in ("time", *schemas.MEASURES)]
+    return drift.with_field_types(_staged_readings(warehouse)).select(
+        *("id", *schemas.MESSAGE_KEY, "raw_payload"),
+        *("city_name", "fetched_at", "local_time", *schemas.MEASURES),
+        F.concat_ws(",", *types).alias("value_types"),
+    )
+
+
+def load_checked_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batch of flat readings through all three checks; return each row's outcome."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    report = batches.load_checked_batch(data.readings, data.cities, warehouse, "trial")
+    return report.loaded.withColumn("outcome", F.lit(quality.LOADED)).unionByName(report.refused)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +161,4 @@ def _calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _staged_readings(warehouse: Warehouse) -> DataFrame:
     flat = messages.with_flat_reading(warehouse.staging.read(), F.col("raw_payload"))
-    timed = flat.withColumn("fetched_at", parse_instant(F.col("fetched_at")))
-    return timed.select(*schemas.READINGS.columns)
+    return flat.withColumn("fetched_at", parse_instant(F.col("fetched_at")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.jobs.reporting import write_sketches
@@ -33,10 +35,10 @@ def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.misrouted_messages(Dataset(spark, data_dir).topic)
 
 
-def stale_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_cities(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The cities whose feed has been silent for two hours or more, or has never delivered."""
     data = Dataset(spark, data_dir)
-    return arrivals.stale_cities(data.staging, data.cities)
+    return arrivals.stale_cities(data.staging, data.cities, as_of=as_of)
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:

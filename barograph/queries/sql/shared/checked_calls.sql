@@ -17,7 +17,7 @@ WITH parsed AS (
            document -> '$.utc_offset_seconds' AS zone
     FROM parsed
 )
-SELECT feed, request_id, city_name, days_back, fetched_at, latitude, longitude, fields,
+SELECT feed, request_id, city_name, days_back, fetched_at, latitude, longitude, http_status, fields,
        CASE WHEN json_type(zone) IN ('BIGINT', 'UBIGINT')
             THEN try_cast(zone AS INT) END AS utc_offset_seconds,
        CASE WHEN latitude IS NULL THEN 'unknown_city'

@@ -1,7 +1,8 @@
-SELECT 'weather_raw' AS table_name, count(*) AS row_count,
+SELECT unnest(['weather_raw', 'weather_raw_offsets']) AS table_name, count(*) AS row_count,
        count(*) - (SELECT count(*) FROM weather_raw WHERE COLUMNS(*) IS NOT NULL)
            AS rows_with_nulls,
-       count(*) - count(DISTINCT (kafka_partition, kafka_offset)) AS duplicate_rows,
+       count(*) - unnest([count(DISTINCT id), count(DISTINCT (kafka_partition, kafka_offset))])
+           AS duplicate_rows,
        0::BIGINT AS orphan_rows
 FROM weather_raw
 UNION ALL

@@ -27,6 +27,7 @@ class TableDefinition:
     ``key`` is unique and never null, and ``required`` names the other columns that are never
     null. Files are sorted by the key. With ``key_ranges`` the files of one write also hold separate
     ranges of it, which costs a sampling pass but lets readers skip files and aggregate early.
+    ``buckets`` divide each partition into folders, which are the least that a merge rewrites.
     """
 
     name: str
@@ -34,6 +35,7 @@ class TableDefinition:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    buckets: Partitioning | None = None
     key_ranges: bool = False
 
     @property
@@ -48,6 +50,11 @@ class TableDefinition:
             return dict(self.columns)
         return {**self.columns, self.partitioning.column: self.partitioning.data_type}
 
+    @property
+    def levels(self) -> list[Partitioning]:
+        """What names the stored table's folders, from the outermost in."""
+        return [level for level in (self.partitioning, self.buckets) if level]
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Write names and types in Spark's DDL notation."""
@@ -64,6 +71,11 @@ def by_utc_date(column: str, source: str) -> Partitioning:
     return Partitioning(column, lambda: utc_date(F.col(source)))
 
 
+# Runs of 1,024 ids, dealt over 256 buckets. A few cities then need one folder and many get all.
+CITY_BUCKETS = Partitioning(
+    "city_bucket", lambda: F.shiftright("city_id", 10).bitwiseAND(255).cast("int"), "int"
+)
+
 # The five measures under the weather service's names, in the order in which they are requested.
 MEASURES = {
     "temperature_2m": "double",
@@ -135,6 +147,7 @@ CALL_LOG = TableDefinition(
         "city_name": "string",
         "days_back": "int",
         "fetched_at": "timestamp_ltz",
+        "http_status": "int",
         "reason": "string",
         "published": "int",
         "logged_at": "timestamp_ltz",
@@ -146,6 +159,24 @@ READINGS = TableDefinition(
     "weather_readings", {**_PLACE, "fetched_at": "string", "local_time": "string", **MEASURES}
 )
 
+REFUSED_READINGS = TableDefinition("refused_readings", {**READINGS.columns, "outcome": "string"})
+
+SERVICE_RECORDINGS = TableDefinition(
+    "service_recordings",
+    {
+        "recording_id": "bigint",
+        "latitude": "double",
+        "longitude": "double",
+        "measures_param": "string",
+        "past_days": "int",
+        "attempt": "int",
+        "elapsed_ms": "int",
+        "http_status": "int",
+        "body": "string",
+    },
+    key=("recording_id",),
+)
+
 TOPIC = TableDefinition(
     "weather_topic",
     {
@@ -209,6 +240,7 @@ HOURLY_FACT = replace(
     name="fact_weather_hourly",
     columns={**HOURLY_HISTORY.columns, **RECENCY},
     partitioning=by_local_date("reading_date", "reading_time"),
+    buckets=CITY_BUCKETS,
     key_ranges=True,
 )
 
@@ -226,4 +258,5 @@ DAILY_FACT = TableDefinition(
     },
     key=("city_id", "reading_date"),
     partitioning=by_local_date("reading_date", "reading_date"),
+    buckets=CITY_BUCKETS,
 )

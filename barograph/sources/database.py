@@ -165,8 +165,8 @@ class DatabaseTable:
         )
         return rows.select(*self.definition.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows. They are dealt out to the connections even if ``arranged`` for files."""
         self._save(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:

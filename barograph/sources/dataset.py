@@ -21,7 +21,7 @@ class Dataset:
     """Read-only access to tables, always through their declared schemas.
 
     ``folder`` holds a Parquet file or folder called ``<table>.parquet`` for each. Or it is the root
-    of a warehouse, which has all but the responses, the flat readings and the list of additions.
+    of a warehouse, which has all but the responses, recordings, flat readings and additions.
     """
 
     spark: SparkSession
@@ -32,6 +32,7 @@ class Dataset:
     city_additions = _table(schemas.CITY_ADDITIONS)
     current_responses = _table(schemas.CURRENT_RESPONSES)
     history_responses = _table(schemas.HISTORY_RESPONSES)
+    recordings = _table(schemas.SERVICE_RECORDINGS)
     readings = _table(schemas.READINGS)
     topic = _table(schemas.TOPIC)
     staging = _table(schemas.STAGING)

@@ -13,6 +13,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+BATCH_SETTING = "spark.barograph.batchBytes"
+BATCH_BYTES = 4 * 2**30
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,6 +48,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each file of a folder was last written, in seconds on the storage's clock."""
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location)
+    return {file.getPath().getName(): file.getModificationTime() / 1000 for file in listed}
+
+
+class OwnFile:
+    """An empty file in ``folder``, under a new name that only this object writes or removes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.name = uuid.uuid4().hex
+        self._file_system, self._location = _locate(spark, f"{folder}/{self.name}")
+
+    def touch(self) -> None:
+        """Create the file, or write it anew."""
+        self._file_system.create(self._location, True).close()
+
+    def remove(self) -> None:
+        """Take the file away again."""
+        self._file_system.delete(self._location, False)
+
+
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a new folder and remove it once the block succeeds. A failed block leaves it."""
@@ -68,12 +94,19 @@ def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet folder, or a single file, from its oldest file on."""
+    """Stream a Parquet folder, or a single file, from its oldest file on.
+
+    A batch has ``files_per_batch`` files, or else the session's size in bytes. So a backlog is
+    drained in several batches, and a stop forfeits only one of them.
+    """
     # The file source refuses a plain path to one file, but takes a pattern that matches only it.
     parent, _, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        size = spark.conf.get(BATCH_SETTING, str(BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", size)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from typing import Any
+from typing import Any, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barograph.plans.requests import may_pass
 from barograph.session import ship_with_tasks
 
 # Takes query parameters and a timeout in seconds. Returns the status and body, or raises OSError.
@@ -25,8 +26,6 @@ Transport = Callable[[Mapping[str, str], float], tuple[int, str]]
 # The public weather service whose request and response format the feeds follow.
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 
-_TOO_MANY_REQUESTS = 429
-
 # History bodies reach 100 KB, so they are handed back to Spark in small batches.
 _RESPONSES_PER_BATCH = 200
 
@@ -42,6 +41,15 @@ _RESPONSE_COLUMNS = {
 }
 
 
+class Service(Protocol):
+    """Whatever answers a table of requests."""
+
+    calls_per_landing: int
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """One row per request with its last answer."""
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """GET requests to the service's forecast endpoint."""
@@ -60,38 +68,29 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class WeatherService:
-    """How to reach the service. At most ``tasks * threads`` calls are in flight at once."""
+    """How to reach the service. At most ``tasks * threads`` calls are in flight at once.
+
+    Answers are stored after about ``calls_per_landing`` calls, which is all that a stop can cost.
+    """
 
     transport: Transport
     tasks: int = 8
     threads: int = 4
     attempts: int = 3
     backoff_seconds: float = 1.0
+    calls_per_landing: int = 10_000
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One row per request with its last answer. A failure is a row, never an exception.
 
         Every action on the result calls the service again, so land it before reading it twice.
         """
-        ship_with_tasks(__name__)
-        parameters = F.create_map(
-            F.col("measures_param"),
-            F.col("measures"),
-            *[
-                part
-                for name in ("latitude", "longitude", "timezone", "past_days", "forecast_days")
-                for part in (F.lit(name), F.col(name).cast("string"))
-            ],
-        )
-        calls = requests.select(
-            "feed",
-            "city_name",
-            F.col("past_days").alias("days_back"),
-            "timeout_seconds",
-            F.map_filter(parameters, lambda _, value: value.isNotNull()).alias("parameters"),
-        )
-        schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _RESPONSE_COLUMNS.items())
-        return calls.repartition(self.tasks, "city_name", "feed").mapInArrow(self._call_all, schema)
+
+        def answer(request: dict[str, Any]) -> dict[str, Any]:
+            return self.call(dict(request["parameters"]), request["timeout_seconds"])
+
+        dealt = requests.repartition(self.tasks, "city_name", "feed")
+        return make_calls(dealt, answer, self.threads)
 
     def call(self, parameters: Mapping[str, str], timeout: float) -> dict[str, Any]:
         """Make one call, repeating it with growing pauses while the failure may pass."""
@@ -101,8 +100,7 @@ class WeatherService:
                 status, body = self.transport(parameters, timeout)
             except (OSError, HTTPException) as failure:
                 error = repr(failure)
-            may_pass = status is None or status == _TOO_MANY_REQUESTS or status >= 500
-            if not may_pass or attempt == self.attempts:
+            if (status is not None and not may_pass(status)) or attempt == self.attempts:
                 break
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
         return {
@@ -113,14 +111,32 @@ class WeatherService:
             "error": error,
         }
 
-    def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({name: kind for name, (_, kind) in _RESPONSE_COLUMNS.items()})
 
-        def answer(request: dict[str, Any]) -> dict[str, Any]:
-            return request | self.call(dict(request["parameters"]), request["timeout_seconds"])
+def make_calls(
+    requests: DataFrame, answer: Callable[[dict[str, Any]], dict[str, Any]], threads: int = 1
+) -> DataFrame:
+    """The responses that ``answer`` gives to each request's columns and query ``parameters``."""
+    columns = pa.schema({name: kind for name, (_, kind) in _RESPONSE_COLUMNS.items()})
 
-        with ThreadPoolExecutor(self.threads) as pool:
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                    requests = batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(answer, requests)), schema)
+                    some = batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
+                    answered = pool.map(lambda request: request | answer(request), some)
+                    yield pa.RecordBatch.from_pylist(list(answered), columns)
+
+    parameters = F.create_map(
+        F.col("measures_param"),
+        F.col("measures"),
+        *[
+            part
+            for name in ("latitude", "longitude", "timezone", "past_days", "forecast_days")
+            for part in (F.lit(name), F.col(name).cast("string"))
+        ],
+    )
+    given = F.map_filter(parameters, lambda _, value: value.isNotNull())
+    calls = requests.withColumns({"days_back": F.col("past_days"), "parameters": given})
+    ship_with_tasks(__name__)
+    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _RESPONSE_COLUMNS.items())
+    return calls.mapInArrow(call_all, schema)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from functools import partial
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.schemas import TableDefinition, ddl
-from barograph.session import cached
+from barograph.session import cached, concurrently, materialize
 from barograph.sources import files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -40,6 +43,8 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder."""
+        if self.definition.partitioning is None:
+            return []
         prefix = f"{self.definition.partitioning.column}="
         names = files.list_names(self.spark, self.path)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
@@ -49,40 +54,51 @@ class Table:
         values = rows.select(self.definition.partitioning.derive().alias("value")).distinct()
         return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
 
+    def versions(self) -> dict[str, str]:
+        """For each partition with files, a digest of their names, which every write changes."""
+        digests, prefix = defaultdict(sha256), f"/{self.definition.partitioning.column}="
+        for path in sorted(self.read().inputFiles()):
+            value, _, name = path.rpartition(prefix)[2].partition("/")
+            digests[value].update(name.encode())
+        return {value: digest.hexdigest() for value, digest in digests.items()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without listing the files of the others."""
-        columns = self.definition.stored_columns
-        if partitions is not None:
-            paths = [self._folder(value) for value in sorted({*partitions} & {*self.partitions()})]
-        else:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*paths).select(*columns)
+        if partitions is None:
+            return self._read([self.path] if files.exists(self.spark, self.path) else [])
+        present = sorted({*partitions} & {*self.partitions()})
+        return self._read([self._folder(value) for value in present])
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions, or buckets, that ``rows`` belong in."""
+        return self._read(self._present(self._folders_of(rows)))
 
     def stream(self) -> DataFrame:
         """The rows as they are appended. A table that gets rewritten would repeat them."""
         return files.stream_parquet(self.spark, self.path, self.definition.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows. Those already ``arranged`` in a partition per file are not shuffled again."""
+        self._write(rows, "append", arranged)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` must not be read from this table."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong in, and leave the others unwritten."""
+        """Replace the partitions, or buckets, that ``rows`` belong in, and leave the others."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def empty_partitions(self, partitions: Collection[str]) -> None:
         """Replace the rows of these partitions with none."""
-        nothing = self.read([]).drop(self.definition.partitioning.column)
-        for value in sorted({*partitions} & {*self.partitions()}):
-            nothing.write.mode("overwrite").parquet(self._folder(value))
+
+        def overwrite(value: str) -> None:
+            # A partitioned write of no rows leaves no file behind, not even an empty one.
+            writer = self.read([]).write.mode("overwrite").options(partitionOverwriteMode="static")
+            writer.partitionBy(self.definition.partitioning.column).parquet(self._folder(value))
+
+        present = {*partitions} & {*self.partitions()}
+        concurrently(self.spark, *[partial(overwrite, value) for value in present])
         self._register()
 
     def upsert(self, rows: DataFrame) -> list[str]:
@@ -91,23 +107,41 @@ class Table:
         return self.merge(rows, lambda old, new: old.join(new, key, "left_anti").unionByName(new))
 
     def merge(self, rows: DataFrame, combine: Combine) -> list[str]:
-        """Make the partitions that ``rows`` touch ``combine(stored, rows)``, and return them.
+        """Store ``combine(stored, rows)`` for the keys of ``rows``, and return their partitions.
 
-        ``combine`` must work key by key. A partition that holds none of the incoming keys is then
-        merely appended to, and only the others are rewritten.
+        ``combine`` must give one row per key. Rows that come out as they are stored cause no write.
+        New keys are appended, and a folder is rewritten only if a row in it has changed.
         """
         self.finish_merge()
-        folder, key = F.col(self.definition.partitioning.column), list(self.definition.key)
         with cached(rows):
-            touched, contested = self.partitions_of(rows), []
-            if not {*touched}.isdisjoint(self.partitions()):
-                contested = self.partitions_of(self.read(touched).join(rows, key, "left_semi"))
-            incoming, is_contested = self._conform(rows), folder.cast("string").isin(contested)
-            if contested != touched:
-                self.append(combine(self.read([]), incoming.where(~is_contested)))
-            if contested:
-                self._swap_in(combine(self.read(contested), incoming.where(is_contested)))
-        return touched
+            incoming, touched = self._typed(rows), self._folders_of(rows)
+            present = self._present(touched)
+            stored = self._typed(self._read(present))
+            if present:
+                self._apply(self._changes(stored, incoming, combine))
+            elif touched:
+                self.append(combine(stored, incoming))
+        return sorted({folder.split("/")[0].partition("=")[2] for folder in touched})
+
+    def _changes(self, stored: DataFrame, incoming: DataFrame, combine: Combine) -> DataFrame:
+        """The combined rows that differ from those stored, and whether each ``_replaces`` one."""
+        key, whole = list(self.definition.key), F.struct(*self.definition.columns)
+        with cached(stored.join(incoming, key, "left_semi")) as rivals:
+            combined = self._typed(combine(rivals, incoming))
+            compared = combined.join(rivals.select(*key, whole.alias("_stored")), key, "left")
+            notes = {"_replaces": F.isnotnull("_stored"), "_folder": self._folder_name()}
+            changed = compared.where(~whole.eqNullSafe(F.col("_stored")))
+            return materialize(changed.withColumns(notes).drop("_stored"))
+
+    def _apply(self, changes: DataFrame) -> None:
+        by_folder = changes.groupBy("_folder").agg(F.bool_or("_replaces").alias("_rewritten"))
+        is_rewritten = dict(by_folder.collect())
+        changes = changes.join(F.broadcast(by_folder), "_folder")
+        if not all(is_rewritten.values()):
+            self.append(changes.where(~F.col("_rewritten")))
+        if rewritten := self._present(filter(is_rewritten.get, is_rewritten)):
+            kept = self._read(rewritten).join(changes, list(self.definition.key), "left_anti")
+            self._swap_in(self._typed(kept).union(self._typed(changes.where("_rewritten"))))
 
     def finish_merge(self) -> None:
         """Swap in the rows that a merge saved, if it has not done so itself."""
@@ -125,7 +159,7 @@ class Table:
         and the next merge finishes a swap that was interrupted.
         """
         with files.work_folder(self.spark, f"{self.path}/_merge") as saved:
-            self._conform(merged).write.mode("append").parquet(saved)
+            merged.write.mode("append").parquet(saved)
             self._pending_merge.write(saved.rpartition("/")[2])
             self.finish_merge()
 
@@ -136,41 +170,67 @@ class Table:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.definition.partitioning.column}={partition}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _folder_name(self) -> Column:
+        """Each row's innermost folder, relative to the table."""
+        names = [
+            F.concat(F.lit(f"{level.column}="), level.derive().cast("string"))
+            for level in self.definition.levels
+        ]
+        return F.concat_ws("/", *names)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        return [name for (name,) in rows.select(self._folder_name()).distinct().collect()]
+
+    def _present(self, folders: Iterable[str]) -> list[str]:
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        columns = self.definition.stored_columns
+        if not paths:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+            return self.spark.range(0).selectExpr(*nulls).where(F.lit(False))
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*columns)
+
+    @property
+    def _file_schema(self) -> str:
+        levels = {level.column: level.data_type for level in self.definition.levels}
+        return ddl({**self.definition.columns, **levels})
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         columns = self.definition.columns
-        typed = rows.selectExpr(*[f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns.items()])
-        partitioning = self.definition.partitioning
-        if partitioning is None:
-            return typed
-        return typed.withColumn(partitioning.column, partitioning.derive())
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        """Write few, sorted files per partition. Either shuffle splits an oversized partition."""
-        definition, rows = self.definition, self._conform(rows)
-        folders = [definition.partitioning.column] if definition.partitioning else []
+        return rows.selectExpr(*[f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns.items()])
+
+    def _write(self, rows: DataFrame, mode: str, arranged: bool = False, **options: str) -> None:
+        """Write few, sorted files per folder. Either shuffle splits an oversized folder."""
+        definition = self.definition
+        folders = {level.column: level.derive() for level in definition.levels}
+        rows = self._typed(rows).withColumns(folders)
         order = [*folders, *(definition.key or list(definition.columns)[:1])]
-        if definition.key_ranges:
-            arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*order)
-        files.writer(arranged, mode).options(**options).partitionBy(*folders).parquet(self.path)
+        if definition.key_ranges and not arranged:
+            rows = rows.repartitionByRange(*order)
+        elif not arranged:
+            rows = rows.hint("rebalance", *folders)
+        writer = files.writer(rows.sortWithinPartitions(*order), mode).options(**options)
+        writer.partitionBy(*folders).parquet(self.path)
         self._register()
 
     def _register(self) -> None:
         if self.namespace is None:
             return
         name = f"`{self.namespace}`.`{self.definition.name}`"
-        partitioning = self.definition.partitioning
-        layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
+        folders = ", ".join(level.column for level in self.definition.levels)
+        layout = f"PARTITIONED BY ({folders})" if folders else ""
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.namespace}` LOCATION :path",
             {"path": files.qualified(self.spark, self.parent)},
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.definition.stored_columns)}) "
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._file_schema}) "
             f"USING parquet {layout} LOCATION :path",
             {"path": files.qualified(self.spark, self.path)},
         )
-        if partitioning:
+        if folders:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)

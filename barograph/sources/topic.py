@@ -6,14 +6,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.operators.numbering import number_in_lanes
 from barograph.operators.offsets import HIGHEST_OFFSET, OffsetSpan, within_spans
-from barograph.session import scratch_folder
+from barograph.session import MOST_ROWS_PER_TASK, scratch_folder
 from barograph.sources import files
+from barograph.sources.lease import Lease
 
 TOPIC_NAME = "weather_raw"
 
@@ -38,7 +40,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = TOPIC_NAME
-    messages_per_batch: int | None = None
+    messages_per_batch: int = 100_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
@@ -56,11 +58,15 @@ class KafkaTopic:
         return {"topic": self.name, "kafka.acks": "all", "kafka.retries": "3", **self._client()}
 
     def consumer_options(self) -> dict[str, str]:
-        """The options of the Kafka reader."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._client()}
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
+        """The options of the Kafka reader, which cut a busy partition into several tasks."""
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(MOST_ROWS_PER_TASK),
+            **self._client(),
+        }
 
     def _client(self) -> dict[str, str]:
         properties = {"bootstrap.servers": self.servers, **self.client_options}
@@ -75,7 +81,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for sites without a broker. One publisher at a time."""
+    """A topic kept as Parquet files, for sites without a broker. Publishers take turns."""
 
     spark: SparkSession
     path: str
@@ -91,11 +97,18 @@ class FolderTopic:
         """Append the messages. Equal keys share a partition, and offsets follow the row order."""
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         routed = messages.select("msg_key", "msg_value", partition.alias("kafka_partition"))
-        queued = number_in_lanes(routed, "kafka_offset", "kafka_partition", self._next_offsets())
-        deliveries = queued.withColumns(
-            {"topic": F.lit(TOPIC_NAME), "published_at": F.current_timestamp()}
-        )
-        files.writer(deliveries.select(*schemas.TOPIC.columns), "append").parquet(self.path)
+        queued = number_in_lanes(routed, "place", "kafka_partition", [0] * self.partitions)
+        with Lease(self.spark, f"{self.path}/_lease") as lease:
+            first_free = F.lit(np.array(self._next_offsets(), np.int64))[F.col("kafka_partition")]
+            deliveries = queued.withColumns(
+                {
+                    "topic": F.lit(TOPIC_NAME),
+                    "kafka_offset": first_free + F.col("place"),
+                    "published_at": F.current_timestamp(),
+                }
+            )
+            lease.confirm()
+            files.writer(deliveries.select(*schemas.TOPIC.columns), "append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Everything published so far, as a batch."""

@@ -11,6 +11,7 @@ from barograph import schemas
 from barograph.session import scratch_folder
 from barograph.sources.database import Database
 from barograph.sources.files import Marker
+from barograph.sources.lease import Lease
 from barograph.sources.table import Table
 
 
@@ -70,6 +71,14 @@ class Warehouse:
         """The responses that one run of a feed fetched."""
         return Table(self.spark, schemas.LANDED_RESPONSES, f"{self.root}/landing/{run}")
 
+    def batch_table(self, batch: str, definition: schemas.TableDefinition) -> Table:
+        """A table that belongs to one named batch of flat readings."""
+        return Table(self.spark, definition, f"{self.root}/batches/{batch}")
+
+    def lease(self, name: str) -> Lease:
+        """The turn that a job must wait for before it writes what ``name`` stands for."""
+        return Lease(self.spark, f"{self.root}/leases/{name}")
+
     def topic_path(self, name: str) -> str:
         """Where a topic is kept if there is no broker."""
         return f"{self.root}/topics/{name}"

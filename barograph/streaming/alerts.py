@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from barograph.functions.clock import hour_number, hour_start
 from barograph.schemas import TableDefinition, by_local_date
 from barograph.session import cached, fan_out
+from barograph.sources.table import Table
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
 from barograph.streaming.monitors import AREA
@@ -49,7 +51,8 @@ def follow_rain_alerts(hourly: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep and return one alert per city and six-hour window with 20 mm or more.
 
     A batch adds its sums per city and hour to a ledger. The dates whose windows it falls into are
-    then judged anew, so a late reading raises, corrects or withdraws an alert.
+    then judged anew, so a late reading raises, corrects or withdraws an alert. Each reading must
+    arrive once; for a table that is rewritten, use :func:`refresh_rain_alerts`.
     """
     ledger, alerts = warehouse.table(AREA, RAIN_LEDGER), warehouse.table(AREA, RAIN_ALERTS)
 
@@ -57,17 +60,39 @@ def follow_rain_alerts(hourly: DataFrame, warehouse: Warehouse) -> DataFrame:
         with cached(_hourly_sums(batch)) as sums:
             ledger.append(sums.withColumn("batch_id", F.lit(batch_id)))
             dates = alerts.partitions_of(_in_windows(sums.select("hour_start").distinct()))
-        entries = ledger.read({*dates, *map(_next_day, dates)})
-        is_judged = F.col("window_start").cast("date").isin([*map(date.fromisoformat, dates)])
-        with cached(_heavy_windows(entries).where(is_judged)) as raised:
-            alerts.replace_partitions(raised)
-            alerts.empty_partitions({*dates} - {*alerts.partitions_of(raised)})
+        _judge(dates, ledger.read({*dates, *_shifted(dates, 1)}), alerts)
 
     readings = hourly.select("city_id", "reading_time", "precipitation_mm")
     drain(readings, warehouse.progress_path(RAIN_ALERTS.name), write_batch)
     return alerts.read().select(*RAIN_ALERTS.columns)
 
 
+def refresh_rain_alerts(warehouse: Warehouse) -> DataFrame:
+    """Keep and return the same alerts for a warehouse's own hourly fact, which gets rewritten.
+
+    A date whose files have changed since the last call is judged anew from the fact itself, along
+    with the windows that reach into it from the evening before.
+    """
+    alerts, marker = warehouse.table(AREA, RAIN_ALERTS), warehouse.marker("alerted_files")
+    judged, current = marker.read() or {}, warehouse.hourly.versions()
+    changed = {day for day, _ in judged.items() ^ current.items()}
+    dates = {*changed, *_shifted(changed, -1), *([] if judged else alerts.partitions())}
+    if dates:
+        readings = warehouse.hourly.read({*dates, *_shifted(dates, 1)})
+        _judge(dates, _hourly_sums(readings).withColumn("batch_id", F.lit(0)), alerts)
+    marker.write(current)
+    return alerts.read().select(*RAIN_ALERTS.columns)
+
+
+def _judge(dates: Collection[str], entries: DataFrame, alerts: Table) -> None:
+    """Replace the alerts of the windows that start on these dates."""
+    is_judged = F.col("window_start").cast("date").isin([*map(date.fromisoformat, dates)])
+    with cached(_heavy_windows(entries).where(is_judged)) as raised:
+        alerts.replace_partitions(raised)
+        calm = alerts.read({*dates} - {*alerts.partitions_of(raised)})
+        alerts.empty_partitions(alerts.partitions_of(calm))
+
+
 def _hourly_sums(readings: DataFrame) -> DataFrame:
     hour = hour_start(hour_number(F.col("reading_time"))).alias("hour_start")
     return readings.groupBy("city_id", hour).agg(
@@ -98,5 +123,5 @@ def _heavy_windows(entries: DataFrame) -> DataFrame:
     )
 
 
-def _next_day(day: str) -> str:
-    return (date.fromisoformat(day) + timedelta(days=1)).isoformat()
+def _shifted(dates: Collection[str], days: int) -> list[str]:
+    return [(date.fromisoformat(day) + timedelta(days=days)).isoformat() for day in dates]

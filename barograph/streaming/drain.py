@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 
 
 def drain(
-    stream: DataFrame,
-    checkpoint: str,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None]
 ) -> None:
     """Hand everything that is available now to ``write_batch``, batch by batch, then return.
 
@@ -19,8 +16,7 @@ def drain(
     the same rows come again under the same batch id.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -8,20 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.text import utf8_text
-from barograph.jobs.refresh import merge_latest, roll_up_dates
-from barograph.plans.cleaning import fact_candidates
-from barograph.schemas import FACT_VALUES, HOURLY_HISTORY, MESSAGE_KEY, RECENCY
+from barograph.jobs.refresh import merge_latest, roll_up_days
+from barograph.operators.ranking import keep_latest
+from barograph.plans.cleaning import fact_candidates, fact_columns, valid_readings
+from barograph.schemas import CITY_BUCKETS, HOURLY_FACT, HOURLY_HISTORY, MESSAGE_KEY, RECENCY
+from barograph.session import cached
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
 
-LATEST_CONDITIONS = replace(HOURLY_HISTORY, name="latest_conditions", key=("city_id",))
+LATEST_CONDITIONS = replace(
+    HOURLY_FACT,
+    name="latest_conditions",
+    key=("city_id",),
+    partitioning=CITY_BUCKETS,
+    buckets=None,
+    key_ranges=False,
+)
+
+_NEWEST = ["reading_time", *RECENCY]
 
 
 def follow_hourly_fact(deliveries: DataFrame, cities: DataFrame, warehouse: Warehouse) -> None:
     """Merge each batch into the hourly fact, where only a later copy replaces a reading."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        merge_latest(_candidates(batch, cities), warehouse)
+        merge_latest(fact_candidates(_payloads(batch), cities), warehouse)
 
     drain(deliveries, warehouse.progress_path("hourly_fact"), write_batch)
 
@@ -33,7 +44,9 @@ def follow_facts(deliveries: DataFrame, cities: DataFrame, warehouse: Warehouse)
     """
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        roll_up_dates(merge_latest(_candidates(batch, cities), warehouse), warehouse)
+        with cached(fact_candidates(_payloads(batch), cities)) as incoming:
+            merge_latest(incoming, warehouse)
+            roll_up_days(incoming, warehouse)
 
     drain(deliveries, warehouse.progress_path("facts"), write_batch)
 
@@ -43,20 +56,26 @@ def follow_latest_conditions(
 ) -> DataFrame:
     """Keep and return each city's reading for the latest time, which no backfill can set back.
 
-    The state is one row per known city, so it lives in Spark's state store.
+    Every task reduces its messages to one per name before any is shuffled or joined, so a busy city
+    costs no more than a quiet one. Only the buckets of cities with a newer reading are written.
     """
     table = warehouse.table("warehouse", LATEST_CONDITIONS)
-    newest = F.max_by(F.struct("reading_time", *FACT_VALUES), F.struct("reading_time", *RECENCY))
-    latest = _candidates(deliveries, cities).groupBy("city_id").agg(newest.alias("reading"))
-    drain(
-        latest.select("city_id", "reading.*"),
-        warehouse.progress_path(LATEST_CONDITIONS.name),
-        lambda conditions, _: table.replace(conditions),
-        output_mode="complete",
-    )
-    return table.read()
 
+    def newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return keep_latest(stored.unionByName(arrived), ["city_id"], _NEWEST)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        newest = keep_latest(valid_readings(_payloads(batch)), ["city_name"], _NEWEST)
+        known = newest.join(cities.select("city_id", "city_name"), "city_name")
+        table.merge(fact_columns(known), newer)
 
-def _candidates(deliveries: DataFrame, cities: DataFrame) -> DataFrame:
-    payloads = deliveries.select(*MESSAGE_KEY, utf8_text(F.col("msg_value")).alias("raw_payload"))
-    return fact_candidates(payloads, cities)
+    drain(deliveries, warehouse.progress_path(LATEST_CONDITIONS.name), write_batch)
+    return table.read().select(*HOURLY_HISTORY.columns)
+
+
+def _payloads(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(
+        *MESSAGE_KEY,
+        F.col("msg_key").cast("string").alias("city_name"),
+        utf8_text(F.col("msg_value")).alias("raw_payload"),
+    )

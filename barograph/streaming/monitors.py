@@ -19,7 +19,7 @@ from barograph.schemas import (
     TableDefinition,
     by_utc_date,
 )
-from barograph.session import cached
+from barograph.session import cached, lookup_table
 from barograph.sources.table import Table
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
@@ -201,14 +201,8 @@ def _record(entries: DataFrame, ledger: Table) -> DataFrame:
     """Append entries, and return the ledger's distinct entries for the windows that they are in."""
     with cached(entries):
         ledger.append(entries)
-        windows = entries.select("window_start").distinct()
-        # One row per window: 144 for each day that the batch spans, at most.
-        touched = windows.select(
-            F.unix_micros("window_start"), _BY_WINDOW_DATE.derive().cast("string")
-        ).collect()
-    starts = ", ".join(f"timestamp_micros({start})" for start, _ in touched)
-    rows = ledger.read({day for _, day in touched})
-    return rows.where(f"window_start IN ({starts or 'NULL'})").distinct()
+        windows = lookup_table(entries.select("window_start").distinct())
+    return ledger.read_beside(windows).join(windows, "window_start", "left_semi").distinct()
 
 
 def _chain_sessions(activity: DataFrame) -> DataFrame:

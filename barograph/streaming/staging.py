@@ -9,11 +9,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.operators.numbering import number_rows
+from barograph.operators.documents import spread
+from barograph.operators.numbering import number_interleaved
 from barograph.operators.offsets import offset_spans, within_spans
 from barograph.plans.messages import distinct_messages, inspect_messages
 from barograph.schemas import MESSAGE_KEY
-from barograph.session import cached, concurrently
+from barograph.session import cached, concurrently, tasks_for
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
 from barograph.streaming.settled import SettledStaging
@@ -49,7 +50,7 @@ def load_staging(
     """Drain a stream of deliveries into staging, from where ``consumer`` last stopped.
 
     A new ``consumer`` name replays the topic. ``on_batch`` is told of each batch once it is
-    written, before its progress is recorded.
+    written, before its progress is recorded. A second load under the same name waits its turn.
     """
     reports = []
 
@@ -58,7 +59,8 @@ def load_staging(
         if on_batch:
             on_batch(reports[-1])
 
-    drain(deliveries, warehouse.progress_path(consumer), write_batch)
+    with warehouse.lease(f"consumer_{consumer}"):
+        drain(deliveries, warehouse.progress_path(consumer), write_batch)
     total = sum(reports, LoadReport())
     log.info("Of %d deliveries, %d were inserted and %d quarantined", *astuple(total))
     return total
@@ -68,27 +70,45 @@ def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LoadReport:
     """Store the messages of one batch that are not stored yet. The first write wins.
 
     Messages are looked up by partition and offset, not compared with the highest stored offset:
-    a hole left by an earlier, partial write is filled as well.
+    a hole left by an earlier, partial write is filled as well. Loaders take turns.
     """
-    settled = SettledStaging.of(warehouse)
-    with cached(deliveries):
-        spans, delivered, recent_id = concurrently(
-            warehouse.spark,
-            lambda: offset_spans(deliveries),
-            deliveries.count,
+    spark, key, is_loadable = warehouse.spark, list(MESSAGE_KEY), F.isnull("reason")
+    rejects_only = {name: F.when(~is_loadable, F.col(name)) for name in ("msg_key", "msg_value")}
+    inspected = inspect_messages(spread(deliveries)).withColumns(rejects_only)
+    with warehouse.lease("staging") as lease, cached(inspected):
+        settled = SettledStaging.of(warehouse)
+        spans, recent_id = concurrently(
+            spark,
+            lambda: offset_spans(inspected),
             lambda: warehouse.highest_staging_id(after=settled.through),
         )
-        key = list(MESSAGE_KEY)
         staged = warehouse.staged(after=None if settled.may_hold(spans) else settled.through)
         stored = staged.select(key).unionByName(warehouse.quarantine.read().select(key))
-        unseen = distinct_messages(deliveries).join(within_spans(stored, spans), key, "left_anti")
-        unseen = number_rows(inspect_messages(unseen), "id", max(settled.highest_id, recent_id) + 1)
-
-    is_loadable = F.isnull("reason")
-    report = LoadReport(delivered, *unseen.agg(F.count_if(is_loadable), F.count("reason")).first())
-    if report.inserted:
-        loadable = unseen.where(is_loadable)
-        warehouse.staging.append(loadable.withColumn("ingested_at", F.current_timestamp()))
-    if report.quarantined:
-        warehouse.quarantine.append(unseen.where(~is_loadable))
+        unseen = inspected.join(within_spans(stored, spans), key, "left_anti")
+        new = distinct_messages(unseen.select(*key, is_loadable.alias("loadable")))
+        outcomes = new.agg(F.count_if("loadable"), F.count_if(~F.col("loadable")))
+        delivered, counts = concurrently(spark, inspected.count, outcomes.first)
+        report = LoadReport(delivered, *counts)
+
+        def insert() -> None:
+            if report.inserted:
+                first_id = max(settled.highest_id, recent_id) + 1
+                rows = _staging_rows(unseen.where(is_loadable), first_id, report.inserted)
+                warehouse.staging.append(rows, arranged=True)
+
+        def set_aside() -> None:
+            if report.quarantined:
+                warehouse.quarantine.append(distinct_messages(unseen.where(~is_loadable)))
+
+        lease.confirm()
+        concurrently(spark, insert, set_aside)
     return report
+
+
+def _staging_rows(deliveries: DataFrame, first_id: int, messages: int) -> DataFrame:
+    """One range shuffle both drops the redeliveries and gives each file its own offsets."""
+    tasks = tasks_for(deliveries.sparkSession, messages)
+    payloads = deliveries.select(*MESSAGE_KEY, "city_name", "raw_payload")
+    unique = distinct_messages(payloads.repartitionByRange(tasks, *MESSAGE_KEY))
+    numbered = number_interleaved(unique, "id", first_id, tasks)
+    return numbered.withColumn("ingested_at", F.current_timestamp())

@@ -41,11 +41,13 @@ NOT_UTF8 = [b"\xff\xfe", b'{"city_name": "\xc3"}']
 
 TEMPERATURES = [9.5, 10.0, 10.1, 12.25, 15.0]
 
+FEEDS = [("current", None), ("hourly", 10), ("hourly", 3)]
+
 START = datetime(2026, 3, 28, 22, tzinfo=UTC)
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> None:
-    """Write all nine input tables."""
+    """Write all ten input tables."""
     tables = _Maker(Random(seed))
     for definition, rows in [
         (schemas.CITIES, tables.cities),
@@ -57,6 +59,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         (schemas.TOPIC, tables.topic()),
         (schemas.STAGING, tables.staging()),
         (schemas.HOURLY_HISTORY, tables.hourly()),
+        (schemas.SERVICE_RECORDINGS, tables.recordings()),
     ]:
         rows = list(rows)
         tables.random.shuffle(rows)
@@ -158,6 +161,21 @@ class _Maker:
         city = self.maybe(self.city(), [None, ABSENT, 5, True, [BUSY]], 0.05)
         return payload(city, fetched_at=fetched, Extra=extra, **fields)
 
+    def recordings(self) -> list[tuple]:
+        asked = [(*place[1:], *feed) for place in self.registry() for feed in FEEDS]
+        attempts = [(*request, attempt) for request in asked for attempt in range(5)]
+        recorded = [row for row in attempts for _ in range(self.maybe(1, [0, 2], 0.3))]
+        return [
+            (
+                number,
+                *attempt,
+                self.maybe(80, [15_000, 15_001, 30_001], 0.3),
+                self.maybe(200, [None, 400, 429, 503], 0.5),
+                self.maybe(f"body {number}", [None]),
+            )
+            for number, attempt in enumerate(recorded)
+        ]
+
     def measures(self) -> dict:
         return measures(
             self.maybe(self.random.choice(TIMES + ODD_TIMES), BAD_TIMES),

@@ -41,13 +41,17 @@ def test_a_failed_call_is_retried_and_reaches_the_reports(run, warehouse, tmp_pa
     cli.main(["query", "avg_wind_speed", warehouse.root, "--output", str(tmp_path / "wind")])
     assert_rows(pq.read_table(tmp_path / "wind"), [("Alder", 10.0), ("Birch, Upper", 10.0)])
 
+    assert run("follow", "rain-alerts") == run("stale") == cli.SUCCESS
+    assert run("stale", "--as-of", "2999-01-01T00:00+00:00") == cli.SOME_FEEDS_SILENT
     assert run("follow", "delivery-audit") == cli.SUCCESS
     audited = pq.read_table(f"{warehouse.root}/monitoring/delivery_audit", columns=["staging_id"])
     assert_rows(audited, warehouse.staged().select("id"))
 
 
-def test_a_backfill_can_ask_for_the_gaps_alone(run, warehouse):
+def test_a_backfill_can_ask_for_the_gaps_alone(run, warehouse, capsys):
     run("backfill", "--days-back", 1, "--attempts", 1, silent=51.0)
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|history|true|NULL|2|1|24|\n|history|false|Alder|1|0|24|" in shown
     run("refresh", "--incremental")
     assert run("backfill", "--days-back", 1, "--gaps-before", "2026-01-05") == cli.SUCCESS
     run("archive", "9999-01-01")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import json
+from datetime import date, timedelta
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from barograph import schemas
 from barograph.jobs import ingest
 from barograph.plans import quality, requests, responses
-from barograph.plans.messages import decode_readings
+from barograph.plans.messages import decode_readings, with_flat_reading
 from barograph.sources import service
 from barograph.sources.service import HttpTransport, WeatherService
 from barograph.sources.topic import KafkaTopic, from_kafka_records
@@ -97,6 +99,51 @@ def test_each_call_is_landed_once_and_a_rerun_makes_only_the_missing_ones(wareho
     }
 
 
+def test_a_run_that_stops_halfway_repeats_only_the_unlanded_calls(spark, warehouse):
+    towns = frame(spark, schemas.REGISTRY, [(f"Town {n}", float(n), 0.0) for n in range(30)])
+    landing, wanted = warehouse.landing("run"), requests.request_table(towns, feeds=("live",))
+    asked = []
+
+    def stop_at_the_third_chunk(chunk):
+        asked.append(chunk.count())
+        if len(asked) == 3:
+            raise InterruptedError
+        return WeatherService(ScriptedService(), tasks=2).fetch(chunk)
+
+    stopping = SimpleNamespace(calls_per_landing=10, fetch=stop_at_the_third_chunk)
+    with pytest.raises(InterruptedError):
+        ingest.land_responses(wanted, stopping, landing)
+    assert landing.read().count() == sum(asked[:2]) > 0
+    landed = ingest.land_responses(wanted, stopping, landing)
+    assert sum(asked[3:]) == asked[2]
+    assert_rows(landed.select("request_id"), [[number] for number in range(1, 31)])
+
+
+def test_only_open_failures_that_may_pass_are_retried(spark):
+    # Each city's history calls, as the day on which they were made, days back and status.
+    calls = {
+        "refused": [(0, 10, 400)],
+        "overloaded": [(0, 10, 429)],
+        "refused later": [(0, 10, 503), (0, 10, 404)],
+        "barely covered": [(0, 30, None), (1, 1, 200)],
+        "a day short": [(0, 30, 503), (2, 31, 200)],
+        "covered": [(0, 30, 503), (2, 32, 200)],
+        "covered too early": [(0, 30, 200), (1, 5, 500)],
+    }
+    body = json.dumps({"hourly": hours(1)})
+    flat = [(city, *call) for city in calls for call in calls[city]]
+    rows = [
+        (number, city, days_back, NOON + timedelta(days=day), status, body)
+        for number, (city, day, days_back, status) in enumerate(flat)
+    ]
+    towns = frame(spark, schemas.REGISTRY, [(city, 0.0, 0.0) for city in calls])
+    made = responses.history_calls(frame(spark, schemas.HISTORY_RESPONSES, rows), towns)
+    assert_rows(
+        responses.retry_requests(made, towns, date(2026, 1, 8)).select("city_name", "past_days"),
+        [("overloaded", 13), ("barely covered", 33), ("a day short", 33), ("covered too early", 7)],
+    )
+
+
 def test_negative_days_back_is_refused(registry):
     with pytest.raises(ValueError):
         requests.request_table(registry, days_back=-1)
@@ -145,8 +192,12 @@ def test_the_hourly_job_goes_on_past_failures_and_reports_them(spark, registry,
     assert json.loads(text) == {
         **{"city_name": "Alder", "latitude": 50.0, "longitude": 8.0},
         "fetched_at": "2026-01-05T12:00:00.000000+00:00",
-        **measures(temperature=None, weather_code=None),
+        **measures(temperature=None, weather_code=3.0),
     }
+    assert '"weather_code":3.0,' in text and '"relative_humidity_2m":80,' in text
+    staged = with_flat_reading(warehouse.staged(), F.col("raw_payload"))
+    cedar = staged.where("city_name = 'Cedar'").first()
+    assert '"temperature_2m":"7"' in cedar.raw_payload and cedar.temperature_2m is None
     assert load_staging(topic.stream(), warehouse) == LoadReport()
 
 
@@ -203,6 +254,8 @@ def test_kafka_is_asked_for_durable_writes_and_the_whole_topic(spark):
         "subscribe": "weather_raw",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "100",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "maxRecordsPerPartition": "1000000",
     }
     record = {"key": "binary", "value": "binary", "topic": "string", "partition": "int"}
     record |= {"offset": "bigint", "timestamp": "timestamp_ltz", "timestampType": "int"}

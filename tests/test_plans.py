@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.operators.offsets import OffsetSpan, within_spans
 from barograph.plans import cleaning
+from barograph.plans.responses import live_calls
 from barograph.queries.catalog import all_queries
+from barograph.session import PARSE_TASKS_SETTING
 from barograph.sources.dataset import Dataset
+from tests.builders import NOON, frame, payload
 from tests.comparison import rows_of
 
 # The columns of the hourly fact that each standard report needs.
@@ -70,3 +75,20 @@ def test_the_files_of_one_load_hold_separate_ranges_of_offsets(data, warehouse,
     files = [file for _, _, file in sorted(rows_of(stored))]
     assert files == sorted(files)
     assert max(map(files.count, set(files))) < len(files) / 3
+
+
+def test_a_busy_city_is_spread_without_broadcasts_or_adaptive_plans(spark, setting):
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(PARSE_TASKS_SETTING, "")
+    names = [f"Town {number % 1_000 if number % 3 else 0}" for number in range(6_000)]
+    cities = frame(spark, schemas.CITIES, [(n, f"Town {n}", 0.0, 0.0) for n in range(1_000)])
+    staged = [(n, name, payload(name), 0, n, NOON) for n, name in enumerate(names)]
+    answered = [(n, name, NOON, 200, "{}") for n, name in enumerate(names)]
+    for joined in (
+        cleaning.fact_candidates(frame(spark, schemas.STAGING, staged), cities),
+        live_calls(frame(spark, schemas.CURRENT_RESPONSES, answered), cities.drop("city_id")),
+    ):
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == len(names) and len(sizes) == 32 and max(sizes) < 2 * median(sizes)

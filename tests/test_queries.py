@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -12,10 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from barograph.queries.catalog import all_queries, duckdb_sql, has_sql
+from barograph.schemas import MEASURES
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 QUERIES = all_queries()
 
+TOTALS_OF_NOTHING = {"approx_temperature_quantiles": [(None, 0, None, None, None)]}
+
 STAGED = "id, city_name, raw_payload, kafka_partition, kafka_offset, ingested_at"
 
 
@@ -63,7 +67,8 @@ def test_query_matches_its_sql(results, folders, tables, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_query_without_sql_copes_with(results, tables, name):
-    assert (results[tables, name].result().num_rows == 0) == (tables == "empty")
+    rows = rows_of(results[tables, name].result())
+    assert (rows == TOTALS_OF_NOTHING.get(name, [])) == (tables == "empty")
 
 
 def test_every_query_without_sql_has_a_test_of_its_own():
@@ -71,6 +76,40 @@ def test_every_query_without_sql_has_a_test_of_its_own():
     assert untested == []
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_fetch_responses(spark, folders, tables):
+    landed = QUERIES["fetch_responses"](spark, folders[tables]).toArrow()
+    answers = landed.select(["feed", "city_name", "attempts", "http_status", "body"])
+    assert_rows(answers, sql_rows(folders[tables], duckdb_sql("replayed_calls")))
+    assert len(landed["request_id"].unique()) == landed.num_rows
+    assert landed["http_status"].is_null() == landed["error"].is_valid()
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_overlapping_ingest(spark, folders, tables):
+    folder, fields = folders[tables], ["time", *MEASURES]
+    kinds = {str: "string", int: "integer", float: "decimal", bool: "boolean"}
+    kinds |= {type(None): "null", list: "array", dict: "object"}
+    bodies = {
+        feed: dict(sql_rows(folder, f"SELECT request_id, body FROM {table}_responses"))
+        for feed, table in [("live", "current"), ("history", "history")]
+    }
+    entries = f"""
+        SELECT feed, request_id, position, city_name, fetched_at, local_time, {", ".join(MEASURES)}
+        FROM ({duckdb_sql("call_entries")}) WHERE forecast_hour IS NULL"""
+    expected = []
+    for feed, request_id, position, *reading in sql_rows(folder, entries):
+        section = json.loads(bodies[feed][request_id])["current" if feed == "live" else "hourly"]
+        sent = [section[field] if feed == "live" else section[field][position] for field in fields]
+        expected.append((json.dumps(sent), *reading, ",".join(kinds[type(one)] for one in sent)))
+
+    staged = rows_of(QUERIES["overlapping_ingest"](spark, folder))
+    found = [(json.dumps([json.loads(row[3])[f] for f in fields]), *row[4:]) for row in staged]
+    assert_rows(found, expected)
+    assert len({row[0] for row in staged}) == len({row[1:3] for row in staged}) == len(staged)
+    assert len({(row[4], row[1]) for row in staged}) == len({row[4] for row in staged})
+
+
 def test_publish_readings(run, sql):
     published = rows_of(run("publish_readings"))
     assert_rows([row[4:] for row in published], sql("FROM weather_readings"))

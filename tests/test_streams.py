@@ -14,12 +14,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from barograph.jobs.refresh import refresh_hourly
 from barograph.queries.catalog import duckdb_sql
-from barograph.schemas import HOURLY_HISTORY, STAGING, TOPIC, TableDefinition
+from barograph.schemas import CITIES, HOURLY_HISTORY, STAGING, TOPIC, TableDefinition
 from barograph.sources.dataset import Dataset
+from barograph.sources.files import BATCH_SETTING
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming import alerts, facts, monitors
-from tests.builders import arrow, delivery, fact, payload
+from barograph.streaming.staging import LoadReport, load_staging
+from tests.builders import arrow, delivery, fact, frame, payload, staged
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -131,3 +134,49 @@ def test_a_late_correction_withdraws_the_alerts_of_its_windows(spark, tmp_path,
 
     assert_rows(report("2026-01-02T00:30", 20.0), [(19,), (20,), (21,), (22,), (23,), (0,)])
     assert_rows(report("2026-01-01T23:00", -0.5), [(0,)])
+
+
+def test_a_redelivery_writes_nothing_and_a_revision_only_its_bucket(spark, tmp_path, warehouse):
+    cities = frame(spark, CITIES, [(1, "Alder", 0.0, 0.0), (5_000, "Birch", 0.0, 0.0)])
+
+    def files_after(*rows: tuple) -> set[Path]:
+        arrive(tmp_path, TOPIC, arrow(TOPIC, rows))
+        for follow in (facts.follow_facts, facts.follow_latest_conditions):
+            follow(Dataset(spark, str(tmp_path)).stream(TOPIC), cities, warehouse)
+        return set(Path(warehouse.root, "warehouse").rglob("*.parquet"))
+
+    first = files_after(delivery(0, payload("Alder")), delivery(1, payload("Birch")))
+    older_copy = delivery(2, payload("Birch", temperature=9.0, fetched_at=None))
+    assert files_after(delivery(0, payload("Alder")), older_copy) == first
+    revised = files_after(delivery(3, payload("Birch", temperature=7.0)))
+    assert [path.parent.name for path in first - revised] == ["city_bucket=4"] * 3
+    assert_rows(warehouse.daily.read().select("max_temperature_c"), [(5.0,), (7.0,)])
+
+
+def test_a_stop_resumes_in_the_middle_of_a_backlog(spark, tmp_path, warehouse, setting):
+    setting(BATCH_SETTING, 1)
+    for offset in range(3):
+        arrive(tmp_path, TOPIC, arrow(TOPIC, [delivery(offset, payload())]))
+    backlog, batches = Dataset(spark, str(tmp_path)).stream(TOPIC), []
+
+    def stop_at_the_second(report: LoadReport) -> None:
+        batches.append(report)
+        assert len(batches) < 2
+
+    with pytest.raises(StreamingQueryException):
+        load_staging(backlog, warehouse, on_batch=stop_at_the_second)
+    assert load_staging(backlog, warehouse) == LoadReport(delivered=2, inserted=1)
+
+
+def test_alerts_follow_a_warehouse_through_its_refreshes(spark, warehouse):
+    def alerted_hours(*rain: float) -> DataFrame:
+        times = "2026-01-01T23:00", "2026-01-02T01:00"
+        texts = [payload(time=times[at], precipitation=mm) for at, mm in enumerate(rain)]
+        staging = frame(spark, STAGING, [staged(*row) for row in enumerate(texts)])
+        refresh_hourly(staging, frame(spark, CITIES, [(1, "Alder", 0.0, 0.0)]), warehouse)
+        return alerts.refresh_rain_alerts(warehouse).selectExpr("hour(window_start)")
+
+    assert_rows(alerted_hours(12.0), [])
+    assert_rows(alerted_hours(12.0), [])
+    assert_rows(alerted_hours(12.0, 8.0), [(20,), (21,), (22,), (23,)])
+    assert_rows(alerted_hours(12.0), [])

@@ -9,8 +9,10 @@ import pytest
 
 from barograph import schemas
 from barograph.jobs import refresh, reporting, seed
+from barograph.jobs.batches import load_checked_batch
 from barograph.operators.constraints import ConstraintViolation
-from barograph.plans import cleaning, rollups
+from barograph.plans import cleaning, quality, rollups
+from barograph.plans.drift import payload_schema_drift
 from barograph.sources.table import Table
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.staging import LoadReport, stage_deliveries
@@ -63,7 +65,7 @@ def assert_up_to_date(warehouse, staging, cities):
 
 
 def files_of(warehouse, day: str) -> set[Path]:
-    return set(Path(warehouse.root).glob(f"warehouse/*/reading_date={day}/*.parquet"))
+    return set(Path(warehouse.root).glob(f"warehouse/*/reading_date={day}/*/*.parquet"))
 
 
 def test_twelve_deliveries_give_the_reports_worked_out_by_hand(spark, cities, warehouse):
@@ -143,6 +145,45 @@ def test_the_rest_of_a_half_written_load_is_applied_later(staging, cities, wareh
     assert_up_to_date(warehouse, staging, cities)
 
 
+def test_a_load_stamped_in_the_future_hides_no_later_one(spark, cities, warehouse):
+    rows = [staged(1, payload("Alder"), day=9_000), staged(2, payload("Birch"))]
+    for row in rows:
+        warehouse.staging.append(frame(spark, schemas.STAGING, [row]))
+        increment = refresh.refresh_incrementally(warehouse.staged(), cities, warehouse)
+        assert_rows(increment.touched.select("city_id"), [row[:1]])
+    assert_up_to_date(warehouse, warehouse.staged(), cities)
+
+
+def test_a_city_imported_into_a_gap_gets_its_earlier_readings(staging, cities, warehouse):
+    refresh.refresh_facts(staging, cities.where("city_id <> 2"), warehouse)
+    assert refresh.refresh_incrementally(staging, cities, warehouse).dates == ["2020-01-01"]
+    assert_up_to_date(warehouse, staging, cities)
+
+
+def test_a_repeated_staging_id_is_reported(spark, cities):
+    rows = [staged(1, payload()), (1, *staged(2, payload())[1:])]
+    hourly = frame(spark, schemas.HOURLY_HISTORY, [])
+    audits = quality.integrity(frame(spark, schemas.STAGING, rows), cities, hourly)
+    assert_rows(audits.where("duplicate_rows > 0"), [("weather_raw", 2, 0, 1, 0)])
+
+
+def test_nested_fields_do_not_upset_the_types_of_a_payload(spark):
+    text = payload(temperature="7")[:-1] + r', "extra": {"a": 1, "a": 2}, "\"": "{}", "e": 1e400}'
+    drift = payload_schema_drift(frame(spark, schemas.STAGING, [staged(1, text)]))
+    types = dict(rows_of(drift.select("field_name", "json_type")))
+    expected = {"extra": "object", '"': "string", "e": "decimal", "temperature_2m": "string"}
+    assert len(types) == 13 and types == types | expected | {"weather_code": "integer"}
+
+
+def test_loading_a_batch_again_leaves_the_same_two_tables(spark, cities, warehouse):
+    reading = ("Alder", 1.0, 2.0, None, "2026-01-05T12:00", 5.0, None, None, None, None)
+    batch = frame(spark, schemas.READINGS, [reading, reading, ("Nowhere", *reading[1:])])
+    for _ in range(2):
+        report = load_checked_batch(batch, cities, warehouse, "monday")
+        assert report.outcomes == {"loaded": 1, "duplicate": 1, "unknown_city": 1}
+        assert rows_of(report.loaded) == [reading] and report.refused.count() == 2
+
+
 def test_an_increment_repairs_a_full_refresh_that_stopped(staging, cities, warehouse, monkeypatch):
     refresh.refresh_facts(staging, cities, warehouse)
 
@@ -167,7 +208,7 @@ def test_an_increment_that_stops_inside_a_swap_loses_nothing(
     def stop_after_removing_the_old_rows(table, rows):
         writes.append(table)
         if len(writes) == failing_write:
-            table.empty_partitions(["2026-01-03"])
+            table.empty_partitions(table.partitions_of(rows))
             raise InterruptedError
         replace_partitions(table, rows)
 
