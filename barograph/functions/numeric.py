@@ -17,7 +17,7 @@ _MILLIONTHS_PER_HUNDREDTH = 10_000
 _LIMB_BITS = 26
 _LIMB = 2**_LIMB_BITS
 _WHOLE_LIMBS = 5
-_RADIXES = [*[_LIMB] * _WHOLE_LIMBS, 10**6, _LIMB]
+_RADIXES = (*[_LIMB] * _WHOLE_LIMBS, 10**6, _LIMB)
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -63,14 +63,21 @@ def _rounded_ratio(limbs: list[Column], divisor: Column) -> Column:
     A sum of doubles depends on the partitioning; sums of integers cannot. A total of over 38 digits
     has no decimals left to round in a double, and is only converted.
     """
-    total, huge = F.lit(0).cast("decimal(38,0)"), F.lit(0.0)
-    for radix, limb in zip(_RADIXES, limbs, strict=True):
-        total = F.try_add(F.try_multiply(total, F.lit(radix)), F.sum(limb))
-        huge = huge * radix + F.sum(limb)
-    step = F.nullifzero(divisor) * _MILLIONTHS_PER_HUNDREDTH
+    sums = F.array(*map(F.sum, limbs)).alias("sum")
+    digits = F.arrays_zip(sums, F.expr(f"array{_RADIXES}").alias("radix"))
+
+    def put_together(data_type: str) -> Column:
+        return F.aggregate(
+            digits,
+            F.lit(0).cast(data_type),
+            lambda upper, digit: F.try_add(F.try_multiply(upper, digit["radix"]), digit["sum"]),
+        )
+
+    total, step = put_together("decimal(38,0)"), F.nullifzero(divisor) * _MILLIONTHS_PER_HUNDREDTH
     nudged = F.try_add(F.abs(total), divisor * (_MILLIONTHS_PER_HUNDREDTH // 2))
     hundredths = F.try_divide(nudged - nudged % step, step).cast("double") * F.signum(total)
-    return F.coalesce(hundredths, huge / step) / 100 + 0.0
+    # Adding zero turns a negative zero into a plain one.
+    return F.coalesce(hundredths, put_together("double") / step) / 100 + 0.0
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

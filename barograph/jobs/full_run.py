@@ -33,8 +33,11 @@ def run_all(data: Dataset, topic: Topic, warehouse: Warehouse) -> RunReport:
     reduced to one by the refresh.
     """
     warehouse.create()
-    history = history_calls(data.history_responses, data.registry)
-    live = live_calls(data.current_responses, data.registry)
+    history, live = concurrently(
+        warehouse.spark,
+        lambda: history_calls(data.history_responses, data.registry),
+        lambda: live_calls(data.current_responses, data.registry),
+    )
     ingest, _ = concurrently(
         warehouse.spark,
         lambda: ingest_calls(history.unionByName(live), topic, warehouse),

@@ -122,9 +122,10 @@ def ingest_calls(calls: DataFrame, topic: Topic, warehouse: Warehouse) -> Ingest
         with warehouse.lease("call_log"):
             warehouse.call_log.append(calls.withColumn("logged_at", F.current_timestamp()))
 
-    publication = publish_calls(calls, topic)
+    spark = warehouse.spark
+    publication, deliveries = concurrently(spark, lambda: publish_calls(calls, topic), topic.stream)
     load, *_ = concurrently(
-        warehouse.spark, lambda: load_staging(topic.stream(), warehouse), log_calls, publication.log
+        spark, lambda: load_staging(deliveries, warehouse), log_calls, publication.log
     )
     return IngestReport(publication, load)
 

@@ -151,11 +151,12 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _calls(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     data = Dataset(spark, data_dir)
-    return (
-        responses.live_calls(data.current_responses, data.registry),
-        responses.history_calls(data.history_responses, data.registry),
+    return concurrently(
+        spark,
+        lambda: responses.live_calls(data.current_responses, data.registry),
+        lambda: responses.history_calls(data.history_responses, data.registry),
     )
 
 

@@ -18,6 +18,19 @@ from barograph.sources import files
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Merged:
+    """The innermost folders that a merge's rows belong in, and those that it had to write."""
+
+    touched: list[str]
+    written: list[str]
+
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that the rows belong in."""
+        return sorted({folder.split("/")[0].partition("=")[2] for folder in self.touched})
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table with one writer at a time.
@@ -71,7 +84,11 @@ class Table:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions, or buckets, that ``rows`` belong in."""
-        return self._read(self._present(self._folders_of(rows)))
+        return self.read_folders(self._folders_of(rows))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The stored rows of the folders that a merge reported."""
+        return self._read(self._present(folders))
 
     def stream(self) -> DataFrame:
         """The rows as they are appended. A table that gets rewritten would repeat them."""
@@ -101,13 +118,13 @@ class Table:
         concurrently(self.spark, *[partial(overwrite, value) for value in present])
         self._register()
 
-    def upsert(self, rows: DataFrame) -> list[str]:
+    def upsert(self, rows: DataFrame) -> Merged:
         """Insert rows, replacing stored ones that have the same key. See :meth:`merge`."""
         key = list(self.definition.key)
         return self.merge(rows, lambda old, new: old.join(new, key, "left_anti").unionByName(new))
 
-    def merge(self, rows: DataFrame, combine: Combine) -> list[str]:
-        """Store ``combine(stored, rows)`` for the keys of ``rows``, and return their partitions.
+    def merge(self, rows: DataFrame, combine: Combine) -> Merged:
+        """Store ``combine(stored, rows)`` for the keys of ``rows``.
 
         ``combine`` must give one row per key. Rows that come out as they are stored cause no write.
         New keys are appended, and a folder is rewritten only if a row in it has changed.
@@ -118,10 +135,10 @@ class Table:
             present = self._present(touched)
             stored = self._typed(self._read(present))
             if present:
-                self._apply(self._changes(stored, incoming, combine))
-            elif touched:
+                return Merged(touched, self._apply(self._changes(stored, incoming, combine)))
+            if touched:
                 self.append(combine(stored, incoming))
-        return sorted({folder.split("/")[0].partition("=")[2] for folder in touched})
+            return Merged(touched, touched)
 
     def _changes(self, stored: DataFrame, incoming: DataFrame, combine: Combine) -> DataFrame:
         """The combined rows that differ from those stored, and whether each ``_replaces`` one."""
@@ -133,7 +150,7 @@ class Table:
             changed = compared.where(~whole.eqNullSafe(F.col("_stored")))
             return materialize(changed.withColumns(notes).drop("_stored"))
 
-    def _apply(self, changes: DataFrame) -> None:
+    def _apply(self, changes: DataFrame) -> list[str]:
         by_folder = changes.groupBy("_folder").agg(F.bool_or("_replaces").alias("_rewritten"))
         is_rewritten = dict(by_folder.collect())
         changes = changes.join(F.broadcast(by_folder), "_folder")
@@ -142,6 +159,7 @@ class Table:
         if rewritten := self._present(filter(is_rewritten.get, is_rewritten)):
             kept = self._read(rewritten).join(changes, list(self.definition.key), "left_anti")
             self._swap_in(self._typed(kept).union(self._typed(changes.where("_rewritten"))))
+        return list(is_rewritten)
 
     def finish_merge(self) -> None:
         """Swap in the rows that a merge saved, if it has not done so itself."""

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.text import utf8_text
-from barograph.jobs.refresh import merge_latest, roll_up_days
+from barograph.jobs.refresh import merge_into_facts, merge_latest
 from barograph.operators.ranking import keep_latest
 from barograph.plans.cleaning import fact_candidates, fact_columns, valid_readings
 from barograph.schemas import CITY_BUCKETS, HOURLY_FACT, HOURLY_HISTORY, MESSAGE_KEY, RECENCY
-from barograph.session import cached
 from barograph.sources.warehouse import Warehouse
 from barograph.streaming.drain import drain
 
@@ -44,9 +43,7 @@ def follow_facts(deliveries: DataFrame, cities: DataFrame, warehouse: Warehouse)
     """
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(fact_candidates(_payloads(batch), cities)) as incoming:
-            merge_latest(incoming, warehouse)
-            roll_up_days(incoming, warehouse)
+        merge_into_facts(fact_candidates(_payloads(batch), cities), warehouse)
 
     drain(deliveries, warehouse.progress_path("facts"), write_batch)
 

@@ -9,7 +9,6 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.operators.documents import spread
 from barograph.operators.numbering import number_interleaved
 from barograph.operators.offsets import offset_spans, within_spans
 from barograph.plans.messages import distinct_messages, inspect_messages
@@ -74,7 +73,7 @@ def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LoadReport:
     """
     spark, key, is_loadable = warehouse.spark, list(MESSAGE_KEY), F.isnull("reason")
     rejects_only = {name: F.when(~is_loadable, F.col(name)) for name in ("msg_key", "msg_value")}
-    inspected = inspect_messages(spread(deliveries)).withColumns(rejects_only)
+    inspected = inspect_messages(deliveries).withColumns(rejects_only)
     with warehouse.lease("staging") as lease, cached(inspected):
         settled = SettledStaging.of(warehouse)
         spans, recent_id = concurrently(
