@@ -17,7 +17,12 @@ ROW_KEY_FIELD = f"{ROW_KEY} struct<doc_id: bigint, text_hash: bigint>"
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Each row's ``row_key`` and ``text``, which is never null, and any ``more`` columns."""
-    return docs.select(_row_key(docs).alias(ROW_KEY), _text(docs).alias("text"), *more)
+    return docs.select(_row_key(docs).alias(ROW_KEY), text_of(docs), *more)
+
+
+def text_of(docs: DataFrame) -> Column:
+    """The column ``text``, with the empty text for null."""
+    return F.coalesce(docs["text"], F.lit("")).alias("text")
 
 
 def doc_id() -> Column:
@@ -78,10 +83,6 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return rows_except(docs, touched).union(survivors.select("whole.*"))
 
 
-def _text(docs: DataFrame) -> Column:
-    return F.coalesce(docs["text"], F.lit(""))
-
-
 def _row_key(docs: DataFrame) -> Column:
-    text_hash = F.xxhash64(_text(docs)).alias("text_hash")
+    text_hash = F.xxhash64(text_of(docs)).alias("text_hash")
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), text_hash)

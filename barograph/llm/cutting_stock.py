@@ -5,6 +5,7 @@ The work depends on the number of different sizes, and not on the number of piec
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping
 
@@ -19,6 +20,32 @@ _TOLERANCE = 1e-6
 _PIVOTS_PER_SIZE = 100
 
 
+def plan_with_cuts(
+    demand: Mapping[int, int], capacity: int, max_waste: float
+) -> tuple[dict[int, Pattern], Counter[Pattern]]:
+    """The parts into which to cut some sizes, and the plan for all pieces after that.
+
+    Whole pieces may not fit together, as when most are just over half a bin. While the plan takes
+    ``max_waste`` more bins than a perfect one, the largest awkward size of each wasteful pattern
+    has a power of two cut off, since those fill a bin exactly.
+    """
+    parts = {size: (size,) for size in demand}
+    perfect = sum(size * pieces for size, pieces in demand.items()) / capacity
+    while True:
+        after_cuts: Counter[int] = Counter()
+        for size, pieces in demand.items():
+            after_cuts.update(dict.fromkeys(parts[size], pieces))
+        plan = plan_patterns(after_cuts, capacity)
+        wasteful = [pattern for pattern in plan if sum(pattern) * (1 + max_waste) < capacity]
+        awkward = {max(size * (size.bit_count() > 1) for size in pattern) for pattern in wasteful}
+        if plan.total() <= math.ceil(perfect * (1 + max_waste)) + 1 or not any(awkward):
+            return {size: cut for size, cut in parts.items() if len(cut) > 1}, plan
+        for size, (*first, last) in parts.items():
+            if last in awkward:
+                power = 1 << (last.bit_length() - 1)
+                parts[size] = (*first, power, last - power)
+
+
 def plan_patterns(demand: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many bins to fill with each pattern of sizes, so that every piece has a place.
 

@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences, as a cutting-stock problem.
 
-``assemble_sequences(place_pieces(cut_documents(docs, end_id)), pad_id)`` gives the sequences.
+``assemble_sequences(pack_documents(docs, end_id), pad_id)`` gives the sequences.
 Ids are held as little-endian unsigned 32-bit integers in binary columns.
 """
 
@@ -8,96 +8,90 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.llm.arrays import Ragged, ranges
-from barograph.llm.cutting_stock import Pattern, plan_patterns
+from barograph.llm.corpus import text_of
+from barograph.llm.cutting_stock import Pattern, plan_with_cuts
 from barograph.llm.tasks import Columns, arrow_schema, map_texts, share
 from barograph.llm.tokenizer import ID_TYPE, TextEncoder
 from barograph.operators.ordered import OrderedGroups
 from barograph.session import materialize
 
-SEQUENCE_TOKENS = 1024
-LENGTH_CLASSES = 256
-
 _BATCH_BYTES = 2 * 2**20
+_PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, size long"
 _SEAT_SCHEMA = "size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
 
 
-def cut_documents(
-    docs: DataFrame, end_id: int, piece_tokens: int = SEQUENCE_TOKENS, vocabulary: str | None = None
-) -> DataFrame:
-    """Encode each row, append ``end_id``, and cut after every ``piece_tokens`` ids.
+@dataclass(frozen=True)
+class Packing:
+    """Sequences of ``capacity`` tokens.
 
-    Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens`` per piece. A null or empty
-    text is one piece of just ``end_id``. Repeated rows and rows without an id are cut like any
-    other. By default a document that fits a sequence stays whole; shorter pieces pack tighter.
+    Planning rounds lengths up to ``length_classes`` sizes, which by default pads a piece by three
+    tokens at most. Pieces are cut further only if padding would exceed about ``max_padding``.
     """
-    encoder = share(docs.sparkSession, TextEncoder(vocabulary))
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        ids = encoder.value.encode(batch["text"], end_id)
-        pieces = -(-ids.lengths // piece_tokens)
-        owners, starts = np.repeat(np.arange(len(ids)), pieces), piece_tokens * ranges(0, pieces)
-        lengths = np.minimum(ids.lengths[owners] - starts, piece_tokens)
-        return {
-            "doc_id": batch["doc_id"].take(owners),
-            "start": starts,
-            "length": lengths,
-            "ids": Ragged.of_lengths(ids.values, lengths).to_binary(),
-            "doc_tokens": ids.lengths[owners],
-        }
-
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema, _BATCH_BYTES)
-
-
-def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_classes: int = LENGTH_CLASSES
+    capacity: int = 1024
+    length_classes: int = 256
+    max_padding: float = 0.01
+
+    @property
+    def unit(self) -> int:
+        """The tokens in one step of size."""
+        return math.ceil(self.capacity / self.length_classes)
+
+    @property
+    def units(self) -> int:
+        """The size of a sequence."""
+        return self.capacity // self.unit
+
+
+def pack_documents(
+    docs: DataFrame,
+    end_id: int,
+    packing: Packing = Packing(),
+    vocabulary: str | None = None,
+    summarise: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
-    """Give every piece a ``sequence_id`` from 0, and an ``offset`` that leaves no gap there.
+    """Encode each row, append ``end_id``, cut it into pieces and place those in sequences.
+
+    Returns per piece ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, a ``sequence_id``
+    from 0 and an ``offset`` that leaves no gap. A null or empty text is one piece of just
+    ``end_id``. Repeated rows and rows without an id are packed like any other. ``summarise`` may
+    replace the ids by something smaller before they are shuffled.
 
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. All its columns
-    are kept. Lengths are rounded up to ``length_classes`` sizes, and only their histogram is
-    collected. The plan for it gives each size a list of seats, which its pieces take in the order
-    of id and start.
+    A document is cut after every full sequence. Only the histogram of the pieces' sizes is
+    collected. Its plan gives each size a list of seats, which the pieces of that size take in the
+    order of id and start. If the plan needs further cuts, the texts are encoded a second time.
     """
-    unit = math.ceil(capacity / length_classes)
-    units, length = capacity // unit, F.col("piece.length")
-    size = F.when(length.between(1, capacity), F.least(F.ceil(length / unit), F.lit(units)))
-    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    sized = materialize(wrapped.withColumns({"size": size, "tie": F.xxhash64("piece")}))
-    demand = dict(sized.groupBy("size").count().collect())
-    if None in demand:
-        raise ValueError(f"{demand[None]} pieces have no length from 1 to {capacity}")
-
-    order = ["piece.doc_id", "piece.start", "tie"]
-    ranked = OrderedGroups.sorted_by(sized, ["size"], order).total_before("rank", F.lit(1)).rows
-    # A plan has about two patterns per size at most.
-    seats = F.broadcast(pieces.sparkSession.createDataFrame(_seats(plan_patterns(demand, units))))
-    seat = F.col("rank") - F.col("first_rank")
-    sequence = F.col("first_sequence") + F.call_function("div", seat, F.col("per_sequence"))
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (
-        ranked.join(seats, "size")
-        .where((seat >= 0) & (F.col("rank") < F.col("end_rank")))
-        .withColumn("sequence_id", sequence)
-        .withColumn("offset", F.sum(length).over(so_far) - length)
-        .select("piece.*", "sequence_id", "offset")
-    )
+    encoder = share(docs.sparkSession, TextEncoder(vocabulary))
+    texts = docs.select(F.col("doc_id").cast("long"), text_of(docs))
 
+    def stored_pieces(cuts: Mapping[int, Pattern]) -> DataFrame:
+        def cut(batch: pa.RecordBatch) -> Columns:
+            return _cut(batch["doc_id"], encoder.value.encode(batch["text"], end_id), packing, cuts)
 
-def assemble_sequences(
-    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
-) -> DataFrame:
+        pieces = map_texts(texts, cut, _PIECE_SCHEMA, _BATCH_BYTES)
+        return materialize(pieces.withColumn("ids", summarise(F.col("ids"))))
+
+    whole = stored_pieces({})
+    demand = dict(whole.groupBy("size").count().collect())
+    cuts, plan = plan_with_cuts(demand, packing.units, packing.max_padding)
+    return _place(stored_pieces(cuts) if cuts else whole, plan)
+
+
+def assemble_sequences(placed: DataFrame, pad_id: int, packing: Packing = Packing()) -> DataFrame:
     """A row per sequence: ``sequence_id``, padded ``ids``, ``n_tokens`` and ``offsets``.
 
     Those are where pieces begin, which attention should not cross. A sequence is padded to
-    ``capacity`` unless its length is a power of two, which can be batched as it is.
+    the capacity unless its length is a power of two, which can be batched as it is.
     """
     sequences = placed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
@@ -105,11 +99,51 @@ def assemble_sequences(
     )
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    padded = F.rpad(joined, F.lit(capacity * ID_TYPE.itemsize), padding)
+    padded = F.rpad(joined, F.lit(packing.capacity * ID_TYPE.itemsize), padding)
     ids = F.when(F.bit_count("n_tokens") == 1, joined).otherwise(padded).alias("ids")
     return sequences.select("sequence_id", ids, "n_tokens", F.col("pieces.offset").alias("offsets"))
 
 
+def _cut(doc_ids: pa.Array, ids: Ragged, packing: Packing, cuts: Mapping[int, Pattern]) -> Columns:
+    def sizes(bounds: np.ndarray) -> np.ndarray:
+        return np.minimum(-(-np.diff(bounds) // packing.unit), packing.units)
+
+    counts = -(-ids.lengths // packing.capacity)
+    starts = np.repeat(ids.offsets[:-1], counts) + packing.capacity * ranges(0, counts)
+    bounds = [np.append(starts, len(ids.values))]
+    uncut = sizes(bounds[0])
+    for size, parts in cuts.items():
+        bounds += [starts[uncut == size] + packing.unit * done for done in accumulate(parts[:-1])]
+    pieces = Ragged(ids.values, np.sort(np.concatenate(bounds)))
+    owners = ids.offsets.searchsorted(pieces.offsets[:-1], "right") - 1
+    return {
+        "doc_id": doc_ids.take(owners),
+        "start": pieces.offsets[:-1] - ids.offsets[owners],
+        "length": pieces.lengths,
+        "ids": pieces.to_binary(),
+        "doc_tokens": ids.lengths[owners],
+        "size": sizes(pieces.offsets),
+    }
+
+
+def _place(pieces: DataFrame, plan: Counter[Pattern]) -> DataFrame:
+    told_apart = pieces.withColumn("tie", F.xxhash64(*pieces.columns))
+    by_size = OrderedGroups.sorted_by(told_apart, ["size"], ["doc_id", "start", "tie"])
+    # A plan has about two patterns per size at most.
+    seats = F.broadcast(pieces.sparkSession.createDataFrame(_seats(plan)))
+    seat = F.col("rank") - F.col("first_rank")
+    sequence = F.col("first_sequence") + F.call_function("div", seat, F.col("per_sequence"))
+    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    return (
+        by_size.total_before("rank", F.lit(1))
+        .rows.join(seats, "size")
+        .where((seat >= 0) & (F.col("rank") < F.col("end_rank")))
+        .withColumn("sequence_id", sequence)
+        .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+        .select(*pieces.drop("size").columns, "sequence_id", "offset")
+    )
+
+
 def _seats(plan: Counter[Pattern]) -> pa.Table:
     """For each pattern and size, the ranks of the pieces that fill the pattern's sequences."""
     schema = arrow_schema(_SEAT_SCHEMA)

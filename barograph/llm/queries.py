@@ -16,7 +16,7 @@ from barograph.llm.exact_duplicates import find_exact_duplicates
 from barograph.llm.identifiers import RULES
 from barograph.llm.language import LanguageFilters
 from barograph.llm.near_duplicates import find_near_duplicates
-from barograph.llm.packing import cut_documents, place_pieces
+from barograph.llm.packing import pack_documents
 from barograph.llm.personal_data import find_personal_data
 from barograph.llm.quality import classify_quality
 from barograph.llm.scoring import score_documents
@@ -66,7 +66,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus to a compressed token store, and check-sum each document as read back."""
     store = TokenStore(spark, scratch_folder(spark)).write(read_documents(spark, folder), end_id=2)
-    return _with_checksum(store.documents())
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The placed pieces of ``docs``, each with a checksum instead of its ids."""
-    return place_pieces(_with_checksum(cut_documents(docs, end_id=0)))
+    return pack_documents(docs, end_id=0, summarise=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def duckdb_sql(name: str) -> str:
@@ -109,7 +109,3 @@ def duckdb_sql(name: str) -> str:
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

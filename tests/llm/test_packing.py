@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 
 from barograph.llm import queries
 from barograph.llm.cutting_stock import best_fillings, plan_patterns, solve_relaxation
-from barograph.llm.packing import assemble_sequences, cut_documents, place_pieces
+from barograph.llm.packing import Packing, assemble_sequences, pack_documents
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, table
+from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def sequence_lengths(pieces: list[dict], capacity: int) -> list[int]:
@@ -72,28 +72,32 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, data_dir, sample,
     assert np.mean(sequence_lengths(placed.to_pylist(), 1024)) > 0.99 * 1024
 
 
+def test_documents_that_fit_badly_are_cut_until_they_fit(spark, token_ids):
+    text = prose(1, 180)
+    assert 550 < len(token_ids(text)) < 700
+    placed = pack_documents(documents(spark, enumerate([text] * 300)), end_id=0).toArrow()
+    assert np.mean(sequence_lengths(placed.to_pylist(), 1024)) > 0.98 * 1024
+    stream = placed.sort_by([("doc_id", "ascending"), ("start", "ascending")])["ids"].to_pylist()
+    assert np.frombuffer(b"".join(stream), "<u4").tolist() == [*token_ids(text), 0] * 300
+
+
 def test_odd_rows_can_be_read_back_from_the_sequences(spark, token_ids):
-    placed = place_pieces(cut_documents(documents(spark, ODD_ROWS), 0, 90), 100, length_classes=16)
-    pieces = placed.toArrow().to_pylist()
-    sequence_lengths(pieces, 100)
+    packing = Packing(capacity=100, length_classes=16)
+    placed = pack_documents(documents(spark, ODD_ROWS), end_id=0, packing=packing)
+    sequence_lengths(placed.toArrow().to_pylist(), 100)
     sequences = {}
-    for sequence_id, ids, length, _ in rows_of(assemble_sequences(placed, pad_id=9, capacity=100)):
+    for sequence_id, ids, length, _ in rows_of(assemble_sequences(placed, 9, packing)):
         sequences[sequence_id] = np.frombuffer(ids, "<u4").tolist()
         assert sequences[sequence_id][length:] == [9] * (100 - length) * (length.bit_count() > 1)
 
-    found = [
-        (doc_id, start, sequences[sequence_id][offset : offset + length])
-        for doc_id, start, length, _, _, sequence_id, offset in map(dict.values, pieces)
-    ]
+    found = Counter(
+        (doc_id, start + at, sequences[sequence_id][offset + at])
+        for doc_id, start, length, _, _, sequence_id, offset in rows_of(placed)
+        for at in range(length)
+    )
     encoded = [(doc_id, [*token_ids(text), 0]) for doc_id, text in ODD_ROWS]
-    cuts = [(doc, at, ids[at : at + 90]) for doc, ids in encoded for at in range(0, len(ids), 90)]
-    assert_rows(found, cuts)
+    assert found == Counter((doc_id, *token) for doc_id, ids in encoded for token in enumerate(ids))
 
 
 def test_an_empty_table_gives_no_sequences(spark):
-    assert_rows(assemble_sequences(place_pieces(cut_documents(documents(spark, []), 0)), 0), [])
-
-
-def test_a_piece_that_fits_no_sequence_is_refused(spark):
-    with pytest.raises(ValueError, match="1 pieces"):
-        place_pieces(table(spark, [(1, 0, 2_000)], "doc_id long, start long, length long"))
+    assert_rows(assemble_sequences(pack_documents(documents(spark, []), 0), 0), [])
