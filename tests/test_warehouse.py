@@ -191,8 +191,8 @@ def test_an_increment_repairs_a_full_refresh_that_stopped(staging, cities, wareh
         table.empty_partitions(table.partitions())
         raise InterruptedError
 
-    monkeypatch.setattr(Table, "replace", stop_after_removing_the_old_rows)
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stop_after_removing_the_old_rows)
         refresh.refresh_facts(staging, cities, warehouse)
     refresh.refresh_incrementally(staging, cities, warehouse)
     assert_up_to_date(warehouse, staging, cities)
