@@ -60,10 +60,10 @@ RULES = {
     "phone": Rule(r"\+[0-9][ ().0-9-]+[0-9]", "+", _is_phone),
 }
 
-# Anything that might be an identifier: groups of digits, or a token with a digit or an at sign.
+# Anything that might be an identifier: short groups of digits, or a token with a digit or an @.
 CANDIDATE = Rule(
     r"(?<![\w@%+.:/-])(?:"
-    r"\+?\(?[0-9][ ().0-9-]{4,}[0-9](?![\w@])"
+    r"(?=[ ()+0-9-]{6})\+?(?:\(?[0-9]{1,5}\)?[ -]){1,5}[0-9]{2,8}(?![\w@]|[.:/-]\w)"
     r"|(?=[A-Za-z_%+.:/-]*+[0-9@])[\w@%+.:/-]{5,}[A-Za-z0-9])",
     _DIGITS + "@",
 )

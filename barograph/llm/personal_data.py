@@ -1,9 +1,9 @@
 """Personal data by bootstrapped contextual extraction, in DataFrame operations alone.
 
-Strict rules find seed identifiers. The words around each identifier-like token are its patterns,
-and patterns and distinct tokens form a bipartite graph. As in Snowball (Agichtein and Gravano,
-2000), confidence then flows back and forth: a pattern is as reliable as the tokens that it
-surrounds, and reliable patterns vouch for the tokens that no rule knows.
+Strict rules find seed identifiers. An identifier-like token's patterns are the words around it and
+its own outline, and patterns and distinct tokens form a bipartite graph. As in Snowball (Agichtein
+and Gravano, 2000), confidence then flows back and forth: a pattern is as reliable as the tokens
+that have it, and reliable patterns vouch for the tokens that no rule knows.
 """
 
 from __future__ import annotations
@@ -155,17 +155,18 @@ def _matches(texts: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     matches = found.select(
         *(ROW_KEY, "rule", "number", value),
         (F.length(before) + F.length(value)).alias("advance"),
-        _patterns(before, F.col("match.after")).alias("patterns"),
+        _patterns(before, value, F.col("match.after")).alias("patterns"),
     )
     end = F.sum("advance").over(Window.partitionBy(ROW_KEY, "rule").orderBy("number")).cast("int")
     placed = matches.distinct().repartition(ROW_KEY).withColumn("end", end)
     return placed.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _patterns(before: Column, after: Column) -> Column:
+def _patterns(before: Column, value: Column, after: Column) -> Column:
     """Hashes of a token's contexts: one to three words before it, two after, and one on each side.
 
-    Any sign other than a letter or digit counts as a word of its own.
+    Any sign other than a letter or digit counts as a word of its own. The last pattern is the
+    token's outline, with 9 for a digit and a for a run of letters.
     """
 
     def nearest(text: Column, words: int) -> Column:
@@ -178,7 +179,8 @@ def _patterns(before: Column, after: Column) -> Column:
         F.concat(nearest(left, on_left), F.lit("\n"), nearest(right, on_right))
         for on_left, on_right in ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
     ]
-    return F.transform(F.array_compact(F.array(*contexts)), lambda context: F.xxhash64(context))
+    outline = F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), "[A-Za-z]++", "a")
+    return F.transform(F.array_compact(F.array(*contexts, outline)), lambda one: F.xxhash64(one))
 
 
 def _grow(candidates: DataFrame, seeded: DataFrame, bootstrap: Bootstrap) -> DataFrame:

@@ -81,6 +81,14 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers_in_two_steps(spark, no
     assert discovered(find_personal_data(docs), rows) == first_step | {"(020) 555-0199": "phone"}
 
 
+def test_outlines_recover_identifiers_that_run_into_each_other(spark):
+    texts = [f"+1 (202) 555-01{at:02} or 10.0.0.{at}" for at in range(6)]
+    rows = list(enumerate([*texts, "+1 (202) 555-0199 10.1.2.3 12345678"]))
+    assert [kind for kind, *_ in plain_spans(rows[-1][1])] == ["ip"]
+    found = discovered(find_personal_data(documents(spark, rows)), rows)
+    assert found == {"+1 (202) 555-0199": "phone"}
+
+
 def test_listed_seeds_teach_a_new_kind(spark):
     rows = [(at, f"{prose(at, 3)} badge no. EMP-{at:04}, thanks") for at in range(8)]
     listed = [(f"EMP-{at:04}", "badge") for at in range(6)]
