@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +34,12 @@ def chord_km(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def chords_between(places: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> np.ndarray:
+    """The straight line from each place to each other one, both given as an array per axis."""
+    steps = map(np.subtract.outer, places, others)
+    return np.sqrt(sum(step * step for step in steps))
+
+
 def arc_km(chord: Column) -> Column:
     """The distance over the surface between two places that are ``chord`` apart in a line."""
     return F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)

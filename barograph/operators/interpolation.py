@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.geometry import AXES, EARTH_RADIUS_KM, chord_km
+from barograph.functions.geometry import AXES, EARTH_RADIUS_KM, chord_km, chords_between
 from barograph.functions.numeric import floor_div
 from barograph.operators.grid import SPOT, with_coordinates
 from barograph.operators.proximity import Neighbourhoods
@@ -76,8 +76,7 @@ def _fold(gaps: pa.Table, donors: pa.Table, reach: float) -> pa.Table:
     folded = []
     for start in range(0, len(gaps) or 1, _GAPS_AT_ONCE):
         some = gaps.slice(start, _GAPS_AT_ONCE)
-        steps = (np.subtract.outer(some[axis].to_numpy(), donors[axis].to_numpy()) for axis in AXES)
-        chords = np.sqrt(sum(step * step for step in steps))
+        chords = chords_between(*([side[a].to_numpy() for a in AXES] for side in (some, donors)))
         arcs = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_KM), 1))
         weights = (chords <= reach) / np.maximum(arcs, _NEAREST_KM) ** 2
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +13,6 @@ from barograph.functions.geometry import (
     AXES,
     EARTH_RADIUS_KM,
     TOLERANCE_KM,
-    arc_km,
-    chord_km,
     length,
     z_order,
 )
@@ -31,7 +29,7 @@ from barograph.operators.grid import (
     with_coordinates,
 )
 from barograph.operators.ranking import top_per_group
-from barograph.session import concurrently, fan_out, lookup_table, materialize
+from barograph.session import concurrently, lookup_table, materialize
 
 POINTS_PER_LANE = 500
 DIRECT_COMPARISONS = 2_500
@@ -42,7 +40,7 @@ _DEEPEST_SPLIT = 30
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """Fixed points on a grid, prepared for joins within its radius.
+    """Fixed points on a grid, prepared for searches within its radius.
 
     ``points`` adds each point's ``cell``, which is smaller where points are crowded, and its
     ``lane``, a salt that splits a cell that is still too full. ``near`` lists for each ``cell``
@@ -76,28 +74,6 @@ class Neighbourhoods:
         )
         return cls(radius_km, *stored)
 
-    @property
-    def rim(self) -> Neighbourhoods:
-        """The same, without the pairs of cells whose points are all within reach of each other."""
-        return replace(self, near=self.near.where(~F.col("all_within")))
-
-    def join(self, centres: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Pair each centre with the others that are within the radius and equal in ``keys``.
-
-        Both sides carry the columns that ``points`` added. The result has ``distance_km`` and the
-        others' columns under ``other_``. It has a row per pair, so narrow the centres down and
-        aggregate both sides by spot beforehand.
-        """
-        meeting = [*keys, "other_cell", "other_lane"]
-        lanes = F.sequence(F.lit(0), F.col("other_lanes") - 1)
-        probes = with_coordinates(centres).join(self.near.drop("all_within"), "cell")
-        probes = fan_out(probes.withColumn("other_lane", F.explode(lanes)), meeting)
-        return (
-            probes.join(as_other(with_coordinates(others), keys), meeting)
-            .where(chord_to_other() <= chord_km(self.radius_km))
-            .withColumn("distance_km", arc_km(chord_to_other()))
-        )
-
 
 def linked_cells(
     placed: DataFrame, grid: Grid, keys: Sequence[str] = (), direct: int = DIRECT_COMPARISONS

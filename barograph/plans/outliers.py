@@ -6,7 +6,7 @@ work is narrowed in steps, none of which loses an outlier:
 1. a grid cell is cleared for a time at which all temperatures in its reach are close;
 2. for the others, counts per temperature bound the median of every city in the cell;
 3. only readings far from those bounds get their exact median. It comes from a few bands that the
-   whole cell shares, and from the neighbours at the rim of the radius.
+   whole cell shares, and from counts of the temperatures at the rim of the radius.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barograph.functions.clock import wall_micros
 from barograph.operators.grid import SPOT
-from barograph.operators.proximity import Neighbourhoods
+from barograph.operators.proximity import POINTS_PER_LANE, Neighbourhoods
+from barograph.operators.rim import count_at_rim
 from barograph.operators.salting import join_dimension
 from barograph.session import fan_out, materialize
 
@@ -28,10 +30,14 @@ _ALIKE = [*_CELL_AT_TIME, *SPOT, "temperature_c"]
 
 
 def neighbour_outliers(
-    hourly: DataFrame, cities: DataFrame, radius_km: float = 50.0, tolerance_c: float = 5.0
+    hourly: DataFrame,
+    cities: DataFrame,
+    radius_km: float = 50.0,
+    tolerance_c: float = 5.0,
+    points_per_lane: int = POINTS_PER_LANE,
 ) -> DataFrame:
     """Readings more than ``tolerance_c`` from the median of two or more neighbours at that time."""
-    around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km)
+    around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km, points_per_lane)
     readings = hourly.select("city_id", "reading_time", "temperature_c")
     readings = join_dimension(readings, around.points, "city_id", ["reading_time"])
 
@@ -48,7 +54,7 @@ def neighbour_outliers(
     )
     temperature = F.col("temperature_c")
     is_far = F.greatest(temperature - F.col("low"), F.col("high") - temperature) > tolerance_c
-    suspects = readings.join(bounds, _CELL_AT_TIME).where(is_far)
+    suspects = materialize(readings.join(bounds, _CELL_AT_TIME).where(is_far))
     return (
         suspects.join(_medians(suspects, readings, bands, around), _ALIKE)
         .withColumn("deviation_c", F.round(temperature - F.col("median_c"), 6))
@@ -132,12 +138,12 @@ def _medians(
     shared = centres.join(bands.where(F.col("shared") > 0), _CELL_AT_TIME).select(
         *_ALIKE, "lowest", F.col("shared") - holds_own.cast("int")
     )
-    others = readings.groupBy(*_ALIKE, "lane").count()
-    at_rim = around.rim.join(centres, others, ["reading_time"]).select(
-        *_ALIKE, "other_temperature_c", "other_count"
-    )
+    clock = {"clock": wall_micros(F.col("reading_time"))}
+    others = readings.withColumns(clock).withColumnRenamed("temperature_c", "value")
+    counts = count_at_rim(around, suspects.withColumns(clock), others)
+    at_rim = centres.withColumns(clock).join(counts, [*SPOT, "clock"])
     return (
-        shared.union(at_rim)
+        shared.union(at_rim.select(*_ALIKE, "value", "count"))
         .toDF(*_ALIKE, "value", "count")
         .groupBy(*_ALIKE)
         .agg(

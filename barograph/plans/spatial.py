@@ -9,7 +9,12 @@ from barograph.functions.clock import hour_number, hour_start
 from barograph.operators.components import with_component
 from barograph.operators.grid import SPOT, Grid
 from barograph.operators.interpolation import inverse_distance_means
-from barograph.operators.proximity import Neighbourhoods, linked_cells, nearest_neighbours
+from barograph.operators.proximity import (
+    POINTS_PER_LANE,
+    Neighbourhoods,
+    linked_cells,
+    nearest_neighbours,
+)
 from barograph.operators.salting import SaltedGroups, salted_join
 from barograph.session import materialize
 
@@ -102,13 +107,19 @@ def rain_systems(hourly: DataFrame, cities: DataFrame, link_km: float = 25.0) ->
     )
 
 
-def fill_from_neighbours(daily: DataFrame, cities: DataFrame, radius_km: float = 50.0) -> DataFrame:
+def fill_from_neighbours(
+    daily: DataFrame,
+    cities: DataFrame,
+    radius_km: float = 50.0,
+    points_per_lane: int = POINTS_PER_LANE,
+) -> DataFrame:
     """Estimate the mean temperature of a city's silent dates from the cities that reported.
 
     Donors are weighted by one over their squared distance, counted as 1 km at least. Distances
     are taken only from spots that have a gap, and cities that share a spot share the work.
     """
-    around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km, split_crowded=False)
+    places = cities.select("city_id", *SPOT)
+    around = Neighbourhoods.around(places, radius_km, points_per_lane, split_crowded=False)
     means = daily.selectExpr("city_id", "reading_date AS date", "avg_temperature_c AS value")
     reported = materialize(means.join(around.points, "city_id"))
     dates_with_donors = (

@@ -9,10 +9,13 @@ import pytest
 from barograph import schemas, session
 from barograph.operators.grid import SPOT, Grid
 from barograph.operators.proximity import Neighbourhoods, linked_cells
+from barograph.plans.outliers import neighbour_outliers
+from barograph.plans.rollups import daily_measures
+from barograph.plans.spatial import fill_from_neighbours
 from barograph.queries.catalog import all_queries, duckdb_sql
 from barograph.sources.dataset import Dataset
 from tests.builders import fact, write_table
-from tests.comparison import assert_matches_sql, assert_rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 # The number of cities in each crowd, its centre, and how many degrees it spreads.
 CROWDS = [
@@ -56,18 +59,17 @@ def test_crowds_change_no_result(spark, crowded, name):
     assert_matches_sql(all_queries()[name](spark, crowded), crowded, duckdb_sql(name))
 
 
-def test_a_salted_join_without_broadcasts_finds_every_pair(spark, crowded, setting, monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+def test_narrow_lanes_without_broadcasts_miss_no_neighbour(spark, crowded, setting):
+    setting(session.BROADCAST_SETTING, -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    cities = Dataset(spark, crowded).cities.select("city_id", *SPOT)
-    around = Neighbourhoods.around(cities, radius_km=30, points_per_lane=10)
-    pairs = around.join(around.points, around.points, []).where("city_id <> other_city_id")
-    assert_rows(
-        pairs.select("city_id", "other_city_id", "distance_km"),
-        sql_rows(crowded, f"FROM ({duckdb_sql('city_distances')}) WHERE distance_km <= 30"),
-    )
-    spots = around.points.drop("city_id").distinct()
-    assert spots.groupBy("cell", "lane").count().where("count > 25").isEmpty()
+    data = Dataset(spark, crowded)
+    filled = fill_from_neighbours(daily_measures(data.hourly), data.cities, points_per_lane=10)
+    assert_matches_sql(filled, crowded, duckdb_sql("fill_from_neighbours"))
+    outliers = neighbour_outliers(data.hourly, data.cities, points_per_lane=10)
+    assert_matches_sql(outliers, crowded, duckdb_sql("neighbour_outliers"))
+
+    around = Neighbourhoods.around(data.cities.select(*SPOT), radius_km=30, points_per_lane=10)
+    assert around.points.distinct().groupBy("cell", "lane").count().where("count > 25").isEmpty()
 
 
 def test_halving_cells_finds_the_same_links_as_comparing_their_points(spark, crowded):
