@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.text import utf8_text
-from barograph.jobs.refresh import merge_into_facts, merge_latest
+from barograph.jobs.refresh import merge_latest, roll_up
 from barograph.operators.ranking import keep_latest
 from barograph.plans.cleaning import fact_candidates, fact_columns, valid_readings
 from barograph.schemas import CITY_BUCKETS, HOURLY_FACT, HOURLY_HISTORY, MESSAGE_KEY, RECENCY
@@ -41,9 +41,14 @@ def follow_facts(deliveries: DataFrame, cities: DataFrame, warehouse: Warehouse)
 
     A running aggregate would not do: a superseded copy can't be taken out of a minimum.
     """
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        merge_into_facts(fact_candidates(_payloads(batch), cities), warehouse)
+    last_begun = warehouse.marker("facts_batch")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        is_first_try = last_begun.read() == batch_id - 1
+        last_begun.write(batch_id)
+        merged = merge_latest(fact_candidates(_payloads(batch), cities), warehouse)
+        # An earlier try may have changed the hourly fact and stopped before the daily one.
+        roll_up(merged.written if is_first_try else merged.touched, warehouse)
 
     drain(deliveries, warehouse.progress_path("facts"), write_batch)
 

@@ -198,6 +198,13 @@ def test_an_increment_repairs_a_full_refresh_that_stopped(staging, cities, wareh
     assert_up_to_date(warehouse, staging, cities)
 
 
+def test_an_increment_repairs_the_daily_fact_where_the_hourly_is_right(staging, cities, warehouse):
+    refresh.refresh_incrementally(staging.where("id < 4"), cities, warehouse)
+    refresh.refresh_hourly(staging, cities, warehouse)
+    refresh.refresh_incrementally(staging, cities, warehouse)
+    assert_up_to_date(warehouse, staging, cities)
+
+
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_an_increment_that_stops_inside_a_swap_loses_nothing(
     staging, cities, warehouse, monkeypatch, failing_write
