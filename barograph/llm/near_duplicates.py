@@ -10,16 +10,20 @@ The method is that of Bouros, Ge and Mamoulis (2012), laid out so that no table
 4. Groups expand to their members, the distinct sets. Large meetings are cut into bounded *tiles*.
 5. A tile filters its pairs of groups, verifies the pairs of their members, and returns only link
    counts and a spanning forest.
+
+Link counts need every tile. Components don't: a large meeting first verifies a band of tiles, and
+then only compares sets that the band has not connected.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.llm.arrays import Ragged
@@ -34,7 +38,7 @@ from barograph.llm.corpus import (
 )
 from barograph.llm.shingles import ShingleOrder, Similarity, overlaps
 from barograph.llm.tasks import Columns, by_size, map_groups, map_texts, share
-from barograph.operators.components import connected_components, lowest_connected
+from barograph.operators.components import connected_components, lowest_connected, with_component
 from barograph.operators.salting import SaltedGroups, salted_join
 from barograph.session import lookup_table, materialize
 
@@ -42,12 +46,21 @@ from barograph.session import lookup_table, materialize
 TILE_SHINGLES = 500_000
 TILE_SETS = 1_000
 
+# A set's load is the room that it takes on one side of a tile, which has this much.
+_FULL_LOAD = 10**6
+# The band pairs a piece with the pieces of the other side that are these steps away, in a ring.
+_BAND = (-1, 0, 1)
+
+_SIDE = ["home", "host"]
 _MEETING = ["low_home", "high_home"]
 _TILE = [*_MEETING, "low_piece", "high_piece"]
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_sets: int = TILE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all alike documents, and label those that links connect.
 
@@ -57,18 +70,21 @@ def find_near_duplicates(
     each other. A null id names a component only if it has no other.
 
     Copies cost nothing beyond their rows. Counting the links among ``m`` different near copies
-    takes work of the order of ``m * m``, which is spread over the tiles.
+    takes work of the order of ``m * m``, which is spread over the tiles. Without ``count_links``
+    there is no ``n_links``, the other columns are the same, and connected near copies take work of
+    the order of ``m``.
     """
-    columns = "n_shingles", "component_id", "n_links", "kept"
-    return _decide(docs, similarity, tile_sets).select(doc_id(), *columns)
+    return _decide(docs, similarity, tile_sets, count_links).select(doc_id(), "*").drop(ROW_KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns."""
-    return kept_rows(docs, _decide(docs, similarity, TILE_SETS))
+    return kept_rows(docs, _decide(docs, similarity, TILE_SETS, count_links=False))
 
 
-def _decide(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+def _decide(
+    docs: DataFrame, similarity: Similarity, tile_sets: int, count_links: bool
+) -> DataFrame:
     texts = keyed_texts(docs)
     signatures = store(_signatures(texts, similarity, crowd=10 * tile_sets))
     rows = signatures.drop("prefix", "uncrowded")
@@ -86,9 +102,10 @@ def _decide(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFram
     )
 
     meetings = _meetings(_shared_postings(signatures.where(filled), similarity), similarity)
-    tiles = _tiles(meetings, sets, texts, tile_sets)
-    verify = partial(_verify_tile, similarity)
-    links = materialize(map_groups(tiles, _TILE, verify, "node bigint, other bigint, links bigint"))
+    members = sets.select("group", "node", "copies", "set_size", f"first.{ROW_KEY}")
+    guests = materialize(salted_join(members, meetings, ["group"], ["node"]))
+    tiling = _Tiling(texts, similarity, tile_sets)
+    links = tiling.all_links(guests) if count_links else tiling.spanning_links(guests)
 
     keeper = F.coalesce("keeper", "first")
     linked = copies.join(sets.join(_keepers(links, sets), "node", "left")).select(
@@ -99,7 +116,8 @@ def _decide(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFram
         (keeper["place"] == F.col("place")).alias("kept"),
     )
     blank = rows.where(~filled).select(ROW_KEY, "size", doc_id(), F.lit(0), F.lit(True))
-    return linked.union(blank)
+    decided = linked.union(blank)
+    return decided if count_links else decided.drop("n_links")
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
@@ -164,43 +182,94 @@ def _meetings(postings: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("group", "size", "home", "host")
         .agg(F.collect_set("shingle").alias("shingles"))
         .where(F.array_size("shingles") >= similarity.witnesses(F.col("size")))
-        .select(
-            "group",
-            "shingles",
-            F.least("home", "host").alias("low_home"),
-            F.greatest("home", "host").alias("high_home"),
-            (F.col("home") > F.col("host")).alias("is_high"),
-        )
+        .select("group", "shingles", *_SIDE)
     )
 
 
-def _tiles(meetings: DataFrame, sets: DataFrame, texts: DataFrame, tile_sets: int) -> DataFrame:
-    """The members of each tile with their texts. Two sets meet in one tile at most."""
-    members = sets.select("group", "node", "copies", "set_size", f"first.{ROW_KEY}")
-    guests = materialize(salted_join(members, meetings, ["group"], ["node"]))
+@dataclass(frozen=True)
+class _Tiling:
+    """Compares *guests*, the sets at meetings, each with those whose ``home`` is its ``host``."""
+
+    texts: DataFrame
+    similarity: Similarity
+    tile_sets: int
+
+    def all_links(self, guests: DataFrame) -> DataFrame:
+        """The findings of every tile. Two sets meet in one tile at most."""
+        return self._links(guests, F.sequence(F.lit(0), F.col("other_pieces") - 1))
+
+    def spanning_links(self, guests: DataFrame) -> DataFrame:
+        """Findings that connect the same sets as those of every tile would."""
+        ring, last = F.least("own_pieces", "other_pieces"), F.col("other_pieces") - 1
+        band = [F.sequence(F.pmod(F.col("piece") + step, ring), last, ring) for step in _BAND]
+        links = self._links(guests, F.array_distinct(F.concat(*band)))
+
+        beyond_band = (F.col("own_pieces") > len(_BAND)) & (F.col("other_pieces") > len(_BAND))
+        unsettled = self._in_pieces(guests).where(beyond_band).select(guests.columns)
+        if unsettled.isEmpty():
+            return links
+        return links.union(self.all_links(self._still_apart(unsettled, links)))
+
+    def _still_apart(self, guests: DataFrame, links: DataFrame) -> DataFrame:
+        """Split meetings so that no *clan*, a component that fills a piece, meets itself."""
+        labelled = materialize(with_component(guests, links.select("node", "other")))
+        clan = F.when(F.sum(self._load) >= _FULL_LOAD, F.col("component")).alias("clan")
+        in_clans = SaltedGroups(labelled, [*_SIDE, "component"], ["node"]).with_figures(clan)
+        facing = in_clans.select("host", "home", "clan").distinct().toDF(*_SIDE, "other_clan")
+        sides = {
+            "home": F.xxhash64("home", "host", "clan"),
+            "host": F.xxhash64("host", "home", "other_clan"),
+        }
+        is_apart = F.coalesce(F.col("clan") != F.col("other_clan"), F.lit(True))
+        apart = salted_join(in_clans, facing, _SIDE, ["node"]).where(is_apart)
+        return materialize(apart.withColumns(sides).select(guests.columns))
+
+    @property
+    def _load(self) -> Column:
+        room = F.least(F.col("set_size") / TILE_SHINGLES, F.lit(0.25))
+        return F.ceil(F.greatest(room, F.lit(1 / self.tile_sets)) * _FULL_LOAD)
+
+    def _in_pieces(self, guests: DataFrame) -> DataFrame:
+        """Add each guest's ``piece``, out of its side's ``own_pieces`` against ``other_pieces``."""
+        meeting = {"low_home": F.least(*_SIDE), "high_home": F.greatest(*_SIDE)}
+
+        def pieces(end: str) -> Column:
+            load = F.sum(F.when(F.col("home") == F.col(f"{end}_home"), self._load))
+            return F.ceil(load / _FULL_LOAD).alias(f"{end}_pieces")
+
+        def pieces_of(side: str) -> Column:
+            is_low = F.col(side) == F.col("low_home")
+            return F.when(is_low, F.col("low_pieces")).otherwise(F.col("high_pieces"))
+
+        return (
+            SaltedGroups(guests.withColumns(meeting), _MEETING, ["node"])
+            .with_figures(pieces("low"), pieces("high"))
+            .withColumns({"own_pieces": pieces_of("home"), "other_pieces": pieces_of("host")})
+            .withColumn("piece", F.pmod(F.xxhash64("node"), F.col("own_pieces")))
+        )
 
-    is_high, at_home = F.col("is_high"), F.col("low_home") == F.col("high_home")
-    room = F.least(F.col("set_size") / TILE_SHINGLES, F.lit(0.25))
-    millionths = F.ceil(F.greatest(room, F.lit(1 / tile_sets)) * 10**6)
-    sized = SaltedGroups(guests.drop(ROW_KEY), _MEETING, ["node"]).with_figures(
-        F.ceil(F.sum(F.when(~is_high, millionths)) / 10**6).alias("low_pieces"),
-        F.ceil(F.sum(F.when(is_high | at_home, millionths)) / 10**6).alias("high_pieces"),
-    )
-    own_pieces = F.when(is_high, F.col("high_pieces")).otherwise(F.col("low_pieces"))
-    other_pieces = F.when(is_high, F.col("low_pieces")).otherwise(F.col("high_pieces"))
-    own, other = F.pmod(F.xxhash64("node"), own_pieces), F.col("other_piece")
-    on_right = is_high | (at_home & (own > other))
-    every_other = F.explode(F.sequence(F.lit(0), other_pieces - 1))
-    seats = sized.withColumn("other_piece", every_other).select(
-        *_MEETING,
-        F.when(on_right, other).otherwise(own).alias("low_piece"),
-        F.when(on_right, own).otherwise(other).alias("high_piece"),
-        (~on_right).alias("on_left"),
-        (on_right | (at_home & (own == other))).alias("on_right"),
-        *("node", "copies", "group", "shingles"),
-    )
-    wanted = lookup_table(guests.select(ROW_KEY, "node").distinct())
-    return seats.join(texts.join(wanted, ROW_KEY).drop(ROW_KEY).dropDuplicates(["node"]), "node")
+    def _links(self, guests: DataFrame, partners: Column) -> DataFrame:
+        verify = partial(_verify_tile, self.similarity)
+        schema = "node bigint, other bigint, links bigint"
+        return materialize(map_groups(self._tiles(guests, partners), _TILE, verify, schema))
+
+    def _tiles(self, guests: DataFrame, partners: Column) -> DataFrame:
+        """Each guest with its text, in a tile for each piece in its array of ``partners``."""
+        own, other = F.col("piece"), F.col("other_piece")
+        at_home = F.col("home") == F.col("host")
+        on_right = (F.col("home") > F.col("host")) | (at_home & (own > other))
+        paired = self._in_pieces(guests).withColumn("other_piece", F.explode(partners))
+        seats = paired.select(
+            *_MEETING,
+            F.when(on_right, other).otherwise(own).alias("low_piece"),
+            F.when(on_right, own).otherwise(other).alias("high_piece"),
+            (~on_right).alias("on_left"),
+            (on_right | (at_home & (own == other))).alias("on_right"),
+            *("node", "copies", "group", "shingles"),
+        )
+        wanted = lookup_table(guests.select(ROW_KEY, "node").distinct())
+        texts = self.texts.join(wanted, ROW_KEY).drop(ROW_KEY).dropDuplicates(["node"])
+        return seats.join(texts, "node")
 
 
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> Columns:

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from barograph.llm import queries
+from barograph.llm import near_duplicates, queries
 from barograph.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from barograph.llm.shingles import Similarity
 from tests.comparison import assert_rows
@@ -34,6 +34,10 @@ def all_pairs(rows, threshold=Fraction(4, 5), width=5):
         yield doc_id, len(sets[row]), rows[first][0], links[row], first == row
 
 
+def without_link_counts(rows):
+    return [(doc_id, size, component, kept) for doc_id, size, component, _, kept in rows]
+
+
 def edited(text: str, draw: random.Random, edits: int) -> str:
     """A text deliberately corrupted for the test: words changed or left out, and its end cut."""
     split = text.split()
@@ -74,8 +78,25 @@ def test_crowded_groups_split_into_small_tiles_lose_no_link(spark, no_broadcasts
     originals = [prose(seed, 25 + 30 * seed) + " " + prose(99, 60) for seed in range(4)]
     texts = [edited(originals[max(n % 6 - 2, 0)], draw, draw.randrange(5)) for n in range(300)]
     rows = list(enumerate(texts + [prose(seed, 9, letters="a") for seed in range(60)]))
-    found = find_near_duplicates(documents(spark, rows), Similarity(threshold, width), tile_sets=8)
-    assert_rows(found, all_pairs(rows, Fraction(str(threshold)), width))
+    docs, similarity = documents(spark, rows), Similarity(threshold, width)
+    expected = list(all_pairs(rows, Fraction(str(threshold)), width))
+    assert_rows(find_near_duplicates(docs, similarity, tile_sets=8), expected)
+    uncounted = find_near_duplicates(docs, similarity, tile_sets=8, count_links=False)
+    assert_rows(uncounted, without_link_counts(expected))
+
+
+def test_components_of_many_near_copies_need_few_tiles_for_each(spark, monkeypatch):
+    seats, map_groups = [], near_duplicates.map_groups
+
+    def counting(tiles, *more):
+        seats.append(tiles.count())
+        return map_groups(tiles, *more)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    rows = [(at, f"{prose(1, 60)} visitor{at}") for at in range(4_000)]
+    found = find_near_duplicates(documents(spark, rows), tile_sets=50, count_links=False)
+    assert_rows(found, [(at, 57, 0, at == 0) for at in range(4_000)])
+    assert sum(seats) <= 4 * len(rows)
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
