@@ -29,6 +29,7 @@ from barograph.operators.grid import (
     with_coordinates,
 )
 from barograph.operators.ranking import top_per_group
+from barograph.operators.salting import join_dimension
 from barograph.session import concurrently, lookup_table, materialize
 
 POINTS_PER_LANE = 500
@@ -133,23 +134,9 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int) -> DataFra
     most around it that are certain to hold its answer, which are tiny where points are crowded.
     """
     points = points.select(F.col(id_column).alias("id"), *SPOT)
-    eligible = with_coordinates(top_per_group(points, SPOT, ["id"], count + 1))
-    eligible = materialize(_with_reach(eligible, count))
-
-    side, reach = F.pow(2.0, "level"), F.col("reach")
-    spots = eligible.where(F.col("place") == 1).select(
-        *SPOT, *AXES, "reach", F.ceil(F.log2(2 * reach)).alias("level")
-    )
-    # Levels are powers of two between the tolerance and the Earth's size: about forty at most.
-    levels = [row.level for row in spots.select("level").distinct().collect()]
-    probes = covering_blocks(spots, lambda a: F.col(a) - reach, lambda a: F.col(a) + reach, side)
-    on_levels = eligible.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-    others = with_block(on_levels, F.col, side).select("level", *BLOCK, "id", *SPOT, *AXES)
-
-    # Spark's size estimates ignore that both sides were multiplied, so it must not broadcast them.
     pairs = (
-        probes.join(as_other(others, ["level", *BLOCK]).hint("merge"), ["level", *BLOCK])
-        .where(chord_to_other() <= reach)
+        neighbour_candidates(points, count)
+        .where(chord_to_other() <= F.col("reach"))
         .select(*SPOT, F.col("other_id").alias("neighbour_id"), distance_to_other())
     )
     # Distances that agree to a micrometre are equal; anything finer is floating-point noise.
@@ -172,6 +159,28 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int) -> DataFra
     )
 
 
+def neighbour_candidates(points: DataFrame, count: int) -> DataFrame:
+    """Each spot and its ``reach``, paired with every point in the cubes that it searches.
+
+    A lone spot's cube may hold a whole crowd. Such cubes are counted and spread over many tasks.
+    """
+    eligible = with_coordinates(top_per_group(points, SPOT, ["id"], count + 1))
+    eligible = materialize(_with_reach(eligible, count))
+
+    side, reach = F.pow(2.0, "level"), F.col("reach")
+    spots = eligible.where(F.col("place") == 1).select(
+        *SPOT, *AXES, "reach", F.ceil(F.log2(2 * reach)).alias("level")
+    )
+    # Levels are powers of two between the tolerance and the Earth's size: about forty at most.
+    levels = [row.level for row in spots.select("level").distinct().collect()]
+    probes = covering_blocks(spots, lambda a: F.col(a) - reach, lambda a: F.col(a) + reach, side)
+    on_levels = eligible.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+
+    cube = F.xxhash64("level", *BLOCK).alias("cube")
+    others = as_other(with_block(on_levels, F.col, side).select(cube, "id", *SPOT, *AXES), ["cube"])
+    return join_dimension(others, probes.select(cube, *SPOT, *AXES, reach), "cube", ["other_id"])
+
+
 def _with_reach(points: DataFrame, count: int) -> DataFrame:
     """Add ``reach``, a straight-line distance within which ``count`` other points surely lie.
 

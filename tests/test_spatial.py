@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from random import Random
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from barograph import schemas, session
 from barograph.operators.grid import SPOT, Grid
-from barograph.operators.proximity import Neighbourhoods, linked_cells
+from barograph.operators.proximity import Neighbourhoods, linked_cells, neighbour_candidates
 from barograph.plans.outliers import neighbour_outliers
 from barograph.plans.rollups import daily_measures
 from barograph.plans.spatial import fill_from_neighbours
 from barograph.queries.catalog import all_queries, duckdb_sql
 from barograph.sources.dataset import Dataset
-from tests.builders import fact, write_table
+from tests.builders import fact, frame, write_table
 from tests.comparison import assert_matches_sql, assert_rows
 
 # The number of cities in each crowd, its centre, and how many degrees it spreads.
@@ -72,6 +74,18 @@ def test_narrow_lanes_without_broadcasts_miss_no_neighbour(spark, crowded, setti
     assert around.points.distinct().groupBy("cell", "lane").count().where("count > 25").isEmpty()
 
 
+def test_a_crowd_that_remote_cities_search_is_spread_over_the_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", 64)
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    crowd = [(n, 48 + n // 50 / 1000, 11 + n % 50 / 1000) for n in range(2_500)]
+    remote = [(-n, 30.0, 11 + n / 100) for n in (1, 2, 3)]
+    points = frame(spark, {"id": "bigint", **dict.fromkeys(SPOT, "double")}, crowd + remote)
+    by_task = neighbour_candidates(points, 3).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert len(sizes) == 64 and max(sizes) < 3 * median(sizes)
+
+
 def test_halving_cells_finds_the_same_links_as_comparing_their_points(spark, crowded):
     grid = Grid(25)
     placed = grid.place(Dataset(spark, crowded).cities.select(*SPOT))
