@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import os
 import time
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 import pytest
 
 from barograph import schemas
-from barograph.session import concurrently
+from barograph.session import build_session, concurrently, single_machine_settings
 from barograph.sources.lease import PATIENCE_SETTING, TERM_SETTING, Lease, LeaseLost
 from barograph.sources.topic import FolderTopic
 from barograph.streaming.staging import load_staging
@@ -39,6 +40,31 @@ def test_a_dead_job_is_waited_out_and_a_live_one_is_not(spark, tmp_path, setting
         pass
 
 
+def hold_until_killed(folder: str, is_held) -> None:
+    spark = build_session("local[1]", {**single_machine_settings(1), TERM_SETTING: "2"})
+    with Lease(spark, folder):
+        is_held.set()
+        time.sleep(300)
+
+
+def test_another_process_keeps_its_lease_until_it_is_killed(spark, tmp_path, setting):
+    setting(TERM_SETTING, 2)
+    setting(PATIENCE_SETTING, 3)
+    processes = multiprocessing.get_context("spawn")
+    is_held = processes.Event()
+    holder = processes.Process(target=hold_until_killed, args=(str(tmp_path), is_held))
+    holder.start()
+    try:
+        assert is_held.wait(60)
+        with pytest.raises(TimeoutError), Lease(spark, str(tmp_path)):
+            pass
+    finally:
+        holder.kill()
+        holder.join()
+    with Lease(spark, str(tmp_path)) as lease:
+        lease.confirm()
+
+
 def test_a_holder_that_could_not_renew_fails_loudly(spark, tmp_path, setting, monkeypatch):
     setting(TERM_SETTING, 0.1)
     monkeypatch.setattr(Lease, "_keep_renewing", lambda _: None)
