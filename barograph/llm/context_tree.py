@@ -5,28 +5,40 @@ A node has a Krichevsky-Trofimov estimate from its counts. Its weighted probabil
 that estimate and the product of its children's, which mixes all trees up to the full depth. None
 of this depends on the order of the text, so the model follows from counts taken in parallel.
 
-A *gram* is an integer: the context from its oldest byte up, and the predicted byte on top. A *node*
-is a bit prefix with a leading 1, on top of a context. So ``node >> 8`` is its parent.
+A *gram* is an integer: the context from its oldest byte up, and the predicted byte on top. So
+``gram >> 8`` is its parent, whose context is a byte shorter. A *node* is a bit prefix with a
+leading 1, on top of a context, and each gram passes through eight of them.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.llm.arrays import Ragged, run_starts
-from barograph.llm.tasks import Columns, map_groups, share
+from barograph.llm.arrays import Ragged
+from barograph.llm.tasks import Columns, map_batches
 from barograph.llm.texts import byte_windows, text_bytes
 
 # No UTF-8 text holds this byte. It is the context at a text's start, and is predicted at its end.
 BOUNDARY = b"\xff"
 
+_CONTEXTS_AT_ONCE = 256
+
+# The arrays have an entry for each of a gram's nodes. Its bit there has the probability ``mixed``
+# plus ``rest`` times what longer contexts predict. ``weighted`` is the node's log probability; as
+# grams share nodes, it stands with the first of them and is 0 with the others.
+_LEVEL_SCHEMA = (
+    "key bigint, learned bigint, occurrences bigint, "
+    "mixed array<double>, rest array<double>, weighted array<double>"
+)
+
 
 def byte_grams(texts: pa.Array, depth: int) -> Ragged:
     """A gram for each byte of each text, with A-Z lower-cased, and one for its end."""
@@ -43,91 +55,83 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     ``counts`` is stored, with a row per gram: ``key``, how often it was ``learned`` (0 for one that
     is only to be scored) and its ``occurrences``, which are handed on.
 
-    The subtrees below two bytes of context are weighed in tasks; each has ``256 ** (depth - 1)``
-    grams at most. The two levels above them have under 2**16 nodes, and are broadcast.
+    The tree is weighed level by level from the leaves up, and mixed from the root down. A context
+    has 256 grams at most and a gram as many children, so no group or join key outgrows that.
     """
-    if not 2 <= depth <= 6:
-        raise ValueError("The depth must be from 2 to 6 bytes")
-    subtrees = counts.withColumn("subtree", F.shiftright("key", 8 * (depth - 2)).bitwiseAND(0xFFFF))
-
-    def summarise(grams: pa.Table) -> Columns:
-        return _Subtree(grams, depth).levels[-1].parents().columns()
-
-    shares = map_groups(subtrees, ["subtree"], summarise, _Level.SCHEMA)
-    sums = [F.sum(name).alias(name) for name in shares.drop("node").columns]
-    first = _Level.of_table(shares.groupBy("node").agg(*sums).toArrow().sort_by("node"))
-    top = share(counts.sparkSession, [first, first.parents()])
-
-    def predict(grams: pa.Table) -> Columns:
-        score = _Subtree(grams, depth).log10_probabilities(top.value)
-        return {"key": grams["key"], "occurrences": grams["occurrences"], "score": score}
-
-    return map_groups(subtrees, ["subtree"], predict, "key long, occurrences long, score double")
-
-
-@dataclass(frozen=True)
-class _Level:
-    """Sorted nodes of one depth, their counts of both bits, and two natural log probabilities.
-
-    ``own`` is that of the node's bits under its own estimate, and ``split`` under its children.
-    """
-
-    nodes: np.ndarray
-    counts: np.ndarray
-    own: np.ndarray
-    split: np.ndarray
-
-    SCHEMA = "node bigint, zeros double, ones double, split double"
-
-    @classmethod
-    def of_table(cls, table: pa.Table) -> _Level:
-        counts = np.column_stack([table["zeros"].to_numpy(), table["ones"].to_numpy()])
-        nodes, split = table["node"].to_numpy(), table["split"].to_numpy()
-        return cls(nodes, counts, _log_estimate(counts), split)
-
-    def columns(self) -> Columns:
-        zeros, ones = self.counts.T
-        return {"node": self.nodes, "zeros": zeros, "ones": ones, "split": self.split}
-
-    def parents(self) -> _Level:
-        starts = run_starts(self.nodes >> 8)
-        counts = np.add.reduceat(self.counts, starts)
-        split = np.add.reduceat(np.logaddexp(self.own, self.split) - math.log(2), starts)
-        return _Level(self.nodes[starts] >> 8, counts, _log_estimate(counts), split)
-
-    def predict(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray | None) -> np.ndarray:
-        """The probability of each bit at its node, given what the node's child predicts."""
-        at = self.nodes.searchsorted(nodes)
-        estimate = (self.counts[at, bits] + 0.5) / (self.counts[at, 0] + self.counts[at, 1] + 1)
-        if deeper is None:
-            return estimate
-        trust = 0.5 + 0.5 * np.tanh((self.own[at] - self.split[at]) / 2)
-        return trust * estimate + (1 - trust) * deeper
-
-
-class _Subtree:
-    """The grams that share their two latest context bytes, and their levels from the leaves up."""
-
-    def __init__(self, grams: pa.Table, depth: int) -> None:
-        keys = grams["key"].to_numpy()[:, None]
-        byte, context = np.divmod(keys, 256**depth)
-        still_open = np.arange(8, 0, -1)
-        self._leaves = (((256 | byte) >> still_open << 8 * depth) | context).ravel()
-        self._bits = (byte >> (still_open - 1) & 1).ravel()
-
-        nodes, at = np.unique(self._leaves, return_inverse=True)
-        learned = np.repeat(grams["learned"].to_numpy(), 8)
-        counts = np.bincount(2 * at + self._bits, learned, 2 * len(nodes)).reshape(-1, 2)
-        own = _log_estimate(counts)
-        self.levels = [_Level(nodes, counts, own, split=own)]
-        for _ in range(depth - 2):
-            self.levels.append(self.levels[-1].parents())
-
-    def log10_probabilities(self, top: list[_Level]) -> np.ndarray:
-        probabilities = None
-        for height, level in enumerate([*self.levels, *top]):
-            probabilities = level.predict(self._leaves >> 8 * height, self._bits, probabilities)
-        return np.log10(probabilities).reshape(-1, 8).sum(axis=1)
+    if not 0 <= depth <= 6:
+        raise ValueError("The depth must be from 0 to 6 bytes")
+    levels = [_level(counts.select("key", "learned", "occurrences"), depth)]
+    for length in reversed(range(depth)):
+        levels.append(_level(_parents(levels[-1]), length))
+    score = sum(F.log10(F.col("mixed")[bit]) for bit in range(8)).alias("score")
+    return reduce(_mix, reversed(levels)).select("key", "occurrences", score)
+
+
+def _level(grams: DataFrame, length: int) -> DataFrame:
+    """Weigh the grams with contexts of ``length`` bytes, sorted so that a retry repeats itself."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for start in range(0, len(batch), _CONTEXTS_AT_ONCE):
+                some = batch["grams"].slice(start, _CONTEXTS_AT_ONCE).flatten()
+                yield _weigh(pa.RecordBatch.from_struct_array(some), length)
+
+    by_context = grams.groupBy(F.col("key") % 256**length)
+    contexts = by_context.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("grams"))
+    return map_batches(contexts.select("grams"), weigh, _LEVEL_SCHEMA)
+
+
+def _parents(level: DataFrame) -> DataFrame:
+    """The grams one level up, with their part of each node's log probability when ``split``."""
+    return level.groupBy(F.shiftright("key", 8).alias("key")).agg(
+        F.sum("learned").alias("learned"),
+        F.sum("occurrences").alias("occurrences"),
+        _per_bit(lambda bit: F.sum(F.col("weighted")[bit])).alias("split"),
+    )
+
+
+def _mix(above: DataFrame, level: DataFrame) -> DataFrame:
+    """A level whose ``mixed`` and ``rest`` take in all the shorter contexts ``above`` it."""
+    parents = above.select("key", "mixed", "rest").toDF("parent", "so_far", "left")
+    so_far, left = F.col("so_far"), F.col("left")
+    return level.join(parents, F.shiftright("key", 8) == F.col("parent")).select(
+        "key",
+        "occurrences",
+        _per_bit(lambda bit: so_far[bit] + left[bit] * F.col("mixed")[bit]).alias("mixed"),
+        _per_bit(lambda bit: left[bit] * F.col("rest")[bit]).alias("rest"),
+    )
+
+
+def _per_bit(entry: Callable[[int], Column]) -> Column:
+    return F.array(*map(entry, range(8)))
+
+
+def _weigh(grams: pa.RecordBatch, length: int) -> Columns:
+    """A level's rows for all grams of some contexts. Grams without a ``split`` are leaves."""
+    byte, context = np.divmod(grams["key"].to_numpy()[:, None], 256**length)
+    still_open = np.arange(8, 0, -1)
+    nodes = (((256 | byte) >> still_open << 8 * length) | context).ravel()
+    bits = (byte >> (still_open - 1) & 1).ravel()
+
+    _, firsts, at = np.unique(nodes, return_index=True, return_inverse=True)
+    learned = np.repeat(grams["learned"].to_numpy(), 8)
+    counts = np.bincount(2 * at + bits, learned, 2 * len(firsts)).reshape(-1, 2)
+    estimate = (counts[at, bits] + 0.5) / (counts.sum(axis=1)[at] + 1)
+
+    own, weighted = _log_estimate(counts), np.zeros(len(nodes))
+    if "split" in grams.column_names:
+        split = np.bincount(at, grams["split"].flatten().to_numpy())
+        weighted[firsts] = np.logaddexp(own, split) - math.log(2)
+        trust = (0.5 + 0.5 * np.tanh((own - split) / 2))[at]
+    else:
+        weighted[firsts], trust = own, np.ones(len(nodes))
+
+    per_node = {"mixed": trust * estimate, "rest": 1 - trust, "weighted": weighted}
+    offsets = 8 * np.arange(len(grams) + 1)
+    return {
+        **{name: grams[name] for name in ("key", "learned", "occurrences")},
+        **{name: Ragged(values, offsets).to_lists() for name, values in per_node.items()},
+    }
 
 
 def _log_estimate(counts: np.ndarray) -> np.ndarray:

@@ -66,7 +66,7 @@ def unigram_rows(rows, training):
         yield doc_id, len(known), sum(map(bool, known)), total, score
 
 
-@pytest.mark.parametrize(("depth", "broadcast_keys"), [(2, 10**6), (4, 20), (6, 0)])
+@pytest.mark.parametrize(("depth", "broadcast_keys"), [(0, 5), (2, 10**6), (4, 20), (6, 0)])
 def test_scores_follow_the_definition(spark, depth, broadcast_keys):
     rows = ODD_ROWS[:-2] + [(20 + seed, prose(seed, 30, letters="ab")) for seed in range(9)]
     training = [text for doc_id, text in rows if doc_id is None or doc_id % 3]
