@@ -6,7 +6,7 @@ stack on very long runs; the matches are those of the plain patterns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 class Rule:
     """Leftmost, non-overlapping matches of ``pattern`` that pass ``check``.
 
-    Every match holds one of the characters ``marks``, so a text without any needs no search.
+    Every match holds one of the strings in ``marks``, so a text without any needs no search.
     """
 
     pattern: str
-    marks: str
+    marks: Sequence[str]
     check: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
@@ -60,16 +60,24 @@ RULES = {
     "phone": Rule(r"\+[0-9][ ().0-9-]+[0-9]", "+", _is_phone),
 }
 
-# Anything that might be an identifier: short groups of digits, or a token with a digit or an @.
+# How the ids of long-term and of temporary cloud access keys begin.
+_KEY_PREFIXES = ("AKIA", "ASIA")
+_ACCESS_KEY = f"(?:{'|'.join(_KEY_PREFIXES)})[A-Z0-9]{{16}}"
+
+# Anything that might be an identifier: short groups of digits, a token with a digit or an @, or an
+# access key, which need hold neither.
 CANDIDATE = Rule(
     r"(?<![\w@%+.:/-])(?:"
     r"(?=[ ()+0-9-]{6})\+?(?:\(?[0-9]{1,5}\)?[ -]){1,5}[0-9]{2,8}(?![\w@]|[.:/-]\w)"
-    r"|(?=[A-Za-z_%+.:/-]*+[0-9@])[\w@%+.:/-]{5,}[A-Za-z0-9])",
-    _DIGITS + "@",
+    r"|(?=[A-Za-z_%+.:/-]*+[0-9@])[\w@%+.:/-]{5,}[A-Za-z0-9]"
+    rf"|{_ACCESS_KEY}(?!\w))",
+    (*_DIGITS, "@", *_KEY_PREFIXES),
 )
 
-# A candidate of this form seeds the kind "secret": a key of 128 to 256 bits in hexadecimal.
-SECRET = r"^(?=[0-9]*+[a-f])[0-9a-f]{32,64}$"
+# A candidate of this form seeds the kind "secret": an access key, or 128 to 256 bits in hexadecimal.
+_SECRET = rf"^(?:{_ACCESS_KEY}|(?i:(?=[0-9]*+[a-f])[0-9a-f]{{32,64}}))$"
+# So does one of a secret's shape that is assigned to one of these names.
+_SECRET_LABEL = r"""(?i)(?:password|passwd|secret|token|api[_-]?key)["']?\s*+[=:]\s*+["']?$"""
 
 # What a candidate must at least look like before its context can make it one of a kind.
 SHAPES = {
@@ -79,3 +87,11 @@ SHAPES = {
     "phone": r"^\+?(?:[ ().-]*+[0-9]){7,15}$",
     "secret": r"^(?=[^A-Za-z]*+[A-Za-z])[\w+/-]{16,}+$",
 }
+
+
+def is_secret(before: Column, value: Column) -> Column:
+    """Whether a candidate is a secret by its own form, or by the text just ``before`` it.
+
+    A seed counts wherever it stands, so a short password, which may be any word or number, is none.
+    """
+    return value.rlike(_SECRET) | (value.rlike(SHAPES["secret"]) & before.rlike(_SECRET_LABEL))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.llm.corpus import ROW_KEY, doc_id, keyed_texts, look_up
-from barograph.llm.identifiers import CANDIDATE, RULES, SECRET, SHAPES, Rule
+from barograph.llm.identifiers import CANDIDATE, RULES, SHAPES, Rule, is_secret
 from barograph.session import materialize
 
 _CANDIDATE = "candidate"
@@ -121,7 +121,7 @@ def _mentions(texts: DataFrame, kinds: list[str], shapes: Mapping[str, str]) ->
         F.when(earlier["end"] > F.col("start"), earlier["kind"]),
         F.when(later["start"] < F.col("end"), later["kind"]),
     )
-    secret = F.when(value.rlike(SECRET), kinds.index("secret") + 1)
+    secret = F.when(F.col("is_secret"), kinds.index("secret") + 1)
     fits = [F.when(value.rlike(shape), kinds.index(name) + 1) for name, shape in shapes.items()]
     return matches.withColumn("kind", _number(rule, kinds)).select(
         *(ROW_KEY, "start", "end", "kind", "patterns"),
@@ -156,6 +156,7 @@ def _matches(texts: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
         *(ROW_KEY, "rule", "number", value),
         (F.length(before) + F.length(value)).alias("advance"),
         _patterns(before, value, F.col("match.after")).alias("patterns"),
+        is_secret(F.right(before, F.lit(_CONTEXT_CHARS)), value).alias("is_secret"),
     )
     end = F.sum("advance").over(Window.partitionBy(ROW_KEY, "rule").orderBy("number")).cast("int")
     placed = matches.distinct().repartition(ROW_KEY).withColumn("end", end)

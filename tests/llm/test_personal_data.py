@@ -89,6 +89,17 @@ def test_outlines_recover_identifiers_that_run_into_each_other(spark):
     assert found == {"+1 (202) 555-0199": "phone"}
 
 
+def test_keys_and_labelled_passwords_seed_secrets_and_teach_their_contexts(spark):
+    keys = ["AKIA" + tail * 8 for tail in ("XY", "X2", "Y3", "Z4", "W5")]
+    unseen, password, digest = "made_up_key_number_7", "c0ffee" * 3, "0A" * 20
+    texts = [f"sign in with {key}" for key in [*keys, unseen]]
+    texts += [f"password={password}", f"{password} again", f"KEY {digest}!!"]
+    texts += ["password: 123456", "build=made_up_build_number_8", "ASIA and AKIAXY"]
+    rows = [(at, f"{prose(at, 5)} {text} {prose(1_000 + at, 5)}") for at, text in enumerate(texts)]
+    found = discovered(find_personal_data(documents(spark, rows)), rows)
+    assert found == dict.fromkeys([*keys, unseen, password, digest], "secret")
+
+
 def test_listed_seeds_teach_a_new_kind(spark):
     rows = [(at, f"{prose(at, 3)} badge no. EMP-{at:04}, thanks") for at in range(8)]
     listed = [(f"EMP-{at:04}", "badge") for at in range(6)]
