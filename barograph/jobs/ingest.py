@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,8 +21,8 @@ from barograph.plans.responses import (
     publish_metrics,
     received_readings,
 )
-from barograph.session import concurrently, materialize, shared_folder, tasks_for
-from barograph.sources import files
+from barograph.session import concurrently, materialize, tasks_for
+from barograph.sources.chunks import in_chunks
 from barograph.sources.service import Service
 from barograph.sources.table import Table
 from barograph.sources.topic import Topic
@@ -65,28 +64,16 @@ def land_responses(requests: DataFrame, service: Service, landing: Table) -> Dat
     ``landing`` belongs to one run. Answers are stored chunk by chunk, and repeating the run only
     makes the calls that it still lacks.
     """
-    landed = landing.read()
+    landed, call = landing.read(), ["city_name", "feed"]
     next_id = (landed.agg(F.max("request_id")).first()[0] or 0) + 1
-    outstanding = requests.join(landed, ["city_name", "feed"], "left_anti")
-    for chunk in _in_chunks(outstanding, service.calls_per_landing):
+    outstanding = requests.join(landed, call, "left_anti")
+    for chunk in in_chunks(outstanding, call, service.calls_per_landing):
         answers = number_rows(service.fetch(chunk), "request_id", next_id)
         landing.append(answers)
         next_id += chunk.count()
     return landing.read()
 
 
-def _in_chunks(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The requests in parts of about ``size``, each of which is read without the others."""
-    spark, chunks = requests.sparkSession, math.ceil(requests.count() / size)
-    chunk = F.pmod(F.xxhash64("city_name", "feed"), F.lit(max(chunks, 1)))
-    with files.work_folder(spark, shared_folder(spark)) as folder:
-        dealt = requests.withColumn("chunk", chunk).hint("rebalance", "chunk")
-        dealt.write.mode("append").partitionBy("chunk").parquet(folder)
-        for name in sorted(files.list_names(spark, folder)):
-            if name.startswith("chunk="):
-                yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
-
-
 def ingest_landed(
     landed: DataFrame, registry: DataFrame, topic: Topic, warehouse: Warehouse
 ) -> IngestReport:

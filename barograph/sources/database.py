@@ -12,7 +12,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
-from barograph.session import is_single_machine
+from barograph.session import MOST_ROWS_PER_TASK, is_single_machine, materialize
+from barograph.sources.chunks import in_chunks
 
 SETTINGS_PREFIX = "spark.barograph.database."
 
@@ -34,18 +35,24 @@ _BELONGS_TO_CITY = 'FOREIGN KEY ("city_id") REFERENCES warehouse.dim_city ("city
 # Derby has a single log, on which further writers would only wait for each other.
 _EMBEDDED_CONNECTIONS = 4
 
+# The standard SQL state for a violated unique key.
+_DUPLICATE_KEY = "23505"
+_ATTEMPTS_PER_CHUNK = 4
+
 
 @dataclass(frozen=True)
 class Database:
     """Connection settings. ``options`` are Spark's JDBC options, such as ``user``.
 
-    Every executor must be able to reach ``url``. A scan or a load opens up to ``connections``.
+    Every executor must be able to reach ``url``. A scan or a load opens up to ``connections``,
+    and a table is replaced in transactions of about ``rows_per_transaction``.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_transaction: int = MOST_ROWS_PER_TASK
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
@@ -170,8 +177,17 @@ class DatabaseTable:
         self._save(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. The table is truncated, not dropped, and keeps its constraints."""
-        self._save(rows, "overwrite")
+        """Replace all rows. The table is truncated, not dropped, and keeps its constraints.
+
+        The old rows stay until all new ones are computed. Those are then loaded chunk by chunk.
+        """
+        database, rows = self.database, rows.select(*self.definition.columns)
+        size, mode = database.connections * database.rows_per_transaction, "overwrite"
+        for chunk in in_chunks(rows, self.definition.key, size):
+            self._save_despite_retries(chunk, mode)
+            mode = "append"
+        if mode == "overwrite":
+            self._save(rows.limit(0), mode)
 
     @property
     def _id_column(self) -> str:
@@ -182,6 +198,21 @@ class DatabaseTable:
         settings = {"url": database.url, "fetchsize": 10_000, **database.options, **options}
         return database.spark.read.format("jdbc").options(**settings).load()
 
+    def _save_despite_retries(self, chunk: DataFrame, mode: str) -> None:
+        """A task that is lost after its commit meets its own rows when Spark runs it again.
+
+        The load then goes on with the rows that the table lacks. Rows that truly share a key are
+        still lacking after every attempt, and raise.
+        """
+        lacking = chunk
+        for attempts_left in reversed(range(_ATTEMPTS_PER_CHUNK)):
+            try:
+                return self._save(lacking, mode)
+            except Py4JJavaError as error:
+                if not (attempts_left and _is_duplicate_key(self.database.spark, error)):
+                    raise
+            lacking, mode = materialize(chunk.exceptAll(self.read())), "append"
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         """Insert in key order, one transaction per task, so that a lost task leaves no rows."""
         database, key = self.database, self.definition.key
@@ -216,6 +247,15 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             pass
 
 
+def _is_duplicate_key(spark: SparkSession, error: Py4JJavaError) -> bool:
+    sql_error, cause = spark._jvm.Class.forName("java.sql.SQLException"), error.java_exception
+    while cause is not None:
+        if sql_error.isInstance(cause) and cause.getSQLState() == _DUPLICATE_KEY:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 def _has_rows(result) -> bool:
     with closing(result):
         return result.next()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.jobs import refresh, reporting, seed
 from barograph.queries.warehouse import database_refresh
-from barograph.sources.database import Database, embedded_database
+from barograph.sources.database import Database, DatabaseTable, embedded_database
 from barograph.sources.warehouse import DatabaseWarehouse
 from barograph.streaming.staging import stage_deliveries
 from tests.builders import CITIES, delivery, fact, frame, payload, staged
@@ -47,6 +50,42 @@ def test_keys_and_references_are_still_enforced_after_a_refresh(spark, database,
     assert rows_of(database.hourly.read()) == [fact(1, "2026-01-05T12:00")]
 
 
+def test_a_replacement_goes_in_chunks_and_survives_tasks_lost_after_their_commit(
+    spark, database, monkeypatch
+):
+    database.cities.append(frame(spark, schemas.CITIES, CITIES))
+    database.hourly.append(frame(spark, schemas.HOURLY_HISTORY, [fact(1, "2025-01-01T00:00")]))
+    save, sizes = DatabaseTable._save, []
+
+    def commit_some_rows_twice(table, rows, mode):
+        sizes.append(rows.count())
+        if len(sizes) % 2:
+            save(table, rows.limit(3), mode)
+        save(table, rows, "append")
+
+    monkeypatch.setattr(DatabaseTable, "_save", commit_some_rows_twice)
+    hourly = replace(database, connections=1, rows_per_transaction=30).hourly
+    rows = [fact(1, f"2026-01-05T12:{minute:02}", humidity=None) for minute in range(60)]
+    hourly.replace(frame(spark, schemas.HOURLY_HISTORY, rows))
+    assert_rows(hourly.read(), rows)
+    assert sizes == [sizes[0], sizes[0] - 3, 60 - sizes[0], 57 - sizes[0]]
+
+
+def test_a_replacement_that_fails_or_is_empty(spark, database):
+    old = [fact(1, "2026-01-05T12:00")]
+    rows = frame(spark, schemas.HOURLY_HISTORY, old)
+    database.cities.append(frame(spark, schemas.CITIES, CITIES))
+    database.hourly.append(rows)
+
+    with pytest.raises(Exception, match="unreadable"):
+        database.hourly.replace(rows.where(F.raise_error(F.lit("unreadable")).isNull()))
+    assert_rows(database.hourly.read(), old)
+    database.hourly.replace(rows.limit(0))
+    assert_rows(database.hourly.read(), [])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.hourly.replace(rows.union(rows))
+
+
 def test_every_stage_from_seed_to_report_runs_on_a_database(spark, database, tmp_path):
     warehouse = DatabaseWarehouse(database, str(tmp_path))
     seed.init_warehouse(warehouse, frame(spark, schemas.CITY_ADDITIONS, CITIES))
