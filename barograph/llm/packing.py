@@ -25,7 +25,6 @@ from barograph.llm.tokenizer import ID_TYPE, TextEncoder
 from barograph.operators.ordered import OrderedGroups
 from barograph.session import materialize
 
-_BATCH_BYTES = 2 * 2**20
 _PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, size long"
 _SEAT_SCHEMA = "size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
 
@@ -78,7 +77,7 @@ def pack_documents(
         def cut(batch: pa.RecordBatch) -> Columns:
             return _cut(batch["doc_id"], encoder.value.encode(batch["text"], end_id), packing, cuts)
 
-        pieces = map_texts(texts, cut, _PIECE_SCHEMA, _BATCH_BYTES)
+        pieces = map_texts(texts, cut, _PIECE_SCHEMA)
         return materialize(pieces.withColumn("ids", summarise(F.col("ids"))))
 
     whole = stored_pieces({})

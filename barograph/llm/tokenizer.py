@@ -22,8 +22,8 @@ from barograph.llm.texts import SPACE, text_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Enough for nearly a million fragments, with their offsets.
-_REMEMBERED_BYTES = 16 * 2**20
+# Enough for nearly half a million fragments, with their offsets.
+_REMEMBERED_BYTES = 8 * 2**20
 
 # Byte-level BPE spells a printable byte as itself, and the others as U+0100, U+0101 and so on.
 _STAND_INS = count(0x100)
