@@ -75,6 +75,25 @@ class Neighbourhoods:
         )
         return cls(radius_km, *stored)
 
+    def count_pairs(self, rows: DataFrame) -> int:
+        """How many rows :meth:`pairs` would make of these, without making them."""
+        per_cell = rows.groupBy("cell").count()
+        return per_cell.join(self.near, "cell").agg(F.sum("count")).first()[0] or 0
+
+    def pairs(self, rows: DataFrame, time: str, tasks: int) -> DataFrame:
+        """Repeat each row for every ``other_cell`` in reach of its ``cell``, with ``all_within``.
+
+        The rows multiply only once they are dealt out to ``tasks``, by ranges of ``time`` and cell.
+        That splits a busy cell or time, while cells in reach of each other mostly share a task.
+        """
+        in_reach = (
+            self.near.groupBy("cell")
+            .agg(F.collect_list(F.struct("other_cell", "all_within")).alias("near"))
+            .select("cell", "near.other_cell", "near.all_within")
+        )
+        dealt = rows.join(in_reach, "cell").repartitionByRange(tasks, time, "cell")
+        return dealt.select(*rows.columns, F.inline(F.arrays_zip("other_cell", "all_within")))
+
 
 def linked_cells(
     placed: DataFrame, grid: Grid, keys: Sequence[str] = (), direct: int = DIRECT_COMPARISONS

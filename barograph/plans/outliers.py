@@ -21,9 +21,10 @@ from barograph.operators.grid import SPOT
 from barograph.operators.proximity import POINTS_PER_LANE, Neighbourhoods
 from barograph.operators.rim import count_at_rim
 from barograph.operators.salting import join_dimension
-from barograph.session import fan_out, materialize
+from barograph.session import MOST_ROWS_PER_TASK, fan_out, materialize, tasks_for
 
 _CELL_AT_TIME = ["cell", "reading_time"]
+_OTHER_AT_TIME = ["other_cell", "reading_time"]
 
 # Readings that are equal in these columns have the same neighbours and the same verdict.
 _ALIKE = [*_CELL_AT_TIME, *SPOT, "temperature_c"]
@@ -35,17 +36,22 @@ def neighbour_outliers(
     radius_km: float = 50.0,
     tolerance_c: float = 5.0,
     points_per_lane: int = POINTS_PER_LANE,
+    pairs_per_task: int = MOST_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Readings more than ``tolerance_c`` from the median of two or more neighbours at that time."""
+    """Readings more than ``tolerance_c`` from the median of two or more neighbours at that time.
+
+    Cells are paired in as many tasks as it takes to keep each to about ``pairs_per_task``.
+    """
     around = Neighbourhoods.around(cities.select("city_id", *SPOT), radius_km, points_per_lane)
     readings = hourly.select("city_id", "reading_time", "temperature_c")
     readings = join_dimension(readings, around.points, "city_id", ["reading_time"])
+    tasks = tasks_for(hourly.sparkSession, around.count_pairs(readings), pairs_per_task)
 
-    doubtful = materialize(_doubtful_cells(readings, around.near, tolerance_c))
-    in_reach = doubtful.join(around.near, "cell")
+    doubtful = materialize(_doubtful_cells(readings, around, tolerance_c, tasks))
+    in_reach = around.pairs(doubtful, "reading_time", tasks)
     needed = in_reach.select(F.col("other_cell").alias("cell"), "reading_time").distinct()
     readings = materialize(readings.join(needed, _CELL_AT_TIME, "semi"))
-    bands = materialize(_bands(in_reach, readings))
+    bands = materialize(_bands(in_reach, readings, tasks))
 
     bounds = (
         bands.where(F.abs("band") < math.inf)
@@ -63,7 +69,9 @@ def neighbour_outliers(
     )
 
 
-def _doubtful_cells(readings: DataFrame, near: DataFrame, tolerance_c: float) -> DataFrame:
+def _doubtful_cells(
+    readings: DataFrame, around: Neighbourhoods, tolerance_c: float, tasks: int
+) -> DataFrame:
     """The cells and times with a reading that has two others in reach, one of them far from it."""
     low, high = F.col("low"), F.col("high")
 
@@ -71,22 +79,22 @@ def _doubtful_cells(readings: DataFrame, near: DataFrame, tolerance_c: float) ->
         return F.max(F.when(F.col("cell") == F.col("other_cell"), value))
 
     widest_gap = F.greatest(own(high) - F.min(low), F.max(high) - own(low))
+    ranges = readings.groupBy(*_CELL_AT_TIME).agg(
+        F.count("*").alias("count"),
+        F.min("temperature_c").alias("low"),
+        F.max("temperature_c").alias("high"),
+    )
+    # Reach is mutual, so a cell is handed the ranges of exactly the cells in its own reach.
     return (
-        readings.groupBy(F.col("cell").alias("other_cell"), "reading_time")
-        .agg(
-            F.count("*").alias("count"),
-            F.min("temperature_c").alias("low"),
-            F.max("temperature_c").alias("high"),
-        )
-        .join(near, "other_cell")
-        .groupBy(*_CELL_AT_TIME)
+        around.pairs(ranges, "reading_time", tasks)
+        .groupBy(*_OTHER_AT_TIME)
         .agg(((F.sum("count") > 2) & (widest_gap > tolerance_c)).alias("is_doubtful"))
         .where("is_doubtful")
-        .select(*_CELL_AT_TIME)
+        .select(F.col("other_cell").alias("cell"), "reading_time")
     )
 
 
-def _bands(in_reach: DataFrame, readings: DataFrame) -> DataFrame:
+def _bands(in_reach: DataFrame, readings: DataFrame, tasks: int) -> DataFrame:
     """Per cell and time, the temperatures in reach in bands, from ``lowest`` to ``highest``.
 
     ``shared`` counts the readings that are in reach of all the cell's cities. A temperature is
@@ -111,14 +119,17 @@ def _bands(in_reach: DataFrame, readings: DataFrame) -> DataFrame:
         .otherwise(value)
     )
     counts = readings.groupBy(F.col("cell").alias("other_cell"), "reading_time", value).count()
-    return (
-        fan_out(in_reach, _CELL_AT_TIME)
-        .join(counts, ["other_cell", "reading_time"])
+    temperatures = (
+        fan_out(in_reach, _OTHER_AT_TIME, tasks)
+        .join(counts, _OTHER_AT_TIME)
         .groupBy(*_CELL_AT_TIME, value)
         .agg(
             F.sum("count").alias("count"),
             F.sum(F.when(is_shared, F.col("count")).otherwise(0)).alias("shared"),
         )
+    )
+    return (
+        fan_out(temperatures, _CELL_AT_TIME, tasks)
         .withColumn("band", band)
         .groupBy(*_CELL_AT_TIME, "band")
         .agg(

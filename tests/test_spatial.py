@@ -74,6 +74,21 @@ def test_narrow_lanes_without_broadcasts_miss_no_neighbour(spark, crowded, setti
     assert around.points.distinct().groupBy("cell", "lane").count().where("count > 25").isEmpty()
 
 
+def test_more_pairs_of_cells_take_more_tasks_and_not_larger_ones(spark, crowded, monkeypatch):
+    pairs, sizes = Neighbourhoods.pairs, []
+
+    def measured(*arguments):
+        rows = pairs(*arguments)
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr(Neighbourhoods, "pairs", measured)
+    data = Dataset(spark, crowded)
+    outliers = neighbour_outliers(data.hourly, data.cities, pairs_per_task=1_000)
+    assert_matches_sql(outliers, crowded, duckdb_sql("neighbour_outliers"))
+    assert max(sizes) <= 1_000 < sum(sizes) / 8
+
+
 def test_a_crowd_that_remote_cities_search_is_spread_over_the_tasks(spark, setting):
     setting("spark.sql.shuffle.partitions", 64)
     setting("spark.sql.adaptive.enabled", False)
