@@ -19,6 +19,7 @@ from barograph.plans.messages import decode_readings, with_flat_reading
 from barograph.sources import service
 from barograph.sources.service import HttpTransport, WeatherService
 from barograph.sources.topic import KafkaTopic, from_kafka_records
+from barograph.streaming import staging
 from barograph.streaming.staging import LoadReport, load_staging
 from tests.builders import ABSENT, CITIES, NOON, frame, measures
 from tests.comparison import assert_rows, rows_of
@@ -201,6 +202,36 @@ def test_the_hourly_job_goes_on_past_failures_and_reports_them(spark, registry,
     assert load_staging(topic.stream(), warehouse) == LoadReport()
 
 
+@pytest.fixture
+def bytes_per_load_task(monkeypatch, setting) -> list[int]:
+    """The message bytes that each of the loader's tasks parses, when a scan has a single task."""
+    setting("spark.barograph.loadTaskBytes", 20_000)
+    setting("spark.sql.files.maxPartitionNum", 1)
+    inspect, sizes = staging.inspect_messages, []
+
+    def measured(deliveries):
+        by_task = deliveries.groupBy(F.spark_partition_id()).agg(F.sum(F.length("msg_value")))
+        sizes.extend(size for _, size in by_task.collect())
+        return inspect(deliveries)
+
+    monkeypatch.setattr(staging, "inspect_messages", measured)
+    return sizes
+
+
+def test_a_large_backfill_is_loaded_in_tasks_of_bounded_size(
+    spark, registry, topic, warehouse, bytes_per_load_task
+):
+    asked = history(spark, *[(10, hours(264))] * 3)
+    report = ingest.backfill_history(asked, registry, topic, warehouse)
+
+    assert report.load == LoadReport(delivered=720, inserted=720)
+    assert_rows(
+        warehouse.staged().select(*schemas.MESSAGE_KEY, "raw_payload"),
+        topic.read().selectExpr(*schemas.MESSAGE_KEY, "string(msg_value) AS raw_payload"),
+    )
+    assert max(bytes_per_load_task) <= 20_000
+
+
 def test_offsets_continue_across_publications_in_row_order(spark, topic):
     def publish(first: int):
         numbers = spark.range(first, first + 60, 1, 3)
