@@ -16,6 +16,7 @@ from barograph import schemas
 from barograph.jobs import ingest
 from barograph.plans import quality, requests, responses
 from barograph.plans.messages import decode_readings, with_flat_reading
+from barograph.session import concurrently
 from barograph.sources import service
 from barograph.sources.service import HttpTransport, WeatherService
 from barograph.sources.topic import KafkaTopic, from_kafka_records
@@ -232,6 +233,28 @@ def test_a_large_backfill_is_loaded_in_tasks_of_bounded_size(
     assert max(bytes_per_load_task) <= 20_000
 
 
+def test_overlapping_jobs_stage_each_message_once_in_tasks_of_bounded_size(
+    spark, registry, topic, warehouse, bytes_per_load_task
+):
+    body = json.dumps({"current": measures()})
+    answers = [(number, "Alder", NOON, 200, body) for number in range(300)]
+    live = frame(spark, schemas.CURRENT_RESPONSES, answers)
+    past = history(spark, *[(10, hours(264))] * 2)
+    concurrently(
+        spark,
+        lambda: ingest.ingest_current(live, registry, topic, warehouse),
+        lambda: ingest.backfill_history(past, registry, topic, warehouse),
+    )
+
+    assert warehouse.staged().select("id").distinct().count() == 780
+    assert_rows(
+        warehouse.staged().select(*schemas.MESSAGE_KEY, "raw_payload"),
+        topic.read().selectExpr(*schemas.MESSAGE_KEY, "string(msg_value) AS raw_payload"),
+    )
+    assert load_staging(topic.stream(), warehouse, "replay") == LoadReport(delivered=780)
+    assert max(bytes_per_load_task) <= 20_000
+
+
 def test_offsets_continue_across_publications_in_row_order(spark, topic):
     def publish(first: int):
         numbers = spark.range(first, first + 60, 1, 3)
