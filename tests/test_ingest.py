@@ -255,6 +255,31 @@ def test_overlapping_jobs_stage_each_message_once_in_tasks_of_bounded_size(
     assert max(bytes_per_load_task) <= 20_000
 
 
+@pytest.mark.parametrize(("consumer", "delivered"), [(staging.CONSUMER, 480), ("replay", 720)])
+def test_a_load_after_another_looks_up_stored_messages_in_tasks_of_bounded_size(
+    spark, registry, topic, warehouse, monkeypatch, setting, consumer, delivered
+):
+    ingest.backfill_history(history(spark, (10, hours(264))), registry, topic, warehouse)
+    later = responses.history_calls(history(spark, *[(10, hours(264))] * 2), registry)
+    ingest.publish_calls(later, topic)
+    setting("spark.barograph.loadTaskBytes", 20_000)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    staging_rows, sizes = staging._staging_rows, []
+
+    def measured(unseen, *numbering):
+        by_task = unseen.groupBy(F.spark_partition_id()).agg(F.sum(F.length("raw_payload")))
+        sizes.extend(size for _, size in by_task.collect())
+        return staging_rows(unseen, *numbering)
+
+    monkeypatch.setattr(staging, "_staging_rows", measured)
+    assert load_staging(topic.stream(), warehouse, consumer) == LoadReport(delivered, inserted=480)
+    assert_rows(
+        warehouse.staged().select(*schemas.MESSAGE_KEY, "raw_payload"),
+        topic.read().selectExpr(*schemas.MESSAGE_KEY, "string(msg_value) AS raw_payload"),
+    )
+    assert max(sizes) <= 20_000
+
+
 def test_offsets_continue_across_publications_in_row_order(spark, topic):
     def publish(first: int):
         numbers = spark.range(first, first + 60, 1, 3)
